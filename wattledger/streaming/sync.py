@@ -1,0 +1,203 @@
+"""The regulator sync as streams: accepting requests, collapsing repeats and watching replies."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wattledger.functions import dates
+from wattledger.jobs.sync import accept_requests
+from wattledger.jobs.writes import append_missing
+from wattledger.operators import sync, sync_health
+from wattledger.operators.sync_repeats import BURST_GAP, collapse_repeat_requests
+from wattledger.schemas import Table
+from wattledger.session import materialize
+from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
+from wattledger.streaming.runner import start_stream
+
+_BURST = {
+    "request_id": "bigint",
+    "contract_id": "bigint",
+    "first_at": "timestamp",
+    "last_at": "timestamp",
+    "request_count": "bigint",
+}
+OPEN_BURSTS = Table("open_request_bursts", _BURST)
+CLOSED_BURSTS = Table("closed_request_bursts", _BURST, month_column="last_at")
+COLLAPSED_REQUESTS = Table(
+    "collapsed_requests",
+    {"request_id": "bigint", "requested_at": "timestamp", "contract_id": "bigint"},
+    month_column="requested_at",
+)
+
+# Its progress is the instant, in microseconds, before which the closed bursts ended.
+_CLOSING = "closing bursts"
+
+_REPLY_FACTS = {
+    "request_id": "bigint",
+    "responded_at": "timestamp",
+    "http_status": "int",
+    "success": "boolean",
+    "outage": "boolean",
+}
+# Each stream remembers the replies it has seen, so either can run without the other.
+COUNTED_REPLIES = Table("counted_replies", _REPLY_FACTS, month_column="responded_at")
+MATCHABLE_REPLIES = Table("matchable_replies", _REPLY_FACTS, month_column="responded_at")
+
+REPLY_SLOTS = Table(
+    "reply_slots",
+    {
+        "slot_start": "timestamp",
+        "replies": "bigint",
+        "successes": "bigint",
+        "outage_replies": "bigint",
+        "pause_queue": "boolean",
+    },
+    month_column="slot_start",
+)
+
+SYNC_OUTCOMES = Table(
+    "sync_outcomes",
+    {
+        "request_id": "bigint",
+        "contract_id": "bigint",
+        "requested_at": "timestamp",
+        "outcome": "string",
+        "http_status": "int",
+        "latency_micros": "bigint",
+    },
+    month_column="requested_at",
+)
+
+
+def stream_sync_requests(
+    warehouse: Warehouse, requests: DataFrame, *, every: str | None = None
+) -> StreamingQuery:
+    """Log and export each admitted request once, and record each refused one with its code."""
+    return start_stream(warehouse, "sync_requests", requests, accept_requests, every)
+
+
+def stream_request_bursts(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    *,
+    gap: timedelta = BURST_GAP,
+    lateness: timedelta = timedelta(days=10),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep the first request of each burst; read them with :func:`kept_requests`.
+
+    A burst stays open until a request comes more than ``gap`` plus ``lateness`` after its end, and
+    a batch is merged with the open bursts only. A request that is later still is not dropped: it
+    costs a rewrite of the closed bursts from its month on.
+    """
+    collapse = partial(_collapse, gap=gap, lateness=lateness)
+    return start_stream(warehouse, "request_bursts", requests, collapse, every)
+
+
+def kept_requests(tables: Snapshot) -> DataFrame:
+    """One row per burst so far, closed or open."""
+    return tables.read(CLOSED_BURSTS).unionByName(tables.read(OPEN_BURSTS))
+
+
+def _collapse(
+    transaction: Transaction, requests: DataFrame, gap: timedelta, lateness: timedelta
+) -> None:
+    reach = dates.later_by(F.min("requested_at"), -gap)
+    reaches_back_to, first_month, newest = requests.agg(
+        F.unix_micros(reach),
+        dates.month_key(dates.utc_date(reach)),
+        F.unix_micros(F.max("requested_at")),
+    ).first()
+    if newest is None:
+        return
+
+    def within_reach(table: Table) -> list[str]:
+        return [month for month in transaction.months(table) if month >= first_month]
+
+    parsed, seen_in = sync.parse_sync_requests(requests), within_reach(COLLAPSED_REQUESTS)
+    new = append_missing(transaction, COLLAPSED_REQUESTS, parsed, ["request_id"], seen_in)
+
+    closed_before = transaction.progress(_CLOSING)
+    is_too_late = closed_before is not None and reaches_back_to < closed_before
+    reopened = within_reach(CLOSED_BURSTS) if is_too_late else []
+    earlier = transaction.read(OPEN_BURSTS).union(transaction.read(CLOSED_BURSTS, reopened))
+    bursts = materialize(collapse_repeat_requests(new, gap, earlier))
+
+    transaction.claim(_CLOSING, newest - dates.micros(gap + lateness))
+    is_closed = F.unix_micros("last_at") < transaction.progress(_CLOSING)
+    transaction.replace(CLOSED_BURSTS, bursts.where(is_closed), reopened)
+    transaction.replace(OPEN_BURSTS, bursts.where(~is_closed))
+
+
+def stream_sync_outcomes(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    responses: DataFrame,
+    *,
+    timeout: timedelta = sync_health.REPLY_TIMEOUT,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep one outcome per admitted request in ``SYNC_OUTCOMES``.
+
+    A request waits there as ``timed_out`` until a reply stamped within ``timeout`` of it is known.
+    The two may arrive in either order and any time apart.
+    """
+    both = requests.selectExpr("requested_at AS at", "struct(*) AS request").unionByName(
+        responses.drop("body").selectExpr("responded_at AS at", "struct(*) AS reply"),
+        allowMissingColumns=True,
+    )
+    return start_stream(warehouse, "sync_outcomes", both, partial(_match, timeout=timeout), every)
+
+
+def _match(transaction: Transaction, batch: DataFrame, timeout: timedelta) -> None:
+    # A row's partner, if it has one, is filed under a month within the timeout of its own time.
+    first, last = (
+        F.trunc(dates.utc_date(dates.later_by("at", shift)), "month") for shift in (-timeout, timeout)
+    )
+    nearby = batch.select(dates.month_key(first), dates.month_key(last)).distinct().collect()
+    months = {month for span in nearby for month in dates.periods_between(*span)}
+
+    facts = sync_health.reply_facts(batch.where("reply IS NOT NULL").select("reply.*"))
+    append_missing(transaction, MATCHABLE_REPLIES, facts, ["request_id"], months)
+
+    stored = transaction.read(SYNC_OUTCOMES, months)
+    answered = stored.where("outcome != 'timed_out'")
+    arrived = sync.admitted_requests(batch.where("request IS NOT NULL").select("request.*"), transaction)
+    waiting = (
+        arrived.join(answered, "request_id", "left_anti")
+        .unionByName(stored.where("outcome = 'timed_out'").select(arrived.columns))
+        .distinct()
+    )
+    decided = sync_health.request_outcomes(waiting, transaction.read(MATCHABLE_REPLIES, months), timeout)
+    transaction.replace(SYNC_OUTCOMES, answered.unionByName(decided), months)
+
+
+def stream_sync_error_rate(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    *,
+    min_outage_replies: int = 2,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep five-minute reply counts in ``REPLY_SLOTS``, flagging slots that call for a pause."""
+    pause = f"outage_replies >= {min_outage_replies:d} AND {sync_health.MOSTLY_OUTAGES}"
+    counts = ("replies", "successes", "outage_replies")
+
+    def count(transaction: Transaction, batch: DataFrame) -> None:
+        months = COUNTED_REPLIES.months_of(batch)
+        facts = sync_health.reply_facts(batch)
+        new = append_missing(transaction, COUNTED_REPLIES, facts, ["request_id"], months)
+        slots = (
+            sync_health.reply_slots(new)
+            .unionByName(transaction.read(REPLY_SLOTS, months), allowMissingColumns=True)
+            .groupBy("slot_start")
+            .agg(*(F.sum(name).alias(name) for name in counts))
+        )
+        transaction.replace(REPLY_SLOTS, slots.withColumn("pause_queue", F.expr(pause)), months)
+
+    return start_stream(warehouse, "sync_error_rate", responses.drop("body"), count, every)
