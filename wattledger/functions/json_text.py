@@ -18,16 +18,25 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # has a fraction or an exponent. Nothing backtracks, so the cost is linear in the text.
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_WHOLE_NUMBER})*+)({_NUMBER})(?=\s*+[,}}\]])'
 
+_END = "end_of_document"
+_END_MARK = f'{{"{_END}":0}}'
+
 
 def _parse_whole(text: Column, data_type: str) -> Column:
     """The one JSON value that makes up all of ``text``, else null.
 
-    The text is parsed as the first item of ``[text, null]``, which comes out as exactly those
+    The text is parsed as the first item of ``[text, end mark]``, which comes out as exactly those
     two items only if the value is complete and nothing follows it.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    intact = F.filter(F.array(items), lambda pair: (F.size(pair) == 2) & F.isnull(F.get(pair, 1)))
-    return F.get(F.get(intact, 0), 0)
+
+    def is_intact(items: Column) -> Column:
+        last = F.get(items, 1)
+        is_end = last == _END_MARK if data_type == "string" else last[_END].isNotNull()
+        return (F.size(items) == 2) & is_end
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    parsed = F.from_json(wrapped, f"array<{data_type}>", _STRICT)
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0), 0)
 
 
 def object_fields(text: Column) -> Column:
@@ -41,13 +50,12 @@ def object_fields(text: Column) -> Column:
 
 def integer_field(text: Column, name: str) -> Column:
     """A top-level field that is a 64-bit JSON integer; null for ``"7"``, ``7.0`` and the like."""
-    return _parse_whole(text, f"struct<`{name}`:bigint>")[name]
+    return _parse_whole(text, f"struct<`{name}`:bigint, {_END}:int>")[name]
 
 
 def is_object_or_array(text: Column) -> Column:
     """Whether the text is one whole JSON object or array. Never null."""
-    is_object = _parse_whole(text, "map<string,string>").isNotNull()
-    return is_object | _parse_whole(text, "array<string>").isNotNull()
+    return text.rlike(r"\A\s*+[{\[]") & _parse_whole(text, "string").isNotNull()
 
 
 def evaluated_once(costly: Column) -> Column:

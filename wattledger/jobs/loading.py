@@ -52,3 +52,18 @@ def store_readings_by_month(
     if months is not None:
         readings = readings.where(READINGS.in_months(months))
     warehouse.transact(lambda transaction: transaction.replace(READINGS, readings, months))
+
+
+def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> None:
+    """Rewrite each month that appends have spread over ``min_folders`` or more. No row changes."""
+
+    def rewrite(transaction: Transaction) -> None:
+        if table.month_column is None:
+            months = None if len(transaction.folders(table) or []) >= min_folders else []
+        else:
+            folders = transaction.months(table)
+            months = [month for month, count in folders.items() if count >= min_folders]
+        if months != []:
+            transaction.replace(table, transaction.read(table, months), months)
+
+    warehouse.transact(rewrite)

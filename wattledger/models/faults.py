@@ -14,9 +14,6 @@ from wattledger.operators.terms import all_contracts
 from wattledger.session import materialize, stage
 from wattledger.sources.tables import Tables
 
-# What a meter sends when it cannot measure.
-ERROR_VALUE = "999999999.999"
-
 # The symptoms, each with the least spread assumed among peers. Without that floor, a symptom
 # that nearly all peers lack entirely would make a single occurrence infinitely unusual.
 _SYMPTOMS = {
@@ -62,12 +59,9 @@ def meter_fault_scores(tables: Tables, today: date, recent_months: int = 3) -> D
 def _symptoms(tables: Tables, today: date, recent_months: int) -> DataFrame:
     months = monthly_rates(
         tables.readings.where(F.col("reading_date") <= today),
-        F.expr(f"count_if(kwh_consumed = {ERROR_VALUE}) AS errors"),
         F.expr("count_if(kwh_consumed < 0) AS negatives"),
         F.expr("count_if(kwh_consumed = 0) AS zeros"),
-    ).withColumns(
-        {"log_rate": F.expr("IF(errors = 0, log_rate, NULL)"), "number": dates.month_number("month")}
-    )
+    ).withColumn("number", dates.month_number("month"))
     contract = Window.partitionBy("contract_id")
     by_month = contract.orderBy("number")
     history = (

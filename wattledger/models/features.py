@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# What a meter sends when it cannot measure.
+ERROR_VALUE = "999999999.999"
+
 
 def monthly_rates(readings: DataFrame, *extra: Column) -> DataFrame:
     """Per contract and month: its total, the ``days`` that total covers and its ``log_rate``.
 
     Monthly totals mislead, since a month may hold four weekly readings or five, or two months'
     worth in one. Use per day does not. ``log_rate`` is its logarithm, null in a contract's first
-    month and where the total is not positive. ``extra`` are further aggregates of the readings.
+    month, and where the total is not positive or includes ``errors``. ``extra`` are further
+    aggregates of the readings.
     """
     previous_date = F.lag("last_date").over(Window.partitionBy("contract_id").orderBy("month"))
     return (
@@ -20,10 +24,11 @@ def monthly_rates(readings: DataFrame, *extra: Column) -> DataFrame:
             F.sum("kwh_consumed").alias("total_kwh"),
             F.count("*").alias("reading_count"),
             F.max("reading_date").alias("last_date"),
+            F.expr(f"count_if(kwh_consumed = {ERROR_VALUE}) AS errors"),
             *extra,
         )
         .withColumn("days", F.datediff("last_date", previous_date))
-        .withColumn("log_rate", F.expr("ln(double(total_kwh) / days)"))
+        .withColumn("log_rate", F.expr("IF(errors = 0, ln(double(total_kwh) / days), NULL)"))
     )
 
 

@@ -44,8 +44,7 @@ def usage_profile_segments(
     )
     if profiles.isEmpty():
         return profiles.drop("features").withColumn("segment", F.lit(0))
-    fits = (
-        KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles)
-        for seed in range(starts)
-    )
+    # The default block solver fails when there are fewer distinct profiles than segments.
+    kmeans = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
+    fits = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(starts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")

@@ -24,6 +24,9 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # Any other group holds less than one in this many rows, and takes the plain windows.
 MAX_HOT_GROUPS = 10_000
 
+# Salts land on partitions by hash, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 # One of F.sum, F.min and F.max, and the values to fold with it.
 Fold = tuple[Callable[[Column | str], Column], Column]
 
@@ -104,6 +107,7 @@ class HotGroups(Groups):
         in_block = _rows_before([*self.keys, "_block"], [F.desc_nulls_last("_opening"), *order])
         return (
             blocks.unionByName(openings, allowMissingColumns=True)
+            .repartitionById(_shuffle_partitions(rows), "_block")
             .withColumns(folded(in_block))
             .where("_opening IS NULL")
             .drop("_block", "_opening")
@@ -133,8 +137,8 @@ class HotGroups(Groups):
         # Parts are unbounded in number and in size: salt the rows, and copy each summary row
         # only to the salts that its part occupies.
         part = [*self.keys, *within]
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        salt = F.pmod(F.xxhash64(*rows.columns), _SALTS_PER_PARTITION * _shuffle_partitions(rows))
+        salted = rows.withColumn("_salt", salt)
         copies = _join_null_safe(salted.select(*part, "_salt").distinct(), summary, part)
         return materialize(_join_null_safe(salted, copies, [*part, "_salt"]).drop("_salt"))
 
@@ -185,6 +189,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return Grouping(rows, keys).totals(rows, **totals)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -17,7 +17,7 @@ from wattledger.functions.amounts import KWH, MONEY, to_cents
 from wattledger.functions.choice import first_match
 from wattledger.functions.tariffs import TariffRule
 from wattledger.functions.vat import NO_VAT, STANDARD_VAT, VatRates
-from wattledger.operators.pricing import apply_vat, rate_with_rules, with_spot_price
+from wattledger.operators import pricing
 from wattledger.operators.terms import (
     IS_ACTIVE,
     active_contracts,
@@ -225,13 +225,22 @@ def _gather_facts(
     if calculator.vat.by_country:
         facts = with_client(facts, tables)
     if NO_SPOT_PRICE in calculator.guards:
-        facts = with_spot_price(facts, tables.spot_prices, "billing_period")
+        facts = _with_spot_price(facts, tables.spot_prices, months)
     real_months = None if months is None else set(months) - {OTHER_MONTH}
     return period_consumption(facts, tables.read(READINGS, real_months))
 
 
+def _with_spot_price(
+    orders: DataFrame, prices: DataFrame, months: Collection[str] | None
+) -> DataFrame:
+    if months is not None and len(months) == 1 and OTHER_MONTH not in months:
+        return pricing.with_spot_price_of(orders, prices, *months)
+    return pricing.with_spot_price(orders, prices, "billing_period")
+
+
 def _decide(facts: DataFrame, calculator: Calculator) -> DataFrame:
-    priced = apply_vat(rate_with_rules(facts, calculator.rules), calculator.vat).withColumns(
+    rated = pricing.rate_with_rules(facts, calculator.rules)
+    priced = pricing.apply_vat(rated, calculator.vat).withColumns(
         {"billed_kwh": F.col("kwh").try_cast(KWH), "total_amount": to_cents(F.col("gross"), MONEY)}
     )
     totals = ("billed_kwh", "total_amount")

@@ -49,6 +49,12 @@ def with_spot_price(
     return rows.join(prices, period_column, how)
 
 
+def with_spot_price_of(rows: DataFrame, spot_prices: DataFrame, period: str) -> DataFrame:
+    """Add one month's ``spot_price`` to every row. A join on a constant would be a cross join."""
+    price = spot_prices.where(F.col("spot_month") == period).select("avg_price")
+    return rows.withColumn("spot_price", price.scalar())
+
+
 def contract_months(terms: DataFrame, tables: Tables) -> DataFrame:
     """One row per contract of ``terms`` and month with readings, ready to be rated."""
     usage = monthly_totals(tables.readings).withColumn("month_key", dates.month_key("month"))
@@ -118,7 +124,7 @@ def invoice_breakdown(
     usage = period_consumption(
         terms.withColumn("billing_period", F.lit(period)), tables.read(READINGS, [period])
     )
-    rated = billable(with_spot_price(usage, tables.spot_prices, "billing_period"), rules)
+    rated = billable(with_spot_price_of(usage, tables.spot_prices, period), rules)
     return apply_vat(itemise(rated, rules), vat).select(
         "contract_id",
         F.col("rule_name").alias("family"),

@@ -8,61 +8,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.dates import previous_period
 from wattledger.operators import accounts, reconciliation, supply_points
-from wattledger.plans.common import AS_OF, FIRST_PERIOD
-from wattledger.sources.tables import Tables
+from wattledger.plans.common import AS_OF, FIRST_PERIOD, Source, tables_in
 
 
-def clients_with_uninvoiced_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def clients_with_uninvoiced_contracts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Clients who hold contracts that have never been invoiced, with the number of those."""
-    return accounts.clients_with_uninvoiced_contracts(Tables.from_folder(spark, sf_dir))
+    return accounts.clients_with_uninvoiced_contracts(tables_in(spark, sf_dir))
 
 
-def clients_never_invoiced(spark: SparkSession, sf_dir: str) -> DataFrame:
+def clients_never_invoiced(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Clients who hold contracts, but have no invoice on any of them."""
-    return accounts.clients_never_invoiced(Tables.from_folder(spark, sf_dir))
+    return accounts.clients_never_invoiced(tables_in(spark, sf_dir))
 
 
-def revenue_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Invoiced energy and money by country, month and tariff, with subtotals."""
-    return accounts.revenue_rollup(Tables.from_folder(spark, sf_dir))
+    return accounts.revenue_rollup(tables_in(spark, sf_dir))
 
 
-def receivables_aging(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def receivables_aging(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """What each client still owes, by the age of the unpaid invoices."""
-    return accounts.receivables_aging(Tables.from_folder(spark, sf_dir), now.date())
+    return accounts.receivables_aging(tables_in(spark, sf_dir), now.date())
 
 
-def client_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+def client_statement(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """One line per client and month, with the running unpaid balance."""
-    return accounts.client_statement(Tables.from_folder(spark, sf_dir))
+    return accounts.client_statement(tables_in(spark, sf_dir))
 
 
-def linked_client_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def linked_client_groups(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Clients grouped by chains of shared supply points or e-mails, with each group's debt."""
-    return accounts.linked_client_groups(Tables.from_folder(spark, sf_dir))
+    return accounts.linked_client_groups(tables_in(spark, sf_dir))
 
 
-def invoice_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def invoice_reconciliation(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Billed against metered energy, to find missed, doubled and wrong invoices."""
-    return reconciliation.invoice_reconciliation(Tables.from_folder(spark, sf_dir))
+    return reconciliation.invoice_reconciliation(tables_in(spark, sf_dir))
 
 
-def late_reading_adjustments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def late_reading_adjustments(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Invoices made before all their readings had arrived, and the value of the late energy."""
-    return reconciliation.late_reading_adjustments(Tables.from_folder(spark, sf_dir))
+    return reconciliation.late_reading_adjustments(tables_in(spark, sf_dir))
 
 
-def overlapping_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def overlapping_contracts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Contracts that hold a supply point on the same days as others."""
-    return supply_points.overlapping_contracts(Tables.from_folder(spark, sf_dir).contracts)
+    return supply_points.overlapping_contracts(tables_in(spark, sf_dir).contracts)
 
 
-def tariff_switches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tariff_switches(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """How supply points move between tariffs from one contract to the next."""
-    return supply_points.tariff_switches(Tables.from_folder(spark, sf_dir))
+    return supply_points.tariff_switches(tables_in(spark, sf_dir))
 
 
-def portfolio_movement(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def portfolio_movement(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Each tariff's contracts month by month: opening, gained, lost and closing."""
-    contracts = Tables.from_folder(spark, sf_dir).contracts
+    contracts = tables_in(spark, sf_dir).contracts
     return supply_points.portfolio_movement(contracts, FIRST_PERIOD, previous_period(now))

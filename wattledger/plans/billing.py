@@ -10,27 +10,26 @@ from wattledger.functions.dates import previous_period
 from wattledger.jobs import billing, nightly
 from wattledger.operators import invoicing, usage
 from wattledger.operators.invoicing import ORDER_KEY
-from wattledger.plans.common import AS_OF, FIRST_PERIOD, trial_warehouse
+from wattledger.plans.common import AS_OF, FIRST_PERIOD, Source, tables_in, trial_warehouse
 from wattledger.schemas import INVOICES
-from wattledger.sources.tables import Tables
 
 _QUOTE = [*ORDER_KEY, "total_kwh", "total_amount", "reason"]
 
 
-def monthly_billing_run(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def monthly_billing_run(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill every active contract still uninvoiced for last month; list drafts and rejects."""
     result = billing.run_monthly_billing(trial_warehouse(spark, sf_dir), now)
     return result.drafts_and_rejects().drop("error_code")
 
 
-def linear_invoices(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def linear_invoices(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill the queued requests at kWh times price plus fee; list drafts and coded errors."""
     warehouse = trial_warehouse(spark, sf_dir)
     requests = warehouse.inputs.billing_requests
     return billing.bill_requests(warehouse, requests, now, invoicing.LINEAR).drafts_and_rejects()
 
 
-def legacy_invoices(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def legacy_invoices(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill the queued requests with the legacy tariff families and VAT."""
     warehouse = trial_warehouse(spark, sf_dir)
     requests = warehouse.inputs.billing_requests
@@ -38,25 +37,25 @@ def legacy_invoices(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) ->
     return result.quotes.selectExpr(*_QUOTE, "id IS NOT NULL AS appended")
 
 
-def rule_invoices(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def rule_invoices(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill the queued requests with the standard tariff rules and VAT."""
     warehouse = trial_warehouse(spark, sf_dir)
     result = billing.bill_with_rules(warehouse, warehouse.inputs.billing_requests, now)
     return result.quotes.selectExpr(*_QUOTE, "id IS NOT NULL AS appended")
 
 
-def nightly_load_and_bill(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def nightly_load_and_bill(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Load spot prices, contract changes and new readings, then bill last month."""
     return nightly.load_and_bill(trial_warehouse(spark, sf_dir), now)
 
 
-def billing_backfill(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def billing_backfill(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill every past month in which an active contract was in force but not invoiced."""
     warehouse = trial_warehouse(spark, sf_dir)
     return billing.backfill(warehouse, FIRST_PERIOD, previous_period(now), now).quotes.select(_QUOTE)
 
 
-def refresh_draft_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_draft_invoices(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Reprice the drafts from today's readings; list all invoices, the others as locked."""
     warehouse = trial_warehouse(spark, sf_dir)
     actions = billing.refresh_drafts(warehouse).select("id", "action")
@@ -68,32 +67,32 @@ def refresh_draft_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def unbilled_contracts(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def unbilled_contracts(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """The active contracts that have no invoice for last month."""
-    orders = invoicing.unbilled_contracts(Tables.from_folder(spark, sf_dir), previous_period(now))
+    orders = invoicing.unbilled_contracts(tables_in(spark, sf_dir), previous_period(now))
     return orders.select(*ORDER_KEY, "client_id", "tariff_id")
 
 
-def period_consumption(spark: SparkSession, sf_dir: str) -> DataFrame:
+def period_consumption(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The consumption of each requested contract and period; null without readings."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     requested = tables.billing_requests.select(ORDER_KEY).distinct()
     return usage.period_consumption(requested, tables.readings)
 
 
-def billing_eligibility(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def billing_eligibility(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Each contract's consumption last month, and the first guard that would stop its invoice."""
-    return invoicing.billing_eligibility(Tables.from_folder(spark, sf_dir), previous_period(now))
+    return invoicing.billing_eligibility(tables_in(spark, sf_dir), previous_period(now))
 
 
-def billing_run_summary(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def billing_run_summary(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """What the monthly run would bill, and how many contracts it would refuse for each reason."""
-    tables, period = Tables.from_folder(spark, sf_dir), previous_period(now)
+    tables, period = tables_in(spark, sf_dir), previous_period(now)
     orders = invoicing.unbilled_contracts(tables, period)
     return invoicing.billing_run_summary(invoicing.quote_invoices(orders, tables, months=[period]))
 
 
-def invoice_variant_comparison(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def invoice_variant_comparison(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """What each active contract would pay for last month under each of the three calculators."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     return invoicing.invoice_variant_comparison(tables, previous_period(now))

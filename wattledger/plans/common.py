@@ -17,10 +17,18 @@ AS_OF = datetime(2026, 3, 15, 12, tzinfo=timezone.utc)
 # The first month that the retailer billed.
 FIRST_PERIOD = "2024-09"
 
+# A folder of tables, or tables that are already open, such as a warehouse's snapshot.
+Source = str | Tables
 
-def trial_warehouse(spark: SparkSession, folder: str, *starting_empty: Table) -> Warehouse:
-    """A new warehouse over the tables in ``folder``, in which the given tables have no rows."""
-    inputs = Tables.from_folder(spark, folder)
+
+def tables_in(spark: SparkSession, source: Source) -> Tables:
+    """The tables that a plan was given."""
+    return source if isinstance(source, Tables) else Tables.from_folder(spark, source)
+
+
+def trial_warehouse(spark: SparkSession, source: Source, *starting_empty: Table) -> Warehouse:
+    """A new warehouse over ``source``, in which the given tables have no rows."""
+    inputs = tables_in(spark, source)
     for table in starting_empty:
         inputs = inputs.replacing(table, table.empty(spark))
     return Warehouse(new_work_folder(spark, "warehouse"), inputs)

@@ -10,33 +10,32 @@ from pyspark.sql import functions as F
 from wattledger.functions import dates
 from wattledger.jobs import usage as stored_usage
 from wattledger.operators import consumption, usage
-from wattledger.plans.common import AS_OF, trial_warehouse
-from wattledger.sources.tables import Tables
+from wattledger.plans.common import AS_OF, Source, tables_in, trial_warehouse
 
 
-def yearly_consumption(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def yearly_consumption(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """This year's consumption of active contracts by client name and tariff, largest first."""
-    return consumption.yearly_consumption(Tables.from_folder(spark, sf_dir), now)
+    return consumption.yearly_consumption(tables_in(spark, sf_dir), now)
 
 
 def yearly_consumption_by_contract(
-    spark: SparkSession, sf_dir: str, now: datetime = AS_OF
+    spark: SparkSession, sf_dir: Source, now: datetime = AS_OF
 ) -> DataFrame:
     """This year's consumption of each active contract, largest first."""
-    return consumption.yearly_consumption_by_contract(Tables.from_folder(spark, sf_dir), now)
+    return consumption.yearly_consumption_by_contract(tables_in(spark, sf_dir), now)
 
 
-def country_consumption(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def country_consumption(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Active contracts in Spain and Portugal, and their mean month over the last six months."""
-    return consumption.country_consumption(Tables.from_folder(spark, sf_dir), now)
+    return consumption.country_consumption(tables_in(spark, sf_dir), now)
 
 
-def monthly_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def monthly_usage(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Every contract's consumption by calendar month."""
-    return usage.monthly_usage(Tables.from_folder(spark, sf_dir).readings)
+    return usage.monthly_usage(tables_in(spark, sf_dir).readings)
 
 
-def merge_monthly_usage(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def merge_monthly_usage(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Store the usage known when last month began, then merge in what has arrived since."""
     warehouse = trial_warehouse(spark, sf_dir)
     readings = warehouse.inputs.readings
@@ -45,22 +44,22 @@ def merge_monthly_usage(spark: SparkSession, sf_dir: str, now: datetime = AS_OF)
     return stored_usage.merge_monthly_usage(warehouse, readings.where(is_new))
 
 
-def consumption_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+def consumption_trend(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Each contract's months beside the month before, the year before and the trailing twelve."""
-    return usage.consumption_trend(Tables.from_folder(spark, sf_dir).readings)
+    return usage.consumption_trend(tables_in(spark, sf_dir).readings)
 
 
-def top_consumers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def top_consumers(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The ten clients who consume most in each country and month."""
-    return consumption.top_consumers(Tables.from_folder(spark, sf_dir))
+    return consumption.top_consumers(tables_in(spark, sf_dir))
 
 
-def daily_portfolio_load(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def daily_portfolio_load(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Each country's load on every day of last year, for buying energy."""
-    tables, year = Tables.from_folder(spark, sf_dir), now.year - 1
+    tables, year = tables_in(spark, sf_dir), now.year - 1
     return consumption.daily_portfolio_load(tables, date(year, 1, 1), date(year, 12, 31))
 
 
-def annual_estimate_review(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def annual_estimate_review(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Each active contract's declared yearly consumption against twelve months of readings."""
-    return consumption.annual_estimate_review(Tables.from_folder(spark, sf_dir), now)
+    return consumption.annual_estimate_review(tables_in(spark, sf_dir), now)

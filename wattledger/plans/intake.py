@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 
 from wattledger.jobs import imports, loading
 from wattledger.operators import numbering, quality, staging, usage
-from wattledger.plans.common import AS_OF, trial_warehouse
+from wattledger.plans.common import AS_OF, Source, tables_in, trial_warehouse
 from wattledger.schemas import DATABASE_TABLES, READINGS, Table
 from wattledger.session import new_work_folder
 from wattledger.sources.exports import TEXT_FORMATS
-from wattledger.sources.tables import Tables
 
 
-def load_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_table(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Scan the six database tables with their declared types, and give their control totals."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     totals = (quality.control_totals(tables.read(table), table) for table in DATABASE_TABLES)
     return reduce(DataFrame.union, totals)
 
 
-def load_table_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_table_exports(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Export the database tables as CSV and JSON, load them back, and give control totals."""
 
     def export_and_load(job: tuple[Table, str]) -> DataFrame:
@@ -44,20 +43,20 @@ def load_table_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
         return reduce(DataFrame.union, totals)
 
 
-def load_spot_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_spot_prices(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Store the price feed's usable monthly prices; list every month's price or lack of one."""
     warehouse = trial_warehouse(spark, sf_dir)
     return loading.load_spot_prices(warehouse, warehouse.inputs.spot_documents)
 
 
-def store_readings_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+def store_readings_by_month(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Store the readings in one folder per month, and list what each month holds."""
     warehouse = trial_warehouse(spark, sf_dir)
     loading.store_readings_by_month(warehouse, warehouse.inputs.readings)
     return usage.month_inventory(warehouse.read(READINGS))
 
 
-def import_meter_readings(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def import_meter_readings(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Take in the staged readings; list each record's outcome and, if accepted, its values."""
     warehouse = trial_warehouse(spark, sf_dir)
     records = imports.import_readings(warehouse, warehouse.inputs.staged_rows, now).records
@@ -65,14 +64,14 @@ def import_meter_readings(spark: SparkSession, sf_dir: str, now: datetime = AS_O
     return _outcomes(records, "reading_id", values)
 
 
-def import_clients(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def import_clients(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Take in the staged clients; list each record's outcome and, if accepted, its values."""
     warehouse = trial_warehouse(spark, sf_dir)
     records = imports.import_clients(warehouse, warehouse.inputs.staged_rows, now).records
     return _outcomes(records, "client_id", ["fiscal_id", "full_name", "email", "country"])
 
 
-def append_invoices(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def append_invoices(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Take in the staged invoices, one per contract and month; list those created."""
     warehouse = trial_warehouse(spark, sf_dir)
     result = imports.append_invoices(warehouse, warehouse.inputs.staged_rows, now)
@@ -80,16 +79,16 @@ def append_invoices(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) ->
     return result.created.drop("issued_at", "created_at").join(sources, "id")
 
 
-def upsert_contracts(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def upsert_contracts(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Merge in the staged contracts; list all contracts as inserted, updated or unchanged."""
     warehouse = trial_warehouse(spark, sf_dir)
     merged = imports.upsert_contracts(warehouse, warehouse.inputs.staged_rows, now)
     return merged.select("id", *staging.CONTRACT_VALUES, "action")
 
 
-def apply_defaults(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def apply_defaults(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Complete the staged records with defaults; list each value given or taken by default."""
-    staged = Tables.from_folder(spark, sf_dir).staged_rows
+    staged = tables_in(spark, sf_dir).staged_rows
     completed = imports.write_completed_rows(staged, new_work_folder(spark, "completed"), now)
     return completed.selectExpr("*", "explode(defaulted) AS (name, taken)").selectExpr(
         "record_id",
@@ -100,9 +99,9 @@ def apply_defaults(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> D
     )
 
 
-def assign_ids(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def assign_ids(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """The id that each acceptable staged reading would get, without storing anything."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     accepted = staging.screen(tables.staged_rows, READINGS, tables, now).where(staging.IS_ACCEPTED)
     order = staging.ARRIVAL_ORDER
     return numbering.assign_ids(accepted.select(order), tables.readings, order)

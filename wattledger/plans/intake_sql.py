@@ -152,3 +152,24 @@ UPSERT_CONTRACTS = f"""
     UNION ALL
     SELECT *, 'unchanged' FROM stored ANTI JOIN changes USING (id)
 """
+
+_NOW = "2026-03-15 12:00:00"
+_DEFAULTS = [
+    ("energy_clients", "created_at", _NOW),
+    ("tariffs", "fixed_monthly", "0"),
+    ("tariffs", "active", "true"),
+    ("contracts", "created_at", _NOW),
+    ("meter_readings", "created_at", _NOW),
+    ("invoices", "status", "draft"),
+    ("invoices", "created_at", _NOW),
+    ("sync_log", "status", "pending"),
+    ("sync_log", "created_at", _NOW),
+]
+
+APPLY_DEFAULTS = f"WITH {STAGED}" + " UNION ALL ".join(
+    f"""SELECT record_id, target_table AS table_name, '{name}' AS column_name,
+               IF({is_given(name)}, {field(name)}, '{default}') AS column_value,
+               NOT {is_given(name)} AS defaulted
+        FROM staged WHERE target_table = '{table}' AND doc IS NOT NULL"""
+    for table, name, default in _DEFAULTS
+)

@@ -7,35 +7,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import metering, supply_points
-from wattledger.plans.common import AS_OF
-from wattledger.sources.tables import Tables
+from wattledger.plans.common import AS_OF, Source, tables_in
 
 
-def repeated_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_readings(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Readings sent twice, and estimates for a day that also has a real reading."""
-    return metering.repeated_readings(Tables.from_folder(spark, sf_dir).readings)
+    return metering.repeated_readings(tables_in(spark, sf_dir).readings)
 
 
-def reading_gaps(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def reading_gaps(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Stretches in which an active meter was silent for much longer than is usual for it."""
-    return metering.reading_gaps(Tables.from_folder(spark, sf_dir), now.date())
+    return metering.reading_gaps(tables_in(spark, sf_dir), now.date())
 
 
-def readings_outside_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
+def readings_outside_contract(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Readings dated outside their contract's term, and who held the supply point that day."""
-    return supply_points.readings_outside_contract(Tables.from_folder(spark, sf_dir))
+    return supply_points.readings_outside_contract(tables_in(spark, sf_dir))
 
 
-def reading_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reading_outliers(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Readings whose use per day is far from normal for their contract."""
-    return metering.reading_outliers(Tables.from_folder(spark, sf_dir).readings)
+    return metering.reading_outliers(tables_in(spark, sf_dir).readings)
 
 
-def reading_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reading_source_mix(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Each month's readings by source, and how many came after the first billing night."""
-    return metering.reading_source_mix(Tables.from_folder(spark, sf_dir).readings)
+    return metering.reading_source_mix(tables_in(spark, sf_dir).readings)
 
 
-def approx_reporting_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_reporting_contracts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """About how many contracts reported on each day, and in the thirty days up to it."""
-    return metering.approx_reporting_contracts(Tables.from_folder(spark, sf_dir).readings)
+    return metering.approx_reporting_contracts(tables_in(spark, sf_dir).readings)

@@ -8,36 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.dates import previous_period, shift_period
 from wattledger.models import annual, faults, forecast, missing_months, overdue, segments
-from wattledger.plans.common import AS_OF
-from wattledger.sources.tables import Tables
+from wattledger.plans.common import AS_OF, Source, tables_in
 
 
-def estimate_missing_months(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def estimate_missing_months(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Estimated consumption for last year's months in which a contract has no reading."""
-    return missing_months.estimate_missing_months(Tables.from_folder(spark, sf_dir), now.year - 1)
+    return missing_months.estimate_missing_months(tables_in(spark, sf_dir), now.year - 1)
 
 
-def consumption_forecast(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def consumption_forecast(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """The forecast that each active contract would have had for last month, and what it used."""
-    return forecast.consumption_forecast(Tables.from_folder(spark, sf_dir), previous_period(now))
+    return forecast.consumption_forecast(tables_in(spark, sf_dir), previous_period(now))
 
 
-def usage_profile_segments(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def usage_profile_segments(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Contracts in four segments by the seasonal shape of last year's consumption."""
-    return segments.usage_profile_segments(Tables.from_folder(spark, sf_dir), now.year - 1)
+    return segments.usage_profile_segments(tables_in(spark, sf_dir), now.year - 1)
 
 
-def overdue_risk(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def overdue_risk(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """The chance that each invoice of the last five months ends overdue, learned from older ones."""
     last = previous_period(now)
-    return overdue.overdue_risk(Tables.from_folder(spark, sf_dir), shift_period(last, -4), last)
+    return overdue.overdue_risk(tables_in(spark, sf_dir), shift_period(last, -4), last)
 
 
-def annual_kwh_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def annual_kwh_model(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """A learned yearly consumption for every contract, filling in where none was declared."""
-    return annual.annual_kwh_model(Tables.from_folder(spark, sf_dir))
+    return annual.annual_kwh_model(tables_in(spark, sf_dir))
 
 
-def meter_fault_scores(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def meter_fault_scores(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Contracts ranked by how likely their meter is faulty or tampered with."""
-    return faults.meter_fault_scores(Tables.from_folder(spark, sf_dir), now.date())
+    return faults.meter_fault_scores(tables_in(spark, sf_dir), now.date())

@@ -13,7 +13,7 @@ from wattledger.functions.tariffs import STANDARD_RULES, TariffRule
 from wattledger.operators import pricing, tariff_analysis
 from wattledger.operators.pricing import in_cents
 from wattledger.operators.terms import all_contracts, with_client, with_tariff
-from wattledger.plans.common import AS_OF
+from wattledger.plans.common import AS_OF, Source, tables_in
 from wattledger.sources.tables import Tables
 
 # Rules for products that the standard ones do not know: flat rates with a fair-use cap, and
@@ -35,75 +35,75 @@ EXTRA_RULES = (
 _MONTH = ["contract_id", "month_key"]
 
 
-def contract_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+def contract_terms(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Every contract's prices, VAT rate and tariff family under the standard and legacy rules."""
-    return pricing.contract_terms(Tables.from_folder(spark, sf_dir))
+    return pricing.contract_terms(tables_in(spark, sf_dir))
 
 
-def classify_tariffs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def classify_tariffs(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Each tariff in use with its family and its contracts, to spot codes that no rule prices."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     in_use = tables.contracts.groupBy("tariff_id").count()
     return pricing.classify_tariffs(with_tariff(in_use, tables)).selectExpr(
         "tariff_id", "tariff_code", "family", "count AS contract_count"
     )
 
 
-def invoice_breakdown(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def invoice_breakdown(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Last month's charge of each active contract: energy, fee, discount, net, VAT and gross."""
-    return pricing.invoice_breakdown(Tables.from_folder(spark, sf_dir), previous_period(now))
+    return pricing.invoice_breakdown(tables_in(spark, sf_dir), previous_period(now))
 
 
 def rate_with_rules(
-    spark: SparkSession, sf_dir: str, rules: Sequence[TariffRule] = EXTRA_RULES
+    spark: SparkSession, sf_dir: Source, rules: Sequence[TariffRule] = EXTRA_RULES
 ) -> DataFrame:
     """The net charge of all monthly usage, with the given rules ahead of the standard ones."""
-    usage = _contract_months(Tables.from_folder(spark, sf_dir))
+    usage = _contract_months(tables_in(spark, sf_dir))
     rated = pricing.rate_with_rules(usage, [*rules, *STANDARD_RULES])
     return rated.select(*_MONTH, "total_kwh", "rule_name", *in_cents("net"))
 
 
-def rate_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rate_fixed(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The itemised net charge of every month of usage on a fixed-price tariff."""
-    return _family_charges(Tables.from_folder(spark, sf_dir), tariffs.FIXED)
+    return _family_charges(tables_in(spark, sf_dir), tariffs.FIXED)
 
 
-def rate_indexed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rate_indexed(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The itemised net charge of every month of usage on a spot-indexed tariff."""
-    return _family_charges(Tables.from_folder(spark, sf_dir), tariffs.INDEXED)
+    return _family_charges(tables_in(spark, sf_dir), tariffs.INDEXED)
 
 
-def rate_flat(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rate_flat(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The itemised net charge of every month of usage on the flat rate."""
-    return _family_charges(Tables.from_folder(spark, sf_dir), tariffs.FLAT)
+    return _family_charges(tables_in(spark, sf_dir), tariffs.FLAT)
 
 
-def apply_vat(spark: SparkSession, sf_dir: str) -> DataFrame:
+def apply_vat(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Every month's net charge, taxed at the general rate of the client's country."""
-    taxed = pricing.apply_vat(_taxable_months(Tables.from_folder(spark, sf_dir)))
+    taxed = pricing.apply_vat(_taxable_months(tables_in(spark, sf_dir)))
     return taxed.select(*_MONTH, *in_cents("net"), "rate", *in_cents("vat", "gross"))
 
 
-def apply_dated_vat(spark: SparkSession, sf_dir: str) -> DataFrame:
+def apply_dated_vat(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Every month's net charge, taxed at the rate then in force in the client's country."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     taxed = pricing.apply_dated_vat(_taxable_months(tables), tables.vat_rates)
     return taxed.select(*_MONTH, *in_cents("net"), "rate", "valid_from", *in_cents("vat", "gross"))
 
 
-def cheapest_tariff(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def cheapest_tariff(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """The tariff on offer that would have served each active contract best last year."""
-    return tariff_analysis.cheapest_tariff(Tables.from_folder(spark, sf_dir), now.year - 1)
+    return tariff_analysis.cheapest_tariff(tables_in(spark, sf_dir), now.year - 1)
 
 
-def margin_over_spot(spark: SparkSession, sf_dir: str) -> DataFrame:
+def margin_over_spot(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Each tariff's monthly net revenue against the cost of its energy at the spot price."""
-    return tariff_analysis.margin_over_spot(Tables.from_folder(spark, sf_dir))
+    return tariff_analysis.margin_over_spot(tables_in(spark, sf_dir))
 
 
-def approx_usage_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_usage_quantiles(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Approximate percentiles of monthly consumption, by tariff and month."""
-    return tariff_analysis.approx_usage_quantiles(Tables.from_folder(spark, sf_dir))
+    return tariff_analysis.approx_usage_quantiles(tables_in(spark, sf_dir))
 
 
 def _contract_months(tables: Tables) -> DataFrame:

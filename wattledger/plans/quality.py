@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import quality
-from wattledger.sources.tables import Tables
+from wattledger.plans.common import Source, tables_in
 
 
-def check_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_columns(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Missing required values, over-long text and decimal overflow."""
-    return quality.check_columns(Tables.from_folder(spark, sf_dir))
+    return quality.check_columns(tables_in(spark, sf_dir))
 
 
-def check_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_domains(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Statuses and reading sources outside their allowed lists."""
-    return quality.check_domains(Tables.from_folder(spark, sf_dir))
+    return quality.check_domains(tables_in(spark, sf_dir))
 
 
-def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Repeated ids, tax numbers, tariff codes and contract-months."""
-    return quality.check_unique(Tables.from_folder(spark, sf_dir))
+    return quality.check_unique(tables_in(spark, sf_dir))
 
 
-def check_references(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_references(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Rows that refer to a client, tariff or contract that does not exist."""
-    return quality.check_references(Tables.from_folder(spark, sf_dir))
+    return quality.check_references(tables_in(spark, sf_dir))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.sync import OUTBOX, REFUSED_REQUESTS
-from wattledger.plans.common import AS_OF, trial_warehouse
+from wattledger.plans.common import AS_OF, Source, trial_warehouse
 from wattledger.schemas import (
     BILLING_REQUESTS,
     INVOICES,
@@ -25,7 +25,7 @@ _REQUESTS = {SYNC_REQUESTS: "requested_at"}
 _RESPONSES = {SYNC_RESPONSES: "responded_at"}
 
 
-def stream_billing_queue(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_billing_queue(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill the queued requests as they arrive, and list the invoices created."""
     warehouse = trial_warehouse(spark, sf_dir)
     start = partial(billing.stream_billing_queue, warehouse, clock=lambda: now)
@@ -36,7 +36,7 @@ def stream_billing_queue(spark: SparkSession, sf_dir: str, now: datetime = AS_OF
     )
 
 
-def stream_sync_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_sync_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Work off the sync queue from an empty log, and list what was exported or refused."""
     warehouse = trial_warehouse(spark, sf_dir, SYNC_LOG)
     replay(warehouse.inputs, _REQUESTS, partial(sync.stream_sync_requests, warehouse))
@@ -52,35 +52,35 @@ def stream_sync_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exported.unionByName(refused, allowMissingColumns=True)
 
 
-def collapse_repeat_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def collapse_repeat_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Collapse each burst of requests for one contract, such as double clicks, into its first."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _REQUESTS, partial(sync.stream_request_bursts, warehouse))
     return sync.kept_requests(warehouse.snapshot())
 
 
-def stream_sync_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_sync_outcomes(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Match the streams of requests and replies, and list each request's outcome or timeout."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _REQUESTS | _RESPONSES, partial(sync.stream_sync_outcomes, warehouse))
     return warehouse.read(sync.SYNC_OUTCOMES).drop("requested_at")
 
 
-def stream_sync_error_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_sync_error_rate(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Count the replies in five-minute slots, and flag those in which the queue should pause."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _RESPONSES, partial(sync.stream_sync_error_rate, warehouse))
     return warehouse.read(sync.REPLY_SLOTS)
 
 
-def stream_monthly_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_monthly_usage(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Keep each contract's monthly consumption and latest reading current as readings arrive."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _READINGS, partial(usage.stream_monthly_usage, warehouse))
     return warehouse.read(usage.LIVE_USAGE).drop("last_reading_id")
 
 
-def stream_discount_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_discount_alerts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Tell, as readings arrive, on which day each indexed contract earns its volume discount."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _READINGS, partial(usage.stream_discount_alerts, warehouse))

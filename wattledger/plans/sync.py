@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import sync as jobs
 from wattledger.operators import sync, sync_health, sync_repeats, sync_status
-from wattledger.plans.common import AS_OF, trial_warehouse
+from wattledger.plans.common import AS_OF, Source, tables_in, trial_warehouse
 from wattledger.schemas import SYNC_LOG
-from wattledger.sources.tables import Tables
 
 
-def regulator_sync_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def regulator_sync_run(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The whole sync from an empty log: admit, log, export, apply replies and answer callers."""
     warehouse = trial_warehouse(spark, sf_dir, SYNC_LOG)
     inputs = warehouse.inputs
     return jobs.run_sync(warehouse, inputs.sync_requests, inputs.sync_responses)
 
 
-def write_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_outbox(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Export each admitted request's payload, and list the payloads read back from the outbox."""
     warehouse = trial_warehouse(spark, sf_dir)
     return jobs.write_outbox(warehouse, warehouse.inputs.sync_requests).select(
@@ -34,7 +33,7 @@ def write_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def append_sync_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+def append_sync_log(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Journal the pending and final version of each attempt, and list the current versions."""
     warehouse = trial_warehouse(spark, sf_dir)
     inputs = warehouse.inputs
@@ -44,7 +43,7 @@ def append_sync_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def close_sync_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def close_sync_attempts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Merge the replies into the sync log, and list the log with the attempts just closed."""
     warehouse = trial_warehouse(spark, sf_dir)
     closed = jobs.close_attempts(warehouse, warehouse.inputs.sync_responses)
@@ -62,7 +61,7 @@ def close_sync_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def requeue_failed_syncs(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def requeue_failed_syncs(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Open a new attempt and export a payload for each contract whose sync hit an outage."""
     return jobs.requeue_failed(trial_warehouse(spark, sf_dir), now).selectExpr(
         "contract_id",
@@ -76,89 +75,89 @@ def requeue_failed_syncs(spark: SparkSession, sf_dir: str, now: datetime = AS_OF
     )
 
 
-def parse_sync_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parse_sync_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The contract that each queued request names, or null if its body is invalid."""
-    return sync.parse_sync_requests(Tables.from_folder(spark, sf_dir).sync_requests)
+    return sync.parse_sync_requests(tables_in(spark, sf_dir).sync_requests)
 
 
-def admit_sync_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def admit_sync_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Each queued request with the code that admits or refuses it."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     return sync.admit_sync_requests(sync.parse_sync_requests(tables.sync_requests), tables)
 
 
-def regulator_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def regulator_payloads(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The JSON that would be sent for each admitted request, without exporting it."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     payloads = sync.regulator_payloads(sync.parse_sync_requests(tables.sync_requests), tables)
     return payloads.select("request_id", "contract_id", sync.payload_json().alias("payload"))
 
 
-def open_sync_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def open_sync_attempts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The pending log row that each admitted request would open."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     return sync.open_sync_attempts(sync.admitted_requests(tables.sync_requests, tables))
 
 
-def decode_sync_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def decode_sync_responses(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The JSON to be logged for each reply, with plain text and transport errors wrapped."""
-    decoded = sync.decode_sync_responses(Tables.from_folder(spark, sf_dir).sync_responses)
+    decoded = sync.decode_sync_responses(tables_in(spark, sf_dir).sync_responses)
     return decoded.select("request_id", "payload_kind", "response_payload")
 
 
-def classify_sync_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def classify_sync_responses(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Whether each reply is a success or a failure, and the registration number it gives."""
-    decoded = sync.decode_sync_responses(Tables.from_folder(spark, sf_dir).sync_responses)
+    decoded = sync.decode_sync_responses(tables_in(spark, sf_dir).sync_responses)
     classified = sync.classify_sync_responses(decoded)
     return classified.select("request_id", "http_status", "status", "external_id")
 
 
-def sync_request_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sync_request_results(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The answer to each queued request, beside its attempt in the log as that stands now."""
-    log = Tables.from_folder(spark, sf_dir).sync_log
+    log = tables_in(spark, sf_dir).sync_log
     return sync.sync_request_results(admit_sync_requests(spark, sf_dir), log)
 
 
-def contract_sync_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+def contract_sync_status(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """How often each contract was sent, how its latest attempt ended, and if it is registered."""
-    return sync_status.contract_sync_status(Tables.from_folder(spark, sf_dir).sync_log)
+    return sync_status.contract_sync_status(tables_in(spark, sf_dir).sync_log)
 
 
-def sync_retry_backlog(spark: SparkSession, sf_dir: str, now: datetime = AS_OF) -> DataFrame:
+def sync_retry_backlog(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Unregistered contracts whose last attempt hit an outage and whose pause has passed."""
-    return sync_status.sync_retry_backlog(Tables.from_folder(spark, sf_dir).sync_log, now)
+    return sync_status.sync_retry_backlog(tables_in(spark, sf_dir).sync_log, now)
 
 
-def regulator_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def regulator_coverage(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Whether the regulator has each active Portuguese contract, and what its payload lacks."""
-    return sync_status.regulator_coverage(Tables.from_folder(spark, sf_dir))
+    return sync_status.regulator_coverage(tables_in(spark, sf_dir))
 
 
-def external_id_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def external_id_conflicts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Contracts registered under several numbers, and numbers given to several contracts."""
-    return sync_status.external_id_conflicts(Tables.from_folder(spark, sf_dir).sync_log)
+    return sync_status.external_id_conflicts(tables_in(spark, sf_dir).sync_log)
 
 
-def already_synced_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def already_synced_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Whether each admitted request's contract was registered by the time it was made."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     admitted = sync.admitted_requests(tables.sync_requests, tables)
     return sync_repeats.already_synced_requests(admitted, tables.sync_log)
 
 
-def sync_lock_admission(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sync_lock_admission(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Which admitted requests run, and which are ignored while their contract is being sent."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     admitted = sync.admitted_requests(tables.sync_requests, tables)
     return sync_repeats.sync_lock_admission(admitted, tables.sync_responses)
 
 
-def sync_outage_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sync_outage_windows(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The regulator's outages as its replies show them, and when the queue could resume."""
-    return sync_health.sync_outage_windows(Tables.from_folder(spark, sf_dir).sync_responses)
+    return sync_health.sync_outage_windows(tables_in(spark, sf_dir).sync_responses)
 
 
-def approx_reply_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_reply_latency(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Approximate daily percentiles of the regulator's reply time."""
-    tables = Tables.from_folder(spark, sf_dir)
+    tables = tables_in(spark, sf_dir)
     return sync_health.approx_reply_latency(tables.sync_requests, tables.sync_responses)

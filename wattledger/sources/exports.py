@@ -36,6 +36,8 @@ _READ_OPTIONS = {
     "csv": {
         **_CSV,
         "multiLine": "true",
+        # Unless this is named, the parser gives the role to the NUL character and swallows it.
+        "charToEscapeQuoteEscaping": '"',
         "enforceSchema": "false",
         "mode": "FAILFAST",
         # Text equal to the null marker is read as null even when quoted, and the default marker
