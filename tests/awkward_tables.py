@@ -213,11 +213,11 @@ class _Draw(Random):
     def record(self, number: int) -> dict:
         target, row = self.one(
             ("energy_clients", {**self.client(self.randrange(30, 90)), "full_name": "Ana"}),
-            ("tariffs", {**self.tariff(*self.choice(_TARIFFS))}),
+            ("tariffs", self.tariff(*self.choice(_TARIFFS))),
             ("contracts", self.contract(self.one(1, self.randrange(70, 95)))),
             ("meter_readings", self.reading(number)),
             ("invoices", self.invoice()),
-            ("sync_log", {"contract_id": self.contract_id(), "status": "failed", "external_id": ""}),
+            ("sync_log", {"contract_id": self.contract_id(), "status": "failed"}),
             ("unknown_table", {"status": "x"}),
         )
         row["created_at"] = self.one(None, "2026-03-08 02:30:00")

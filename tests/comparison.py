@@ -27,7 +27,7 @@ def as_tuples(table: pa.Table) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: Path | str) -> None:
-    """Check names, types and rows, in any row order. Only doubles may differ, in the last places."""
+    """Check names, types and rows, in any order. Only doubles may differ, in their last places."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     rows, wanted = (sorted(as_tuples(table), key=_exact_part) for table in (actual, expected))

@@ -14,6 +14,9 @@ from tests.rows import write_tables
 from wattledger import Tables, Warehouse, build_session
 from wattledger.operators.groups import HOT_GROUP_ROWS_SETTING
 
+# The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -25,8 +28,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },
     )
     yield session

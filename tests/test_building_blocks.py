@@ -29,10 +29,9 @@ def frame(strained_spark):
 @both_kinds_of_group
 def test_group_functions(frame, kind):
     draw = Random(1)
-    rows = [
-        (n, draw.choice(["a", "a", "b", None]), date(2026, 1, 1) + timedelta(draw.randrange(9)), n % 7)
-        for n in range(120)
-    ] + [(120, "alone", date(2026, 1, 1), 5)]
+    days = [date(2026, 1, 1) + timedelta(offset) for offset in range(9)]
+    rows = [(n, draw.choice(["a", "a", "b", None]), draw.choice(days), n % 7) for n in range(120)]
+    rows.append((120, "alone", days[0], 5))
     groups = kind(["key"])
     result = frame(rows, "id long, key string, day date, value long")
     result = groups.totals(result, total=F.sum("value"))
@@ -61,7 +60,10 @@ def test_group_functions(frame, kind):
 def test_only_groups_above_the_threshold_are_hot(frame):
     rows = frame([("big",)] * 7 + [("small",)] * 6 + [(None,)] * 8, "key string")
     kinds = per_group(
-        rows, ["key"], lambda part, groups: part.withColumn("hot", F.lit(isinstance(groups, HotGroups)))
+        rows,
+        ["key"],
+        lambda part,
+        groups: part.withColumn("hot", F.lit(isinstance(groups, HotGroups))),
     )
     assert Counter(rows_of(kinds)) == {("big", True): 7, ("small", False): 6, (None, True): 8}
 

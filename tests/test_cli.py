@@ -42,7 +42,9 @@ def run(spark, tables, tmp_path, tmp_path_factory):
 
 def test_billing_with_rules_from_a_file_shows_in_later_reports(run, tmp_path):
     rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps([{"name": "n", "condition": "tariff_code = 'NIGHT'", "formula": "kwh"}]))
+    rules.write_text(
+        json.dumps([{"name": "n", "condition": "tariff_code = 'NIGHT'", "formula": "kwh"}])
+    )
     assert run("nightly") == [("UNKNOWN_TARIFF", 1, 1, None, None)]
     assert run("report", "unbilled_contracts") == [(1, "2026-02", 1, 1)]
     assert run("bill-month", "--rules", rules) == [("SUCCESS", 1, 1, 100, Decimal("123.00"))]
@@ -60,7 +62,9 @@ def test_loading_and_syncing(run, tables, tmp_path):
     assert run("sync") == [(200, "pending", 1)]
     assert run("import", "clients") == [("MISSING_VALUE", 1)]
     assert run("load-prices") == []
-    totals = run("load-export", "tariffs", "--format", "parquet", "--source", f"{tables}/tariffs.parquet")
+    totals = run(
+        "load-export", "tariffs", "--format", "parquet", "--source", f"{tables}/tariffs.parquet"
+    )
     assert ("tariffs", "code", 1, 0, 5) in totals
     run("compact", "sync_log")
     assert run("report", "contract_sync_status")[0][:2] == (1, 1)

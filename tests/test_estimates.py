@@ -77,7 +77,9 @@ def test_missing_months_equal_a_direct_least_squares_fit(spark, make_tables):
     )
 
     def design(cells):
-        return np.array([np.eye(112)[contract] + np.eye(112)[99 + month] for contract, month in cells])
+        return np.array(
+            [np.eye(112)[contract] + np.eye(112)[99 + month] for contract, month in cells]
+        )
 
     observed = [cell for cell, kwh in totals.items() if kwh > 0]
     inverse = np.linalg.pinv(design(observed))
@@ -121,11 +123,14 @@ def test_segments_explain_much_of_the_variation(spark, sample_folder):
                 GROUP BY ALL HAVING count(*) = 12 ORDER BY 1"""
     years = as_tuples(run_sql(exact, sample_folder))
     found = rows_of(models.usage_profile_segments(spark, sample_folder))
-    assert [row[:3] for row in found] == [(c, sum(kwh), kwh.index(max(kwh)) + 1) for c, kwh in years]
+    totals_and_peaks = [(contract, sum(kwh), kwh.index(max(kwh)) + 1) for contract, kwh in years]
+    assert [row[:3] for row in found] == totals_and_peaks
     profiles = np.array([[float(month / sum(kwh)) for month in kwh] for _, kwh in years])
     segments = np.array([row[3] for row in found])
     assert set(segments) == {0, 1, 2, 3}
-    within = sum(profiles[segments == s].var(axis=0).sum() * (segments == s).mean() for s in range(4))
+    within = sum(
+        profiles[segments == s].var(axis=0).sum() * (segments == s).mean() for s in range(4)
+    )
     assert within < 0.6 * profiles.var(axis=0).sum()
 
 
@@ -141,7 +146,9 @@ def test_equal_profiles_share_a_segment_even_if_there_are_too_few(spark, make_ta
 
 def test_overdue_invoices_rank_above_paid_ones(spark, sample_folder):
     scored = rows_of(models.overdue_risk(spark, sample_folder), "is_overdue", "risk")
-    overdue, paid = (np.array([risk for is_, risk in scored if is_ is kind]) for kind in (True, False))
+    overdue, paid = (
+        np.array([risk for is_, risk in scored if is_ is kind]) for kind in (True, False)
+    )
     assert (overdue[:, None] > paid).mean() > 0.72
     assert all(0 <= risk <= 1 for _, risk in scored)
 
@@ -150,7 +157,10 @@ def test_risk_ignores_the_status_of_scored_invoices(spark, awkward_folder):
     tables = Tables.from_folder(spark, awkward_folder)
     status = F.expr("IF(billing_period >= '2025-10', 'overdue', status)")
     altered = tables.replacing(INVOICES, tables.invoices.withColumn("status", status))
-    risks = [dict(rows_of(models.overdue_risk(spark, t), "invoice_id", "risk")) for t in (tables, altered)]
+    risks = [
+        dict(rows_of(models.overdue_risk(spark, t), "invoice_id", "risk"))
+        for t in (tables, altered)
+    ]
     assert risks[0] == pytest.approx(risks[1])
 
 
@@ -169,7 +179,9 @@ def test_an_annual_estimate_never_sees_its_own_declaration(spark, awkward_folder
 
     def estimates(declared):
         value = F.expr(f"IF(id = 5, {declared}, estimated_annual_kwh)")
-        altered = tables.replacing(CONTRACTS, tables.contracts.withColumn("estimated_annual_kwh", value))
+        altered = tables.replacing(
+            CONTRACTS, tables.contracts.withColumn("estimated_annual_kwh", value)
+        )
         return {row[0]: row[3:] for row in rows_of(models.annual_kwh_model(spark, altered))}
 
     unlabelled, labelled = estimates("0"), estimates("900000")
@@ -187,19 +199,24 @@ def test_planted_faults_rank_first(spark, make_tables):
         3: lambda week, kwh: -kwh if week % 4 == 0 else kwh,
         4: lambda week, kwh: "999999999.999" if week == 30 else kwh,
     }
+
+    def metered(contract, week):
+        used = round((50 + contract) * (1 + 0.3 * math.sin(week / 8.3)) * draw.uniform(0.9, 1.1))
+        return faults[contract](week, used) if contract in faults else used
+
     readings = [
         {
             "contract_id": contract,
             "reading_date": date(2024, 9, 1) + timedelta(weeks=week),
-            "kwh_consumed": faults.get(contract, lambda _, kwh: kwh)(
-                week, round((50 + contract) * (1 + 0.3 * math.sin(week / 8.3)) * draw.uniform(0.9, 1.1))
-            ),
+            "kwh_consumed": metered(contract, week),
         }
         for contract in range(1, 41)
         for week in range(78)
     ]
     tables = make_tables(contracts=[{}] * 41, meter_readings=readings)
-    ranked = rows_of(models.meter_fault_scores(spark, tables), "rank", "contract_id", "main_symptom", "score")
+    ranked = rows_of(
+        models.meter_fault_scores(spark, tables), "rank", "contract_id", "main_symptom", "score"
+    )
     assert [row[0] for row in ranked] == list(range(1, 41))
     assert sorted(row[1:3] for row in ranked[:4]) == [
         (1, "drop_on_last_year"),

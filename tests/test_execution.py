@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from wattledger import Tables
 from wattledger.operators import sync
 from wattledger.plans.catalog import PLANS
-from wattledger.schemas import SYNC_REQUESTS
 from wattledger.session import checkpoint_folder, new_work_folder, stage
 
 
@@ -55,7 +54,11 @@ def test_readings_are_scanned_once_for_three_columns_and_the_dates_needed(
 
 @pytest.mark.parametrize(
     "name",
-    [name for name, plan in PLANS.items() if re.search("pricing|accounts|metering", plan.__module__)],
+    [
+        name
+        for name, plan in PLANS.items()
+        if re.search("pricing|accounts|metering", plan.__module__)
+    ],
 )
 def test_reports_force_no_broadcast_cross_join_single_task_or_python(
     large_scale_spark, awkward_folder, name
@@ -86,8 +89,8 @@ def test_the_join_of_a_much_requested_contract_is_split(large_scale_spark, sampl
         "timestamp_seconds(id) AS requested_at",
         "to_json(struct(IF(id % 2 = 0, 1, id) AS contract_id)) AS body",
     )
-    tables = Tables.from_folder(large_scale_spark, sample_folder).replacing(SYNC_REQUESTS, stage(requests))
-    admission = sync.admit_sync_requests(sync.parse_sync_requests(tables.sync_requests), tables)
+    tables = Tables.from_folder(large_scale_spark, sample_folder)
+    admission = sync.admit_sync_requests(sync.parse_sync_requests(stage(requests)), tables)
     assert len(admission.collect()) == 20_000
     assert re.search(r"Join\(skew=true\) \[contract_id", physical_plan(admission))
 

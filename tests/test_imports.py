@@ -38,7 +38,9 @@ def test_an_import_can_be_repeated(make_warehouse, job, table, record, outcome_o
         staged_rows=[*offered, {**offered[0], "record_id": 1}],
     )
     outcomes = [(1, "ACCEPTED"), (2, outcome_of_repeat), (3, "MALFORMED"), (4, "MISSING_VALUE")]
-    refused = [(n, outcome, offered[n - 1]["body"]) for n, outcome in outcomes if outcome != "ACCEPTED"]
+    refused = [
+        (n, outcome, offered[n - 1]["body"]) for n, outcome in outcomes if outcome != "ACCEPTED"
+    ]
 
     first = job(warehouse, warehouse.inputs.staged_rows, NOW)
     assert rows_of(first.records, "record_id", "outcome") == outcomes
@@ -74,7 +76,11 @@ def test_the_latest_contract_version_wins_across_runs_and_keeps_the_address(make
         ],
     )
     offered = warehouse.inputs.staged_rows
-    for records, action in [("record_id > 1", "updated"), ("record_id = 1", "unchanged"), ("true", "unchanged")]:
+    for records, action in [
+        ("record_id > 1", "updated"),
+        ("record_id = 1", "unchanged"),
+        ("true", "unchanged"),
+    ]:
         merged = imports.upsert_contracts(warehouse, offered.where(records), NOW)
         assert rows_of(merged, "action") == [(action,)]
         stored = rows_of(warehouse.read(CONTRACTS), "status", "end_date", "city")
@@ -89,7 +95,9 @@ def test_completed_rows_are_written_by_target_table(make_tables, tmp_path):
         staged("invoices", "not json"),
     ]
     folder = tmp_path / "completed"
-    completed = imports.write_completed_rows(make_tables(staged_rows=records).staged_rows, str(folder), NOW)
+    completed = imports.write_completed_rows(
+        make_tables(staged_rows=records).staged_rows, str(folder), NOW
+    )
     assert {row.target_table: row.fields for row in completed.collect()} == {
         "tariffs": {"code": "X", "active": None, "fixed_monthly": "0"},
         "invoices": {"note": "1", "status": "draft", "created_at": "2026-03-15 12:00:00"},

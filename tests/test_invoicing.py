@@ -72,7 +72,9 @@ def case_tables(make_tables):
             for code, (price, fee, discount) in TARIFFS.items()
         ],
         energy_clients=[{"country": case[1]} for case in CASES],
-        contracts=[{"client_id": n, "tariff_id": list(TARIFFS).index(c[0]) + 1} for n, c in numbered],
+        contracts=[
+            {"client_id": n, "tariff_id": list(TARIFFS).index(c[0]) + 1} for n, c in numbered
+        ],
         meter_readings=[
             {"contract_id": n, "kwh_consumed": c[2]} for n, c in numbered if c[2] is not None
         ],
@@ -93,7 +95,12 @@ def test_worked_totals(case_tables, calculator, column):
         (LEGACY, ["11.98", "SPOT_PRICE_MISSING", "TARIFF_NOT_CONFIGURED", "CONTRACT_NOT_FOUND"]),
         (
             STANDARD,
-            ["CONTRACT_NOT_ACTIVE", "SPOT_PRICE_MISSING", "TARIFF_NOT_CONFIGURED", "CONTRACT_NOT_ACTIVE"],
+            [
+                "CONTRACT_NOT_ACTIVE",
+                "SPOT_PRICE_MISSING",
+                "TARIFF_NOT_CONFIGURED",
+                "CONTRACT_NOT_ACTIVE",
+            ],
         ),
     ],
 )
@@ -133,7 +140,9 @@ def test_charges_keep_every_decimal_place_until_they_are_rounded(spark):
         "*", "'FIX' AS tariff_code", "0BD AS spot_price", "'PT' AS country"
     )
     taxed = pricing.apply_vat(pricing.rate_with_rules(usage))
-    found = taxed.select(*usage.columns[:4], F.col("gross").alias("exact"), *pricing.in_cents("gross"))
+    found = taxed.select(
+        *usage.columns[:4], F.col("gross").alias("exact"), *pricing.in_cents("gross")
+    )
     with localcontext(prec=60):
         for kwh, price, fee, discount, exact, shown in found.collect():
             assert exact == (kwh * price + fee) * (1 - discount / 100) * Decimal("1.23")

@@ -72,14 +72,20 @@ def test_json_functions_agree_with_a_strict_parser(spark):
 
 def test_very_long_documents_are_read_whole(spark):
     body = json.dumps({"note": 'say "1.5", ' * 100_000, "list": [0.5, 1] * 50_000, "a": 1.25})
-    parsed = spark.createDataFrame([(body,)], "body string").select(object_fields(F.col("body"))["a"])
+    parsed = spark.createDataFrame([(body,)], "body string").select(
+        object_fields(F.col("body"))["a"]
+    )
     assert rows_of(parsed) == [("1.25",)]
 
 
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
-        ("bigint", {"7": 7, "-9223372036854775808": -(2**63)}, [" 7", "7\n", "7.0", str(2**63), "７"]),
+        (
+            "bigint",
+            {"7": 7, "-9223372036854775808": -(2**63)},
+            [" 7", "7\n", "7.0", str(2**63), "７"],
+        ),
         (
             "decimal(5,2)",
             {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "999.994": Decimal("999.99")},

@@ -25,7 +25,9 @@ def test_the_cutoff_day_counts_only_at_midnight(make_tables, now, expected):
     tables = make_tables(
         energy_clients=[{}],
         contracts=[{}, {}],
-        meter_readings=[{"reading_date": day, "kwh_consumed": kwh} for day in days for kwh in days[day]],
+        meter_readings=[
+            {"reading_date": day, "kwh_consumed": kwh} for day in days for kwh in days[day]
+        ],
     )
     assert rows_of(consumption.country_consumption(tables, now)) == [("ES", 2, expected)]
 
@@ -55,17 +57,19 @@ def test_the_yearly_report_follows_the_clock_and_merges_namesakes(make_tables):
 
 def test_monthly_usage_can_start_within_a_month(make_tables):
     readings = make_tables(meter_readings=[{"reading_date": "2026-02-09"}, {}]).readings
-    assert rows_of(usage.monthly_usage(readings, since=date(2026, 2, 10))) == [(1, "2026-02", 100, 1)]
+    report = usage.monthly_usage(readings, since=date(2026, 2, 10))
+    assert rows_of(report) == [(1, "2026-02", 100, 1)]
 
 
 def test_revenue_without_invoices_still_has_a_grand_total(make_tables):
-    assert rows_of(accounts.revenue_rollup(make_tables())) == [(0, "ALL", "ALL", "ALL", 0, 0, 0, 0, 0)]
+    report = accounts.revenue_rollup(make_tables())
+    assert rows_of(report) == [(0, "ALL", "ALL", "ALL", 0, 0, 0, 0, 0)]
 
 
 def test_an_ignored_request_extends_a_burst_but_not_a_lock(make_tables):
     tables = make_tables(sync_requests=[{"requested_at": seconds(6 * step)} for step in range(5)])
     requests, span = sync.parse_sync_requests(tables.sync_requests), timedelta(seconds=10)
     locks = sync_repeats.sync_lock_admission(requests, tables.sync_responses, timeout=span)
-    assert [holder for _, holder in rows_of(locks, "request_id", "holder_request_id")] == [1, 1, 3, 3, 5]
+    assert dict(rows_of(locks, "request_id", "holder_request_id")) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
     bursts = sync_repeats.collapse_repeat_requests(requests, gap=span)
     assert rows_of(bursts, "request_id", "request_count") == [(1, 5)]

@@ -46,7 +46,8 @@ def chaotic_replay(monkeypatch, tmp_path):
             order = draw.sample(range(len(rows)), len(rows))
             for part in range(3):
                 queues[table] = deliver(tables.spark, tmp_path, table, rows.take(order[part::3]))
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        crash = pytest.raises(StreamingQueryException, match="Interrupted")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(Warehouse, "transact", commit_and_die)
             start(*queues.values()).awaitTermination()
         start(*queues.values()).awaitTermination()

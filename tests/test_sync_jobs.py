@@ -38,7 +38,12 @@ def warehouse(make_warehouse):
         sync_responses=[
             created,
             created,
-            {"request_id": 2, "http_status": 502, "body": "Bad Gateway", "responded_at": seconds(-5)},
+            {
+                "request_id": 2,
+                "http_status": 502,
+                "body": "Bad Gateway",
+                "responded_at": seconds(-5),
+            },
             {"request_id": 4, "http_status": 201},
         ],
     )
@@ -120,7 +125,9 @@ def scripted(*statuses):
 
 @pytest.fixture
 def queued(warehouse):
-    warehouse.transact(lambda transaction: sync.accept_requests(transaction, transaction.sync_requests))
+    warehouse.transact(
+        lambda transaction: sync.accept_requests(transaction, transaction.sync_requests)
+    )
     return warehouse
 
 
@@ -145,7 +152,8 @@ def test_delivery_resumes_after_a_crash_and_after_giving_up(queued):
         deliver_outbox(queued, scripted("IF(request_id = 1, 201, 503)"), sleep=crash)
     gave_up = deliver_outbox(queued, scripted("503"), RetryPolicy(passes=1))
     assert rows_of(gave_up, "status", "sends") == [("pending", 2), ("pending", 2), ("success", 1)]
-    assert rows_of(deliver_outbox(queued, scripted("201")), "status", "sends") == [("success", 3)] * 2
+    resumed = deliver_outbox(queued, scripted("201"))
+    assert rows_of(resumed, "status", "sends") == [("success", 3)] * 2
 
 
 def test_the_pause_doubles_up_to_its_limit():
@@ -165,7 +173,9 @@ def test_http_transport_turns_every_answer_into_a_reply(spark):
 
     def post(payloads, connections):
         messages = spark.createDataFrame(enumerate(payloads), "request_id long, payload string")
-        send = HttpTransport("https://regulator.example/contracts", "t0", connections, opener=opener)
+        send = HttpTransport(
+            "https://regulator.example/contracts", "t0", connections, opener=opener
+        )
         return rows_of(send(messages), "http_status", "body", "error")
 
     timeout = (None, None, "TimeoutError: no answer")

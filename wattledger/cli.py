@@ -56,7 +56,10 @@ _STREAMS = {
     "discounts": (usage_streams.stream_discount_alerts, [schemas.READINGS]),
     "sync": (sync_streams.stream_sync_requests, [schemas.SYNC_REQUESTS]),
     "bursts": (sync_streams.stream_request_bursts, [schemas.SYNC_REQUESTS]),
-    "outcomes": (sync_streams.stream_sync_outcomes, [schemas.SYNC_REQUESTS, schemas.SYNC_RESPONSES]),
+    "outcomes": (
+        sync_streams.stream_sync_outcomes,
+        [schemas.SYNC_REQUESTS, schemas.SYNC_RESPONSES],
+    ),
     "error-rate": (sync_streams.stream_sync_error_rate, [schemas.SYNC_RESPONSES]),
 }
 
@@ -87,7 +90,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--tables", required=True, help="folder of input tables; only read")
-        sub.add_argument("--warehouse", required=writes, help="folder of the tables that jobs write")
+        sub.add_argument("--warehouse", required=writes, help="folder of the stored tables")
         sub.add_argument("--output", help="new folder for the result, as Parquet")
         sub.add_argument(
             "--now", type=_moment, default=datetime.now(timezone.utc), help="ISO time to run as of"

@@ -28,6 +28,22 @@ def to_cents(amount: Column, money_type: str = MONEY_TOTAL) -> Column:
     return amount.try_cast(money_type)
 
 
+def watt_hours(column: str) -> str:
+    """SQL for a ``KWH`` column as a whole number. Its twelve digits survive the double exactly."""
+    return f"bigint(rint(double({column}) * 1000))"
+
+
+def sum_kwh(column: str) -> Column:
+    """The exact sum of a ``KWH`` column as a ``KWH_TOTAL``, at about half the cost of ``sum``.
+
+    Spark adds decimals this wide as objects. Whole watt-hours add as machine integers instead, in
+    a high and a low part so that neither overflows before a group has trillions of rows.
+    """
+    high = f"sum(shiftright({watt_hours(column)}, 20))"
+    low = f"sum({watt_hours(column)} & {2**20 - 1})"
+    return F.expr(f"CAST(({high} * {2**20}BD + {low}) * 0.001 AS {KWH_TOTAL})")
+
+
 def sum_or_zero(values: Column | str, total_type: str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0)).cast(total_type)

@@ -59,7 +59,7 @@ class BillingResult:
     """What a billing job did.
 
     Attributes:
-        quotes: Every order with its totals or its reason, and the ``id`` of its new invoice, if any.
+        quotes: Every order with its totals or reason, and the ``id`` of its new invoice, if any.
         invoices: The invoices created, read back from the warehouse.
     """
 
@@ -122,7 +122,8 @@ def bill_requests(
 ) -> BillingResult:
     """Bill each distinct ``(contract_id, billing_period)`` of ``requests`` that has no invoice."""
     warehouse.copy_in(INVOICES)
-    return warehouse.transact(lambda transaction: bill_batch(transaction, requests, now, calculator))
+    bill = partial(bill_batch, requests=requests, now=now, calculator=calculator)
+    return warehouse.transact(bill)
 
 
 def bill_with_rules(
@@ -141,8 +142,9 @@ def bill_batch(
 ) -> BillingResult:
     """Bill requests within a transaction, reading only the months that they ask for."""
     months = INVOICES.months_of(requests)
-    orders = invoicing.requested_orders(requests, transaction, months)
-    quotes = invoicing.quote_invoices(orders, transaction, calculator, months)
+    tables = invoicing.narrowed_to(requests, transaction, months)
+    orders = invoicing.requested_orders(requests, tables, months)
+    quotes = invoicing.quote_invoices(orders, tables, calculator, months)
     return _store(transaction, quotes, calculator, now)
 
 

@@ -68,7 +68,7 @@ def deliver_outbox(
     snapshot = warehouse.snapshot()
     pending = snapshot.sync_log.where("status = 'pending'")
     messages = stage(
-        snapshot.read(OUTBOX)
+        snapshot.read(OUTBOX, SYNC_LOG.months_of(pending))
         .join(pending.selectExpr("id AS request_id"), "request_id", "left_semi")
         .select("request_id", payload_json().alias("payload"))
     )

@@ -21,16 +21,11 @@ from wattledger.sources.warehouse import Transaction, Warehouse
 
 QUARANTINE = Table("quarantine", {**STAGED_ROWS.columns, "outcome": "string"})
 
-# Each accepted record, with the id of the row that it became.
-IMPORTED_RECORDS = Table(
-    "imported_records",
-    {
-        "record_id": "bigint",
-        "target_table": "string",
-        "received_at": "timestamp_ntz",
-        "id": "bigint",
-    },
-)
+# Each accepted record, with the id of the row that it became. Copies share their arrival time,
+# so an import need only look at the months in which its records arrived.
+_ACCEPTED = {"record_id": "bigint", "received_at": "timestamp_ntz", "id": "bigint"}
+IMPORTED_RECORDS = Table("imported_records", _ACCEPTED, month_column="received_at")
+CONTRACT_VERSIONS = Table("contract_versions", _ACCEPTED)
 
 
 @dataclass(frozen=True)
@@ -70,8 +65,8 @@ def upsert_contracts(warehouse: Warehouse, staged: DataFrame, now: datetime) ->
     def merge(transaction: Transaction) -> DataFrame:
         screened = materialize(staging.screen(staged, CONTRACTS, transaction, now))
         _quarantine(transaction, screened)
-        versions = staging.latest_versions(screened, _imported(transaction, CONTRACTS))
-        transaction.append(IMPORTED_RECORDS, versions)
+        versions = staging.latest_versions(screened, transaction.read(CONTRACT_VERSIONS))
+        transaction.append(CONTRACT_VERSIONS, versions)
         merged = materialize(staging.merge_contracts(transaction.contracts, versions))
         transaction.replace(CONTRACTS, merged)
         return merged
@@ -89,11 +84,16 @@ def write_completed_rows(staged: DataFrame, folder: str, now: datetime) -> DataF
 def _append_records(
     warehouse: Warehouse, staged: DataFrame, table: Table, now: datetime
 ) -> ImportResult:
+    arrival_months = IMPORTED_RECORDS.months_of(staged)
+
     def append(transaction: Transaction) -> ImportResult:
-        fresh = staged.join(_imported(transaction, table), "record_id", "left_anti")
+        imported = transaction.read(IMPORTED_RECORDS, arrival_months)
+        fresh = staged.join(imported, "record_id", "left_anti")
         records = staging.screen(fresh, table, transaction, now)
         if key := CONSTRAINTS[table].unique:
-            records = staging.refuse_duplicates(materialize(records), transaction.read(table), key)
+            records = materialize(records)
+            stored = transaction.read(table, table.months_of(records))
+            records = staging.refuse_duplicates(records, stored, key)
         records = with_new_ids(transaction, table, records, ARRIVAL_ORDER, only=IS_ACCEPTED)
         _quarantine(transaction, records)
         transaction.append(IMPORTED_RECORDS, records.where(IS_ACCEPTED))
@@ -103,10 +103,6 @@ def _append_records(
     return warehouse.transact(append)
 
 
-def _imported(transaction: Transaction, table: Table) -> DataFrame:
-    return transaction.read(IMPORTED_RECORDS).where(f"target_table = '{table.name}'")
-
-
 def _quarantine(transaction: Transaction, screened: DataFrame) -> None:
     refused = screened.where(f"NOT {IS_ACCEPTED}")
     append_missing(transaction, QUARANTINE, refused, ["record_id", "outcome"])

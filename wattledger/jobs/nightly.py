@@ -15,7 +15,9 @@ from wattledger.schemas import READINGS
 from wattledger.sources.warehouse import Warehouse
 
 
-def load_and_bill(warehouse: Warehouse, now: datetime, calculator: Calculator = STANDARD) -> DataFrame:
+def load_and_bill(
+    warehouse: Warehouse, now: datetime, calculator: Calculator = STANDARD
+) -> DataFrame:
     """Load spot prices, merge contract changes, take in readings, then bill last month.
 
     Each step commits before the next starts and is safe to repeat, so a night that fails anywhere

@@ -62,7 +62,8 @@ def accept_requests(transaction: Transaction, requests: DataFrame) -> DataFrame:
     All of it commits together, so no payload is ever out without its attempt. Requests that were
     accepted before add nothing. Returns each distinct request with its ``result_code``.
     """
-    admission = materialize(sync.admit_sync_requests(sync.parse_sync_requests(requests), transaction))
+    parsed = sync.parse_sync_requests(requests)
+    admission = materialize(sync.admit_sync_requests(parsed, transaction))
     months = OUTBOX.months_of(admission)
     refused = admission.where(f"NOT {sync.IS_ADMITTED}")
     append_missing(transaction, REFUSED_REQUESTS, refused, ["request_id"], months)
@@ -108,7 +109,9 @@ def append_sync_log(warehouse: Warehouse, requests: DataFrame, responses: DataFr
     return sync.current_versions(warehouse.read(SYNC_JOURNAL))
 
 
-def requeue_failed(warehouse: Warehouse, now: datetime, pause: timedelta = RETRY_PAUSE) -> DataFrame:
+def requeue_failed(
+    warehouse: Warehouse, now: datetime, pause: timedelta = RETRY_PAUSE
+) -> DataFrame:
     """Open a new attempt and export a fresh payload for each regulated contract due for a retry.
 
     Returns the attempts as stored, each with its ``payload`` and its ``failed_attempt_id``.
@@ -116,11 +119,12 @@ def requeue_failed(warehouse: Warehouse, now: datetime, pause: timedelta = RETRY
 
     def requeue(transaction: Transaction) -> DataFrame:
         log = transaction.sync_log
-        # A failed attempt stamped after `now` would stay the latest, and be retried on every run.
-        retried = log.where((F.col("id") > RETRY_IDS_ABOVE) & (F.col("status") == "pending"))
+        # A failed attempt stamped after `now` stays the latest, and would be retried on every run.
+        open_retries = log.where(f"id > {RETRY_IDS_ABOVE} AND status = 'pending'")
+        just_retried = open_retries.where(F.col("created_at") == dates.instant(now))
         due = (
             sync_retry_backlog(log, now, pause)
-            .join(retried.where(F.col("created_at") == dates.instant(now)), "contract_id", "left_anti")
+            .join(just_retried, "contract_id", "left_anti")
             .selectExpr("contract_id", "attempt_id AS failed_attempt_id")
         )
         retries = assign_ids(
@@ -134,6 +138,8 @@ def requeue_failed(warehouse: Warehouse, now: datetime, pause: timedelta = RETRY
     return warehouse.transact(requeue)
 
 
-def _export(transaction: Transaction, requests: DataFrame, months: Collection[str] | None) -> DataFrame:
+def _export(
+    transaction: Transaction, requests: DataFrame, months: Collection[str] | None
+) -> DataFrame:
     payloads = sync.regulator_payloads(requests, transaction)
     return append_missing(transaction, OUTBOX, payloads, ["request_id"], months)

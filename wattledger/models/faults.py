@@ -44,7 +44,9 @@ def meter_fault_scores(tables: Tables, today: date, recent_months: int = 3) -> D
         for name, floor in _SYMPTOMS.items()
     }
     distance = f"sqrt({' + '.join(f'pow({value}, 2)' for value in excess.values())})"
-    labelled = ", ".join(f"struct({value} AS size, '{name}' AS name)" for name, value in excess.items())
+    labelled = ", ".join(
+        f"struct({value} AS size, '{name}' AS name)" for name, value in excess.items()
+    )
     scored = symptoms.join(stage(peers), "tariff_id").selectExpr(
         "contract_id",
         f"1 / (1 + pow({distance} / 5, 2)) AS trust",

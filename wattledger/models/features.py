@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.amounts import sum_kwh
+
 # What a meter sends when it cannot measure.
 ERROR_VALUE = "999999999.999"
 
@@ -21,7 +23,7 @@ def monthly_rates(readings: DataFrame, *extra: Column) -> DataFrame:
     return (
         readings.groupBy("contract_id", F.trunc("reading_date", "month").alias("month"))
         .agg(
-            F.sum("kwh_consumed").alias("total_kwh"),
+            sum_kwh("kwh_consumed").alias("total_kwh"),
             F.count("*").alias("reading_count"),
             F.max("reading_date").alias("last_date"),
             F.expr(f"count_if(kwh_consumed = {ERROR_VALUE}) AS errors"),

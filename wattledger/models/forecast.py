@@ -9,6 +9,7 @@ from wattledger.functions import dates
 from wattledger.models.features import clipped, monthly_rates
 from wattledger.models.least_squares import cross_products, fitted
 from wattledger.operators.terms import active_contracts
+from wattledger.operators.usage import contract_totals
 from wattledger.schemas import READINGS
 from wattledger.session import materialize
 from wattledger.sources.tables import Tables
@@ -44,16 +45,12 @@ def consumption_forecast(tables: Tables, period: str) -> DataFrame:
     correction = fitted(cross_products(known, _FEATURES, surprise)[0], _FEATURES)
     forecast = f"coalesce(exp(level + {correction}) * target_days, greatest(double(total_kwh), 0))"
 
-    actual = (
-        tables.read(READINGS, [period])
-        .groupBy("contract_id")
-        .agg(F.sum("kwh_consumed").alias("actual_kwh"))
-    )
+    actual = contract_totals(tables.read(READINGS, [period]))
     return (
         examples.where("target_kwh IS NULL")
         .selectExpr("contract_id", f"{forecast} AS predicted_kwh", "total_kwh AS baseline_kwh")
         .join(active_contracts(tables), "contract_id", "left_semi")
-        .join(actual, "contract_id", "left")
+        .join(actual.withColumnRenamed("total_kwh", "actual_kwh"), "contract_id", "left")
     )
 
 

@@ -26,12 +26,13 @@ def overdue_risk(tables: Tables, first_period: str, last_period: str) -> DataFra
     A logistic regression on the amount and on the client's payment record is trained on the paid
     and overdue invoices of earlier periods. No later invoice's status influences any risk.
     """
-    invoices = tables.invoices.withColumn(
-        "is_overdue", F.expr("CASE status WHEN 'overdue' THEN true WHEN 'paid' THEN false END")
-    ).withColumns(
+    period = F.col("billing_period")
+    label = F.expr("CASE status WHEN 'overdue' THEN true WHEN 'paid' THEN false END")
+    invoices = tables.invoices.withColumns(
         {
-            "trains": (F.col("billing_period") < first_period) & F.isnotnull("is_overdue"),
-            "scored": F.col("billing_period").isin(dates.periods_between(first_period, last_period)),
+            "is_overdue": label,
+            "trains": (period < first_period) & label.isNotNull(),
+            "scored": period.isin(dates.periods_between(first_period, last_period)),
         }
     )
     examples = materialize(

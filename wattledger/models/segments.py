@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +16,44 @@ from wattledger.schemas import READINGS
 from wattledger.session import materialize
 from wattledger.sources.tables import Tables
 
+# A year with most of its energy in one month shows a faulty meter, not a way of living.
+_TYPICAL = "peak_share <= 0.5"
+
+_RESTARTS = 4
+
 
 def usage_profile_segments(
-    tables: Tables, year: int, segments: int = 4, starts: int = 3
+    tables: Tables, year: int, segments: int = 4, min_explained: float = 0.35
 ) -> DataFrame:
     """The ``segment`` and peak month of each contract that consumed in every month of ``year``.
 
-    A profile is each month's share of the year, so size plays no role. Profiles are clustered by
-    k-means, keeping the best of several ``starts`` because one may settle on a few odd meters.
+    A profile is each month's share of the year, so size plays no role. K-means is first fitted to
+    the typical profiles, since it would otherwise spend segments on a few faulty meters. If that
+    explains less than ``min_explained`` of the variance of all profiles, it is fitted to all of
+    them from several starts, and the best fit is kept.
     """
-    totals = F.array(*(F.expr(f"max(IF(month(month) = {m}, total_kwh, NULL))") for m in range(1, 13)))
+    profiles = materialize(_profiles(tables, year))
+    # The default block solver fails when there are fewer distinct profiles than segments.
+    kmeans = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
+    best, best_explained = profiles.withColumn("segment", F.lit(0)), 0.0
+    for seed, training in enumerate([profiles.where(_TYPICAL), *[profiles] * _RESTARTS]):
+        if best_explained < min_explained and not training.isEmpty():
+            segmented = kmeans.fit(training, {kmeans.seed: seed}).transform(profiles)
+            if (explained := _explained_variance(segmented)) > best_explained:
+                best, best_explained = segmented, explained
+    return best.select("contract_id", "annual_kwh", "peak_month", "segment")
+
+
+def _profiles(tables: Tables, year: int) -> DataFrame:
+    totals = ", ".join(f"max(IF(month(month) = {n}, total_kwh, NULL))" for n in range(1, 13))
     shares = F.expr("transform(totals, kwh -> double(kwh / annual_kwh))")
-    profiles = materialize(
+    return (
         monthly_totals(tables.read(READINGS, dates.periods_of_year(year)))
         .where("total_kwh > 0")
         .groupBy("contract_id")
         .agg(
             F.sum("total_kwh").cast(KWH_TOTAL).alias("annual_kwh"),
-            totals.alias("totals"),
+            F.expr(f"array({totals}) AS totals"),
             F.count("*").alias("months"),
         )
         .where("months = 12")
@@ -39,12 +61,17 @@ def usage_profile_segments(
             "contract_id",
             "annual_kwh",
             F.expr("int(array_position(totals, array_max(totals))) AS peak_month"),
+            F.expr("double(array_max(totals) / annual_kwh) AS peak_share"),
             array_to_vector(shares).alias("features"),
         )
     )
-    if profiles.isEmpty():
-        return profiles.drop("features").withColumn("segment", F.lit(0))
-    # The default block solver fails when there are fewer distinct profiles than segments.
-    kmeans = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
-    fits = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(starts))
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")
+
+
+def _explained_variance(segmented: DataFrame) -> float:
+    """The share of the profiles' variance that lies between the segments."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
+    rows = segmented.groupBy("segment").agg(summary.alias("of")).select("of.*").collect()
+    counts, means, variances = (np.array(values) for values in zip(*rows))
+    within = (counts - 1) @ variances.sum(axis=1)
+    between = counts @ ((means - np.average(means, axis=0, weights=counts)) ** 2).sum(axis=1)
+    return between / (between + within) if within > 0 else 1.0

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
-from wattledger.functions.amounts import KWH_TOTAL, share_of
+from wattledger.functions.amounts import KWH_TOTAL, share_of, sum_kwh
 from wattledger.operators.terms import active_contracts, all_contracts, with_client, with_tariff
-from wattledger.operators.usage import monthly_totals
+from wattledger.operators.usage import contract_totals, monthly_totals
 from wattledger.schemas import READINGS
 from wattledger.sources.tables import Tables
 
@@ -37,11 +37,7 @@ def yearly_consumption_by_contract(tables: Tables, now: datetime) -> DataFrame:
 
 
 def _year_by_contract(tables: Tables, year: int) -> DataFrame:
-    totals = (
-        tables.read(READINGS, dates.periods_of_year(year))
-        .groupBy("contract_id")
-        .agg(F.sum("kwh_consumed").alias("total_kwh"))
-    )
+    totals = contract_totals(tables.read(READINGS, dates.periods_of_year(year)))
     contracts = with_client(with_tariff(active_contracts(tables), tables, "inner"), tables, "inner")
     return contracts.join(totals, "contract_id", "left").selectExpr(
         "contract_id", "full_name", "tariff_code AS code", "total_kwh"
@@ -119,7 +115,7 @@ def daily_portfolio_load(tables: Tables, first_day: date, last_day: date) -> Dat
     previous = F.lag("reading_date").over(Window.partitionBy("contract_id").orderBy("reading_date"))
     spans = (
         tables.readings.groupBy("contract_id", "reading_date")
-        .agg(F.sum("kwh_consumed").alias("kwh"))
+        .agg(sum_kwh("kwh_consumed").alias("kwh"))
         .withColumn("covers_from", F.coalesce(F.date_add(previous, 1), "reading_date"))
         .where((F.col("reading_date") >= first_day) & (F.col("covers_from") <= last_day))
     )

@@ -150,29 +150,34 @@ class Grouping:
     """Knows which groups of ``rows`` are hot, from one counting job on the keys.
 
     It can then be applied to any rows whose groups are about as large, so the count may run on
-    something cheaper than the rows to be worked on.
+    something cheaper than the rows to be worked on. If that work multiplies rows, ``growth`` says
+    by roughly how much.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], growth: int = 1):
         self._keys = list(keys)
-        self._fingerprint = f"xxhash64({', '.join(keys)})"
+        fingerprint = f"xxhash64({', '.join(keys)})"
         threshold = rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))
         largest = (
-            rows.groupBy(F.expr(self._fingerprint))
+            rows.groupBy(F.expr(fingerprint))
             .count()
-            .where(f"count > {int(threshold)}")
+            .where(f"count > {int(threshold) // growth}")
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_GROUPS)
         )
-        self._hot = [f"{fingerprint}L" for fingerprint, _ in largest.collect()]
+        hot = ", ".join(f"{value}L" for value, _ in largest.collect())
+        self._is_hot = f"{fingerprint} IN ({hot})" if hot else None
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to hot groups."""
+        return rows.where(self._is_hot or "false")
 
     def apply(self, rows: DataFrame, work: GroupWork) -> DataFrame:
         """Run ``work`` on the ordinary and on the hot groups of ``rows``, and unite the results."""
-        if not self._hot:
+        if self._is_hot is None:
             return work(rows, OrdinaryGroups(self._keys))
-        is_hot = F.expr(f"{self._fingerprint} IN ({', '.join(self._hot)})")
-        ordinary = work(rows.where(~is_hot), OrdinaryGroups(self._keys))
-        return ordinary.unionByName(work(rows.where(is_hot), HotGroups(self._keys)))
+        ordinary = work(rows.where(f"NOT {self._is_hot}"), OrdinaryGroups(self._keys))
+        return ordinary.unionByName(work(self.hot_rows(rows), HotGroups(self._keys)))
 
     def totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add aggregates over its group to each row."""

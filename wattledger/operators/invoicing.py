@@ -31,6 +31,9 @@ from wattledger.sources.tables import Tables
 
 ORDER_KEY = ["contract_id", "billing_period"]
 
+# This many requests take some tens of megabytes on each executor.
+MAX_BROADCAST_REQUESTS = 500_000
+
 
 @dataclass(frozen=True)
 class Guard:
@@ -86,6 +89,26 @@ STANDARD = Calculator("rules", tariffs.STANDARD_RULES, STANDARD_VAT, (NOT_ACTIVE
 CALCULATORS = (LINEAR, LEGACY, STANDARD)
 
 
+def narrowed_to(requests: DataFrame, tables: Tables, months: Collection[str]) -> Tables:
+    """``tables`` without the readings and invoices that no request asks about, if that is cheap.
+
+    A short list of requests is broadcast to filter the two large tables as they are scanned, so
+    a small batch shuffles little. With a long one, their months are aggregated whole instead.
+    """
+    if requests.count() > MAX_BROADCAST_REQUESTS:
+        return tables
+    wanted = F.broadcast(requests.selectExpr("contract_id AS wanted", "billing_period AS period"))
+    of_contract = F.expr("contract_id = wanted")
+    of_period = {
+        READINGS: F.trunc("reading_date", "month") == dates.period_start(F.col("period")),
+        INVOICES: F.expr("billing_period = period"),
+    }
+    for table, in_period in of_period.items():
+        rows = tables.read(table, months).join(wanted, of_contract & in_period, "left_semi")
+        tables = tables.replacing(table, rows)
+    return tables
+
+
 def requested_orders(
     requests: DataFrame, tables: Tables, months: Collection[str] | None = None
 ) -> DataFrame:
@@ -226,8 +249,7 @@ def _gather_facts(
         facts = with_client(facts, tables)
     if NO_SPOT_PRICE in calculator.guards:
         facts = _with_spot_price(facts, tables.spot_prices, months)
-    real_months = None if months is None else set(months) - {OTHER_MONTH}
-    return period_consumption(facts, tables.read(READINGS, real_months))
+    return period_consumption(facts, tables.read(READINGS, months))
 
 
 def _with_spot_price(

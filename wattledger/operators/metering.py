@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
-from wattledger.functions.amounts import KWH, KWH_TOTAL
-from wattledger.operators.groups import Groups, per_group
+from wattledger.functions.amounts import KWH, sum_kwh, watt_hours
+from wattledger.operators.groups import Grouping, Groups, per_group
 from wattledger.operators.terms import active_contracts
 from wattledger.sources.tables import Tables
 
@@ -20,14 +20,17 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
     These are copies sent under a new id, and estimates for a day that also has a real reading.
     """
-    return per_group(readings.drop("created_at"), ["contract_id"], _redundant_readings)
+    # Only a hot contract can have a hot day, and contracts are far cheaper to count than days.
+    busiest = Grouping(readings, ["contract_id"]).hot_rows(readings)
+    days = Grouping(busiest, ["contract_id", "reading_date"])
+    return days.apply(readings.drop("created_at"), _redundant_readings)
 
 
-def _redundant_readings(readings: DataFrame, contracts: Groups) -> DataFrame:
+def _redundant_readings(readings: DataFrame, days: Groups) -> DataFrame:
     first_real = F.expr("min(IF(source IN ('smart_meter', 'manual'), id, NULL))")
-    compared = contracts.totals(readings, ["reading_date"], first_real_id=first_real)
-    compared = contracts.totals(
-        compared, ["reading_date", "kwh_consumed", "source"], first_equal_id=F.min("id")
+    counted = days.totals(readings, first_real_id=first_real, day_count=F.count("*"))
+    compared = days.totals(
+        counted.where("day_count > 1"), ["kwh_consumed", "source"], first_equal_id=F.min("id")
     )
     return compared.where(
         "first_equal_id < id OR (source = 'estimate' AND first_real_id IS NOT NULL)"
@@ -70,37 +73,39 @@ def reading_gaps(
 
 
 def reading_outliers(readings: DataFrame, spreads: int = 10, min_readings: int = 8) -> DataFrame:
-    """Readings whose use per day lies over ``spreads`` median deviations from the contract's median.
+    """Readings whose use per day is more than so many ``spreads`` from their contract's median.
 
-    Both medians are exact, so the spikes being looked for cannot drag them along.
+    The spread is the median distance from that median. Both are exact, and unlike a mean and a
+    standard deviation, neither is dragged along by the spikes being looked for.
     """
-    usage = readings.select("id", "contract_id", "reading_date", "kwh_consumed")
+    usage = readings.selectExpr(
+        "id", "contract_id", "reading_date", f"{watt_hours('kwh_consumed')} AS used"
+    )
     find = partial(_outliers, spreads=spreads, min_readings=min_readings)
     return per_group(usage, ["contract_id"], find)
 
 
 def _outliers(usage: DataFrame, contracts: Groups, spreads: int, min_readings: int) -> DataFrame:
+    # Works in whole watt-hours. Half the divisor is added so that halves go away from zero.
     rates = (
         contracts.previous_date(usage, "reading_date", "previous_date")
-        .where("previous_date IS NOT NULL")
-        .selectExpr(
-            "id",
-            "contract_id",
-            f"CAST(kwh_consumed / datediff(reading_date, previous_date) AS {KWH}) AS daily_kwh",
-        )
+        .withColumn("days", F.datediff("reading_date", "previous_date"))
+        .where("days IS NOT NULL")
+        .withColumn("daily", F.expr("(2 * used + IF(used < 0, -days, days)) div (2 * days)"))
+        .select("id", "contract_id", "daily")
     )
-    rates = contracts.median(contracts.totals(rates, rated=F.count("*")), "daily_kwh", "median_kwh")
-    rates = rates.withColumn("deviation", F.expr("abs(daily_kwh - median_kwh)"))
+    rates = contracts.median(contracts.totals(rates, rated=F.count("*")), "daily", "middle")
+    rates = rates.withColumn("distance", F.expr("abs(daily - middle)"))
     return (
-        contracts.median(rates, "deviation", "spread_kwh")
-        .where(f"rated >= {min_readings:d} AND deviation > {spreads:d} * spread_kwh")
+        contracts.median(rates, "distance", "spread")
+        .where(f"rated >= {min_readings:d} AND distance > {spreads:d} * spread")
         .selectExpr(
             "id AS reading_id",
             "contract_id",
-            "daily_kwh",
-            "median_kwh",
-            "spread_kwh",
-            "IF(daily_kwh > median_kwh, 'high', 'low') AS direction",
+            f"CAST(daily * 0.001 AS {KWH}) AS daily_kwh",
+            f"CAST(middle * 0.001 AS {KWH}) AS median_kwh",
+            "CAST(spread * 0.001 AS DECIMAL(13,3)) AS spread_kwh",
+            "IF(daily > middle, 'high', 'low') AS direction",
         )
     )
 
@@ -118,7 +123,7 @@ def reading_source_mix(readings: DataFrame, billing_hour: int = 3) -> DataFrame:
         F.trunc("reading_date", "month").alias("month"), F.lower(F.trim("source")).alias("source")
     ).agg(
         F.count("*").alias("reading_count"),
-        F.sum("kwh_consumed").cast(KWH_TOTAL).alias("total_kwh"),
+        sum_kwh("kwh_consumed").alias("total_kwh"),
         F.expr(f"count_if(created_at > {first_run}) AS missed_billing"),
         F.expr("avg(datediff(date(created_at), reading_date)) AS mean_lag_days"),
     )

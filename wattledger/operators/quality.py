@@ -21,7 +21,7 @@ from wattledger.functions.text import is_plain_decimal, parse_as
 from wattledger.operators.groups import with_group_totals
 from wattledger.operators.staging import with_fields
 from wattledger.schemas import Table
-from wattledger.session import materialize
+from wattledger.session import materialize, stage
 from wattledger.sources.tables import Tables
 
 _FINDING = ["origin", "table_name", "rule", "column_name", "row_id"]
@@ -95,9 +95,8 @@ def check_unique(tables: Tables) -> DataFrame:
             texts = F.expr(f"IF({complete}, array({', '.join(values)}), NULL)")
             yield "unique", ",".join(key), texts
 
-    natural_keys = with_group_totals(
-        _probe(tables, probes), ["table_name", "detail"], sharing_rows=F.count("*")
-    )
+    keyed = materialize(_probe_staged(tables, probes)).union(_probe_stored(tables, probes))
+    natural_keys = with_group_totals(keyed, ["table_name", "detail"], sharing_rows=F.count("*"))
     ids = [
         tables.read(table)
         .groupBy("id")
@@ -153,13 +152,20 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _without_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
+    # Only distinct ids meet the parents. The missing ones are normally few enough for Spark to
+    # broadcast, and the children are then never shuffled.
     ids = parents.selectExpr("id AS detail")
-    return children.where("detail IS NOT NULL").join(ids, "detail", "left_anti")
+    missing = stage(children.select("detail").distinct().join(ids, "detail", "left_anti"))
+    return children.join(missing, "detail", "left_semi")
 
 
 def _probe(tables: Tables, probes: _Probes) -> DataFrame:
     """The rows picked by ``probes``, from one scan of each stored table and of the staged rows."""
-    picked = [_probe_staged(tables, probes)]
+    return _probe_staged(tables, probes).union(_probe_stored(tables, probes))
+
+
+def _probe_stored(tables: Tables, probes: _Probes) -> DataFrame:
+    picked = []
     for table in CONSTRAINTS:
         if hits := _hits(probes, _Row(table, staged=False)):
             rows = tables.read(table).where(F.coalesce(*hits).isNotNull())

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.groups import Groups
 
+# About how many blocks an item of a large group is spread over.
+BLOCKS_PER_ITEM = 30
+
 # Blocks are numbered like a binary heap: rank r is block `_leaves + r`, and block b is one half
 # of block `b div 2`.
 _BLOCKS_OF_POINT = "transform(sequence(0, _depth), level -> shiftright(_leaves + _point, level))"

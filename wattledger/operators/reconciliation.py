@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
-from wattledger.functions.amounts import KWH_TOTAL, MONEY_TOTAL
+from wattledger.functions.amounts import KWH_TOTAL, MONEY_TOTAL, sum_kwh
 from wattledger.operators.groups import Groups, per_group
 from wattledger.operators.invoicing import ORDER_KEY
 from wattledger.operators.terms import all_contracts, with_tariff
 from wattledger.operators.usage import monthly_usage
+from wattledger.session import materialize, stage
 from wattledger.sources.tables import Tables
 
+_CONTRACT_MONTH = ["contract_id", "month"]
+
 
 def invoice_reconciliation(tables: Tables, tolerance: Decimal = Decimal("0.05")) -> DataFrame:
     """Billed against metered energy per contract and period, with a finding for each pair."""
@@ -47,18 +50,18 @@ def late_reading_adjustments(tables: Tables) -> DataFrame:
     Invoices are not paired with readings. Both go on one timeline per contract and month, latest
     first, where an invoice's late readings are simply those that precede it.
     """
-    readings = tables.readings.selectExpr(
-        "contract_id", "trunc(reading_date, 'month') AS month", "created_at", "id", "kwh_consumed"
-    )
-    invoices = tables.invoices.select(
-        "contract_id", dates.period_start(F.col("billing_period")).alias("month"), "created_at", "id"
-    ).where("month IS NOT NULL AND created_at IS NOT NULL")
-    timeline = readings.withColumn("is_reading", F.lit(True)).unionByName(
-        invoices.withColumn("is_reading", F.lit(False)), allowMissingColumns=True
+    month = dates.period_start(F.col("billing_period")).alias("month")
+    invoices = tables.invoices.select("contract_id", month, "created_at", "id").dropna()
+    arrivals = stage(_arrivals(tables))
+    timed = arrivals.where("created_at IS NOT NULL")
+    timeline = timed.unionByName(
+        invoices.join(timed, _CONTRACT_MONTH, "left_semi"), allowMissingColumns=True
     )
+    totals = arrivals.groupBy(_CONTRACT_MONTH).agg(F.sum("kwh").alias("month_kwh"))
     prices = with_tariff(all_contracts(tables), tables).select("contract_id", "price_per_kwh")
     return (
-        per_group(timeline, ["contract_id", "month"], _invoices_with_late_readings)
+        per_group(materialize(timeline), _CONTRACT_MONTH, _invoices_with_late_readings)
+        .join(totals, _CONTRACT_MONTH)
         .join(prices, "contract_id", "left")
         .withColumn("billing_period", dates.month_key("month"))
         .selectExpr(
@@ -72,15 +75,33 @@ def late_reading_adjustments(tables: Tables) -> DataFrame:
     )
 
 
+def _arrivals(tables: Tables) -> DataFrame:
+    """Readings summed by contract, month and arrival time.
+
+    Most arrive before their month's very first invoice, so they are late for none. Those are
+    given no time, which collapses them into one row per contract and month.
+    """
+    first_invoices = (
+        tables.invoices.groupBy("billing_period")
+        .agg(F.min("created_at").alias("first_invoice_at"))
+        .withColumn("month", dates.period_start(F.col("billing_period")))
+    )
+    arrival = F.expr("IF(created_at > first_invoice_at, created_at, NULL) AS created_at")
+    return (
+        tables.readings.withColumn("month", F.trunc("reading_date", "month"))
+        .join(stage(first_invoices), "month")
+        .groupBy("contract_id", "month", arrival)
+        .agg(sum_kwh("kwh_consumed").alias("kwh"), F.count("*").alias("readings"))
+    )
+
+
 def _invoices_with_late_readings(timeline: DataFrame, months: Groups) -> DataFrame:
     late = months.preceding(
         timeline,
-        [F.desc_nulls_last("created_at"), "is_reading", "id"],
-        late_readings=(F.sum, F.expr("int(is_reading)")),
-        late_kwh=(F.sum, F.col("kwh_consumed")),
+        [F.desc_nulls_last("created_at"), F.asc_nulls_last("id")],
+        late_readings=(F.sum, F.col("readings")),
+        late_kwh=(F.sum, F.col("kwh")),
     )
-    return (
-        months.totals(late, month_kwh=F.sum("kwh_consumed"))
-        .where("NOT is_reading AND late_readings > 0")
-        .withColumn("late_kwh", F.col("late_kwh").cast(KWH_TOTAL))
+    return late.where("id IS NOT NULL AND late_readings > 0").withColumn(
+        "late_kwh", F.col("late_kwh").cast(KWH_TOTAL)
     )

@@ -88,7 +88,8 @@ def screen(staged: DataFrame, table: Table, tables: Tables, now: datetime) -> Da
     for column, parent in CONSTRAINTS[table].parents.items():
         known = tables.read(parent).selectExpr(f"id AS {column}", f"true AS {column}_known")
         records = records.join(known, column, "left")
-        failures.append((f"{column}_known IS NULL", f"UNKNOWN_{column.removesuffix('_id').upper()}"))
+        unknown = f"UNKNOWN_{column.removesuffix('_id').upper()}"
+        failures.append((f"{column}_known IS NULL", unknown))
     outcome = first_match(failures, otherwise="ACCEPTED")
     return records.select(*staged.columns, *table.columns, outcome.alias("outcome"))
 
@@ -107,11 +108,12 @@ def refuse_duplicates(screened: DataFrame, stored: DataFrame, key: Sequence[str]
         .selectExpr("first.record_id", "true AS is_first")
     )
     outcome = F.expr(f"IF({IS_ACCEPTED} AND is_first IS NULL, 'DUPLICATE', outcome)")
-    return screened.join(winners, "record_id", "left").withColumn("outcome", outcome).drop("is_first")
+    judged = screened.join(winners, "record_id", "left").withColumn("outcome", outcome)
+    return judged.drop("is_first")
 
 
 def latest_versions(screened: DataFrame, applied: DataFrame) -> DataFrame:
-    """For each ``id``, the accepted record that arrived last, if it is newer than all ``applied``."""
+    """Per ``id``, the accepted record that arrived last, if it is newer than all ``applied``."""
     arrival = F.struct(*ARRIVAL_ORDER)
     return (
         screened.where(IS_ACCEPTED)

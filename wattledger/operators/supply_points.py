@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import dates
 from wattledger.operators.groups import Grouping, Groups, per_group
-from wattledger.operators.ranges import spread_over_blocks
+from wattledger.operators.ranges import BLOCKS_PER_ITEM, spread_over_blocks
 from wattledger.operators.terms import all_contracts
 from wattledger.session import materialize
 from wattledger.sources.tables import Tables
@@ -31,7 +31,7 @@ def overlapping_contracts(contracts: DataFrame) -> DataFrame:
     """Contracts that share a supply point and a day with others, and a summary of those others."""
     terms = contracts.where(_HOLDS_SUPPLY_POINT)
     terms = terms.select("cups", "id", "client_id", "start_date", "end_date")
-    return per_group(terms, ["cups"], _overlaps)
+    return Grouping(terms, ["cups"], BLOCKS_PER_ITEM).apply(terms, _overlaps)
 
 
 def _overlaps(terms: DataFrame, supply_points: Groups) -> DataFrame:
@@ -87,8 +87,9 @@ def readings_outside_contract(tables: Tables) -> DataFrame:
         )
     )
     days = strays.select("cups", "reading_date").distinct()
-    terms = tables.contracts.where(_HOLDS_SUPPLY_POINT).select("cups", "id", "start_date", "end_date")
-    holders = Grouping(terms, ["cups"]).apply(
+    terms = tables.contracts.where(_HOLDS_SUPPLY_POINT)
+    terms = terms.select("cups", "id", "start_date", "end_date")
+    holders = Grouping(terms, ["cups"], BLOCKS_PER_ITEM).apply(
         days.unionByName(terms, allowMissingColumns=True), _holder_of_each_day
     )
     return strays.join(holders, ["cups", "reading_date"], "left").select(

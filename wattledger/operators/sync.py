@@ -111,11 +111,11 @@ def decode_sync_responses(responses: DataFrame) -> DataFrame:
         [("error IS NOT NULL", "exception"), (is_object_or_array(F.col("body")), "json")],
         otherwise="raw_response",
     )
-    payload = "IF(payload_kind = 'json', body, to_json(map(payload_kind, coalesce(error, body, ''))))"
+    wrapped = "to_json(map(payload_kind, coalesce(error, body, '')))"
     return (
         responses.distinct()
         .withColumn("payload_kind", kind)
-        .withColumn("response_payload", F.expr(payload))
+        .withColumn("response_payload", F.expr(f"IF(payload_kind = 'json', body, {wrapped})"))
     )
 
 

@@ -93,10 +93,10 @@ def approx_reply_latency(
 
     Replies stamped before their request say nothing about latency and are left out.
     """
+    sent = requests.select("request_id", "requested_at").dropDuplicates(["request_id"])
+    answered = responses.select("request_id", "responded_at").dropDuplicates(["request_id"])
     return (
-        requests.select("request_id", "requested_at")
-        .dropDuplicates(["request_id"])
-        .join(responses.select("request_id", "responded_at").dropDuplicates(["request_id"]), "request_id")
+        sent.join(answered, "request_id")
         .withColumn("latency", F.unix_micros("responded_at") - F.unix_micros("requested_at"))
         .where("latency >= 0")
         .groupBy(dates.utc_date("requested_at").alias("request_date"))

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
-from wattledger.functions.amounts import KWH_TOTAL, share_of
+from wattledger.functions.amounts import KWH_TOTAL, share_of, sum_kwh
 from wattledger.functions.tariffs import VOLUME_DISCOUNT_KWH
 
 
+def contract_totals(readings: DataFrame) -> DataFrame:
+    """``(contract_id, total_kwh)`` over all the given readings."""
+    return readings.groupBy("contract_id").agg(sum_kwh("kwh_consumed").alias("total_kwh"))
+
+
 def monthly_totals(readings: DataFrame) -> DataFrame:
     """``(contract_id, month, total_kwh, reading_count)``, where ``month`` is its first day."""
     return readings.groupBy("contract_id", F.trunc("reading_date", "month").alias("month")).agg(
-        F.sum("kwh_consumed").alias("total_kwh"), F.count("*").alias("reading_count")
+        sum_kwh("kwh_consumed").alias("total_kwh"), F.count("*").alias("reading_count")
     )
 
 
@@ -70,8 +75,8 @@ def consumption_trend(readings: DataFrame) -> DataFrame:
 def discount_crossings(daily_totals: DataFrame, threshold: int = VOLUME_DISCOUNT_KWH) -> DataFrame:
     """The first day on which a contract's month-to-date consumption exceeds ``threshold``.
 
-    ``daily_totals`` has one ``kwh_consumed`` per contract and ``reading_date``. Corrections can
-    take the month back below the threshold, in which case the discount is not earned after all.
+    ``daily_totals`` has one or a few ``kwh_consumed`` per contract and ``reading_date``.
+    Corrections can take the month back below the threshold, and the discount is then not earned.
     """
     month = F.trunc("reading_date", "month")
     so_far = Window.partitionBy("contract_id", "month").orderBy("reading_date")
@@ -102,7 +107,7 @@ def month_inventory(readings: DataFrame) -> DataFrame:
     by_month = readings.groupBy(F.trunc("reading_date", "month").alias("month_key")).agg(
         F.count("*").alias("reading_count"),
         F.count_distinct("contract_id").alias("contract_count"),
-        F.sum("kwh_consumed").alias("total_kwh"),
+        sum_kwh("kwh_consumed").alias("total_kwh"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
     )

@@ -51,8 +51,8 @@ def nightly_load_and_bill(spark: SparkSession, sf_dir: Source, now: datetime = A
 
 def billing_backfill(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Bill every past month in which an active contract was in force but not invoiced."""
-    warehouse = trial_warehouse(spark, sf_dir)
-    return billing.backfill(warehouse, FIRST_PERIOD, previous_period(now), now).quotes.select(_QUOTE)
+    warehouse, last_period = trial_warehouse(spark, sf_dir), previous_period(now)
+    return billing.backfill(warehouse, FIRST_PERIOD, last_period, now).quotes.select(_QUOTE)
 
 
 def refresh_draft_invoices(spark: SparkSession, sf_dir: Source) -> DataFrame:
@@ -92,7 +92,9 @@ def billing_run_summary(spark: SparkSession, sf_dir: Source, now: datetime = AS_
     return invoicing.billing_run_summary(invoicing.quote_invoices(orders, tables, months=[period]))
 
 
-def invoice_variant_comparison(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
+def invoice_variant_comparison(
+    spark: SparkSession, sf_dir: Source, now: datetime = AS_OF
+) -> DataFrame:
     """What each active contract would pay for last month under each of the three calculators."""
     tables = tables_in(spark, sf_dir)
     return invoicing.invoice_variant_comparison(tables, previous_period(now))

@@ -39,7 +39,8 @@ def merge_monthly_usage(spark: SparkSession, sf_dir: Source, now: datetime = AS_
     """Store the usage known when last month began, then merge in what has arrived since."""
     warehouse = trial_warehouse(spark, sf_dir)
     readings = warehouse.inputs.readings
-    is_new = F.col("created_at") >= dates.first_day(dates.previous_period(now)).cast("timestamp_ntz")
+    cutoff = dates.first_day(dates.previous_period(now)).cast("timestamp_ntz")
+    is_new = F.col("created_at") >= cutoff
     stored_usage.merge_monthly_usage(warehouse, readings.where(F.isnull("created_at") | ~is_new))
     return stored_usage.merge_monthly_usage(warehouse, readings.where(is_new))
 

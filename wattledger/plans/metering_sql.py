@@ -70,7 +70,8 @@ READING_SOURCE_MIX = """
     SELECT month_key, source, count(*) AS reading_count,
            sum(kwh_consumed)::DECIMAL(22,3) AS total_kwh,
            count(*) / sum(count(*)) OVER (PARTITION BY month_key) AS month_share,
-           count(*) FILTER (created_at > last_day(reading_date) + INTERVAL 27 HOUR) AS missed_billing,
+           count(*) FILTER (created_at > last_day(reading_date) + INTERVAL 27 HOUR)
+               AS missed_billing,
            avg(created_at::DATE - reading_date) AS mean_lag_days
     FROM tidied GROUP BY month_key, source
 """

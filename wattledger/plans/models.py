@@ -11,7 +11,9 @@ from wattledger.models import annual, faults, forecast, missing_months, overdue,
 from wattledger.plans.common import AS_OF, Source, tables_in
 
 
-def estimate_missing_months(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
+def estimate_missing_months(
+    spark: SparkSession, sf_dir: Source, now: datetime = AS_OF
+) -> DataFrame:
     """Estimated consumption for last year's months in which a contract has no reading."""
     return missing_months.estimate_missing_months(tables_in(spark, sf_dir), now.year - 1)
 
@@ -27,7 +29,7 @@ def usage_profile_segments(spark: SparkSession, sf_dir: Source, now: datetime =
 
 
 def overdue_risk(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
-    """The chance that each invoice of the last five months ends overdue, learned from older ones."""
+    """The learned chance that each invoice of the last five months ends up overdue."""
     last = previous_period(now)
     return overdue.overdue_risk(tables_in(spark, sf_dir), shift_period(last, -4), last)
 

@@ -3,7 +3,7 @@
 from wattledger.plans.common_sql import BILLABLE_NET, FAMILY, LEGACY_FAMILY, NET, PRICING
 
 _ENERGY = f"CASE {FAMILY} WHEN 'fixed' THEN kwh * price WHEN 'indexed' THEN kwh * spot ELSE 0 END"
-_BILLABLE_MONTHS = f"(FROM (SELECT *, {BILLABLE_NET} AS charge FROM months) WHERE charge IS NOT NULL)"
+_BILLABLE_MONTHS = f"(SELECT *, {BILLABLE_NET} AS charge FROM months WHERE charge IS NOT NULL)"
 
 
 def _cents(amount: str, name: str, digits: int = 20) -> str:

@@ -165,8 +165,10 @@ SYNC_LOCK_ADMISSION = f"""
     WITH RECURSIVE {SYNC},
     turns AS MATERIALIZED (
         SELECT request_id, contract_id, requested_at,
-               greatest(requested_at, least(responded_at, requested_at + INTERVAL 5 MINUTE)) AS done,
-               row_number() OVER (PARTITION BY contract_id ORDER BY requested_at, request_id) AS turn
+               greatest(requested_at, least(responded_at, requested_at + INTERVAL 5 MINUTE))
+                   AS done,
+               row_number() OVER (PARTITION BY contract_id ORDER BY requested_at, request_id)
+                   AS turn
         FROM admitted LEFT JOIN replies USING (request_id)),
     walk(request_id, contract_id, turn, holder_request_id, released_at) AS (
         SELECT request_id, contract_id, turn, request_id, done FROM turns WHERE turn = 1

@@ -67,13 +67,14 @@ class Table:
     def in_months(self, months: Collection[str]) -> Column:
         """Whether a row is filed under one of ``months``, in a form that scans can push down."""
         column, data_type = F.col(self.month_column), self.columns[self.month_column]
-        if not months or OTHER_MONTH in months or data_type not in ("string", "date"):
-            return self.month().isin(*months)
-        if data_type == "string":
+        if data_type == "string" and OTHER_MONTH not in months:
             return column.isin(*months)
+        if data_type != "date" or set(months) <= {OTHER_MONTH}:
+            return self.month().isin(*months)
+        months = set(months) - {OTHER_MONTH}
         span = dates.periods_between(min(months), max(months))
         in_span = column.between(dates.first_day(span[0]), F.last_day(dates.first_day(span[-1])))
-        return in_span if set(span) == set(months) else in_span & self.month().isin(*months)
+        return in_span if set(span) == months else in_span & self.month().isin(*months)
 
 
 CLIENTS = Table(

@@ -22,7 +22,7 @@ def _whole(table: Table) -> property:
 
 
 class Tables:
-    """The retailer's tables. Each is opened on first use, so only those in use need exist."""
+    """The retailer's tables, opened by ``load`` on first use, so only those in use need exist."""
 
     def __init__(self, spark: SparkSession, load: Callable[[Table], DataFrame]):
         self.spark = spark
@@ -30,8 +30,14 @@ class Tables:
 
     @staticmethod
     def from_folder(spark: SparkSession, folder: str) -> Tables:
-        """The tables of a folder laid out as :func:`load_table` expects."""
-        return Tables(spark, lambda table: load_table(spark, table, folder))
+        """The tables of a folder. Its spot prices are those of the price feed's documents."""
+
+        def load(table: Table) -> DataFrame:
+            if table is schemas.SPOT_PRICES:
+                return usable_prices(load(schemas.SPOT_DOCUMENTS))
+            return load_table(spark, table, folder)
+
+        return Tables(spark, load)
 
     def replacing(self, table: Table, rows: DataFrame) -> Tables:
         """The same tables, but with ``rows`` in place of one of them."""
@@ -49,13 +55,9 @@ class Tables:
     invoices = _whole(schemas.INVOICES)
     sync_log = _whole(schemas.SYNC_LOG)
     spot_documents = _whole(schemas.SPOT_DOCUMENTS)
+    spot_prices = _whole(schemas.SPOT_PRICES)
     vat_rates = _whole(schemas.VAT_RATES)
     billing_requests = _whole(schemas.BILLING_REQUESTS)
     sync_requests = _whole(schemas.SYNC_REQUESTS)
     sync_responses = _whole(schemas.SYNC_RESPONSES)
     staged_rows = _whole(schemas.STAGED_ROWS)
-
-    @property
-    def spot_prices(self) -> DataFrame:
-        """The usable price of each month."""
-        return usable_prices(self.spot_documents)

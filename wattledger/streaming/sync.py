@@ -155,28 +155,31 @@ def stream_sync_outcomes(
 
 
 def _match(transaction: Transaction, batch: DataFrame, timeout: timedelta) -> None:
-    # A row's partner, if it has one, is filed under a month within the timeout of its own time.
-    first, last = (
-        F.trunc(dates.utc_date(dates.later_by("at", shift)), "month") for shift in (-timeout, timeout)
-    )
-    nearby = batch.select(dates.month_key(first), dates.month_key(last)).distinct().collect()
-    months = {month for span in nearby for month in dates.periods_between(*span)}
-
+    months = _months_around(batch, timeout)
+    requests = batch.where("request IS NOT NULL").select("request.*")
     facts = sync_health.reply_facts(batch.where("reply IS NOT NULL").select("reply.*"))
     append_missing(transaction, MATCHABLE_REPLIES, facts, ["request_id"], months)
 
     stored = transaction.read(SYNC_OUTCOMES, months)
     answered = stored.where("outcome != 'timed_out'")
-    arrived = sync.admitted_requests(batch.where("request IS NOT NULL").select("request.*"), transaction)
+    arrived = sync.admitted_requests(requests, transaction)
     waiting = (
         arrived.join(answered, "request_id", "left_anti")
         .unionByName(stored.where("outcome = 'timed_out'").select(arrived.columns))
         .distinct()
     )
-    decided = sync_health.request_outcomes(waiting, transaction.read(MATCHABLE_REPLIES, months), timeout)
+    replies = transaction.read(MATCHABLE_REPLIES, months)
+    decided = sync_health.request_outcomes(waiting, replies, timeout)
     transaction.replace(SYNC_OUTCOMES, answered.unionByName(decided), months)
 
 
+def _months_around(batch: DataFrame, timeout: timedelta) -> set[str]:
+    """The months within ``timeout`` of any row, under one of which its partner must be filed."""
+    ends = [dates.utc_date(dates.later_by("at", shift)) for shift in (-timeout, timeout)]
+    spans = batch.select(*map(dates.month_key, ends)).distinct().collect()
+    return {month for first, last in spans for month in dates.periods_between(first, last)}
+
+
 def stream_sync_error_rate(
     warehouse: Warehouse,
     responses: DataFrame,

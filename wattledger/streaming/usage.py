@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions import dates, tariffs
-from wattledger.functions.amounts import KWH, KWH_TOTAL
+from wattledger.functions.amounts import KWH, KWH_TOTAL, sum_kwh
 from wattledger.operators.terms import active_contracts, with_tariff
 from wattledger.operators.usage import discount_crossings
 from wattledger.schemas import READINGS, Table
@@ -29,7 +29,8 @@ LIVE_USAGE = Table(
     month_column="month_key",
 )
 
-# The daily totals of indexed contracts, from which a late reading's alert is worked out again.
+# What each batch added to the days of indexed contracts. A late reading's alert is worked out
+# again from these.
 INDEXED_DAYS = Table(
     "indexed_daily_usage",
     {"contract_id": "bigint", "reading_date": "date", "kwh_consumed": KWH_TOTAL},
@@ -97,11 +98,16 @@ def _update_alerts(transaction: Transaction, readings: DataFrame) -> None:
     indexed = with_tariff(active_contracts(transaction), transaction, "inner").where(
         family == tariffs.INDEXED.name
     )
-    days = (
-        readings.join(indexed, "contract_id", "left_semi")
-        .unionByName(transaction.read(INDEXED_DAYS, months))
-        .groupBy("contract_id", "reading_date")
-        .agg(F.sum("kwh_consumed").alias("kwh_consumed"))
-    )
-    stored_days = transaction.replace(INDEXED_DAYS, days, months)
-    transaction.replace(DISCOUNT_ALERTS, discount_crossings(stored_days), months)
+    day = ["contract_id", "reading_date"]
+    arrived = readings.groupBy(day).agg(sum_kwh("kwh_consumed").alias("kwh_consumed"))
+    added = transaction.append(INDEXED_DAYS, arrived.join(indexed, "contract_id", "left_semi"))
+
+    changed = added.selectExpr("contract_id", "trunc(reading_date, 'month') AS month").distinct()
+
+    def stored(table: Table, day_column: str, how: str) -> DataFrame:
+        rows = transaction.read(table, months).withColumn("month", F.trunc(day_column, "month"))
+        return rows.join(changed, changed.columns, how).drop("month")
+
+    days = stored(INDEXED_DAYS, "reading_date", "left_semi")
+    unchanged = stored(DISCOUNT_ALERTS, "crossed_on", "left_anti")
+    transaction.replace(DISCOUNT_ALERTS, unchanged.unionByName(discount_crossings(days)), months)
