@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.jobs.sync import OUTBOX, REFUSED_REQUESTS
 from wattledger.plans.common import AS_OF, Source, trial_warehouse
@@ -30,7 +31,8 @@ def stream_billing_queue(spark: SparkSession, sf_dir: Source, now: datetime = AS
     warehouse = trial_warehouse(spark, sf_dir)
     start = partial(billing.stream_billing_queue, warehouse, clock=lambda: now)
     replay(warehouse.inputs, {BILLING_REQUESTS: "requested_at"}, start)
-    created = warehouse.read(INVOICES).join(warehouse.inputs.invoices, "id", "left_anti")
+    last_old_id = warehouse.inputs.invoices.selectExpr("coalesce(max(id), 0)").scalar()
+    created = warehouse.read(INVOICES).where(F.col("id") > last_old_id)
     return created.selectExpr(
         "contract_id", "billing_period", "id AS invoice_id", "total_kwh", "total_amount", "status"
     )
@@ -63,7 +65,7 @@ def stream_sync_outcomes(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Match the streams of requests and replies, and list each request's outcome or timeout."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _REQUESTS | _RESPONSES, partial(sync.stream_sync_outcomes, warehouse))
-    return warehouse.read(sync.SYNC_OUTCOMES).drop("requested_at")
+    return sync.stored_outcomes(warehouse.snapshot()).drop("requested_at")
 
 
 def stream_sync_error_rate(spark: SparkSession, sf_dir: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams checkpoint in every batch; Spark drops the files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every batch, and their code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,11 +44,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     machine's disk are invisible to the others and vanish with it.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and not (current and urlparse(shared).path.rstrip("/") in current):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="wattledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
     return context.getCheckpointDir()
 
 

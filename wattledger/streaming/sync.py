@@ -60,18 +60,17 @@ REPLY_SLOTS = Table(
     month_column="slot_start",
 )
 
-SYNC_OUTCOMES = Table(
-    "sync_outcomes",
-    {
-        "request_id": "bigint",
-        "contract_id": "bigint",
-        "requested_at": "timestamp",
-        "outcome": "string",
-        "http_status": "int",
-        "latency_micros": "bigint",
-    },
-    month_column="requested_at",
-)
+_OUTCOME = {
+    "request_id": "bigint",
+    "contract_id": "bigint",
+    "requested_at": "timestamp",
+    "outcome": "string",
+    "http_status": "int",
+    "latency_micros": "bigint",
+}
+# An answer is final and only ever appended. Just the few unanswered requests get rewritten.
+ANSWERED_REQUESTS = Table("answered_sync_requests", _OUTCOME, month_column="requested_at")
+WAITING_REQUESTS = Table("waiting_sync_requests", _OUTCOME, month_column="requested_at")
 
 
 def stream_sync_requests(
@@ -142,9 +141,9 @@ def stream_sync_outcomes(
     timeout: timedelta = sync_health.REPLY_TIMEOUT,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep one outcome per admitted request in ``SYNC_OUTCOMES``.
+    """Keep one outcome per admitted request; read them with :func:`stored_outcomes`.
 
-    A request waits there as ``timed_out`` until a reply stamped within ``timeout`` of it is known.
+    A request waits as ``timed_out`` until a reply stamped within ``timeout`` of it is known.
     The two may arrive in either order and any time apart.
     """
     both = requests.selectExpr("requested_at AS at", "struct(*) AS request").unionByName(
@@ -154,23 +153,27 @@ def stream_sync_outcomes(
     return start_stream(warehouse, "sync_outcomes", both, partial(_match, timeout=timeout), every)
 
 
+def stored_outcomes(tables: Snapshot) -> DataFrame:
+    """One outcome per admitted request so far, answered or not."""
+    return tables.read(ANSWERED_REQUESTS).unionByName(tables.read(WAITING_REQUESTS))
+
+
 def _match(transaction: Transaction, batch: DataFrame, timeout: timedelta) -> None:
     months = _months_around(batch, timeout)
     requests = batch.where("request IS NOT NULL").select("request.*")
     facts = sync_health.reply_facts(batch.where("reply IS NOT NULL").select("reply.*"))
     append_missing(transaction, MATCHABLE_REPLIES, facts, ["request_id"], months)
 
-    stored = transaction.read(SYNC_OUTCOMES, months)
-    answered = stored.where("outcome != 'timed_out'")
     arrived = sync.admitted_requests(requests, transaction)
     waiting = (
-        arrived.join(answered, "request_id", "left_anti")
-        .unionByName(stored.where("outcome = 'timed_out'").select(arrived.columns))
+        arrived.join(transaction.read(ANSWERED_REQUESTS, months), "request_id", "left_anti")
+        .unionByName(transaction.read(WAITING_REQUESTS, months).select(arrived.columns))
         .distinct()
     )
     replies = transaction.read(MATCHABLE_REPLIES, months)
-    decided = sync_health.request_outcomes(waiting, replies, timeout)
-    transaction.replace(SYNC_OUTCOMES, answered.unionByName(decided), months)
+    outcomes = materialize(sync_health.request_outcomes(waiting, replies, timeout))
+    transaction.append(ANSWERED_REQUESTS, outcomes.where("outcome != 'timed_out'"))
+    transaction.replace(WAITING_REQUESTS, outcomes.where("outcome = 'timed_out'"), months)
 
 
 def _months_around(batch: DataFrame, timeout: timedelta) -> set[str]:
