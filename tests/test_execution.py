@@ -8,8 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparison import assert_matches_sql
 from wattledger import Tables
-from wattledger.operators import sync
+from wattledger.operators import invoicing, joins, sync
+from wattledger.plans.billing_sql import RULE_INVOICES
 from wattledger.plans.catalog import PLANS
 from wattledger.session import checkpoint_folder, new_work_folder, stage
 
@@ -20,7 +22,7 @@ def physical_plan(result: DataFrame) -> str:
 
 @pytest.fixture(scope="module")
 def large_scale_spark(spark):
-    """A session that plans as if no table were small enough to broadcast."""
+    """A session that broadcasts nothing by itself, and splits skewed joins of tiny tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -61,12 +63,31 @@ def test_readings_are_scanned_once_for_three_columns_and_the_dates_needed(
     ],
 )
 def test_reports_force_no_broadcast_cross_join_single_task_or_python(
-    large_scale_spark, awkward_folder, name
+    large_scale_spark, awkward_folder, monkeypatch, name
 ):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 0)
     plan = physical_plan(PLANS[name](large_scale_spark, awkward_folder))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|EvalPython|InPandas", plan)
 
 
+def test_only_small_price_and_rate_tables_are_broadcast(large_scale_spark, sample_folder):
+    plan = physical_plan(PLANS["apply_dated_vat"](large_scale_spark, sample_folder))
+    keys = re.findall(r"BroadcastHashJoin \[(\w+)", plan)
+    assert sorted(keys) == ["country", "month_key", "tariff_id"]
+
+
+def test_requests_filter_the_readings_only_if_they_may_be_broadcast(
+    spark, large_scale_spark, sample_folder
+):
+    def readings_left(session):
+        tables = Tables.from_folder(session, sample_folder)
+        return invoicing.narrowed_to(tables.billing_requests, tables, ["2025-05"]).readings.count()
+
+    assert 0 < readings_left(spark) < readings_left(large_scale_spark) / 20
+    result = PLANS["rule_invoices"](large_scale_spark, sample_folder)
+    assert_matches_sql(result, RULE_INVOICES, sample_folder)
+
+
 @pytest.mark.parametrize("name", ["reading_outliers", "repeated_readings", "overlapping_contracts"])
 def test_ordinary_groups_are_shuffled_once(large_scale_spark, sample_folder, name):
     assert physical_plan(PLANS[name](large_scale_spark, sample_folder)).count("Exchange") == 1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import rows_of
 from wattledger import STANDARD_RULES, TariffRule, VatRates
+from wattledger.functions.amounts import KWH, sum_kwh
 from wattledger.operators import pricing
 from wattledger.operators.invoicing import (
     LEGACY,
@@ -126,6 +127,17 @@ def test_without_rules_every_tariff_is_unknown(case_tables):
     assert refusals == {"UNKNOWN_TARIFF", "TARIFF_NOT_CONFIGURED"}
 
 
+def test_summing_watt_hours_is_exact_even_beyond_64_bits(spark):
+    spread = "(xxhash64(id) % 1000000000000) * 0.001"
+    readings = spark.range(10_300_000).selectExpr(
+        "IF(id < 300000, id % 1000, -1) AS contract_id",
+        f"CAST(IF(id < 300000, {spread}, 999999999.999) AS {KWH}) AS kwh",
+    )
+    totals = readings.groupBy("contract_id").agg(sum_kwh("kwh"), F.sum("kwh")).collect()
+    assert all(fast == plain for _, fast, plain in totals)
+    assert max(plain for *_, plain in totals) * 1000 > 2**63
+
+
 def test_charges_keep_every_decimal_place_until_they_are_rounded(spark):
     draw = Random(4).randrange
     rows = [

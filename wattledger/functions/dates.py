@@ -5,12 +5,14 @@ Nothing here depends on the session's time zone. A ``datetime`` without a zone i
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PERIOD = r"\A\d{4}-(0[1-9]|1[0-2])\z"
+_MONTH = "(0[1-9]|1[0-2])"
+_PERIOD = rf"\A\d{{4}}-{_MONTH}\z"
 
 
 def period_of(day: date) -> str:
@@ -19,6 +21,8 @@ def period_of(day: date) -> str:
 
 
 def _period_number(period: str) -> int:
+    if not re.fullmatch(rf"[+-]?\d{{4,}}-{_MONTH}", period):
+        raise ValueError(f"A period is written as yyyy-MM, not as {period!r}")
     year, month = period.rsplit("-", 1)
     return int(year) * 12 + int(month) - 1
 

@@ -95,6 +95,8 @@ def monthly_instalments(
     warehouse: Warehouse, now: datetime, calculator: Calculator = STANDARD, instalments: int = 1
 ) -> Iterator[BillingResult]:
     """The monthly run step by step: each item bills and commits another share of the contracts."""
+    if instalments < 1:
+        raise ValueError("A run needs at least one instalment")
     period = dates.previous_period(now)
 
     def bill(instalment: int, transaction: Transaction) -> BillingResult:
@@ -141,6 +143,7 @@ def bill_batch(
     transaction: Transaction, requests: DataFrame, now: datetime, calculator: Calculator
 ) -> BillingResult:
     """Bill requests within a transaction, reading only the months that they ask for."""
+    requests = materialize(requests.select(ORDER_KEY))
     months = INVOICES.months_of(requests)
     tables = invoicing.narrowed_to(requests, transaction, months)
     orders = invoicing.requested_orders(requests, tables, months)

@@ -18,6 +18,7 @@ from wattledger.functions.choice import first_match
 from wattledger.functions.tariffs import TariffRule
 from wattledger.functions.vat import NO_VAT, STANDARD_VAT, VatRates
 from wattledger.operators import pricing
+from wattledger.operators.joins import broadcast_limit, without_keys
 from wattledger.operators.terms import (
     IS_ACTIVE,
     active_contracts,
@@ -31,8 +32,8 @@ from wattledger.sources.tables import Tables
 
 ORDER_KEY = ["contract_id", "billing_period"]
 
-# This many requests take some tens of megabytes on each executor.
-MAX_BROADCAST_REQUESTS = 500_000
+# The size of one request as it is broadcast: a row header and three fixed-width values.
+_REQUEST_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class Calculator:
     guards: Sequence[Guard]
 
 
-# One formula for every tariff, no VAT, and no invoice without a positive or zero consumption.
+# One formula for every tariff and no VAT. Refuses a month without readings or with a negative sum.
 LINEAR = Calculator("linear", (tariffs.LINEAR,), NO_VAT, (*ELIGIBILITY_GUARDS, OVERFLOW))
 # Tariff families by substring, for contracts of any status.
 LEGACY = Calculator("legacy", tariffs.LEGACY_RULES, STANDARD_VAT, (NOT_FOUND, *_PRICING_GUARDS))
@@ -95,13 +96,15 @@ def narrowed_to(requests: DataFrame, tables: Tables, months: Collection[str]) ->
     A short list of requests is broadcast to filter the two large tables as they are scanned, so
     a small batch shuffles little. With a long one, their months are aggregated whole instead.
     """
-    if requests.count() > MAX_BROADCAST_REQUESTS:
+    if requests.count() * _REQUEST_BYTES > broadcast_limit(tables.spark):
         return tables
-    wanted = F.broadcast(requests.selectExpr("contract_id AS wanted", "billing_period AS period"))
-    of_contract = F.expr("contract_id = wanted")
+    month = dates.period_start(F.col("billing_period"))
+    keys = requests.select("contract_id", month, F.xxhash64("billing_period"))
+    wanted = F.broadcast(keys.toDF("wanted_contract", "wanted_month", "wanted_period"))
+    of_contract = F.expr("contract_id = wanted_contract")
     of_period = {
-        READINGS: F.trunc("reading_date", "month") == dates.period_start(F.col("period")),
-        INVOICES: F.expr("billing_period = period"),
+        READINGS: F.expr("trunc(reading_date, 'month') = wanted_month"),
+        INVOICES: F.expr("xxhash64(billing_period) = wanted_period"),
     }
     for table, in_period in of_period.items():
         rows = tables.read(table, months).join(wanted, of_contract & in_period, "left_semi")
@@ -130,11 +133,8 @@ def with_invoiced_flag(
 
 def unbilled_contracts(tables: Tables, period: str) -> DataFrame:
     """An order for each active contract without an invoice for ``period``, whatever its dates."""
-    return (
-        active_contracts(tables)
-        .join(tables.read(INVOICES, [period]), "contract_id", "left_anti")
-        .withColumns({"billing_period": F.lit(period), "invoiced": F.lit(False)})
-    )
+    due = without_keys(active_contracts(tables), tables.read(INVOICES, [period]), ["contract_id"])
+    return due.withColumns({"billing_period": F.lit(period), "invoiced": F.lit(False)})
 
 
 def unbilled_months(tables: Tables, first_period: str, last_period: str) -> DataFrame:
@@ -143,15 +143,14 @@ def unbilled_months(tables: Tables, first_period: str, last_period: str) -> Data
     last = F.least("end_date", dates.first_day(last_period))
     offsets = F.sequence(F.lit(0), dates.month_number(last) - dates.month_number(first))
     invoices = tables.read(INVOICES, dates.periods_between(first_period, last_period))
-    return (
+    in_force = (
         active_contracts(tables)
         .where(first <= last)
         .withColumn("offset", F.explode(offsets))
         .withColumn("billing_period", dates.month_key(F.add_months(first, "offset")))
-        .join(invoices, ORDER_KEY, "left_anti")
-        .withColumn("invoiced", F.lit(False))
         .drop("offset")
     )
+    return without_keys(in_force, invoices, ORDER_KEY).withColumn("invoiced", F.lit(False))
 
 
 def quote_invoices(

@@ -12,6 +12,7 @@ from wattledger.functions import dates, tariffs
 from wattledger.functions.amounts import KWH_TOTAL, RATE, RATED_KWH, to_cents
 from wattledger.functions.tariffs import LEGACY_RULES, STANDARD_RULES, TariffRule
 from wattledger.functions.vat import STANDARD_VAT, VatRates
+from wattledger.operators.joins import lookup
 from wattledger.operators.terms import active_contracts, all_contracts, with_client, with_tariff
 from wattledger.operators.usage import monthly_totals, period_consumption
 from wattledger.schemas import READINGS
@@ -46,7 +47,7 @@ def with_spot_price(
 ) -> DataFrame:
     """Add the ``spot_price`` of the month named in ``period_column``."""
     prices = spot_prices.selectExpr(f"spot_month AS {period_column}", "avg_price AS spot_price")
-    return rows.join(prices, period_column, how)
+    return rows.join(lookup(prices), period_column, how)
 
 
 def with_spot_price_of(rows: DataFrame, spot_prices: DataFrame, period: str) -> DataFrame:
@@ -106,7 +107,7 @@ def apply_dated_vat(
         "country = taxed_in AND month >= valid_from"
         " AND (valid_until IS NULL OR month < valid_until)"
     )
-    dated = rated.join(spans, in_force, "left").drop("taxed_in", "valid_until")
+    dated = rated.join(lookup(spans), in_force, "left").drop("taxed_in", "valid_until")
     return _taxed(dated, F.coalesce("rate", F.lit(default).cast(RATE)))
 
 

@@ -11,6 +11,7 @@ from wattledger.functions import dates
 from wattledger.functions.amounts import KWH_TOTAL, MONEY_TOTAL, sum_kwh
 from wattledger.operators.groups import Groups, per_group
 from wattledger.operators.invoicing import ORDER_KEY
+from wattledger.operators.joins import lookup
 from wattledger.operators.terms import all_contracts, with_tariff
 from wattledger.operators.usage import monthly_usage
 from wattledger.session import materialize, stage
@@ -54,9 +55,8 @@ def late_reading_adjustments(tables: Tables) -> DataFrame:
     invoices = tables.invoices.select("contract_id", month, "created_at", "id").dropna()
     arrivals = stage(_arrivals(tables))
     timed = arrivals.where("created_at IS NOT NULL")
-    timeline = timed.unionByName(
-        invoices.join(timed, _CONTRACT_MONTH, "left_semi"), allowMissingColumns=True
-    )
+    affected = stage(timed.select(_CONTRACT_MONTH).distinct())
+    timeline = timed.unionByName(invoices.join(affected, _CONTRACT_MONTH), allowMissingColumns=True)
     totals = arrivals.groupBy(_CONTRACT_MONTH).agg(F.sum("kwh").alias("month_kwh"))
     prices = with_tariff(all_contracts(tables), tables).select("contract_id", "price_per_kwh")
     return (
@@ -89,7 +89,7 @@ def _arrivals(tables: Tables) -> DataFrame:
     arrival = F.expr("IF(created_at > first_invoice_at, created_at, NULL) AS created_at")
     return (
         tables.readings.withColumn("month", F.trunc("reading_date", "month"))
-        .join(stage(first_invoices), "month")
+        .join(lookup(stage(first_invoices)), "month")
         .groupBy("contract_id", "month", arrival)
         .agg(sum_kwh("kwh_consumed").alias("kwh"), F.count("*").alias("readings"))
     )

@@ -19,6 +19,7 @@ from wattledger.constraints import CONSTRAINTS, defaults_at
 from wattledger.functions.choice import first_match
 from wattledger.functions.json_text import evaluated_once, object_fields
 from wattledger.functions.text import parse_as
+from wattledger.operators.joins import without_keys
 from wattledger.schemas import CLIENTS, CONTRACTS, INVOICES, READINGS, Table
 from wattledger.sources.tables import Tables
 
@@ -100,13 +101,9 @@ def refuse_duplicates(screened: DataFrame, stored: DataFrame, key: Sequence[str]
     The winners are found by aggregation and joined back by record, so a key offered millions of
     times never gathers in one task.
     """
-    winners = (
-        screened.where(IS_ACCEPTED)
-        .groupBy(*key)
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-        .join(stored, list(key), "left_anti")
-        .selectExpr("first.record_id", "true AS is_first")
-    )
+    first = F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
+    firsts = screened.where(IS_ACCEPTED).groupBy(*key).agg(first)
+    winners = without_keys(firsts, stored, key).selectExpr("first.record_id", "true AS is_first")
     outcome = F.expr(f"IF({IS_ACCEPTED} AND is_first IS NULL, 'DUPLICATE', outcome)")
     judged = screened.join(winners, "record_id", "left").withColumn("outcome", outcome)
     return judged.drop("is_first")

@@ -11,6 +11,7 @@ from wattledger.functions import dates
 from wattledger.functions.amounts import EXACT_MONEY, KWH_TOTAL, MONEY_GRAND_TOTAL, to_cents
 from wattledger.functions.tariffs import STANDARD_RULES, TariffRule
 from wattledger.operators import pricing
+from wattledger.operators.joins import lookup
 from wattledger.operators.terms import (
     active_contracts,
     all_contracts,
@@ -39,7 +40,7 @@ def cheapest_tariff(
     usage = pricing.with_spot_price(usage, tables.spot_prices, "month_key", "inner")
 
     contracts = with_client(active_contracts(tables), tables, "inner")
-    price_list = tariff_terms(tables.tariffs.where("active"), "country")
+    price_list = lookup(tariff_terms(tables.tariffs.where("active"), "country"))
     offers = contracts.select("contract_id", "country").join(price_list, "country").drop("country")
     own = with_tariff(active_contracts(tables).select("contract_id", "tariff_id"), tables, "inner")
     options = offers.withColumn("offered", F.lit(True)).unionByName(

@@ -1,14 +1,15 @@
 """Contracts together with their tariff and their client.
 
-Joins are left joins, so a contract with a broken link survives to be reported. None is forced to
-broadcast: Spark does that for a table whose files are small, and otherwise shuffles and splits
-the partitions of a client or tariff that holds many contracts.
+Joins are left joins, so a contract with a broken link survives to be reported. Clients grow with
+the business and are never forced to broadcast; adaptive execution splits the partition of one
+who holds a great many contracts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wattledger.operators.joins import lookup
 from wattledger.sources.tables import Tables
 
 # Statuses compare exactly. A stray 'Active' is not billed, and the quality checks report it.
@@ -39,7 +40,7 @@ def tariff_terms(tariffs: DataFrame, *extra: str) -> DataFrame:
 
 def with_tariff(contracts: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
     """Add the tariff's code, price, fee and discount, whether or not it is still on offer."""
-    return contracts.join(tariff_terms(tables.tariffs), "tariff_id", how)
+    return contracts.join(lookup(tariff_terms(tables.tariffs)), "tariff_id", how)
 
 
 def with_client(contracts: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
