@@ -51,7 +51,8 @@ def test_billing_with_rules_from_a_file_shows_in_later_reports(run, tmp_path):
     assert run("report", "unbilled_contracts") == []
     assert run("bill-requests", "--calculator", "linear")[0][0] == "ALREADY_INVOICED"
     assert run("backfill", "--since", "2026-01", "--rules", rules) == [("SUCCESS", 1, 1, 0, 0)]
-    assert run("refresh-drafts", "--rules", rules) == [("unchanged", 2)]
+    assert run("bill-requests", "--only", 1, "2025-12", "--rules", rules)[0][0] == "SUCCESS"
+    assert run("refresh-drafts", "--rules", rules) == [("unchanged", 3)]
 
 
 def test_loading_and_syncing(run, tables, tmp_path):

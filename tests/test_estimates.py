@@ -117,6 +117,38 @@ def test_the_forecast_covers_every_contract_without_seeing_its_month(spark, awkw
     assert [row[1] for row in found] == pytest.approx([row[1] for row in unseen])
 
 
+def test_a_steady_user_is_forecast_for_the_days_their_readings_will_cover(spark, make_tables):
+    last_day = date(2026, 1, 31)
+    readings = [
+        {"contract_id": step, "reading_date": last_day - timedelta(back), "kwh_consumed": 10 * step}
+        for step in (1, 7)
+        for back in range(0, 200, step)
+    ]
+    readings.append({"contract_id": 7, "reading_date": last_day, "kwh_consumed": "999999999.999"})
+    readings.append({"contract_id": 9, "reading_date": last_day, "kwh_consumed": -4})
+    tables = make_tables(contracts=[{"id": n} for n in (1, 7, 9, 10)], meter_readings=readings)
+    found = rows_of(models.consumption_forecast(spark, tables), "contract_id", "predicted_kwh")
+    assert dict(found) == pytest.approx({1: 280, 7: 280, 9: 0})
+
+
+def test_planted_seasons_are_found_despite_a_faulty_meter(spark, make_tables):
+    draw = Random(10)
+
+    def used(contract, month):
+        in_season = (month - 1) // 3 == contract % 4
+        return round(contract * (400 if in_season else 100) * draw.uniform(0.95, 1.05))
+
+    readings = [
+        {"contract_id": n, "reading_date": f"2025-{month:02}-05", "kwh_consumed": used(n, month)}
+        for n in range(1, 62)
+        for month in range(1, 13)
+    ]
+    readings[-1]["kwh_consumed"] = "999999999.999"
+    found = models.usage_profile_segments(spark, make_tables(meter_readings=readings))
+    pairs = set(rows_of(found.where("contract_id < 61"), "contract_id % 4", "segment"))
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
+
+
 def test_segments_explain_much_of_the_variation(spark, sample_folder):
     exact = f"""WITH {USAGE} SELECT contract_id, list(kwh ORDER BY month_key) FROM usage
                 WHERE month_key LIKE '2025-%' AND kwh > 0
@@ -164,6 +196,20 @@ def test_risk_ignores_the_status_of_scored_invoices(spark, awkward_folder):
     assert risks[0] == pytest.approx(risks[1])
 
 
+def test_a_bad_record_raises_the_risk_on_all_of_a_clients_contracts(spark, make_tables):
+    history = [
+        {"contract_id": n, "billing_period": f"2025-0{month}", "status": status}
+        for n, status in enumerate(["overdue", "paid"] * 3, start=1)
+        for month in range(1, 10)
+    ]
+    tables = make_tables(
+        contracts=[{"client_id": client} for client in (1, 2, 3, 4, 5, 6, 1, 2)],
+        invoices=[*history, *({"contract_id": n, "status": "issued"} for n in (7, 8, 99))],
+    )
+    risk = dict(rows_of(models.overdue_risk(spark, tables), "contract_id", "risk"))
+    assert risk[8] < risk[99] < risk[7]
+
+
 def test_risk_needs_no_training_data(spark, make_tables):
     assert rows_of(models.overdue_risk(spark, make_tables(invoices=[{}])), "risk") == [(0.5,)]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from functools import partial
 from random import Random
@@ -17,7 +18,7 @@ from wattledger.jobs.billing import BILLING_REJECTS
 from wattledger.plans import streams, streams_sql
 from wattledger.schemas import BILLING_REQUESTS, READINGS, SYNC_REQUESTS
 from wattledger.streaming import billing, sync, usage
-from wattledger.streaming.runner import read_queue
+from wattledger.streaming.runner import read_queue, start_stream
 
 
 def deliver(spark, folder, table, rows):
@@ -97,6 +98,25 @@ def feed(spark, tmp_path):
     ).awaitTermination()
 
 
+def test_batches_run_with_adaptive_execution_so_skewed_joins_are_split(make_warehouse, feed):
+    plans = []
+
+    def plan_a_shuffle(_, batch):
+        plans.append(batch.distinct()._jdf.queryExecution().executedPlan().nodeName())
+
+    feed(partial(start_stream, make_warehouse(), "test", apply=plan_a_shuffle), READINGS, [{}])
+    assert plans == ["AdaptiveSparkPlan"]
+
+
+def test_a_file_stamped_long_ago_is_not_skipped(spark, make_warehouse, feed, tmp_path):
+    warehouse = make_warehouse()
+    feed(partial(usage.stream_monthly_usage, warehouse), READINGS, [{}])
+    queue = deliver(spark, tmp_path, READINGS, arrow_table(READINGS, [{"id": 2}]))
+    os.utime(tmp_path / READINGS.name / "1.parquet", (1e9, 1e9))
+    usage.stream_monthly_usage(warehouse, queue).awaitTermination()
+    assert rows_of(warehouse.read(usage.LIVE_USAGE), "reading_count") == [(2,)]
+
+
 def test_the_billing_queue_records_rejects(make_warehouse, feed):
     warehouse = make_warehouse()
     feed(partial(billing.stream_billing_queue, warehouse), BILLING_REQUESTS, [{}, {}])

@@ -123,14 +123,34 @@ def scripted(*statuses):
     )
 
 
-@pytest.fixture
-def queued(warehouse):
-    warehouse.transact(
-        lambda transaction: sync.accept_requests(transaction, transaction.sync_requests)
+def with_queued_requests(make_warehouse, *contract_ids):
+    warehouse = make_warehouse(
+        energy_clients=[{"country": "PT"}],
+        contracts=[{"cups": cups} for cups in "ABC"],
+        sync_requests=[{"body": f'{{"contract_id": {number}}}'} for number in contract_ids],
     )
+    requests = warehouse.inputs.sync_requests
+    warehouse.transact(lambda transaction: sync.accept_requests(transaction, requests))
     return warehouse
 
 
+@pytest.fixture
+def queued(make_warehouse):
+    return with_queued_requests(make_warehouse, 1, 2, 3)
+
+
+def test_double_clicks_are_sent_once_and_share_the_reply(make_warehouse):
+    sent = []
+
+    def regulator(messages):
+        sent.extend(rows_of(messages, "request_id"))
+        return scripted("IF(request_id = 1, 201, 400)")(messages)
+
+    delivered = deliver_outbox(with_queued_requests(make_warehouse, 1, 1, 2), regulator)
+    assert sent == [(1,), (3,)]
+    assert rows_of(delivered, "id", "status") == [(1, "success"), (2, "success"), (3, "failed")]
+
+
 def test_delivery_pauses_while_errors_persist_and_does_not_resend_refusals(queued):
     waits = []
     regulator = scripted("503", "503", "array(201, 400, 500)[int(request_id) - 1]", "201")

@@ -106,7 +106,9 @@ def _parser() -> ArgumentParser:
     command("report", _report, writes=False).add_argument("plan", choices=PLANS, metavar="plan")
     billing_command("nightly", _nightly)
     billing_command("bill-month", _bill_month).add_argument("--instalments", type=int, default=1)
-    billing_command("bill-requests", _bill_requests)
+    billing_command("bill-requests", _bill_requests).add_argument(
+        "--only", nargs=2, metavar=("CONTRACT", "PERIOD"), help="bill this instead of the queue"
+    )
     billing_command("backfill", _backfill).add_argument("--since", required=True, help="yyyy-MM")
     billing_command("refresh-drafts", _refresh_drafts)
     command("import", _import).add_argument("kind", choices=[*_IMPORTS, "contracts"])
@@ -167,7 +169,9 @@ def _bill_month(inputs: Tables, options: Namespace) -> DataFrame:
 def _bill_requests(inputs: Tables, options: Namespace) -> DataFrame:
     """Bill the contracts and months in the billing queue."""
     warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(options)
-    result = billing.bill_requests(warehouse, inputs.billing_requests, options.now, calculator)
+    single = "SELECT bigint(?) AS contract_id, ? AS billing_period"
+    requests = inputs.spark.sql(single, options.only) if options.only else inputs.billing_requests
+    result = billing.bill_requests(warehouse, requests, options.now, calculator)
     return billing_run_summary(result.quotes)
 
 

@@ -54,8 +54,10 @@ def first_day(period: str) -> Column:
     return F.lit(f"{period}-01").cast("date")
 
 
-def in_utc(moment: datetime) -> datetime:
-    """``moment`` as an aware UTC time."""
+def in_utc(moment: date) -> datetime:
+    """``moment`` as an aware UTC time. A bare date stands for its midnight."""
+    if not isinstance(moment, datetime):
+        moment = datetime(moment.year, moment.month, moment.day)
     if moment.tzinfo is None:
         return moment.replace(tzinfo=timezone.utc)
     return moment.astimezone(timezone.utc)

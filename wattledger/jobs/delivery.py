@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.replies import is_outage
 from wattledger.jobs.sync import OUTBOX, close_attempts
+from wattledger.operators.groups import Grouping
 from wattledger.operators.sync import payload_json
 from wattledger.operators.sync_status import RETRY_PAUSE
 from wattledger.schemas import SYNC_LOG, SYNC_RESPONSES, Table
 from wattledger.session import materialize, stage
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import Snapshot, Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -60,19 +61,16 @@ def deliver_outbox(
 ) -> DataFrame:
     """Send the payload of each pending attempt until its reply is no outage, then close it.
 
-    Replies are stored after every pass, so a run that dies is picked up by the next. A payload may
-    then be sent twice, which is harmless: the regulator answers with the existing registration.
+    Attempts with the same payload, such as double clicks, share one message and its reply, so a
+    contract is never on its way twice. Replies are stored after every pass, and a run that dies is
+    picked up by the next. A payload may then be sent again, which is harmless: the regulator
+    answers with the existing registration.
 
     Returns the attempts that were waiting, as they now stand, with their number of ``sends``.
     """
-    snapshot = warehouse.snapshot()
-    pending = snapshot.sync_log.where("status = 'pending'")
-    messages = stage(
-        snapshot.read(OUTBOX, SYNC_LOG.months_of(pending))
-        .join(pending.selectExpr("id AS request_id"), "request_id", "left_semi")
-        .select("request_id", payload_json().alias("payload"))
-    )
-    queue = _unanswered(messages, snapshot.read(DELIVERY_REPLIES))
+    attempts = stage(_waiting_attempts(warehouse.snapshot()))
+    messages = attempts.where("id = request_id").select("request_id", "payload")
+    queue = _unanswered(messages, warehouse.read(DELIVERY_REPLIES))
     waiting, bad_passes = queue.count(), 0
     for number in range(policy.passes):
         if waiting == 0:
@@ -85,10 +83,22 @@ def deliver_outbox(
         _log.info("Pass %d: %d of %d messages are still undelivered", number + 1, waiting, sent)
 
     replies = warehouse.read(DELIVERY_REPLIES).join(messages, "request_id", "left_semi")
-    close_attempts(warehouse, _first_answers(replies))
-    sends = messages.join(replies.groupBy("request_id").count(), "request_id", "left")
-    return warehouse.read(SYNC_LOG).join(
-        sends.selectExpr("request_id AS id", "coalesce(count, 0) AS sends"), "id"
+    outcomes = attempts.join(stage(_outcomes(replies)), "request_id", "left")
+    answers = outcomes.where("answer IS NOT NULL").select("id", "answer.*")
+    close_attempts(warehouse, answers.drop("request_id").withColumnRenamed("id", "request_id"))
+    sends = outcomes.selectExpr("id", "coalesce(sends, 0) AS sends")
+    return warehouse.read(SYNC_LOG).join(sends, "id")
+
+
+def _waiting_attempts(tables: Snapshot) -> DataFrame:
+    """Each pending attempt's ``id`` and ``payload``, and the ``request_id`` it is sent under."""
+    pending = tables.sync_log.where("status = 'pending'")
+    exported = tables.read(OUTBOX, SYNC_LOG.months_of(pending)).select(
+        F.col("request_id").alias("id"), "contract_id", payload_json().alias("payload")
+    )
+    return Grouping(pending, ["contract_id"]).apply(
+        exported.join(pending, "id", "left_semi"),
+        lambda rows, contracts: contracts.totals(rows, ["payload"], request_id=F.min("id")),
     )
 
 
@@ -102,6 +112,9 @@ def _unanswered(messages: DataFrame, replies: DataFrame) -> DataFrame:
     return messages.join(replies.where(~is_outage()), "request_id", "left_anti")
 
 
-def _first_answers(replies: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("*"), "responded_at").alias("reply")
-    return replies.where(~is_outage()).groupBy("request_id").agg(first).select("reply.*")
+def _outcomes(replies: DataFrame) -> DataFrame:
+    """Per message, its number of ``sends`` and its first ``answer`` that was no outage."""
+    answered_at = F.when(~is_outage(), F.col("responded_at"))
+    return replies.groupBy("request_id").agg(
+        F.count("*").alias("sends"), F.min_by(F.struct("*"), answered_at).alias("answer")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.models.features import clipped, monthly_rates
-from wattledger.models.least_squares import cross_products, fitted
+from wattledger.models.least_squares import cross_products, prediction
 from wattledger.operators.terms import all_contracts
 from wattledger.session import materialize, stage
 from wattledger.sources.tables import Tables
@@ -65,13 +65,11 @@ def annual_kwh_model(tables: Tables, folds: int = 5) -> DataFrame:
     difference = clipped(f"ln(declared_kwh) - {_STARTING_POINT}", 1)
     labelled = examples.where("declared_kwh IS NOT NULL")
     sums = cross_products(labelled, _FEATURES, difference, "fold", folds)
-    by_fold = " ".join(
-        f"WHEN {fold} THEN {fitted(np.delete(sums, fold, axis=0).sum(axis=0), _FEATURES)}"
-        for fold in range(folds)
-    )
+    of_other_folds = (np.delete(sums, fold, axis=0).sum(axis=0) for fold in range(folds))
+    correction = prediction(of_other_folds, _FEATURES, "fold")
     return examples.selectExpr(
         "contract_id",
         "declared_kwh",
         "months_read",
-        f"exp({_STARTING_POINT} + CASE fold {by_fold} END) AS predicted_kwh",
+        f"exp({_STARTING_POINT} + {correction}) AS predicted_kwh",
     ).withColumn("filled_kwh", F.expr("coalesce(double(declared_kwh), predicted_kwh)"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import dates
 from wattledger.models.features import clipped, monthly_rates
-from wattledger.models.least_squares import cross_products, fitted
+from wattledger.models.least_squares import cross_products, prediction
 from wattledger.operators.terms import active_contracts
 from wattledger.operators.usage import contract_totals
 from wattledger.schemas import READINGS
@@ -17,6 +17,15 @@ from wattledger.sources.tables import Tables
 # Changes in log use are held within this bound, so that faulty readings cannot steer the fit.
 _MAX_CHANGE = 0.5
 
+# Meters report daily, weekly or less often. A month's readings then cover the days up to its end,
+# whole weeks, or whole months. Each rhythm gets its own weights, as their noise differs.
+_RHYTHM = "IF(days < 4 * reading_count, 0, IF(days < 12 * reading_count, 1, 2))"
+_DAYS_COVERED = (
+    "datediff(last_day(target), last_date)",
+    "7 * floor(datediff(last_day(target), last_date) / 7)",
+    "datediff(target, month)",
+)
+
 _SEASON = "month(target) * pi() / 6"
 _FEATURES = (
     clipped("log_rate - level", _MAX_CHANGE),
@@ -41,8 +50,9 @@ def consumption_forecast(tables: Tables, period: str) -> DataFrame:
     history = tables.readings.where(F.col("reading_date") < dates.first_day(period))
     examples = materialize(_examples(history, period))
     surprise = clipped("ln(target_kwh / target_days) - level", _MAX_CHANGE)
-    known = examples.where("target_kwh > 0 AND level IS NOT NULL")
-    correction = fitted(cross_products(known, _FEATURES, surprise)[0], _FEATURES)
+    known = examples.where("target_kwh > 0 AND target_errors = 0 AND level IS NOT NULL")
+    sums = cross_products(known, _FEATURES, surprise, "rhythm", len(_DAYS_COVERED))
+    correction = prediction(sums, _FEATURES, "rhythm")
     forecast = f"coalesce(exp(level + {correction}) * target_days, greatest(double(total_kwh), 0))"
 
     actual = contract_totals(tables.read(READINGS, [period]))
@@ -65,11 +75,6 @@ def _examples(history: DataFrame, period: str) -> DataFrame:
         f"rate_at_{back}": F.max("log_rate").over(by_number.rangeBetween(-back, -back))
         for back in range(9, 14)
     }
-    # A daily meter covers up to the month's end, a weekly one whole weeks, any other whole months.
-    until_month_end = "datediff(last_day(target), last_date)"
-    target_days = f"""CASE WHEN days < 4 * reading_count THEN {until_month_end}
-                           WHEN days < 12 * reading_count THEN 7 * floor({until_month_end} / 7)
-                           ELSE datediff(target, month) END"""
     # The level is the middle of the last three rates, which one spike cannot move. A supply that
     # has stood idle for two months has none.
     middle_rate = """greatest(least(log_rate, rate_1_before),
@@ -81,6 +86,8 @@ def _examples(history: DataFrame, period: str) -> DataFrame:
             {
                 "target": F.coalesce(F.lead("month").over(by_month), dates.first_day(period)),
                 "target_kwh": F.lead("total_kwh").over(by_month).cast("double"),
+                "target_errors": F.lead("errors").over(by_month),
+                "rhythm": F.expr(_RHYTHM),
                 "rate_1_before": F.lag("log_rate", 1).over(by_month),
                 "rate_2_before": F.lag("log_rate", 2).over(by_month),
                 **last_year,
@@ -92,7 +99,9 @@ def _examples(history: DataFrame, period: str) -> DataFrame:
             "total_kwh",
             "target",
             "target_kwh",
-            f"{target_days} AS target_days",
+            "target_errors",
+            "rhythm",
+            f"array({', '.join(_DAYS_COVERED)})[rhythm] AS target_days",
             "log_rate",
             "rate_1_before",
             "rate_2_before",

@@ -1,12 +1,12 @@
 """Ridge regression from sums that Spark aggregates in a single pass.
 
-The sums of disjoint folds add up, so one pass yields the model for every way of leaving a fold
-out, where an estimator would need a pass for each.
+The sums of disjoint parts add up, so one pass yields a model for each part, or for every way of
+leaving one out, where an estimator would need a pass for each model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,23 +17,28 @@ _RIDGE = 1.0
 
 
 def cross_products(
-    rows: DataFrame, features: Sequence[str], label: str, fold: str = "0", folds: int = 1
+    rows: DataFrame, features: Sequence[str], label: str, part: str, parts: int
 ) -> np.ndarray:
-    """For each fold, the summed products of all pairs among the features and the label.
+    """For each part of the rows, the summed products of all pairs among features and label.
 
-    ``features``, ``label`` and ``fold``, which counts from 0, are SQL expressions.
+    ``features``, ``label`` and ``part``, which counts from 0, are SQL expressions.
     """
     terms = [f"double({term}) AS x{i}" for i, term in enumerate([*features, label])]
     upper = np.triu_indices(len(terms))
     products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(*upper))
-    by_fold = rows.selectExpr(f"{fold} AS fold", *terms).groupBy("fold")
-    sums = np.zeros((folds, len(terms), len(terms)))
-    for number, values in by_fold.agg(F.expr(f"array({products})")).collect():
+    by_part = rows.selectExpr(f"{part} AS part", *terms).groupBy("part")
+    sums = np.zeros((parts, len(terms), len(terms)))
+    for number, values in by_part.agg(F.expr(f"array({products})")).collect():
         sums[number][upper] = sums[number].T[upper] = values
     return sums
 
 
-def fitted(sums: np.ndarray, features: Sequence[str]) -> str:
-    """SQL for the prediction of the model that best fits the rows behind ``sums``."""
-    weights = np.linalg.solve(sums[:-1, :-1] + _RIDGE * np.eye(len(features)), sums[:-1, -1])
-    return " + ".join(f"{weight:.12e} * ({term})" for weight, term in zip(weights, features))
+def prediction(sums: Iterable[np.ndarray], features: Sequence[str], part: str) -> str:
+    """SQL that predicts each part's rows with the model fitted to that part's entry of ``sums``."""
+    cases = []
+    for number, products in enumerate(sums):
+        ridge = _RIDGE * np.eye(len(features))
+        weights = np.linalg.solve(products[:-1, :-1] + ridge, products[:-1, -1])
+        terms = (f"{weight:.12e} * ({term})" for weight, term in zip(weights, features))
+        cases.append(f"WHEN {number} THEN {' + '.join(terms)}")
+    return f"CASE {part} {' '.join(cases)} END"

@@ -15,7 +15,12 @@ def read_queue(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``, as a stream of the table's rows."""
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
+    options = {
+        "recursiveFileLookup": "true",
+        "maxFilesPerTrigger": files_per_batch,
+        # By default a file that turns up stamped a week before the newest is silently skipped.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
 
 
