@@ -53,6 +53,7 @@ def test_billing_with_rules_from_a_file_shows_in_later_reports(run, tmp_path):
     assert run("backfill", "--since", "2026-01", "--rules", rules) == [("SUCCESS", 1, 1, 0, 0)]
     assert run("bill-requests", "--only", 1, "2025-12", "--rules", rules)[0][0] == "SUCCESS"
     assert run("refresh-drafts", "--rules", rules) == [("unchanged", 3)]
+    assert run("advance-invoices") == [("issued", 3)]
 
 
 def test_loading_and_syncing(run, tables, tmp_path):
@@ -61,6 +62,7 @@ def test_loading_and_syncing(run, tables, tmp_path):
     shutil.copy(f"{tables}/sync_requests.parquet", queue)
     run("stream", "sync", "--queues", queue.parent)
     assert run("sync") == [(200, "pending", 1)]
+    assert run("expire-attempts") == []
     assert run("import", "clients") == [("MISSING_VALUE", 1)]
     assert run("load-prices") == []
     totals = run(

@@ -111,6 +111,14 @@ def test_a_failed_sync_is_requeued_once(make_warehouse, created_at):
     assert (warehouse.read(SYNC_LOG).count(), warehouse.read(sync.OUTBOX).count()) == (3, 1)
 
 
+def test_an_unanswered_attempt_expires_and_is_then_retried(make_warehouse):
+    warehouse = make_warehouse(**PARTIES, sync_log=[{"id": 3, "status": "pending"}])
+    replies, a_day_later = warehouse.inputs.sync_responses, seconds(86_400)
+    assert sync.expire_attempts(warehouse, replies, seconds(86_399)).isEmpty()
+    assert rows_of(sync.expire_attempts(warehouse, replies, a_day_later), "id") == [(3,)]
+    assert rows_of(sync.requeue_failed(warehouse, seconds(86_700)), "failed_attempt_id") == [(3,)]
+
+
 def scripted(*statuses):
     """A made-up regulator that answers each pass with the next SQL expression for the status."""
     remaining = iter(statuses)

@@ -111,9 +111,11 @@ def _parser() -> ArgumentParser:
     )
     billing_command("backfill", _backfill).add_argument("--since", required=True, help="yyyy-MM")
     billing_command("refresh-drafts", _refresh_drafts)
+    command("advance-invoices", _advance).add_argument("--payment-days", type=int, default=30)
     command("import", _import).add_argument("kind", choices=[*_IMPORTS, "contracts"])
     command("load-prices", _load_prices)
     command("sync", _sync)
+    command("expire-attempts", _expire_attempts)
     command("deliver", _deliver).add_argument("--url", required=True, help="where to post")
     command("compact", _compact).add_argument("table", choices=_TABLES, metavar="table")
 
@@ -188,6 +190,13 @@ def _refresh_drafts(inputs: Tables, options: Namespace) -> DataFrame:
     return drafts.groupBy("action").count()
 
 
+def _advance(inputs: Tables, options: Namespace) -> DataFrame:
+    """Issue the sound drafts of past months, and mark unpaid invoices overdue."""
+    warehouse = Warehouse(options.warehouse, inputs)
+    changed = billing.advance_statuses(warehouse, options.now, options.payment_days)
+    return changed.groupBy("status").count()
+
+
 def _import(inputs: Tables, options: Namespace) -> DataFrame:
     """Take in one kind of staged record, and quarantine the invalid ones."""
     job = (Warehouse(options.warehouse, inputs), inputs.staged_rows, options.now)
@@ -224,6 +233,13 @@ def _sync(inputs: Tables, options: Namespace) -> DataFrame:
     return answers.groupBy("result_code", "sync_status").count()
 
 
+def _expire_attempts(inputs: Tables, options: Namespace) -> DataFrame:
+    """Fail the sync attempts that have had no reply for a day, so that they can be retried."""
+    warehouse = Warehouse(options.warehouse, inputs)
+    expired = sync.expire_attempts(warehouse, inputs.sync_responses, options.now)
+    return expired.select("id", "contract_id", "created_at")
+
+
 def _deliver(inputs: Tables, options: Namespace) -> DataFrame:
     """Queue the syncs that failed in an outage again, and post the outbox to the regulator."""
     transport = HttpTransport(options.url, _secret(TOKEN_VARIABLE))

@@ -17,6 +17,8 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # From the end of the last match, step over strings and whole numbers up to the next value that
 # has a fraction or an exponent. Nothing backtracks, so the cost is linear in the text.
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_WHOLE_NUMBER})*+)({_NUMBER})(?=\s*+[,}}\]])'
+# A much cheaper test that spares most documents that search.
+_MAY_HAVE_FRACTION = r":\s*+-?\d++[.eE]"
 
 _END = "end_of_document"
 _END_MARK = f'{{"{_END}":0}}'
@@ -45,7 +47,9 @@ def object_fields(text: Column) -> Column:
     Numbers keep the digits they were written with. An explicit null is a key with a null value,
     which tells it from an absent field.
     """
-    return _parse_whole(F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"'), "map<string,string>")
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    exact = F.when(text.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(text)
+    return _parse_whole(exact, "map<string,string>")
 
 
 def integer_field(text: Column, name: str) -> Column:

@@ -20,6 +20,7 @@ from wattledger.functions.tariffs import STANDARD_RULES, TariffRule
 from wattledger.functions.vat import STANDARD_VAT, VatRates
 from wattledger.jobs.writes import append_missing, upsert, with_new_ids
 from wattledger.operators import invoicing
+from wattledger.operators.accounts import due_status_changes
 from wattledger.operators.invoicing import ORDER_KEY, STANDARD, Calculator
 from wattledger.schemas import INVOICES, Table
 from wattledger.session import materialize
@@ -184,6 +185,18 @@ def refresh_drafts(warehouse: Warehouse, calculator: Calculator = STANDARD) -> D
     return warehouse.transact(refresh)
 
 
+def advance_statuses(warehouse: Warehouse, now: datetime, payment_days: int = 30) -> DataFrame:
+    """Issue the sound drafts of past months, mark unpaid invoices overdue, and return both."""
+
+    def advance(transaction: Transaction) -> DataFrame:
+        changes = materialize(due_status_changes(transaction, now, payment_days))
+        upsert(transaction, INVOICES, changes, ["id"])
+        return changes
+
+    warehouse.copy_in(INVOICES)
+    return warehouse.transact(advance)
+
+
 def _store(
     transaction: Transaction, quotes: DataFrame, calculator: Calculator, now: datetime
 ) -> BillingResult:

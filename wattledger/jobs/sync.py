@@ -92,6 +92,21 @@ def close_attempts(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return warehouse.transact(close)
 
 
+def expire_attempts(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    now: datetime,
+    patience: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """Fail and return the attempts that have gone unanswered for ``patience``.
+
+    A pending attempt keeps its contract out of the retry backlog, so a lost reply would otherwise
+    leave it unregistered for good.
+    """
+    timeouts = sync.timeout_replies(warehouse.read(SYNC_LOG), responses, now, patience)
+    return close_attempts(warehouse, timeouts)
+
+
 def append_sync_log(warehouse: Warehouse, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Journal a pending version per admitted request and a final one per reply; change no row.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions import dates
 from wattledger.functions.amounts import KWH_TOTAL, MONEY_GRAND_TOTAL, MONEY_TOTAL, sum_or_zero
 from wattledger.operators.graphs import connected_components
 from wattledger.operators.groups import Grouping, with_group_totals
@@ -120,6 +121,36 @@ def receivables_aging(tables: Tables, today: date) -> DataFrame:
     )
 
 
+def due_status_changes(tables: Tables, now: datetime, payment_days: int = 30) -> DataFrame:
+    """The invoices that should move on, as they would then be, each with its ``old_status``.
+
+    A draft is issued once its month is over, unless it needs a person's attention: it lacks a
+    total, its contract is unknown, or the contract has another invoice for that month. An issued
+    invoice becomes overdue when more than ``payment_days`` have passed since the day of issue.
+    """
+    invoices, period = tables.invoices, F.col("billing_period")
+    only_ones = (
+        invoices.where(dates.is_period(period) & (period < dates.period_of(now)))
+        .groupBy("contract_id", "billing_period")
+        .agg(F.min("id").alias("id"), F.expr("count(*) = 1 AND every(status = 'draft') AS ready"))
+        .where("ready")
+        .join(_holders(tables), "contract_id", "left_semi")
+    )
+    to_issue = (
+        invoices.where("status = 'draft' AND total_kwh IS NOT NULL AND total_amount IS NOT NULL")
+        .join(only_ones, "id", "left_semi")
+        .withColumn("issued_at", dates.wall_clock(now))
+    )
+    last_day_to_pay = F.date_add(F.col("issued_at").cast("date"), payment_days)
+    unpaid = invoices.where("status = 'issued'").where(last_day_to_pay < now.date())
+    return to_issue.unionByName(unpaid).withColumns(
+        {
+            "old_status": F.col("status"),
+            "status": F.expr("IF(status = 'draft', 'issued', 'overdue')"),
+        }
+    )
+
+
 def client_statement(tables: Tables) -> DataFrame:
     """One line per client and period over all their contracts, with the running unpaid balance."""
     lines = (

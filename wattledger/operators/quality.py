@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from wattledger.constraints import CONSTRAINTS
 from wattledger.functions.choice import first_match
 from wattledger.functions.text import is_plain_decimal, parse_as
-from wattledger.operators.groups import with_group_totals
 from wattledger.operators.staging import with_fields
 from wattledger.schemas import Table
 from wattledger.session import materialize, stage
@@ -96,7 +95,8 @@ def check_unique(tables: Tables) -> DataFrame:
             yield "unique", ",".join(key), texts
 
     keyed = materialize(_probe_staged(tables, probes)).union(_probe_stored(tables, probes))
-    natural_keys = with_group_totals(keyed, ["table_name", "detail"], sharing_rows=F.count("*"))
+    counts = keyed.groupBy("table_name", "detail").agg(F.count("*").alias("sharing_rows"))
+    natural_keys = keyed.join(stage(counts.where("sharing_rows > 1")), ["table_name", "detail"])
     ids = [
         tables.read(table)
         .groupBy("id")

@@ -1,4 +1,4 @@
-"""Invoices checked against the readings that they should reflect."""
+"""Invoices checked against the readings and contract terms that they should reflect."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
-from wattledger.functions.amounts import KWH_TOTAL, MONEY_TOTAL, sum_kwh
+from wattledger.functions.amounts import KWH_TOTAL, MONEY, MONEY_TOTAL, sum_kwh
 from wattledger.operators.groups import Groups, per_group
 from wattledger.operators.invoicing import ORDER_KEY
 from wattledger.operators.joins import lookup
@@ -45,6 +45,28 @@ def invoice_reconciliation(tables: Tables, tolerance: Decimal = Decimal("0.05"))
     )
 
 
+def fees_for_unsupplied_days(tables: Tables) -> DataFrame:
+    """Invoices for a month that their contract's term covers only partly or not at all.
+
+    Billing ignores contract dates and charges the whole monthly fee. ``unearned_fee`` is the part
+    of it that falls on days without supply, before discounts and VAT; null without a fee.
+    """
+    month = dates.period_start(F.col("billing_period"))
+    covered = "datediff(least(end_date, last_day(month)), greatest(start_date, month)) + 1"
+    return (
+        tables.invoices.select("id", *ORDER_KEY, month.alias("month"))
+        .join(with_tariff(all_contracts(tables), tables), "contract_id")
+        .selectExpr("*", "day(last_day(month)) AS days", f"greatest({covered}, 0) AS supplied_days")
+        .where("supplied_days < days")
+        .selectExpr(
+            "id AS invoice_id",
+            *ORDER_KEY,
+            "supplied_days",
+            f"CAST(fixed_monthly * (days - supplied_days) / days AS {MONEY}) AS unearned_fee",
+        )
+    )
+
+
 def late_reading_adjustments(tables: Tables) -> DataFrame:
     """Invoices made before some of their month's readings arrived, and what those are worth.
 

@@ -6,12 +6,15 @@ request's, and its payload goes out. The reply with that id closes the attempt.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import replies
+from wattledger.functions import dates, replies
 from wattledger.functions.choice import first_match
 from wattledger.functions.json_text import evaluated_once, integer_field, is_object_or_array
+from wattledger.operators.joins import without_keys
 from wattledger.operators.terms import all_contracts, with_client, with_tariff
 from wattledger.schemas import SYNC_LOG
 from wattledger.sources.tables import Tables
@@ -102,7 +105,7 @@ def open_sync_attempts(admitted: DataFrame) -> DataFrame:
 
 
 def decode_sync_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct reply with the JSON to be logged for it, and that JSON's ``payload_kind``.
+    """Add the ``response_payload`` to be logged for each reply, and its ``payload_kind``.
 
     A transport error is wrapped as ``exception``. A body that is no JSON object or array, such as
     a proxy's error page, is wrapped as ``raw_response``.
@@ -112,10 +115,8 @@ def decode_sync_responses(responses: DataFrame) -> DataFrame:
         otherwise="raw_response",
     )
     wrapped = "to_json(map(payload_kind, coalesce(error, body, '')))"
-    return (
-        responses.distinct()
-        .withColumn("payload_kind", kind)
-        .withColumn("response_payload", F.expr(f"IF(payload_kind = 'json', body, {wrapped})"))
+    return responses.withColumn("payload_kind", kind).withColumn(
+        "response_payload", F.expr(f"IF(payload_kind = 'json', body, {wrapped})")
     )
 
 
@@ -135,11 +136,30 @@ def classify_sync_responses(decoded: DataFrame) -> DataFrame:
 
 def close_sync_attempts(attempts: DataFrame, responses: DataFrame) -> DataFrame:
     """The final version, with its ``payload_kind``, of each pending attempt that has a reply."""
-    outcomes = classify_sync_responses(decode_sync_responses(responses)).withColumnsRenamed(
-        {"request_id": "id", "responded_at": "updated_at"}
-    )
     pending = attempts.where("status = 'pending'").select("id", "contract_id", "created_at")
-    return pending.join(outcomes, "id").select(*SYNC_LOG.columns, "payload_kind")
+    renamed = {"request_id": "id", "responded_at": "updated_at"}
+    answered = pending.join(responses.withColumnsRenamed(renamed).distinct(), "id")
+    closed = classify_sync_responses(decode_sync_responses(answered))
+    return closed.select(*SYNC_LOG.columns, "payload_kind")
+
+
+def timeout_replies(
+    attempts: DataFrame, responses: DataFrame, now: datetime, patience: timedelta
+) -> DataFrame:
+    """A transport error dated ``now`` for each attempt pending for ``patience`` without a reply."""
+    silent = (
+        attempts.where("status = 'pending'")
+        .where(F.col("created_at") <= dates.instant(now - patience))
+        .selectExpr("id AS request_id")
+    )
+    return without_keys(silent, responses, ["request_id"]).withColumns(
+        {
+            "responded_at": dates.instant(now),
+            "http_status": F.expr("int(NULL)"),
+            "body": F.expr("string(NULL)"),
+            "error": F.lit("No reply"),
+        }
+    )
 
 
 def sync_request_results(admission: DataFrame, log: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def late_reading_adjustments(spark: SparkSession, sf_dir: Source) -> DataFrame:
     return reconciliation.late_reading_adjustments(tables_in(spark, sf_dir))
 
 
+def fees_for_unsupplied_days(spark: SparkSession, sf_dir: Source) -> DataFrame:
+    """Invoices for months partly or wholly outside the contract's term, with the unearned fee."""
+    return reconciliation.fees_for_unsupplied_days(tables_in(spark, sf_dir))
+
+
 def overlapping_contracts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Contracts that hold a supply point on the same days as others."""
     return supply_points.overlapping_contracts(tables_in(spark, sf_dir).contracts)

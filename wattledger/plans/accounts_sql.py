@@ -121,6 +121,24 @@ LATE_READING_ADJUSTMENTS = """
     FROM pairs GROUP BY 1, 2, 3 HAVING bool_or(late)
 """
 
+FEES_FOR_UNSUPPLIED_DAYS = """
+    WITH months AS (
+        SELECT *, TRY_CAST(billing_period || '-01' AS DATE) AS first_day FROM invoices
+        WHERE regexp_full_match(billing_period, '[0-9]{4}-[0-9]{2}')),
+    counted AS (
+        SELECT d.id AS invoice_id, contract_id, billing_period,
+               (100 * fixed_monthly)::BIGINT AS fee, count(*) AS days,
+               count(*) FILTER (day >= start_date AND coalesce(day <= end_date, true)) AS supplied
+        FROM (SELECT *, unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))
+                  AS day FROM months) d
+        JOIN contracts c ON c.id = contract_id LEFT JOIN tariffs t ON t.id = tariff_id
+        GROUP BY ALL)
+    SELECT invoice_id, contract_id, billing_period, supplied::INT AS supplied_days,
+           (sign(fee) * ((2 * abs(fee) * (days - supplied) + days) // (2 * days))
+               * 0.01)::DECIMAL(10,2) AS unearned_fee
+    FROM counted WHERE supplied < days
+"""
+
 OVERLAPPING_CONTRACTS = """
     SELECT a.id AS contract_id, a.cups, count(*) AS overlap_count, min(b.id) AS first_other_id,
            min(greatest(a.start_date, b.start_date)) AS first_shared_date,

@@ -67,6 +67,16 @@ def refresh_draft_invoices(spark: SparkSession, sf_dir: Source) -> DataFrame:
     )
 
 
+def advance_invoice_statuses(
+    spark: SparkSession, sf_dir: Source, now: datetime = AS_OF
+) -> DataFrame:
+    """Issue the sound drafts and mark invoices unpaid for 30 days overdue; list those changed."""
+    warehouse = trial_warehouse(spark, sf_dir)
+    changed = billing.advance_statuses(warehouse, now).select("id", "old_status")
+    stored = warehouse.read(INVOICES).join(changed, "id")
+    return stored.select("id", *ORDER_KEY, "old_status", "status", "issued_at")
+
+
 def unbilled_contracts(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """The active contracts that have no invoice for last month."""
     orders = invoicing.unbilled_contracts(tables_in(spark, sf_dir), previous_period(now))

@@ -120,6 +120,17 @@ REFRESH_DRAFT_INVOICES = f"""
     FROM judged
 """
 
+ADVANCE_INVOICE_STATUSES = """
+    SELECT id, contract_id, billing_period, status AS old_status, 'overdue' AS status, issued_at
+    FROM invoices WHERE status = 'issued' AND DATE '2026-03-15' - issued_at::DATE > 30
+    UNION ALL
+    SELECT id, contract_id, billing_period, status, 'issued', TIMESTAMP '2026-03-15 12:00:00'
+    FROM (FROM invoices QUALIFY count(*) OVER (PARTITION BY contract_id, billing_period) = 1)
+    WHERE status = 'draft' AND total_kwh + total_amount IS NOT NULL
+      AND regexp_full_match(billing_period, '[0-9]{4}-(0[1-9]|1[0-2])')
+      AND billing_period < '2026-03' AND contract_id IN (SELECT id FROM contracts)
+"""
+
 UNBILLED_CONTRACTS = f"""
     SELECT u.*, client_id, tariff_id FROM ({_UNBILLED}) u JOIN contracts ON id = contract_id
 """

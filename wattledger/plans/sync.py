@@ -75,6 +75,14 @@ def requeue_failed_syncs(spark: SparkSession, sf_dir: Source, now: datetime = AS
     )
 
 
+def expire_sync_attempts(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
+    """Fail the attempts that have had no reply for a day, so that they can be retried."""
+    warehouse = trial_warehouse(spark, sf_dir)
+    expired = jobs.expire_attempts(warehouse, warehouse.inputs.sync_responses, now)
+    stored = warehouse.read(SYNC_LOG).join(expired, "id", "left_semi")
+    return stored.drop("external_id", "http_status")
+
+
 def parse_sync_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The contract that each queued request names, or null if its body is invalid."""
     return sync.parse_sync_requests(tables_in(spark, sf_dir).sync_requests)
@@ -101,13 +109,13 @@ def open_sync_attempts(spark: SparkSession, sf_dir: Source) -> DataFrame:
 
 def decode_sync_responses(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """The JSON to be logged for each reply, with plain text and transport errors wrapped."""
-    decoded = sync.decode_sync_responses(tables_in(spark, sf_dir).sync_responses)
+    decoded = sync.decode_sync_responses(tables_in(spark, sf_dir).sync_responses.distinct())
     return decoded.select("request_id", "payload_kind", "response_payload")
 
 
 def classify_sync_responses(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Whether each reply is a success or a failure, and the registration number it gives."""
-    decoded = sync.decode_sync_responses(tables_in(spark, sf_dir).sync_responses)
+    decoded = sync.decode_sync_responses(tables_in(spark, sf_dir).sync_responses.distinct())
     classified = sync.classify_sync_responses(decoded)
     return classified.select("request_id", "http_status", "status", "external_id")
 

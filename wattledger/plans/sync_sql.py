@@ -85,6 +85,14 @@ CLOSE_SYNC_ATTEMPTS = f"""
     FROM sync_log ANTI JOIN closed USING (id)
 """
 
+EXPIRE_SYNC_ATTEMPTS = """
+    SELECT id, contract_id, 'failed' AS status, '{"exception":"No reply"}' AS response_payload,
+           created_at, TIMESTAMPTZ '2026-03-15 12:00:00+00' AS updated_at
+    FROM sync_log
+    WHERE status = 'pending' AND created_at <= TIMESTAMPTZ '2026-03-14 12:00:00+00'
+      AND id NOT IN (SELECT request_id FROM sync_responses)
+"""
+
 _HISTORY = """
     history AS (
         SELECT contract_id, count(*) AS attempts, last(l ORDER BY created_at, id) AS latest,

@@ -66,10 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through Parquet. Meant for loops that join their last result.
+    """Like :func:`materialize`, but through Parquet. Meant for rows that are about to be joined.
 
     A checkpoint inherits the size estimate of its plan, which every join multiplies. Files have
-    a true size, so the planner can pick the right join on each pass.
+    a true size, so Spark broadcasts them if they are small, and otherwise shuffles both sides
+    afresh, which lets adaptive execution split a hot key.
     """
     folder = new_work_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
