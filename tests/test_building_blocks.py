@@ -57,6 +57,13 @@ def test_group_functions(frame, kind):
     assert rows_of(result) == [expected(row) for row in rows]
 
 
+def test_small_summaries_of_hot_groups_spare_their_rows_a_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id", "string(NULL) AS key", "nullif(id % 2, 0) AS part")
+    counted = HotGroups(["key"]).totals(stage(rows), ["part"], first=F.min("id"))
+    assert rows_of(counted, "id", "first") == [(number, number % 2) for number in range(1000)]
+    assert "hashpartitioning" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_groups_above_the_threshold_are_hot(frame):
     rows = frame([("big",)] * 7 + [("small",)] * 6 + [(None,)] * 8, "key string")
     kinds = per_group(

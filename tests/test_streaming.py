@@ -17,7 +17,7 @@ from wattledger import Tables, Warehouse
 from wattledger.jobs.billing import BILLING_REJECTS
 from wattledger.plans import streams, streams_sql
 from wattledger.schemas import BILLING_REQUESTS, READINGS, SYNC_REQUESTS
-from wattledger.streaming import billing, sync, usage
+from wattledger.streaming import billing, requests, usage
 from wattledger.streaming.runner import read_queue, start_stream
 
 
@@ -125,11 +125,11 @@ def test_the_billing_queue_records_rejects(make_warehouse, feed):
 
 def test_a_request_later_than_allowed_still_joins_two_closed_bursts(make_warehouse, feed):
     warehouse = make_warehouse()
-    start = partial(sync.stream_request_bursts, warehouse, lateness=timedelta(seconds=10))
+    start = partial(requests.stream_request_bursts, warehouse, lateness=timedelta(seconds=10))
 
     def bursts_after(*offsets):
         feed(start, SYNC_REQUESTS, [{"request_id": n, "requested_at": seconds(n)} for n in offsets])
-        tables = (sync.CLOSED_BURSTS, sync.OPEN_BURSTS)
+        tables = (requests.CLOSED_BURSTS, requests.OPEN_BURSTS)
         return [rows_of(warehouse.read(table), "request_id", "request_count") for table in tables]
 
     assert bursts_after(0, 120, 1000) == [[(0, 1), (120, 1)], [(1000, 1)]]

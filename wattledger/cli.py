@@ -26,7 +26,8 @@ from wattledger.sources.regulator import HttpTransport
 from wattledger.sources.tables import Tables
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming import billing as billing_streams
-from wattledger.streaming import sync as sync_streams
+from wattledger.streaming import replies as reply_streams
+from wattledger.streaming import requests as request_streams
 from wattledger.streaming import usage as usage_streams
 from wattledger.streaming.runner import read_queue
 
@@ -36,9 +37,10 @@ PASSWORD_VARIABLE = "WATTLEDGER_DATABASE_PASSWORD"
 
 _CALCULATORS = {calculator.name: calculator for calculator in CALCULATORS}
 
+_BATCH_MODULES = (billing, imports, sync, delivery, usage)
 _TABLES = {
     table.name: table
-    for module in (schemas, billing, imports, sync, delivery, usage, sync_streams, usage_streams)
+    for module in (schemas, *_BATCH_MODULES, reply_streams, request_streams, usage_streams)
     for table in vars(module).values()
     if isinstance(table, schemas.Table)
 }
@@ -54,13 +56,13 @@ _STREAMS = {
     "billing": (billing_streams.stream_billing_queue, [schemas.BILLING_REQUESTS]),
     "usage": (usage_streams.stream_monthly_usage, [schemas.READINGS]),
     "discounts": (usage_streams.stream_discount_alerts, [schemas.READINGS]),
-    "sync": (sync_streams.stream_sync_requests, [schemas.SYNC_REQUESTS]),
-    "bursts": (sync_streams.stream_request_bursts, [schemas.SYNC_REQUESTS]),
+    "sync": (request_streams.stream_sync_requests, [schemas.SYNC_REQUESTS]),
+    "bursts": (request_streams.stream_request_bursts, [schemas.SYNC_REQUESTS]),
     "outcomes": (
-        sync_streams.stream_sync_outcomes,
+        reply_streams.stream_sync_outcomes,
         [schemas.SYNC_REQUESTS, schemas.SYNC_RESPONSES],
     ),
-    "error-rate": (sync_streams.stream_sync_error_rate, [schemas.SYNC_RESPONSES]),
+    "error-rate": (reply_streams.stream_sync_error_rate, [schemas.SYNC_RESPONSES]),
 }
 
 

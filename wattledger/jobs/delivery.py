@@ -61,10 +61,9 @@ def deliver_outbox(
 ) -> DataFrame:
     """Send the payload of each pending attempt until its reply is no outage, then close it.
 
-    Attempts with the same payload, such as double clicks, share one message and its reply, so a
-    contract is never on its way twice. Replies are stored after every pass, and a run that dies is
-    picked up by the next. A payload may then be sent again, which is harmless: the regulator
-    answers with the existing registration.
+    Attempts with the same payload, such as double clicks, share one message and its reply.
+    Replies are stored after every pass, and a run that dies is picked up by the next. A payload may
+    then be sent again, which is harmless: the regulator answers with the existing registration.
 
     Returns the attempts that were waiting, as they now stand, with their number of ``sends``.
     """

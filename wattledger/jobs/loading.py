@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from wattledger.jobs.writes import upsert
-from wattledger.operators.quality import control_totals
+from wattledger.operators.control_totals import control_totals
 from wattledger.schemas import READINGS, SPOT_PRICES, Table
 from wattledger.sources import spot_feed
 from wattledger.sources.exports import read_files, writer_for

@@ -14,7 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.session import materialize
+from wattledger.operators.joins import broadcast_limit, estimated_bytes
+from wattledger.session import materialize, stage
 
 # The session setting for the number of rows above which a group is hot.
 HOT_GROUP_ROWS_SETTING = "spark.wattledger.hotGroupRows"
@@ -132,11 +133,12 @@ class HotGroups(Groups):
 
     def _attach(self, rows: DataFrame, summary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Join each row to the one summary row of its group, or of its part of the group."""
-        if not within:
-            return _join_null_safe(rows, F.broadcast(materialize(summary)), self.keys)
-        # Parts are unbounded in number and in size: salt the rows, and copy each summary row
-        # only to the salts that its part occupies.
         part = [*self.keys, *within]
+        summary = stage(summary)
+        # Whole groups are bounded in number, but their parts are not.
+        if not within or estimated_bytes(summary) <= broadcast_limit(rows.sparkSession):
+            return _join_null_safe(rows, F.broadcast(summary), part)
+        # Salt the rows, and copy each summary row only to the salts that its part occupies.
         salt = F.pmod(F.xxhash64(*rows.columns), _SALTS_PER_PARTITION * _shuffle_partitions(rows))
         salted = rows.withColumn("_salt", salt)
         copies = _join_null_safe(salted.select(*part, "_salt").distinct(), summary, part)

@@ -17,8 +17,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     Such a table has too few keys to shuffle a large one by, so it is broadcast even in a session
     that has automatic broadcasts turned off. If it is too large, the join is left to Spark.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= MAX_LOOKUP_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_LOOKUP_BYTES else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``, which rests on file sizes and needs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -2,8 +2,8 @@
 
 Each check returns ``(origin, table_name, rule, column_name, row_id)`` and at most one detail.
 ``origin`` is ``stored`` or ``staged``, and ``row_id`` is then the id or the record id. Staged
-records that are no JSON object are not checked. Their copies are dropped after the check, when
-only the few breaches are left to shuffle.
+records that are no JSON object are not checked. Their copies are dropped after the check, so
+bodies are never shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.constraints import CONSTRAINTS
-from wattledger.functions.choice import first_match
+from wattledger.functions.choice import as_column, first_match
 from wattledger.functions.text import is_plain_decimal, parse_as
 from wattledger.operators.staging import with_fields
 from wattledger.schemas import Table
@@ -25,20 +25,10 @@ from wattledger.sources.tables import Tables
 
 _FINDING = ["origin", "table_name", "rule", "column_name", "row_id"]
 
-# What a value of each type adds to its column's control total.
-_CONTROL_VALUES = {
-    "string": "length({})",
-    "boolean": "int({})",
-    "date": "unix_date({})",
-    "timestamp": "CAST(unix_micros({}) AS DECIMAL(20,0))",
-    "timestamp_ntz": "CAST({} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20,6)) * 1000000",
-    "bigint": "CAST({} AS DECIMAL(20,0))",
-}
-
 
 @dataclass(frozen=True)
 class _Row:
-    """How a check reaches the values of a row, which is either stored or a map of staged text."""
+    """SQL for the values of a row, which is either stored or a map of staged text."""
 
     table: Table
     staged: bool
@@ -50,158 +40,135 @@ class _Row:
         return f"map_contains_key(fields, '{name}')" if self.staged else "true"
 
 
-# Yields (rule, column name, detail) for one table. A row is picked wherever a detail is not null.
-_Probes = Callable[[_Row], Iterator[tuple[str, str, Column]]]
+@dataclass(frozen=True, eq=False)
+class _Probe:
+    """Picks the rows that meet ``condition`` for a rule and column, and notes their ``detail``."""
+
+    rule: str
+    column_name: str
+    condition: Column | str
+    detail: Column | str = "true"
+
+    def hit(self) -> Column:
+        """What is noted about a row; null if it is not picked."""
+        labels = [F.expr(f"'{self.rule}' AS rule"), F.expr(f"'{self.column_name}' AS column_name")]
+        noted = F.struct(*labels, as_column(self.detail).alias("detail"))
+        return F.when(as_column(self.condition), noted)
+
+
+_Probes = Callable[[_Row], Iterator[_Probe]]
 
 
 def check_columns(tables: Tables) -> DataFrame:
     """Missing ``required`` values, text that is ``too_long`` and decimal ``overflow``."""
 
-    def probes(row: _Row) -> Iterator[tuple[str, str, Column]]:
+    def probes(row: _Row) -> Iterator[_Probe]:
         rules = CONSTRAINTS[row.table]
         for name in rules.required:
             given = row.has(name) if name in rules.defaults else "true"
-            yield "required", name, F.when(F.expr(f"{row.value(name)} IS NULL AND {given}"), True)
+            yield _Probe("required", name, f"{row.value(name)} IS NULL AND {given}")
         for name, width in rules.widths.items():
-            yield "too_long", name, F.when(F.expr(f"length({row.value(name)}) > {width}"), True)
+            yield _Probe("too_long", name, f"length({row.value(name)}) > {width}")
         for name in rules.decimals:
             value = F.expr(row.value(name))
             is_number = is_plain_decimal(value) if row.staged else value.isNotNull()
             fits = value.try_cast(row.table.columns[name]).isNotNull()
-            yield "overflow", name, F.when(is_number & ~fits, True)
+            yield _Probe("overflow", name, is_number & ~fits)
 
-    return _probe(tables, probes).select(_FINDING)
+    return _staged_hits(tables, probes).unionByName(_stored_hits(tables, probes)).select(_FINDING)
 
 
 def check_domains(tables: Tables) -> DataFrame:
     """Statuses and sources that are not exactly one of the allowed values."""
 
-    def probes(row: _Row) -> Iterator[tuple[str, str, Column]]:
+    def probes(row: _Row) -> Iterator[_Probe]:
         for name, allowed in CONSTRAINTS[row.table].allowed.items():
             value = F.expr(row.value(name))
-            yield "domain", name, F.when(~value.isin(*allowed), value)
+            yield _Probe("domain", name, ~value.isin(*allowed), detail=value)
 
-    return _probe(tables, probes).selectExpr(*_FINDING, "detail AS found_value")
+    hits = _staged_hits(tables, probes).unionByName(_stored_hits(tables, probes))
+    return hits.selectExpr(*_FINDING, "detail AS found_value")
 
 
 def check_unique(tables: Tables) -> DataFrame:
-    """Rows that share an id with a stored row, or a natural key with a stored or staged one."""
+    """Rows that share a natural key with a stored or staged row, and ids that are stored twice."""
 
-    def probes(row: _Row) -> Iterator[tuple[str, str, Column]]:
+    def probes(row: _Row) -> Iterator[_Probe]:
         if key := CONSTRAINTS[row.table].unique:
-            values = [f"string({row.value(name)})" for name in key]
-            complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-            texts = F.expr(f"IF({complete}, array({', '.join(values)}), NULL)")
-            yield "unique", ",".join(key), texts
-
-    keyed = materialize(_probe_staged(tables, probes)).union(_probe_stored(tables, probes))
-    counts = keyed.groupBy("table_name", "detail").agg(F.count("*").alias("sharing_rows"))
-    natural_keys = keyed.join(stage(counts.where("sharing_rows > 1")), ["table_name", "detail"])
-    ids = [
-        tables.read(table)
-        .groupBy("id")
-        .count()
-        .selectExpr("'stored'", f"'{table.name}'", "'unique'", "'id'", "id", "count")
-        for table in CONSTRAINTS
-    ]
-    sharers = reduce(DataFrame.union, ids, natural_keys.select(*_FINDING, "sharing_rows"))
-    return sharers.where("sharing_rows > 1")
+            complete = " AND ".join(f"{row.value(name)} IS NOT NULL" for name in key)
+            texts = ", ".join(f"string({row.value(name)})" for name in key)
+            yield _Probe("unique", ",".join(key), complete, detail=f"array({texts})")
+
+    sharing_rows = F.count("*").alias("sharing_rows")
+    keyed = materialize(_staged_hits(tables, probes)).unionByName(_stored_hits(tables, probes))
+    shared = keyed.groupBy("table_name", "detail").agg(sharing_rows).where("sharing_rows > 1")
+    findings = [keyed.join(stage(shared), ["table_name", "detail"]).drop("detail")]
+    for table in CONSTRAINTS:
+        ids = tables.read(table).groupBy("id").agg(sharing_rows).where("sharing_rows > 1")
+        findings.append(_as_findings(ids, table, "unique", "id", "sharing_rows"))
+    return reduce(DataFrame.unionByName, findings).select(*_FINDING, "sharing_rows")
 
 
 def check_references(tables: Tables) -> DataFrame:
     """Rows that refer to a client, tariff or contract that is not stored."""
 
-    def probes(row: _Row) -> Iterator[tuple[str, str, Column]]:
+    def probes(row: _Row) -> Iterator[_Probe]:
         for name in CONSTRAINTS[row.table].parents:
-            yield "reference", name, parse_as(F.expr(row.value(name)), "bigint")
+            parent_id = parse_as(F.expr(row.value(name)), "bigint")
+            yield _Probe("reference", name, parent_id.isNotNull(), detail=parent_id)
 
-    staged = materialize(_probe_staged(tables, probes))
+    staged = materialize(_staged_hits(tables, probes))
     parents = {name: to for rules in CONSTRAINTS.values() for name, to in rules.parents.items()}
     orphans = []
     for name, parent in parents.items():
         stored = [
-            tables.read(table).selectExpr(
-                "'stored'", f"'{table.name}'", "'reference'", f"'{name}'", "id", name
-            )
+            _as_findings(tables.read(table), table, "reference", name, f"{name} AS detail")
             for table, rules in CONSTRAINTS.items()
             if name in rules.parents
         ]
-        children = reduce(DataFrame.union, stored, staged.where(F.col("column_name") == name))
+        children = reduce(DataFrame.unionByName, stored, staged.where(F.col("column_name") == name))
         orphans.append(_without_parent(children, tables.read(parent)))
-    return reduce(DataFrame.union, orphans).selectExpr(*_FINDING, "detail AS missing_id")
-
-
-def control_totals(rows: DataFrame, table: Table) -> DataFrame:
-    """Per column, its rows, its nulls and a sum that changes if values are lost or altered.
-
-    The sum is over numbers themselves, text lengths, days or microseconds since 1970, and trues.
-    """
-    per_column = [
-        f"""named_struct(
-                'column_name', '{name}',
-                'row_count', count(*),
-                'null_count', count(*) - count({name}),
-                'control_total', CAST(
-                    coalesce(sum({_CONTROL_VALUES.get(kind, "{}").format(name)}), 0)
-                    AS DECIMAL(38,6)))"""
-        for name, kind in table.columns.items()
-    ]
-    return rows.selectExpr(f"array({', '.join(per_column)}) AS totals").selectExpr(
-        f"'{table.name}' AS table_name", "inline(totals)"
-    )
+    return reduce(DataFrame.unionByName, orphans).selectExpr(*_FINDING, "detail AS missing_id")
 
 
 def _without_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
     # Only distinct ids meet the parents. The missing ones are normally few enough for Spark to
     # broadcast, and the children are then never shuffled.
-    ids = parents.selectExpr("id AS detail")
-    missing = stage(children.select("detail").distinct().join(ids, "detail", "left_anti"))
+    wanted = children.select("detail").distinct()
+    missing = stage(wanted.join(parents.selectExpr("id AS detail"), "detail", "left_anti"))
     return children.join(missing, "detail", "left_semi")
 
 
-def _probe(tables: Tables, probes: _Probes) -> DataFrame:
-    """The rows picked by ``probes``, from one scan of each stored table and of the staged rows."""
-    return _probe_staged(tables, probes).union(_probe_stored(tables, probes))
+def _as_findings(rows: DataFrame, table: Table, rule: str, column: str, detail: str) -> DataFrame:
+    labels = {"origin": "stored", "table_name": table.name, "rule": rule, "column_name": column}
+    literals = [f"'{text}' AS {name}" for name, text in labels.items()]
+    return rows.selectExpr(*literals, "id AS row_id", detail)
 
 
-def _probe_stored(tables: Tables, probes: _Probes) -> DataFrame:
+def _stored_hits(tables: Tables, probes: _Probes) -> DataFrame:
+    """What the probes pick from the stored tables, in one scan of each."""
     picked = []
     for table in CONSTRAINTS:
-        if hits := _hits(probes, _Row(table, staged=False)):
+        if hits := [probe.hit() for probe in probes(_Row(table, staged=False))]:
             rows = tables.read(table).where(F.coalesce(*hits).isNotNull())
-            picked.append(_unpack(rows, "stored", f"'{table.name}'", "id", F.array(*hits)))
-    return reduce(DataFrame.union, picked)
+            picked.append(_unpack(rows, F.array(*hits), "stored", f"'{table.name}'", "id"))
+    return reduce(DataFrame.unionByName, picked)
 
 
-def _probe_staged(tables: Tables, probes: _Probes) -> DataFrame:
-    hits = {table.name: _hits(probes, _Row(table, staged=True)) for table in CONSTRAINTS}
-    hits = {name: F.array(*found) for name, found in hits.items() if found}
-    records = with_fields(tables.staged_rows.where(F.col("target_table").isin(*hits)))
+def _staged_hits(tables: Tables, probes: _Probes) -> DataFrame:
+    """What the probes pick from the staged records, parsing each body once."""
+    hits = {
+        table.name: F.array(*found)
+        for table in CONSTRAINTS
+        if (found := [probe.hit() for probe in probes(_Row(table, staged=True))])
+    }
     by_target = first_match((f"target_table = '{name}'", found) for name, found in hits.items())
+    records = with_fields(tables.staged_rows.where(F.col("target_table").isin(*hits)))
     readable = records.where("fields IS NOT NULL")
-    return _unpack(readable, "staged", "target_table", "record_id", by_target).distinct()
-
-
-def _hits(probes: _Probes, row: _Row) -> list[Column]:
-    return [
-        F.when(
-            F.isnotnull(detail),
-            F.struct(F.expr(f"array('{rule}', '{name}') AS label"), detail.alias("detail")),
-        )
-        for rule, name, detail in probes(row)
-    ]
-
-
-def _unpack(rows: DataFrame, origin: str, table_name: str, row_id: str, hits: Column) -> DataFrame:
-    return (
-        rows.select("*", F.explode(hits).alias("hit"))
-        .where("hit IS NOT NULL")
-        .selectExpr(
-            f"'{origin}' AS origin",
-            f"{table_name} AS table_name",
-            "hit.label[0] AS rule",
-            "hit.label[1] AS column_name",
-            f"{row_id} AS row_id",
-            "hit.detail AS detail",
-        )
-    )
+    return _unpack(readable, by_target, "staged", "target_table", "record_id").distinct()
+
+
+def _unpack(rows: DataFrame, hits: Column, origin: str, table_name: str, row_id: str) -> DataFrame:
+    source = [f"'{origin}' AS origin", f"{table_name} AS table_name", f"{row_id} AS row_id"]
+    one_per_hit = rows.withColumn("hit", F.explode(hits)).where("hit IS NOT NULL")
+    return one_per_hit.selectExpr(*source, "hit.*")

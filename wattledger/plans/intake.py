@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import imports, loading
-from wattledger.operators import numbering, quality, staging, usage
+from wattledger.operators import numbering, staging, usage
+from wattledger.operators.control_totals import control_totals
 from wattledger.plans.common import AS_OF, Source, tables_in, trial_warehouse
 from wattledger.schemas import DATABASE_TABLES, READINGS, Table
 from wattledger.session import new_work_folder
@@ -22,7 +23,7 @@ from wattledger.sources.exports import TEXT_FORMATS
 def load_table(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Scan the six database tables with their declared types, and give their control totals."""
     tables = tables_in(spark, sf_dir)
-    totals = (quality.control_totals(tables.read(table), table) for table in DATABASE_TABLES)
+    totals = (control_totals(tables.read(table), table) for table in DATABASE_TABLES)
     return reduce(DataFrame.union, totals)
 
 

@@ -18,7 +18,7 @@ from wattledger.schemas import (
     SYNC_REQUESTS,
     SYNC_RESPONSES,
 )
-from wattledger.streaming import billing, sync, usage
+from wattledger.streaming import billing, replies, requests, usage
 from wattledger.streaming.replay import replay
 
 _READINGS = {READINGS: "created_at"}
@@ -41,7 +41,7 @@ def stream_billing_queue(spark: SparkSession, sf_dir: Source, now: datetime = AS
 def stream_sync_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Work off the sync queue from an empty log, and list what was exported or refused."""
     warehouse = trial_warehouse(spark, sf_dir, SYNC_LOG)
-    replay(warehouse.inputs, _REQUESTS, partial(sync.stream_sync_requests, warehouse))
+    replay(warehouse.inputs, _REQUESTS, partial(requests.stream_sync_requests, warehouse))
     exported = warehouse.read(OUTBOX).selectExpr(
         "request_id",
         "contract_id",
@@ -57,22 +57,23 @@ def stream_sync_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
 def collapse_repeat_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Collapse each burst of requests for one contract, such as double clicks, into its first."""
     warehouse = trial_warehouse(spark, sf_dir)
-    replay(warehouse.inputs, _REQUESTS, partial(sync.stream_request_bursts, warehouse))
-    return sync.kept_requests(warehouse.snapshot())
+    replay(warehouse.inputs, _REQUESTS, partial(requests.stream_request_bursts, warehouse))
+    return requests.kept_requests(warehouse.snapshot())
 
 
 def stream_sync_outcomes(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Match the streams of requests and replies, and list each request's outcome or timeout."""
     warehouse = trial_warehouse(spark, sf_dir)
-    replay(warehouse.inputs, _REQUESTS | _RESPONSES, partial(sync.stream_sync_outcomes, warehouse))
-    return sync.stored_outcomes(warehouse.snapshot()).drop("requested_at")
+    start = partial(replies.stream_sync_outcomes, warehouse)
+    replay(warehouse.inputs, _REQUESTS | _RESPONSES, start)
+    return replies.stored_outcomes(warehouse.snapshot()).drop("requested_at")
 
 
 def stream_sync_error_rate(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Count the replies in five-minute slots, and flag those in which the queue should pause."""
     warehouse = trial_warehouse(spark, sf_dir)
-    replay(warehouse.inputs, _RESPONSES, partial(sync.stream_sync_error_rate, warehouse))
-    return warehouse.read(sync.REPLY_SLOTS)
+    replay(warehouse.inputs, _RESPONSES, partial(replies.stream_sync_error_rate, warehouse))
+    return warehouse.read(replies.REPLY_SLOTS)
 
 
 def stream_monthly_usage(spark: SparkSession, sf_dir: Source) -> DataFrame:

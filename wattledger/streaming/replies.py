@@ -1,4 +1,4 @@
-"""The regulator sync as streams: accepting requests, collapsing repeats and watching replies."""
+"""The regulator's replies as a stream: matching them with requests, and watching for outages."""
 
 from __future__ import annotations
 
@@ -10,33 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions import dates
-from wattledger.jobs.sync import accept_requests
 from wattledger.jobs.writes import append_missing
 from wattledger.operators import sync, sync_health
-from wattledger.operators.sync_repeats import BURST_GAP, collapse_repeat_requests
 from wattledger.schemas import Table
 from wattledger.session import materialize
 from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
 from wattledger.streaming.runner import start_stream
 
-_BURST = {
-    "request_id": "bigint",
-    "contract_id": "bigint",
-    "first_at": "timestamp",
-    "last_at": "timestamp",
-    "request_count": "bigint",
-}
-OPEN_BURSTS = Table("open_request_bursts", _BURST)
-CLOSED_BURSTS = Table("closed_request_bursts", _BURST, month_column="last_at")
-COLLAPSED_REQUESTS = Table(
-    "collapsed_requests",
-    {"request_id": "bigint", "requested_at": "timestamp", "contract_id": "bigint"},
-    month_column="requested_at",
-)
-
-# Its progress is the instant, in microseconds, before which the closed bursts ended.
-_CLOSING = "closing bursts"
-
 _REPLY_FACTS = {
     "request_id": "bigint",
     "responded_at": "timestamp",
@@ -73,66 +53,6 @@ ANSWERED_REQUESTS = Table("answered_sync_requests", _OUTCOME, month_column="requ
 WAITING_REQUESTS = Table("waiting_sync_requests", _OUTCOME, month_column="requested_at")
 
 
-def stream_sync_requests(
-    warehouse: Warehouse, requests: DataFrame, *, every: str | None = None
-) -> StreamingQuery:
-    """Log and export each admitted request once, and record each refused one with its code."""
-    return start_stream(warehouse, "sync_requests", requests, accept_requests, every)
-
-
-def stream_request_bursts(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    *,
-    gap: timedelta = BURST_GAP,
-    lateness: timedelta = timedelta(days=10),
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep the first request of each burst; read them with :func:`kept_requests`.
-
-    A burst stays open until a request comes more than ``gap`` plus ``lateness`` after its end, and
-    a batch is merged with the open bursts only. A request that is later still is not dropped: it
-    costs a rewrite of the closed bursts from its month on.
-    """
-    collapse = partial(_collapse, gap=gap, lateness=lateness)
-    return start_stream(warehouse, "request_bursts", requests, collapse, every)
-
-
-def kept_requests(tables: Snapshot) -> DataFrame:
-    """One row per burst so far, closed or open."""
-    return tables.read(CLOSED_BURSTS).unionByName(tables.read(OPEN_BURSTS))
-
-
-def _collapse(
-    transaction: Transaction, requests: DataFrame, gap: timedelta, lateness: timedelta
-) -> None:
-    reach = dates.later_by(F.min("requested_at"), -gap)
-    reaches_back_to, first_month, newest = requests.agg(
-        F.unix_micros(reach),
-        dates.month_key(dates.utc_date(reach)),
-        F.unix_micros(F.max("requested_at")),
-    ).first()
-    if newest is None:
-        return
-
-    def within_reach(table: Table) -> list[str]:
-        return [month for month in transaction.months(table) if month >= first_month]
-
-    parsed, seen_in = sync.parse_sync_requests(requests), within_reach(COLLAPSED_REQUESTS)
-    new = append_missing(transaction, COLLAPSED_REQUESTS, parsed, ["request_id"], seen_in)
-
-    closed_before = transaction.progress(_CLOSING)
-    is_too_late = closed_before is not None and reaches_back_to < closed_before
-    reopened = within_reach(CLOSED_BURSTS) if is_too_late else []
-    earlier = transaction.read(OPEN_BURSTS).union(transaction.read(CLOSED_BURSTS, reopened))
-    bursts = materialize(collapse_repeat_requests(new, gap, earlier))
-
-    transaction.claim(_CLOSING, newest - dates.micros(gap + lateness))
-    is_closed = F.unix_micros("last_at") < transaction.progress(_CLOSING)
-    transaction.replace(CLOSED_BURSTS, bursts.where(is_closed), reopened)
-    transaction.replace(OPEN_BURSTS, bursts.where(~is_closed))
-
-
 def stream_sync_outcomes(
     warehouse: Warehouse,
     requests: DataFrame,
