@@ -31,6 +31,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: Path | str) ->
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     rows, wanted = (sorted(as_tuples(table), key=_exact_part) for table in (actual, expected))
+    assert wanted, "The statement gives no rows, so the comparison would prove nothing"
     for row, other in zip(rows, wanted):
         assert all(map(_same, row, other)), f"{row} != {other}"
     assert len(rows) == len(wanted), f"{len(rows)} rows != {len(wanted)}"

@@ -48,14 +48,17 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 def store_readings_by_month(
     warehouse: Warehouse, readings: DataFrame, months: Collection[str] | None = None
 ) -> None:
-    """Store readings in one folder per month: all of them, or only ``months``, keeping the rest."""
-    if months is not None:
-        readings = readings.where(READINGS.in_months(months))
-    warehouse.transact(lambda transaction: transaction.replace(READINGS, readings, months))
+    """Store readings in one folder per month: all of them, or only ``months``, keeping the rest.
+
+    Within a month a contract's readings lie together. In arrival order every task would see each
+    contract about once, and summing during the scan would save no shuffling.
+    """
+    rows = readings if months is None else readings.where(READINGS.in_months(months))
+    warehouse.transact(lambda transaction: transaction.replace(READINGS, rows, months, sort=True))
 
 
 def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> None:
-    """Rewrite each month that appends have spread over ``min_folders`` or more. No row changes."""
+    """Rewrite, sorted, each month that is spread over ``min_folders`` or more. No row changes."""
 
     def rewrite(transaction: Transaction) -> None:
         if table.month_column is None:
@@ -64,6 +67,6 @@ def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> None:
             folders = transaction.months(table)
             months = [month for month, count in folders.items() if count >= min_folders]
         if months != []:
-            transaction.replace(table, transaction.read(table, months), months)
+            transaction.replace(table, transaction.read(table, months), months, sort=True)
 
     warehouse.transact(rewrite)

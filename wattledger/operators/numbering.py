@@ -42,9 +42,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], only: str = "true") -> Nu
 
 
 def assign_ids(
-    new: DataFrame, existing: DataFrame, order: Sequence[str], above: int = 0
+    new: DataFrame, existing: DataFrame, order: Sequence[str], above: int | None = None
 ) -> DataFrame:
     """Give ``new`` rows a consecutive ``id`` that exceeds every existing id and ``above``."""
-    last_id = max(existing.agg(F.max("id")).first()[0] or 0, above)
+    last_id = existing.agg(F.max("id")).first()[0] or 0
+    if above is not None:
+        last_id = max(last_id, above)
     numbered = number_rows(new, order).rows
     return numbered.withColumn("id", F.col("number") + last_id).drop("number")

@@ -45,6 +45,27 @@ def invoice_reconciliation(tables: Tables, tolerance: Decimal = Decimal("0.05"))
     )
 
 
+def invoices_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per contract, its number of invoices before and after a run, and their totals afterwards."""
+    earlier = before.groupBy("contract_id").count()
+    return (
+        after.groupBy("contract_id")
+        .agg(
+            F.count("*").alias("invoices_after"),
+            F.sum("total_kwh").alias("total_kwh"),
+            F.sum("total_amount").alias("total_amount"),
+        )
+        .join(earlier, "contract_id", "left")
+        .selectExpr(
+            "contract_id",
+            "coalesce(count, 0) AS invoices_before",
+            "invoices_after",
+            "total_kwh",
+            "total_amount",
+        )
+    )
+
+
 def fees_for_unsupplied_days(tables: Tables) -> DataFrame:
     """Invoices for a month that their contract's term covers only partly or not at all.
 

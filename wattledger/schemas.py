@@ -24,12 +24,14 @@ class Table:
 
     Attributes:
         month_column: The date, instant or period by whose month stored rows are filed, if any.
+        sort_columns: The order within a month that suits the table's readers best, if any.
         file_format: The format in which a warehouse keeps the table.
     """
 
     name: str
     columns: Mapping[str, str]
     month_column: str | None = None
+    sort_columns: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     @property
@@ -62,7 +64,12 @@ class Table:
         """
         if self.month_column is None:
             return None
-        return sorted(month for (month,) in rows.select(self.month()).distinct().collect())
+        if self.columns[self.month_column] == "date":
+            first_days = rows.select(F.trunc(self.month_column, "month").alias(self.month_column))
+            months = first_days.distinct().select(self.month())
+        else:
+            months = rows.select(self.month()).distinct()
+        return sorted(month for (month,) in months.collect())
 
     def in_months(self, months: Collection[str]) -> Column:
         """Whether a row is filed under one of ``months``, in a form that scans can push down."""
@@ -132,6 +139,7 @@ READINGS = Table(
         "created_at": "timestamp_ntz",
     },
     month_column="reading_date",
+    sort_columns=("contract_id", "id"),
 )
 
 INVOICES = Table(
@@ -147,6 +155,7 @@ INVOICES = Table(
         "created_at": "timestamp_ntz",
     },
     month_column="billing_period",
+    sort_columns=("contract_id", "id"),
 )
 
 SYNC_LOG = Table(

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions import dates, tariffs
 from wattledger.functions.amounts import KWH, KWH_TOTAL, sum_kwh
-from wattledger.operators.terms import active_contracts, with_tariff
+from wattledger.operators.joins import lookup
+from wattledger.operators.terms import active_contracts, tariff_terms
 from wattledger.operators.usage import discount_crossings
 from wattledger.schemas import READINGS, Table
+from wattledger.sources.tables import Tables
 from wattledger.sources.warehouse import Transaction, Warehouse
 from wattledger.streaming.runner import start_stream
 
@@ -93,15 +95,13 @@ def stream_discount_alerts(
 
 
 def _update_alerts(transaction: Transaction, readings: DataFrame) -> None:
-    months = READINGS.months_of(readings)
-    family = tariffs.rule_name(tariffs.STANDARD_RULES)
-    indexed = with_tariff(active_contracts(transaction), transaction, "inner").where(
-        family == tariffs.INDEXED.name
+    arrived = (
+        readings.groupBy("contract_id", "reading_date")
+        .agg(sum_kwh("kwh_consumed").alias("kwh_consumed"))
+        .join(_indexed_contracts(transaction), "contract_id", "left_semi")
     )
-    day = ["contract_id", "reading_date"]
-    arrived = readings.groupBy(day).agg(sum_kwh("kwh_consumed").alias("kwh_consumed"))
-    added = transaction.append(INDEXED_DAYS, arrived.join(indexed, "contract_id", "left_semi"))
-
+    added = transaction.append(INDEXED_DAYS, arrived)
+    months = INDEXED_DAYS.months_of(added)
     changed = added.selectExpr("contract_id", "trunc(reading_date, 'month') AS month").distinct()
 
     def stored(table: Table, day_column: str, how: str) -> DataFrame:
@@ -111,3 +111,9 @@ def _update_alerts(transaction: Transaction, readings: DataFrame) -> None:
     days = stored(INDEXED_DAYS, "reading_date", "left_semi")
     unchanged = stored(DISCOUNT_ALERTS, "crossed_on", "left_anti")
     transaction.replace(DISCOUNT_ALERTS, unchanged.unionByName(discount_crossings(days)), months)
+
+
+def _indexed_contracts(tables: Tables) -> DataFrame:
+    family = tariffs.rule_name(tariffs.STANDARD_RULES)
+    indexed = tariff_terms(tables.tariffs).where(family == tariffs.INDEXED.name)
+    return active_contracts(tables).join(lookup(indexed), "tariff_id", "left_semi")
