@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import as_tuples, run_sql
 from tests.rows import rows_of
 from wattledger import Tables
+from wattledger.operators.metering import approx_reporting_contracts
 from wattledger.plans import metering, models, pricing, sync
 from wattledger.plans.common_sql import USAGE
 from wattledger.schemas import CONTRACTS, INVOICES, READINGS
@@ -61,6 +62,17 @@ def test_reporting_contracts_are_within_a_few_percent(spark, folder):
         assert row[2:] == pytest.approx(expected[2:], rel=0.03, abs=1)
 
 
+def test_repeating_or_reordering_readings_changes_no_estimate(spark):
+    readings = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "id AS contract_id", "date_add(DATE '2026-01-01', int(log2(id + 1))) AS reading_date"
+    )
+    jumbled = readings.union(readings.where("contract_id % 3 = 0")).repartition(7)
+    columns = ("reading_date", "contracts_day", "contracts_30_days")
+    estimates = rows_of(approx_reporting_contracts(readings), *columns)
+    assert rows_of(approx_reporting_contracts(jumbled), *columns) == estimates
+    assert estimates[-1][1:] == pytest.approx((60_000 - 2**15 + 1, 60_000), rel=0.03)
+
+
 def test_missing_months_equal_a_direct_least_squares_fit(spark, make_tables):
     draw = Random(8)
     # Two sets of contracts that share no month, and December, which only a negative total has.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
@@ -153,8 +153,14 @@ def approx_reporting_contracts(readings: DataFrame, days: int = 30) -> DataFrame
         .groupBy(F.date_add("day", "age").alias("reading_date"))
         .agg(
             F.expr("max(IF(age = 0, readings, NULL)) AS reading_count"),
-            F.expr("max(IF(age = 0, hll_sketch_estimate(contracts), NULL)) AS contracts_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("contracts")).alias(f"contracts_{days}_days"),
+            F.max(F.when(F.col("age") == 0, _estimate(F.col("contracts")))).alias("contracts_day"),
+            _estimate(F.hll_union_agg("contracts")).alias(f"contracts_{days}_days"),
         )
         .where("reading_count IS NOT NULL")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    # An unmerged sketch's estimate depends on the order in which it saw the ids. A merged one's
+    # depends only on which ids they were.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
