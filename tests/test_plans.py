@@ -36,7 +36,7 @@ def comparisons(
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -147,11 +147,12 @@ def annual_estimate_review(tables: Tables, now: datetime, min_months: int = 6) -
     last = dates.previous_period(now)
     months = dates.periods_between(dates.shift_period(last, -11), last)
     measured = (
-        monthly_totals(tables.read(READINGS, months))
+        tables.read(READINGS, months)
         .groupBy("contract_id")
         .agg(
-            F.sum("total_kwh").cast(KWH_TOTAL).alias("measured_kwh"),
-            F.count("*").alias("months_read"),
+            sum_kwh("kwh_consumed").alias("measured_kwh"),
+            # One bit per month counts the distinct ones without a second shuffle.
+            F.expr("bigint(bit_count(bit_or(shiftleft(1, month(reading_date))))) AS months_read"),
         )
     )
     return (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from wattledger.operators.terms import (
     with_client,
     with_tariff,
 )
-from wattledger.operators.usage import period_consumption
+from wattledger.operators.usage import contract_totals, period_consumption
 from wattledger.schemas import INVOICES, OTHER_MONTH, READINGS
 from wattledger.sources.tables import Tables
 
@@ -243,20 +244,20 @@ def reprice_drafts(
 def _gather_facts(
     orders: DataFrame, tables: Tables, calculator: Calculator, months: Collection[str] | None
 ) -> DataFrame:
-    facts = with_tariff(orders, tables)
+    readings = tables.read(READINGS, months)
+    # Within a single month, readings are summed by the very key that they are joined on.
+    if months is not None and len(months) == 1 and OTHER_MONTH not in months:
+        facts = orders.join(contract_totals(readings), "contract_id", "left")
+        with_spot_price = partial(pricing.with_spot_price_of, period=min(months))
+    else:
+        facts = period_consumption(orders, readings)
+        with_spot_price = partial(pricing.with_spot_price, period_column="billing_period")
+    facts = with_tariff(facts, tables)
     if calculator.vat.by_country:
         facts = with_client(facts, tables)
     if NO_SPOT_PRICE in calculator.guards:
-        facts = _with_spot_price(facts, tables.spot_prices, months)
-    return period_consumption(facts, tables.read(READINGS, months))
-
-
-def _with_spot_price(
-    orders: DataFrame, prices: DataFrame, months: Collection[str] | None
-) -> DataFrame:
-    if months is not None and len(months) == 1 and OTHER_MONTH not in months:
-        return pricing.with_spot_price_of(orders, prices, *months)
-    return pricing.with_spot_price(orders, prices, "billing_period")
+        facts = with_spot_price(facts, tables.spot_prices)
+    return facts
 
 
 def _decide(facts: DataFrame, calculator: Calculator) -> DataFrame:

@@ -14,7 +14,7 @@ from wattledger.functions.tariffs import LEGACY_RULES, STANDARD_RULES, TariffRul
 from wattledger.functions.vat import STANDARD_VAT, VatRates
 from wattledger.operators.joins import lookup
 from wattledger.operators.terms import active_contracts, all_contracts, with_client, with_tariff
-from wattledger.operators.usage import monthly_totals, period_consumption
+from wattledger.operators.usage import contract_totals, monthly_totals
 from wattledger.schemas import READINGS
 from wattledger.sources.tables import Tables
 
@@ -121,10 +121,9 @@ def invoice_breakdown(
 
     Every amount is rounded on its own, so the items may differ from their total by a cent.
     """
-    terms = with_client(with_tariff(active_contracts(tables), tables), tables)
-    usage = period_consumption(
-        terms.withColumn("billing_period", F.lit(period)), tables.read(READINGS, [period])
-    )
+    totals = contract_totals(tables.read(READINGS, [period]))
+    usage = active_contracts(tables).join(totals, "contract_id", "left")
+    usage = with_client(with_tariff(usage, tables), tables)
     rated = billable(with_spot_price_of(usage, tables.spot_prices, period), rules)
     return apply_vat(itemise(rated, rules), vat).select(
         "contract_id",
