@@ -54,11 +54,10 @@ def reading_gaps(
     """
     contract = Window.partitionBy("contract_id")
     usual = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY datediff(next_date, last_date))")
+    readings = tables.readings.where(F.col("reading_date") <= today)
     return (
-        tables.readings.where(F.col("reading_date") <= today)
-        .selectExpr("contract_id", "reading_date AS last_date")
-        .distinct()
-        .join(active_contracts(tables), "contract_id", "left_semi")
+        _distinct_dates(readings, active_contracts(tables))
+        .withColumnRenamed("reading_date", "last_date")
         .withColumn("next_date", F.lead("last_date").over(contract.orderBy("last_date")))
         .withColumns(
             {
@@ -72,6 +71,22 @@ def reading_gaps(
     )
 
 
+def _distinct_dates(readings: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The distinct ``(contract_id, reading_date)`` of the given contracts.
+
+    Most such pairs are distinct already, so they cross the shuffle as one bit each, 64 to a row.
+    """
+    return (
+        readings.selectExpr("contract_id", "unix_date(reading_date) AS day")
+        .groupBy("contract_id", F.expr("day & -64 AS first_day"))
+        .agg(F.expr("bit_or(shiftleft(1L, day & 63)) AS days"))
+        .join(contracts, "contract_id", "left_semi")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(days, bit) = 1")
+        .selectExpr("contract_id", "date_from_unix_date(first_day + bit) AS reading_date")
+    )
+
+
 def reading_outliers(readings: DataFrame, spreads: int = 10, min_readings: int = 8) -> DataFrame:
     """Readings whose use per day is more than so many ``spreads`` from their contract's median.
 

@@ -99,14 +99,14 @@ def check_unique(tables: Tables) -> DataFrame:
             texts = ", ".join(f"string({row.value(name)})" for name in key)
             yield _Probe("unique", ",".join(key), complete, detail=f"array({texts})")
 
-    sharing_rows = F.count("*").alias("sharing_rows")
     keyed = materialize(_staged_hits(tables, probes)).unionByName(_stored_hits(tables, probes))
-    shared = keyed.groupBy("table_name", "detail").agg(sharing_rows).where("sharing_rows > 1")
-    findings = [keyed.join(stage(shared), ["table_name", "detail"]).drop("detail")]
-    for table in CONSTRAINTS:
-        ids = tables.read(table).groupBy("id").agg(sharing_rows).where("sharing_rows > 1")
-        findings.append(_as_findings(ids, table, "unique", "id", "sharing_rows"))
-    return reduce(DataFrame.unionByName, findings).select(*_FINDING, "sharing_rows")
+    shared = stage(keyed.groupBy("table_name", "detail").count().where("count > 1"))
+    ids = [_as_findings(tables.read(table), table, "unique", "id") for table in CONSTRAINTS]
+    return (
+        _repeated_ids(reduce(DataFrame.unionByName, ids))
+        .unionByName(keyed.join(shared, ["table_name", "detail"]).drop("detail"))
+        .selectExpr(*_FINDING, "count AS sharing_rows")
+    )
 
 
 def check_references(tables: Tables) -> DataFrame:
@@ -131,6 +131,16 @@ def check_references(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, orphans).selectExpr(*_FINDING, "detail AS missing_id")
 
 
+def _repeated_ids(ids: DataFrame) -> DataFrame:
+    # Ids mostly come in runs, so they are shuffled as one bit each, 64 to a block. Only a block
+    # with more rows than bits holds a repeat, and only those are counted id by id.
+    blocks = ids.withColumn("block", F.shiftright("row_id", 6))
+    bits = "bit_count(bit_or(shiftleft(1L, int(row_id & 63))))"
+    tested = blocks.groupBy("table_name", "block").agg(F.expr(f"count(*) > {bits} AS crowded"))
+    suspects = blocks.join(stage(tested.where("crowded")), ["table_name", "block"])
+    return suspects.groupBy(_FINDING).count().where("count > 1")
+
+
 def _without_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
     # Only distinct ids meet the parents. The missing ones are normally few enough for Spark to
     # broadcast, and the children are then never shuffled.
@@ -139,10 +149,10 @@ def _without_parent(children: DataFrame, parents: DataFrame) -> DataFrame:
     return children.join(missing, "detail", "left_semi")
 
 
-def _as_findings(rows: DataFrame, table: Table, rule: str, column: str, detail: str) -> DataFrame:
+def _as_findings(rows: DataFrame, table: Table, rule: str, column: str, *more: str) -> DataFrame:
     labels = {"origin": "stored", "table_name": table.name, "rule": rule, "column_name": column}
     literals = [f"'{text}' AS {name}" for name, text in labels.items()]
-    return rows.selectExpr(*literals, "id AS row_id", detail)
+    return rows.selectExpr(*literals, "id AS row_id", *more)
 
 
 def _stored_hits(tables: Tables, probes: _Probes) -> DataFrame:
