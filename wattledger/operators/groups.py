@@ -14,8 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import broadcast_limit, estimated_bytes
-from wattledger.session import materialize, stage
+from wattledger.operators.joins import broadcast_limit, estimated_bytes, salt
+from wattledger.session import materialize, shuffle_partitions, stage
 
 # The session setting for the number of rows above which a group is hot.
 HOT_GROUP_ROWS_SETTING = "spark.wattledger.hotGroupRows"
@@ -25,9 +25,6 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # Any other group holds less than one in this many rows, and takes the plain windows.
 MAX_HOT_GROUPS = 10_000
 
-# Salts land on partitions by hash, so it takes several per partition to fill them evenly.
-_SALTS_PER_PARTITION = 4
-
 # One of F.sum, F.min and F.max, and the values to fold with it.
 Fold = tuple[Callable[[Column | str], Column], Column]
 
@@ -108,7 +105,7 @@ class HotGroups(Groups):
         in_block = _rows_before([*self.keys, "_block"], [F.desc_nulls_last("_opening"), *order])
         return (
             blocks.unionByName(openings, allowMissingColumns=True)
-            .repartitionById(_shuffle_partitions(rows), "_block")
+            .repartitionById(shuffle_partitions(rows.sparkSession), "_block")
             .withColumns(folded(in_block))
             .where("_opening IS NULL")
             .drop("_block", "_opening")
@@ -139,8 +136,7 @@ class HotGroups(Groups):
         if not within or estimated_bytes(summary) <= broadcast_limit(rows.sparkSession):
             return _join_null_safe(rows, F.broadcast(summary), part)
         # Salt the rows, and copy each summary row only to the salts that its part occupies.
-        salt = F.pmod(F.xxhash64(*rows.columns), _SALTS_PER_PARTITION * _shuffle_partitions(rows))
-        salted = rows.withColumn("_salt", salt)
+        salted = rows.withColumn("_salt", salt(rows, rows.columns))
         copies = _join_null_safe(salted.select(*part, "_salt").distinct(), summary, part)
         return materialize(_join_null_safe(salted, copies, [*part, "_salt"]).drop("_salt"))
 
@@ -196,8 +192,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return Grouping(rows, keys).totals(rows, **totals)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def with_preceding_sum(
+    rows: DataFrame, name: str, values: Column, order: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of whole ``values`` over the rows before this one in its group, or in the table.
+
+    The rows are cut into even blocks, so groups may be of any size and number.
+    """
+    summed = HotGroups(keys).preceding(rows, order, **{name: (F.sum, values)})
+    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

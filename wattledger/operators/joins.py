@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.session import shuffle_partitions
+
 # The largest price list or rate table that is broadcast.
 MAX_LOOKUP_BYTES = 8 * 2**20
 
+# Salts land on partitions by hash, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame) -> DataFrame:
     """A price list or rate table, marked for broadcast if its files are as small as expected.
@@ -37,3 +42,28 @@ def without_keys(rows: DataFrame, taken: DataFrame, key: Sequence[str]) -> DataF
     reduced to distinct keys. The join reuses their shuffle.
     """
     return rows.join(taken.select(*key).distinct(), list(key), "left_anti")
+
+
+def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    """A number that spreads one key's rows over all partitions, and is the same after a retry."""
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(*spread_by), salts)
+
+
+def join_spread(
+    rows: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join to ``details``, one row per key, in which ``rows`` may have hot keys.
+
+    Details of a checked size are broadcast. Otherwise the rows are salted by ``spread_by``, and
+    each detail is copied only to the salts that its key occupies.
+    """
+    if estimated_bytes(details) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(details), list(key), how)
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    copies = salted.select(*key, "_salt").distinct().join(details, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 from urllib.parse import urlparse
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.sources.paths import Folder
+
+_CODE_ARCHIVE = "wattledger-code.zip"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -59,6 +66,25 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, unless it was submitted as an archive already."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(_CODE_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, new_work_folder(spark, "code"))
+    folder.write_bytes(_CODE_ARCHIVE, content.getvalue())
+    context.addPyFile(folder.path(_CODE_ARCHIVE))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for use by several later steps."""
     checkpoint_folder(rows.sparkSession)

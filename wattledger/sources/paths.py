@@ -38,9 +38,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file. Fails if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         with closing(self._files.create(self._resolve(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, name: str, new_name: str) -> bool:
         """Rename a folder. If the new name is taken, this fails or moves the folder inside it."""
