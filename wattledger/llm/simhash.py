@@ -135,7 +135,7 @@ def anchor_links(distinct: DataFrame, max_distance: int = 3, tile_size: int = 10
         .repartition("anchor", "tile")
         .groupBy("anchor", "tile")
         .agg(F.collect_list("host").alias("hosts"), F.collect_list("guest").alias("guests"))
-        .where("size(hosts) > 0 AND size(guests) > 0 AND hosts != guests")
+        .where("size(hosts) > 0 AND size(guests) > 0 AND (size(guests) > 1 OR hosts != guests)")
     )
     compare = partial(_compare_tiles, max_distance=max_distance)
     return map_batches(tiles.select("hosts", "guests"), "node long, other long", compare)
