@@ -8,7 +8,7 @@ stock, so most windows are closed by an item that fits exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, count
 from typing import NamedTuple
@@ -133,14 +133,21 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.expr(own_ids))
 
 
-def fill_windows(pieces: Iterator[Piece], capacity: int, max_open: int) -> Iterator[Window]:
-    """The windows that the pieces end up in, each as soon as it is closed."""
+def fill_windows(pieces: Iterable[Piece], capacity: int, max_open: int) -> Iterator[Window]:
+    """The windows that the pieces end up in, each as soon as it is closed.
+
+    When the stream ends, the gaps kept in stock would all become padding. So the pieces of the
+    windows still open go through the rule once more, longest first.
+    """
     packer = LevelPacker(capacity)
     for piece in pieces:
         if full := packer.place(piece):
             yield full
         elif packer.open_windows > max_open:
             yield packer.close_fullest()
+    unsettled = [piece for _ in range(packer.open_windows) for piece in packer.close_fullest()]
+    unsettled.sort(key=lambda piece: -piece.length)
+    yield from filter(None, map(packer.place, unsettled))
     while packer.open_windows:
         yield packer.close_fullest()
 
