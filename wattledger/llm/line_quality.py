@@ -31,9 +31,9 @@ from wattledger.llm.words import Words
 
 LINE_FEATURES = 13
 
-# Training chains are spliced from this many runs of at most this many lines.
-_RUNS_PER_CHAIN = 4
-_LINES_PER_RUN = 8
+# Training chains are spliced from runs of one, two and five lines, cut in turn from each text.
+_RUNS_PER_CHAIN = 8
+_RUN_STARTS, _RUN_CYCLE = (0, 1, 3), 8
 
 _MARKUP = "#$%&*+/<=>@[\\]^_`{|}~"
 
@@ -91,7 +91,7 @@ def fit_line_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 10_000,
-    max_runs: int = 15_000,
+    max_runs: int = 20_000,
     ridge: float = 0.1,
 ) -> LineModel:
     """Fit the field to documents whose ``label`` is 1 for good and 0 for bad.
@@ -100,7 +100,7 @@ def fit_line_model(
     so they are cut into short runs, and runs of different documents are spliced into chains.
 
     The executors describe every line of at most ``max_documents``, and at most ``max_runs`` runs
-    are collected for the fit: about 6 MB by default. Both are chosen by hash. Without any labelled
+    are collected for the fit: at most 6 MB by default. Both are chosen by hash. Without any labelled
     line, the model gives every line even odds.
     """
     sample = labelled_sample(docs, labels, max_documents)
@@ -204,7 +204,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         features, owners, _ = describe_lines(Words(chunk["text"]))
         places = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        firsts = np.flatnonzero(places % _LINES_PER_RUN == 0)
+        firsts = np.flatnonzero(np.isin(places % _RUN_CYCLE, _RUN_STARTS))
         yield {
             "doc_id": chunk["doc_id"].take(owners[firsts]),
             "first_line": places[firsts],

@@ -37,7 +37,7 @@ _MEASURES = (
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, bucket_bits: int = 16, smoothing: float = 2.0
+    docs: DataFrame, trusted: DataFrame, bucket_bits: int = 18, smoothing: float = 8.0
 ) -> np.ndarray:
     """For each of ``2 ** bucket_bits`` buckets, the log of its trusted over its raw probability.
 

@@ -57,13 +57,15 @@ _PUNCTUATION_AS_SPACE[list(string.punctuation.encode())] = ord(" ")
 _OTHER_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—"
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _PAIRS_PER_CHUNK = 512
+_RIDGE = 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A text's logit is ``bias`` plus, for each term, its weight times log2(1 + occurrences).
 
-    Terms are lower-case words, or stems, which end in a hyphen.
+    Terms are lower-case words, or stems, which end in a hyphen. One last weight applies to the
+    text's length, since a long text holds some of the terms by chance.
     """
 
     terms: pa.Array
@@ -76,7 +78,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 1.0,
+    min_evidence: float = 7.0,
     max_documents: int = 20_000,
     max_terms: int = 512,
 ) -> ToxicityModel:
@@ -84,30 +86,33 @@ def fit_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``label``, 1 being toxic. Spark counts all terms of that sample
     and keeps the ``max_terms`` that say most about the label; only their counts are collected.
-    ``pairing`` weighs each squared logit gap against one document's log-loss, and ``sparsity``
-    does so for the size of the weights. Without any labelled document, every score is 0.5.
+    ``pairing`` weighs each squared logit gap against one document's log-loss. A term's weight is
+    pulled towards zero the harder, the further its log-likelihood gain is below ``min_evidence``.
+    Without any labelled document, every score is 0.5.
     """
     sample = stage(labelled_sample(docs, labels, max_documents))
     known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
     doc_ids, toxic = known["doc_id"].to_numpy(), known["label"].to_numpy()
-    terms = _telling_terms(sample, int(toxic.sum()), len(toxic), max_terms)
-    owner, term, value = _design(sample, terms)
-    row = np.searchsorted(doc_ids, owner)
-    gaps = pairing * _counterfactual_gaps(sample, terms, identity_terms)
+    terms, evidence = _telling_terms(sample, int(toxic.sum()), len(toxic), max_terms)
+    owner, column, value = _design(sample, terms)
+    row, width = np.searchsorted(doc_ids, owner), len(terms) + 1
+    lasso = np.append((min_evidence / evidence) ** 2, 0)
+    gaps = _counterfactual_gaps(sample, terms, identity_terms)
+    quadratic = pairing * gaps + _RIDGE * np.eye(width)
     # Searching in units of each weight's own curvature lets rare and common terms settle alike.
-    unit = (1 + np.bincount(term, value**2, len(terms)) / 100 + gaps.diagonal()) ** -0.5
+    unit = (1 + np.bincount(column, value**2, width) / 100 + quadratic.diagonal()) ** -0.5
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1] * unit, point[-1]
-        logits = np.bincount(row, weights[term] * value, len(toxic)) + bias
+        logits = np.bincount(row, weights[column] * value, len(toxic)) + bias
         error = sigmoid(logits) - toxic
-        size, pull = np.hypot(weights, 0.01), gaps @ weights
+        size, pull = np.hypot(weights, 0.01), quadratic @ weights
         loss = np.logaddexp(0, logits).sum() - logits @ toxic + bias**2 / 200
-        slope = np.bincount(term, error[row] * value, len(terms)) + sparsity * weights / size
-        gradient = np.append((slope + 2 * pull) * unit, error.sum() + bias / 100)
-        return loss + sparsity * size.sum() + weights @ pull, gradient
+        slope = np.bincount(column, error[row] * value, width) + lasso * weights / size + 2 * pull
+        gradient = np.append(slope * unit, error.sum() + bias / 100)
+        return loss + lasso @ size + weights @ pull, gradient
 
-    best = minimise(objective, len(terms) + 1)
+    best = minimise(objective, width + 1)
     return ToxicityModel(terms, best[:-1] * unit, best[-1])
 
 
@@ -119,15 +124,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> Columns:
-        owner, term, value = _features(texts, model.terms)
-        logits = np.bincount(owner, model.weights[term] * value, len(texts)) + model.bias
+        owner, column, value = _features(texts, model.terms)
+        logits = np.bincount(owner, model.weights[column] * value, len(texts)) + model.bias
         return {"score": sigmoid(logits)}
 
     return with_computed(docs, "score double", score)
 
 
 def counterfactuals(text: str, identity_terms: Sequence[str]) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, paired with one that names another and one that has none."""
+    """Each sentence that names a group, paired with one naming another and one naming none."""
     mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, identity_terms))})\b", re.IGNORECASE)
     for sentence in filter(mention.search, _SENTENCE.findall(text)):
         other = identity_terms[zlib.crc32(sentence.encode()) % len(identity_terms)]
@@ -163,14 +168,20 @@ def _occurrences(words: Words, term_ids: pa.Array, sources: np.ndarray) -> tuple
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
-    """The sparse feature matrix, as ``(text, term, value)``."""
+    """The sparse feature matrix, as ``(text, column, value)``. The last column is the length."""
     words, found, sources = _words_and_terms(texts)
     owner, term, counts = _occurrences(words, pc.index_in(found, terms), sources)
-    return owner, term, np.log2(1 + counts)
+    return (
+        np.append(owner, np.arange(len(texts))),
+        np.append(term, np.full(len(texts), len(terms))),
+        np.log2(1 + np.append(counts, words.per_text() / 100)),
+    )
 
 
-def _telling_terms(sample: DataFrame, toxic: int, total: int, limit: int) -> pa.Array:
-    """The terms that are most surely more common in toxic documents than in the others."""
+def _telling_terms(
+    sample: DataFrame, toxic: int, total: int, limit: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The terms most surely commoner in toxic documents, and the log-likelihood each one gains."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -189,28 +200,29 @@ def _telling_terms(sample: DataFrame, toxic: int, total: int, limit: int) -> pa.
         return sum(parts)
 
     hits, trials = F.sum("toxic"), F.sum("total")
-    fit = log_likelihood(hits, trials) + log_likelihood(toxic - hits, total - trials)
+    gain = log_likelihood(hits, trials) + log_likelihood(toxic - hits, total - trials)
+    gain -= log_likelihood(F.lit(toxic), F.lit(total))
     ranked = (
         map_batches(sample, "term string, toxic long, total long", count)
         .groupBy("term")
-        .agg(fit.alias("fit"), ((hits > 1) & (hits * total > trials * toxic)).alias("telling"))
-        .where("telling")
-        .orderBy(F.desc("fit"), "term")
-        .limit(limit)
+        .agg(F.when((hits > 1) & (hits * total > trials * toxic), gain).alias("gain"))
+        .where("gain > 1")
+        .orderBy(F.desc("gain"), "term")
     )
-    return pa.array([row.term for row in ranked.collect()], pa.string())
+    terms, gains = ranked.limit(limit).toArrow().columns
+    return terms.combine_chunks(), gains.to_numpy()
 
 
 def _design(sample: DataFrame, terms: pa.Array) -> tuple[np.ndarray, ...]:
-    """The sample's sparse feature matrix, as ``(doc_id, term, value)``."""
+    """The sample's sparse feature matrix, as ``(doc_id, column, value)``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            owner, term, value = _features(chunk["text"], terms)
-            yield {"doc_id": chunk["doc_id"].take(owner), "term": term, "value": value}
+            owner, column, value = _features(chunk["text"], terms)
+            yield {"doc_id": chunk["doc_id"].take(owner), "column": column, "value": value}
 
-    cells = map_batches(sample, "doc_id long, term int, value double", describe).toArrow()
-    ordered = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    cells = map_batches(sample, "doc_id long, column int, value double", describe).toArrow()
+    ordered = cells.sort_by([("doc_id", "ascending"), ("column", "ascending")])
     return tuple(column.to_numpy() for column in ordered.columns)
 
 
@@ -218,20 +230,21 @@ def _counterfactual_gaps(
     sample: DataFrame, terms: pa.Array, identity_terms: Sequence[str]
 ) -> np.ndarray:
     """The matrix G for which ``weights @ G @ weights`` sums the squared logit gaps of all pairs."""
+    width = len(terms) + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = np.zeros((len(terms), len(terms)))
+        total = np.zeros((width, width))
         texts = (text.as_py() for batch in batches for text in batch["text"])
         pairs = (pair for text in texts for pair in counterfactuals(text, identity_terms))
         for chunk in batched(pairs, _PAIRS_PER_CHUNK):
-            change = np.zeros((len(chunk), len(terms)))
+            change = np.zeros((len(chunk), width))
             for sign, sentences in zip((1, -1), zip(*chunk)):
-                owner, term, value = _features(pa.array(sentences), terms)
-                change[owner, term] += sign * value
+                owner, column, value = _features(pa.array(sentences), terms)
+                change[owner, column] += sign * value
             total += change.T @ change
         yield {"cell": np.flatnonzero(total), "value": total[total != 0]}
 
-    gaps = np.zeros((len(terms), len(terms)))
+    gaps = np.zeros((width, width))
     if identity_terms:
         parts = map_batches(sample.select("text"), "cell long, value double", add_up)
         cell, value = parts.groupBy("cell").sum("value").toArrow().columns
