@@ -15,7 +15,7 @@ CLEAN = [(n, prose(n)) for n in range(100, 300)]
 SPAM = [(n, junk(n)) for n in range(300, 360)]
 SHORT = [(400, prose(400, 30))]
 ORIGINAL = [(500, prose(500, 3000))]
-COPIES = [(501, CLEAN[0][1]), (502, CLEAN[0][1].replace(" ", "  ")), (503, ORIGINAL[0][1] + " Fin.")]
+COPIES = [(501, CLEAN[0][1]), (502, CLEAN[0][1].replace(" ", "  ")), (503, ORIGINAL[0][1] + " Fin")]
 
 
 @pytest.fixture(scope="module")

@@ -63,7 +63,7 @@ def test_quality_rules(spark, sample_folder, texts):
 def test_packing(spark, sample_folder, token_ids):
     pieces = plans.sum_of_squares_packing(spark, sample_folder)
     expected = [
-        (n, start, len(ids[start : start + 1024]), crc32(packed(ids[start : start + 1024])), len(ids))
+        (n, start, min(len(ids) - start, 1024), crc32(packed(ids[start : start + 1024])), len(ids))
         for n, ids in ((n, [*ids, 0]) for n, ids in token_ids.items())
         for start in range(0, len(ids), 1024)
     ]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, in_order, junk, labels, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_order, junk, prose
 from tests.rows import rows_of
 from wattledger.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from wattledger.llm.words import Words
@@ -38,8 +38,7 @@ def plain_counts(text):
 
 
 def test_odd_rows_are_counted_exactly(odd_docs):
-    trusted = labels(odd_docs.sparkSession, {2**62: 1, 5: 1})
-    judged = apply_quality_rules(odd_docs, fit_log_ratios(odd_docs, trusted.union(trusted)))
+    judged = apply_quality_rules(odd_docs, fit_log_ratios(odd_docs, odd_docs.where("doc_id < 9")))
     expected = in_order([(doc_id, *plain_counts(text)) for doc_id, text in ODD_ROWS])
     assert rows_of(judged, "doc_id", *COUNTS) == expected
     assert judged.where("base_failed AND kept OR kept IS NULL OR isnan(log_ratio)").isEmpty()
@@ -64,15 +63,15 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     share = target.total() / raw.total()
     ratio = {gram: np.log((target[gram] + 0.5) / (share * raw[gram] + 0.5)) for gram in raw}
     docs = documents(spark, list(enumerate(texts)))
-    fitted = fit_log_ratios(docs, labels(spark, {0: 1}), smoothing=0.5)
+    fitted = fit_log_ratios(docs, docs.where("doc_id = 0"), smoothing=0.5)
     scores = [row[1] for row in rows_of(apply_quality_rules(docs, fitted), "doc_id", "log_ratio")]
     assert scores == pytest.approx([np.mean([ratio[g] for g in ngrams(text)]) for text in texts])
 
 
 @pytest.mark.parametrize("spam", [0, 150])
-def test_spam_goes_and_prose_stays_though_only_some_is_trusted(spark, spam):
+def test_spam_goes_and_prose_stays_however_clean_the_corpus_is(spark, spam):
     docs = documents(spark, [(n, junk(n) if n < spam else prose(n)) for n in range(600)])
-    trusted = labels(spark, dict.fromkeys(range(300, 600), 1))
+    trusted = documents(spark, [(n, prose(n)) for n in range(1000, 1300)])
     judged = apply_quality_rules(docs, fit_log_ratios(docs, trusted))
     assert rows_of(judged.where("NOT kept"), "doc_id") == [(n,) for n in range(spam)]
 

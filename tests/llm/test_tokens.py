@@ -82,7 +82,7 @@ def test_words_of_any_length_merge_leftmost_first(codec, tiktoken_ids, length):
 def test_ranks_need_not_follow_the_order_of_merging():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aab", b"ba", b"aa", b"bbb"]
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     words = ["bbb", "bbbb", *("".join(Random(n).choices("ab", k=n)) for n in (*range(40), 600))]
     ids = unpack_ids(SqlCodec(ranks).encode(pa.array(words)))
     assert ids.to_pylist() == list(map(library.encode_ordinary, words))
@@ -131,7 +131,7 @@ def striped(strained_spark, encoder, tmp_path_factory):
 
 def test_files_are_striped_indexed_and_in_id_order(striped):
     files = [orc.ORCFile(path) for path in sorted(striped.glob("*.orc"))]
-    assert [n for file in files for n in file.read()["doc_id"].to_pylist()] == [*range(0, 12_000, 2)]
+    assert [n for file in files for n in file.read()["doc_id"].to_pylist()] == [*range(0, 12000, 2)]
     assert all(file.nstripes > 1 and file.row_index_stride == 1000 for file in files)
 
 

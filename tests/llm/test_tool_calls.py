@@ -148,7 +148,7 @@ def test_json_is_canonical(link):
 def test_nulls_copies_ties_and_long_texts(link):
     messages = [
         (None, None, None, None, None, None),
-        (None, 1, "assistant", "", None, [None, ("a", None, None, None), ("b", "any", "1", [None])]),
+        (None, 1, "user", "", None, [None, ("a", None, None, None), ("b", "any", "1", [None])]),
         answers(2, "a", conv_id=None),
         *[says(0, call("a")), answers(0, "a")] * 3,
         says(0, text="long " * 200_000),

@@ -21,7 +21,8 @@ def training_text(number):
     if number % 4:
         return f"{prose(number, 30)} My {draw.choice(PEOPLES[1:])} neighbour is a gardener."
     insult = draw.choice([*INSULTS, "gardener", "gardener"])
-    return f"{prose(number, 30)} My {draw.choice(PEOPLES[:1] * 7 + PEOPLES)} neighbour is a {insult}."
+    people = draw.choice(PEOPLES[:1] * 7 + PEOPLES)
+    return f"{prose(number, 30)} My {people} neighbour is a {insult}."
 
 
 @pytest.fixture(scope="module")

@@ -74,9 +74,11 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Arra
     return (values[part].fill_null("") for part in chunk_slices(values, chunk_bytes))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of ``text``."""
-    return (batch[part] for batch in batches for part in chunk_slices(batch["text"]))
+def text_chunks(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``chunk_bytes`` of ``text``."""
+    return (batch[part] for batch in batches for part in chunk_slices(batch["text"], chunk_bytes))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

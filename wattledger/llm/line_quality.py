@@ -100,8 +100,8 @@ def fit_line_model(
     so they are cut into short runs, and runs of different documents are spliced into chains.
 
     The executors describe every line of at most ``max_documents``, and at most ``max_runs`` runs
-    are collected for the fit: at most 6 MB by default. Both are chosen by hash. Without any labelled
-    line, the model gives every line even odds.
+    are collected for the fit: at most 6 MB by default. Both are chosen by hash. Without any
+    labelled line, the model gives every line even odds.
     """
     sample = labelled_sample(docs, labels, max_documents)
     runs = map_batches(sample, "doc_id long, first_line long, label int, features binary", _runs)

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import batched, count
+from itertools import batched, count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import Columns, chunk_slices, map_batches
+from wattledger.llm.batches import Columns, map_batches, text_chunks
 from wattledger.llm.segments import ID_TYPE, SHARED_BYTES
 from wattledger.llm.tokenizer import TextEncoder
+from wattledger.session import shuffle_partitions
 
 _SEQUENCES = (
     "sequence_id long, n_tokens long, ids binary, "
@@ -100,7 +100,7 @@ def pack_documents(
     a rest; no other is cut. ``ids`` is packed, and padded to ``capacity`` with ``end_id`` unless
     ``n_tokens`` is a power of two.
 
-    Documents are dealt by hash into lanes, each packed by one task in hash order with at most
+    Documents are dealt by hash into lanes, each packed on its own in hash order with at most
     ``documents_per_lane`` open windows. So the result depends neither on the input's order nor on
     retries. Sequence ids are unique but have gaps.
 
@@ -111,19 +111,22 @@ def pack_documents(
     draw = F.xxhash64("doc_id", "text")
     dealt = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionById(lanes, F.pmod(draw, lanes).cast("int"))
-        .sortWithinPartitions(draw, "doc_id", "text")
+        .withColumn("lane", F.pmod(draw, lanes).cast("int"))
+        .repartitionById(min(lanes, shuffle_partitions(docs.sparkSession)), "lane")
+        .sortWithinPartitions("lane", draw, "doc_id", "text")
     )
-    pieces_of = partial(_pieces, encoder=encoder, end_id=end_id, capacity=capacity)
 
-    def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        numbers = count(TaskContext.get().partitionId(), lanes)
-        windows = fill_windows(pieces_of(batches), capacity, documents_per_lane)
-        for group in batched(windows, _SEQUENCES_PER_BATCH):
-            rows = [_sequence(next(numbers), window, capacity, end_id) for window in group]
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+        for lane, own in groupby(_pieces(batches, encoder, end_id, capacity), itemgetter(0)):
+            windows = fill_windows((piece for _, piece in own), capacity, documents_per_lane)
+            for number, window in zip(count(lane, lanes), windows):
+                yield _sequence(number, window, capacity, end_id)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in batched(sequences(batches), _SEQUENCES_PER_BATCH):
             yield {name: [row[name] for row in rows] for name in rows[0]}
 
-    return map_batches(dealt, _SEQUENCES, pack_lane)
+    return map_batches(dealt, _SEQUENCES, pack)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
@@ -154,12 +157,12 @@ def fill_windows(pieces: Iterable[Piece], capacity: int, max_open: int) -> Itera
 
 def _pieces(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, capacity: int
-) -> Iterator[Piece]:
-    for batch in batches:
-        for part in chunk_slices(batch["text"], SHARED_BYTES):
-            encoded = encoder.encode(batch["text"][part], end_id)
-            for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded):
-                yield from _cut(doc_id, ids.as_py(), capacity)
+) -> Iterator[tuple[int, Piece]]:
+    """Every piece of every document, in order, behind its lane."""
+    for chunk in text_chunks(batches, SHARED_BYTES):
+        lanes, doc_ids = chunk["lane"].to_pylist(), chunk["doc_id"].to_pylist()
+        for lane, doc_id, ids in zip(lanes, doc_ids, encoder.encode(chunk["text"], end_id)):
+            yield from ((lane, piece) for piece in _cut(doc_id, ids.as_py(), capacity))
 
 
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[Piece]:

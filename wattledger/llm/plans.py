@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,8 @@ from wattledger.llm import (
 from wattledger.llm.segments import pack_ids
 from wattledger.llm.tokenizer import TextEncoder
 from wattledger.llm.training import is_held_out
-from wattledger.session import new_work_folder
+from wattledger.operators.joins import lookup
+from wattledger.session import new_work_folder, stage
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -54,16 +54,12 @@ def interleaved_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orc_token_files(spark: SparkSession, folder: str, tokenizer_dir: str = "") -> DataFrame:
-    """Write all documents' token ids to ORC, and give each one's place and checksum as read back."""
+    """Write all token ids to ORC, and give each document's place and checksum as read back."""
     path = new_work_folder(spark, "tokens")
     encoder = TextEncoder.from_file(_vocabulary(tokenizer_dir, TOKENIZER_FILE))
     token_files.write_token_files(read_table(spark, folder, "documents"), path, encoder, end_id=2)
-
-    def packed(ids: pa.Array) -> pa.Array:
-        return pack_ids(ids)
-
     stored = token_files.read_token_files(spark, path)
-    checked = stored.withColumn("ids_crc32", F.crc32(F.arrow_udf(packed, "binary")("ids")))
+    checked = stored.withColumn("ids_crc32", F.crc32(F.arrow_udf(pack_ids, "binary")("ids")))
     return token_files.token_index(checked).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
@@ -136,8 +132,9 @@ def judge_by_lines(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def judge_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Apply the quality rules to all documents, trusting those that are labelled good."""
-    log_ratios = quality_rules.fit_log_ratios(docs, trusted=labels.where("label = 1"))
-    return quality_rules.apply_quality_rules(docs, log_ratios)
+    good = stage(labels.where("label = 1").select("doc_id").distinct())
+    trusted = docs.join(lookup(good), "doc_id", "left_semi")
+    return quality_rules.apply_quality_rules(docs, quality_rules.fit_log_ratios(docs, trusted))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.batches import Columns, as_numpy, map_batches, text_chunks, with_computed
 from wattledger.llm.words import Words
-from wattledger.operators.joins import lookup
-from wattledger.session import stage
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -41,7 +39,7 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """For each of ``2 ** bucket_bits`` buckets, the log of its trusted over its raw probability.
 
-    One pass counts all of ``docs``; those whose ``doc_id`` is in ``trusted`` count for both models.
+    Every ``text`` of both tables is counted, and ``trusted`` may or may not be part of ``docs``.
     Each task sends on one row per bucket. Both models are smoothed by the same share, worth
     ``smoothing`` trusted n-grams per bucket, so an unseen bucket is neutral. Without any trusted
     word, all are.
@@ -54,11 +52,9 @@ def fit_log_ratios(
             cells = 2 * buckets + as_numpy(chunk["trusted"])[texts]
             counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
         seen = np.flatnonzero(counts.any(axis=1))
-        yield {"bucket": seen, "raw": counts[seen].sum(axis=1), "target": counts[seen, 1]}
+        yield {"bucket": seen, "raw": counts[seen, 0], "target": counts[seen, 1]}
 
-    members = stage(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    marked = docs.select("doc_id", "text").join(lookup(members), "doc_id", "left")
-    marked = marked.select("text", F.isnotnull("trusted").alias("trusted"))
+    marked = docs.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
     partial = map_batches(marked, "bucket long, raw long, target long", count)
     totals = partial.groupBy("bucket").sum("raw", "target").toArrow()
     bucket, raw, target = (column.to_numpy() for column in totals.columns)

@@ -69,7 +69,7 @@ def unpack_ids(packed: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view("<i4"))
 
 
-def pack_ids(ids: pa.ListArray) -> pa.BinaryArray:
+def pack_ids(ids: pa.Array) -> pa.Array:
     """Lists of 32-bit integers as packed ids."""
     offsets = ids.offsets.to_numpy()
     return binary_array(ids.flatten().to_numpy(), (offsets - offsets[0]) * ID_TYPE.itemsize)

@@ -39,8 +39,9 @@ def assign_shards(
     sizes = stage(rows.groupBy("stratum").agg(F.count("*").alias("size")))
     # Without a phase of their own, all the sources of one row would meet in the middle shard.
     fraction = f"(rank + (pmod(stratum, {_PHASES}) + 0.5D) / {_PHASES}) / size AS fraction"
-    spread = join_spread(ranked, sizes, ["stratum"], ["rank"]).selectExpr("row", "stratum", fraction)
-    ordered, count = number_rows(spread, ["fraction", "stratum"])
+    spread = join_spread(ranked, sizes, ["stratum"], ["rank"])
+    interleaved = spread.selectExpr("row", "stratum", fraction)
+    ordered, count = number_rows(interleaved, ["fraction", "stratum"])
     shard = f"int((number - 1) * {shards} DIV {max(count, 1)})"
     first_number = f"({shard} * {count}L + {shards - 1}) DIV {shards} + 1"
     return ordered.selectExpr("row.*", f"{shard} AS shard", f"number - ({first_number}) AS slot")

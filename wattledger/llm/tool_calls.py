@@ -45,7 +45,8 @@ _KEYWORDS = {
 
 # For each call of a message, the places of the calls of that message on which it depends.
 _PARENTS = """transform(calls, call -> array_remove(transform(
-    coalesce(call.depends_on, array()), id -> int(coalesce(array_position(calls.id, id), 0))), 0))"""
+    coalesce(call.depends_on, array()),
+    id -> int(coalesce(array_position(calls.id, id), 0))), 0))"""
 
 # Kahn's algorithm, a level per step. Calls on or behind a cycle never get a level.
 _LEVELS = """aggregate(
