@@ -70,6 +70,12 @@ def test_json_functions_agree_with_a_strict_parser(spark):
         assert integer == (int(value) if is_integer and abs(int(value)) < 2**63 else None), text
 
 
+def test_nested_values_are_not_altered_by_reading_numbers_exactly(spark):
+    body = '{"status":[1.5],"x":2.50,"inner":{"y":0.5},"text":"[1.5]"}'
+    fields = spark.range(1).select(object_fields(F.lit(body))).first()[0]
+    assert fields == {"status": "[1.5]", "x": "2.50", "inner": '{"y":0.5}', "text": "[1.5]"}
+
+
 def test_very_long_documents_are_read_whole(spark):
     body = json.dumps({"note": 'say "1.5", ' * 100_000, "list": [0.5, 1] * 50_000, "a": 1.25})
     parsed = spark.createDataFrame([(body,)], "body string").select(

@@ -6,6 +6,8 @@ and passes fractions through a double. The functions here close those gaps.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_WHOLE_NUMBER})*+)({_NUMBER})(?=\s*+[,}}\]])'
 # A much cheaper test that spares most documents that search.
 _MAY_HAVE_FRACTION = r":\s*+-?\d++[.eE]"
+# Such numbers cross the parser as strings. This mark, which no sender can know, tells them apart.
+_NUMBER_MARK = f"n{uuid.uuid4().hex}"
 
 _END = "end_of_document"
 _END_MARK = f'{{"{_END}":0}}'
@@ -44,12 +48,17 @@ def _parse_whole(text: Column, data_type: str) -> Column:
 def object_fields(text: Column) -> Column:
     """A JSON object's top-level fields as a map to their text; null for any other document.
 
-    Numbers keep the digits they were written with. An explicit null is a key with a null value,
-    which tells it from an absent field.
+    A field that is a number keeps the digits it was written with. An explicit null is a key with
+    a null value, which tells it from an absent field.
     """
-    quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
     exact = F.when(text.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(text)
-    return _parse_whole(exact, "map<string,string>")
+
+    def unquoted(_: Column, value: Column) -> Column:
+        restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}({_NUMBER})"?', "$1")
+        return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+    return F.transform_values(_parse_whole(exact, "map<string,string>"), unquoted)
 
 
 def integer_field(text: Column, name: str) -> Column:
