@@ -161,6 +161,15 @@ def test_planted_seasons_are_found_despite_a_faulty_meter(spark, make_tables):
     assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("interval", [1, 7])
+def test_a_silence_is_not_forecast_into_the_next_month(spark, make_tables, interval):
+    days = (date(2025, 1, 1) + timedelta(days=day) for day in range(0, 270, interval))
+    readings = [{"reading_date": day, "kwh_consumed": 10 * interval} for day in days]
+    tables = make_tables(contracts=[{}], meter_readings=readings)
+    ((predicted,),) = rows_of(models.consumption_forecast(spark, tables), "predicted_kwh")
+    assert predicted == pytest.approx(280, rel=0.1)
+
+
 def test_segments_explain_much_of_the_variation(spark, sample_folder):
     exact = f"""WITH {USAGE} SELECT contract_id, list(kwh ORDER BY month_key) FROM usage
                 WHERE month_key LIKE '2025-%' AND kwh > 0
@@ -256,6 +265,9 @@ def test_planted_faults_rank_first(spark, make_tables):
         2: lambda week, kwh: 0 if week > 40 else kwh,
         3: lambda week, kwh: -kwh if week % 4 == 0 else kwh,
         4: lambda week, kwh: "999999999.999" if week == 30 else kwh,
+        5: lambda week, kwh: None if week > 53 else kwh,
+        6: lambda week, kwh: 100 * kwh if week > 64 else kwh,
+        7: lambda week, kwh: 100 * kwh if 30 < week < 44 else kwh,
     }
 
     def metered(contract, week):
@@ -271,18 +283,24 @@ def test_planted_faults_rank_first(spark, make_tables):
         for contract in range(1, 41)
         for week in range(78)
     ]
-    tables = make_tables(contracts=[{}] * 41, meter_readings=readings)
+    reported = [reading for reading in readings if reading["kwh_consumed"] is not None]
+    contracts = [*[{}] * 41, {"status": "pending"}, {"start_date": "2026-04-01"}]
+    tables = make_tables(contracts=contracts, meter_readings=reported)
     ranked = rows_of(
         models.meter_fault_scores(spark, tables), "rank", "contract_id", "main_symptom", "score"
     )
-    assert [row[0] for row in ranked] == list(range(1, 41))
-    assert sorted(row[1:3] for row in ranked[:4]) == [
+    assert [row[0] for row in ranked] == list(range(1, 42))
+    assert sorted(row[1:3] for row in ranked[:8]) == [
         (1, "drop_on_last_year"),
         (2, "zero_share"),
         (3, "negative_share"),
         (4, "error_values"),
+        (5, "silence"),
+        (6, "rise_on_last_year"),
+        (7, "level_shift"),
+        (41, "silence"),
     ]
-    assert ranked[3][3] > 0.5 > 0.1 > ranked[4][3]
+    assert ranked[7][3] > 0.5 > 0.1 > ranked[8][3]
 
 
 def test_fault_scores_are_defined_for_awkward_meters(spark, awkward_folder):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import dates
 from wattledger.models.features import monthly_rates
 from wattledger.operators.numbering import number_rows
-from wattledger.operators.terms import all_contracts
+from wattledger.operators.terms import IS_ACTIVE, all_contracts
 from wattledger.session import materialize, stage
 from wattledger.sources.tables import Tables
 
@@ -20,18 +20,27 @@ _SYMPTOMS = {
     "error_values": 0.1,
     "negative_share": 0.02,
     "zero_share": 0.03,
+    "silence": 0.2,
     "drop_on_last_year": 0.1,
+    "rise_on_last_year": 0.1,
+    "level_shift": 0.3,
     "shortfall_on_declared": 0.5,
     "volatility": 0.1,
 }
 
+# A meter with too few readings to show its rhythm is taken to report every second month.
+_LONGEST_INTERVAL_DAYS = 61
+
 
 def meter_fault_scores(tables: Tables, today: date, recent_months: int = 3) -> DataFrame:
-    """Every contract with readings, ranked from most to least suspect, with its symptoms.
+    """Every contract that has or should have readings, ranked from most to least suspect.
+
+    The symptoms come from the contract's own history: error values, and the shares of negative and
+    of zero readings. The others are logarithms of ratios: how overdue the next reading is, the fall
+    or rise of the ``recent_months`` against the same months last year, the largest lasting
+    departure from the usual level, the shortfall against the declared consumption, and the typical
+    jump between months.
 
-    The symptoms come from the contract's own history: error values, shares of negative and of
-    zero readings, the fall of recent use against the same months last year, the shortfall against
-    the declared consumption, and the typical jump between months (the last three in logarithms).
     Each is compared with the contracts on the same tariff, in interquartile ranges above their
     median. ``score``, from 0 to 1, combines the excesses, and ``main_symptom`` is the largest.
     """
@@ -64,14 +73,16 @@ def _symptoms(tables: Tables, today: date, recent_months: int) -> DataFrame:
         F.expr("count_if(kwh_consumed < 0) AS negatives"),
         F.expr("count_if(kwh_consumed = 0) AS zeros"),
     ).withColumn("number", dates.month_number("month"))
-    contract = Window.partitionBy("contract_id")
-    by_month = contract.orderBy("number")
+    by_month = Window.partitionBy("contract_id").orderBy("number")
+    # The middle of three months ignores a single spike, but follows a step.
+    around = [F.lag("log_rate", offset).over(by_month) for offset in (-1, 0, 1)]
     history = (
         months.withColumns(
             {
                 "last_year": F.max("log_rate").over(by_month.rangeBetween(-12, -12)),
                 "last_month": F.lag("log_rate").over(by_month),
-                "recent": F.max("number").over(contract) - F.col("number") < recent_months,
+                "level": sum(around) - F.greatest(*around) - F.least(*around),
+                "recent": dates.month_number(F.lit(today)) - F.col("number") < recent_months,
             }
         )
         .groupBy("contract_id")
@@ -81,12 +92,32 @@ def _symptoms(tables: Tables, today: date, recent_months: int) -> DataFrame:
             F.expr("sum(negatives) / (sum(reading_count) + 10) AS negative_share"),
             F.expr("sum(zeros) / (sum(reading_count) + 10) AS zero_share"),
             F.expr("median(IF(recent, last_year - log_rate, NULL)) AS drop_on_last_year"),
+            F.expr(
+                """greatest(max(level) - median(log_rate), median(log_rate) - min(level))
+                   AS level_shift"""
+            ),
+            F.max("last_date").alias("last_date"),
+            F.expr("median(days / reading_count) AS usual_days"),
             F.expr("median(abs(log_rate - last_month)) AS volatility"),
             F.expr("ln(365 * avg(exp(log_rate))) AS log_annual"),
         )
     )
+    is_due = F.expr(IS_ACTIVE) & (F.col("start_date") <= today)
+    # A meter that never reported counts as silent for a year at most, or old age alone would put
+    # it ahead of every meter that has just died.
+    heard_on = F.coalesce("last_date", F.greatest("start_date", F.date_sub(F.lit(today), 365)))
+    patience = 1.5 * F.coalesce("usual_days", F.lit(_LONGEST_INTERVAL_DAYS)) + 7
+    overdue = F.datediff(F.least("end_date", F.lit(today)), heard_on) / patience
     return (
-        history.join(all_contracts(tables), "contract_id")
-        .withColumn("shortfall_on_declared", F.expr("ln(estimated_annual_kwh) - log_annual"))
+        all_contracts(tables)
+        .join(history, "contract_id", "left")
+        .where(is_due | F.isnotnull("last_date"))
+        .withColumns(
+            {
+                "silence": F.when(is_due, F.ln(F.greatest(overdue, F.lit(1)))),
+                "rise_on_last_year": -F.col("drop_on_last_year"),
+                "shortfall_on_declared": F.expr("ln(estimated_annual_kwh) - log_annual"),
+            }
+        )
         .select("contract_id", "tariff_id", *_SYMPTOMS)
     )

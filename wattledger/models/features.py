@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.amounts import sum_kwh
-
-# What a meter sends when it cannot measure.
-ERROR_VALUE = "999999999.999"
+from wattledger.functions.amounts import ERROR_VALUE, sum_kwh
 
 
 def monthly_rates(readings: DataFrame, *extra: Column) -> DataFrame:

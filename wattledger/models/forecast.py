@@ -20,10 +20,13 @@ _MAX_CHANGE = 0.5
 # Meters report daily, weekly or less often. A month's readings then cover the days up to its end,
 # whole weeks, or whole months. Each rhythm gets its own weights, as their noise differs.
 _RHYTHM = "IF(days < 4 * reading_count, 0, IF(days < 12 * reading_count, 1, 2))"
+# A meter that has fallen silent resumes at its usual interval; it does not report the silence.
+_DAYS_SINCE = """least(datediff(last_day(target), last_date),
+                       day(last_day(target)) + ceil(days / reading_count) - 1)"""
 _DAYS_COVERED = (
-    "datediff(last_day(target), last_date)",
-    "7 * floor(datediff(last_day(target), last_date) / 7)",
-    "datediff(target, month)",
+    _DAYS_SINCE,
+    f"7 * floor({_DAYS_SINCE} / 7)",
+    "least(datediff(target, month), 31 * ceil(days / reading_count / 31))",
 )
 
 _SEASON = "month(target) * pi() / 6"

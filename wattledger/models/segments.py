@@ -16,31 +16,28 @@ from wattledger.schemas import READINGS
 from wattledger.session import materialize
 from wattledger.sources.tables import Tables
 
-# A year with most of its energy in one month shows a faulty meter, not a way of living.
-_TYPICAL = "peak_share <= 0.5"
+# A year with most of its energy in one month shows a faulty meter, not a way of living. Such a
+# profile still counts, but for less, or a few of them would get segments of their own.
+_WEIGHT = "pow(1 - peak_share, 2) + 1e-9"
 
-_RESTARTS = 4
+_STARTS = 3
 
 
-def usage_profile_segments(
-    tables: Tables, year: int, segments: int = 4, min_explained: float = 0.35
-) -> DataFrame:
+def usage_profile_segments(tables: Tables, year: int, segments: int = 4) -> DataFrame:
     """The ``segment`` and peak month of each contract that consumed in every month of ``year``.
 
-    A profile is each month's share of the year, so size plays no role. K-means is first fitted to
-    the typical profiles, since it would otherwise spend segments on a few faulty meters. If that
-    explains less than ``min_explained`` of the variance of all profiles, it is fitted to all of
-    them from several starts, and the best fit is kept.
+    A profile is each month's share of the year, so size plays no role. Weighted k-means is fitted
+    to all profiles from several starts, and the fit that explains most of their variance is kept.
     """
-    profiles = materialize(_profiles(tables, year))
-    # The default block solver fails when there are fewer distinct profiles than segments.
-    kmeans = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
-    best, best_explained = profiles.withColumn("segment", F.lit(0)), 0.0
-    for seed, training in enumerate([profiles.where(_TYPICAL), *[profiles] * _RESTARTS]):
-        if best_explained < min_explained and not training.isEmpty():
-            segmented = kmeans.fit(training, {kmeans.seed: seed}).transform(profiles)
-            if (explained := _explained_variance(segmented)) > best_explained:
-                best, best_explained = segmented, explained
+    profiles = materialize(_profiles(tables, year).withColumn("weight", F.expr(_WEIGHT)))
+    if profiles.isEmpty():
+        best = profiles.withColumn("segment", F.lit(0))
+    else:
+        # The default block solver fails when there are fewer distinct profiles than segments.
+        kmeans = KMeans(k=segments, tol=1e-3, solver="row", predictionCol="segment")
+        kmeans.setWeightCol("weight")
+        models = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(_STARTS))
+        best = max((model.transform(profiles) for model in models), key=_explained_variance)
     return best.select("contract_id", "annual_kwh", "peak_month", "segment")
 
 
