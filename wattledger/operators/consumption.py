@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import dates
 from wattledger.functions.amounts import KWH_TOTAL, share_of, sum_kwh
+from wattledger.operators.groups import Grouping
 from wattledger.operators.terms import active_contracts, all_contracts, with_client, with_tariff
 from wattledger.operators.usage import contract_totals, monthly_totals
 from wattledger.schemas import READINGS
@@ -114,8 +115,7 @@ def daily_portfolio_load(tables: Tables, first_day: date, last_day: date) -> Dat
     """
     previous = F.lag("reading_date").over(Window.partitionBy("contract_id").orderBy("reading_date"))
     spans = (
-        tables.readings.groupBy("contract_id", "reading_date")
-        .agg(sum_kwh("kwh_consumed").alias("kwh"))
+        _daily_totals_around(tables.readings, first_day, last_day)
         .withColumn("covers_from", F.coalesce(F.date_add(previous, 1), "reading_date"))
         .where((F.col("reading_date") >= first_day) & (F.col("covers_from") <= last_day))
     )
@@ -138,6 +138,33 @@ def daily_portfolio_load(tables: Tables, first_day: date, last_day: date) -> Dat
     )
 
 
+def _daily_totals_around(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each contract's ``kwh`` on its dates in the range and the nearest on either side.
+
+    The result is partitioned by contract, and hardly any reading is shuffled twice: only those of
+    hot contracts and those outside the range are added up on the way.
+    """
+    day, key = F.col("reading_date"), ["contract_id", "reading_date"]
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(sum_kwh("kwh_consumed").alias("kwh"))
+
+    within = readings.where(day.between(first_day, last_day))
+    contracts = Grouping(within, ["contract_id"])
+    before = readings.where(day < first_day).groupBy("contract_id").agg(F.max(day), F.lit(0))
+    after = by_day(readings.where(day > last_day)).groupBy("contract_id")
+    return (
+        contracts.ordinary_rows(within)
+        .selectExpr(*key, "kwh_consumed AS kwh")
+        .union(by_day(contracts.hot_rows(within)))
+        .union(before)
+        .union(after.agg(F.min(day), F.min_by("kwh", day)))
+        .repartition("contract_id")
+        .groupBy(key)
+        .agg(F.sum("kwh").cast(KWH_TOTAL).alias("kwh"))
+    )
+
+
 def annual_estimate_review(tables: Tables, now: datetime, min_months: int = 6) -> DataFrame:
     """Each declared yearly consumption against the last twelve complete months of readings.
 

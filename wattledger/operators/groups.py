@@ -170,12 +170,17 @@ class Grouping:
         """The rows that belong to hot groups."""
         return rows.where(self._is_hot or "false")
 
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return rows.where(f"NOT {self._is_hot or 'false'}")
+
     def apply(self, rows: DataFrame, work: GroupWork) -> DataFrame:
         """Run ``work`` on the ordinary and on the hot groups of ``rows``, and unite the results."""
         if self._is_hot is None:
             return work(rows, OrdinaryGroups(self._keys))
-        ordinary = work(rows.where(f"NOT {self._is_hot}"), OrdinaryGroups(self._keys))
-        return ordinary.unionByName(work(self.hot_rows(rows), HotGroups(self._keys)))
+        ordinary = work(self.ordinary_rows(rows), OrdinaryGroups(self._keys))
+        # Every step on the hot groups reads them again, so they are picked out only once.
+        return ordinary.unionByName(work(stage(self.hot_rows(rows)), HotGroups(self._keys)))
 
     def totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
         """Add aggregates over its group to each row."""
@@ -193,7 +198,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def with_preceding_sum(
-    rows: DataFrame, name: str, values: Column, order: Sequence[str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    values: Column,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add the sum of whole ``values`` over the rows before this one in its group, or in the table.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import dates
 from wattledger.operators.groups import Grouping, Groups, per_group
+from wattledger.operators.joins import join_spread
 from wattledger.operators.ranges import BLOCKS_PER_ITEM, spread_over_blocks
 from wattledger.operators.terms import all_contracts
-from wattledger.session import materialize
+from wattledger.session import materialize, stage
 from wattledger.sources.tables import Tables
 
 _HOLDS_SUPPLY_POINT = "cups != '' AND (end_date IS NULL OR end_date >= start_date)"
@@ -74,8 +75,17 @@ def readings_outside_contract(tables: Tables) -> DataFrame:
     If several did, the one that started last is named, then the one with the highest id.
     """
     own_terms = all_contracts(tables).select("contract_id", "cups", "start_date", "end_date")
+    # A contract's first and last dates tell whether it has strays. Few do, and only those few are
+    # joined back to the readings.
+    with_strays = stage(
+        tables.readings.groupBy("contract_id")
+        .agg(F.min("reading_date").alias("first"), F.max("reading_date").alias("last"))
+        .join(own_terms, "contract_id")
+        .where("first < start_date OR last > end_date")
+        .select(own_terms.columns)
+    )
     strays = materialize(
-        tables.readings.join(own_terms, "contract_id")
+        join_spread(tables.readings, with_strays, ["contract_id"], ["id"])
         .where("reading_date < start_date OR reading_date > end_date")
         .selectExpr(
             "id AS reading_id",
