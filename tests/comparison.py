@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: Path | str) ->
     assert len(rows) == len(wanted), f"{len(rows)} rows != {len(wanted)}"
 
 
+def pushed_filters(result: DataFrame) -> str:
+    """The filters that the scans of a plan hand to the files, one scan to a line."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return "\n".join(line for line in plan.getvalue().splitlines() if "PushedFilters" in line)
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {field.type}" for field in table.schema]
 

@@ -25,6 +25,7 @@ def tables(tmp_path_factory):
         meter_readings=[{}],
         billing_requests=[{}],
         sync_requests=[{}],
+        vat_rates=[{"country": "PT", "valid_from": "2025-01-01", "rate": "0.06"}],
         staged_rows=[staged("energy_clients", {})],
     )
 
@@ -49,9 +50,10 @@ def test_billing_with_rules_from_a_file_shows_in_later_reports(run, tmp_path):
     assert run("report", "unbilled_contracts") == [(1, "2026-02", 1, 1)]
     assert run("bill-month", "--rules", rules) == [("SUCCESS", 1, 1, 100, Decimal("123.00"))]
     assert run("report", "unbilled_contracts") == []
-    assert run("bill-requests", "--calculator", "linear")[0][0] == "ALREADY_INVOICED"
+    assert run("bill-requests", "--calculator", "linear")[0][-1] == "ALREADY_INVOICED"
     assert run("backfill", "--since", "2026-01", "--rules", rules) == [("SUCCESS", 1, 1, 0, 0)]
-    assert run("bill-requests", "--only", 1, "2025-12", "--rules", rules)[0][0] == "SUCCESS"
+    invoice = run("bill-requests", "--only", 1, "2025-12", "--rules", rules, "--dated-vat")
+    assert invoice == [(1, "2025-12", 3, 0, Decimal("0.06"), 0, "draft", None)]
     assert run("refresh-drafts", "--rules", rules) == [("unchanged", 3)]
     assert run("advance-invoices") == [("issued", 3)]
 
@@ -61,7 +63,10 @@ def test_loading_and_syncing(run, tables, tmp_path):
     queue.mkdir(parents=True)
     shutil.copy(f"{tables}/sync_requests.parquet", queue)
     run("stream", "sync", "--queues", queue.parent)
-    assert run("sync") == [(200, "pending", 1)]
+    assert run("sync") == [(1, 1, 200, "Sync process completed for contract 1", "pending", None)]
+    assert run("sync", "--guarded") == [(1, 1, "sent", None, 1, "pending", None)]
+    assert run("correct-readings") == [(1, "2026-02", 1, 100, 1, 100, 0, 0)]
+    assert run("publish") == []
     assert run("expire-attempts") == []
     assert run("import", "clients") == [("MISSING_VALUE", 1)]
     assert run("load-prices") == []

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, pushed_filters
+from tests.rows import rows_of
 from wattledger import Tables
 from wattledger.operators import invoicing, joins, sync
 from wattledger.plans.billing_sql import RULE_INVOICES
@@ -81,13 +82,31 @@ def test_requests_filter_the_readings_only_if_they_may_be_broadcast(
 ):
     def readings_left(session):
         tables = Tables.from_folder(session, sample_folder)
-        return invoicing.narrowed_to(tables.billing_requests, tables, ["2025-05"]).readings.count()
+        queue = tables.billing_requests.where("billing_period = '2025-05'")
+        return invoicing.narrowed_to(queue, tables, {"2025-05": queue.count()}).readings.count()
 
     assert 0 < readings_left(spark) < readings_left(large_scale_spark) / 20
     result = PLANS["rule_invoices"](large_scale_spark, sample_folder)
     assert_matches_sql(result, RULE_INVOICES, sample_folder)
 
 
+def test_a_sparse_month_is_filtered_by_contract_beside_a_dense_one(make_tables):
+    days = ("2026-01-10", "2026-02-10")
+    tables = make_tables(
+        meter_readings=[{"contract_id": n, "reading_date": day} for day in days for n in (1, 2)],
+        billing_requests=[{"contract_id": 2, "billing_period": "2026-01"}, {}],
+    )
+    per_month = {"2026-01": 1, "2026-02": 10**9}
+    readings = invoicing.narrowed_to(tables.billing_requests, tables, per_month).readings
+    assert rows_of(readings, "id") == [(2,), (3,), (4,)]
+    assert "EqualTo(contract_id,2)" in pushed_filters(readings)
+
+
+def test_hot_rows_are_picked_from_the_readings_only_once(strained_spark, awkward_folder):
+    plan = physical_plan(PLANS["reading_outliers"](strained_spark, awkward_folder))
+    assert len(re.findall("FileScan parquet .*kwh_consumed", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["reading_outliers", "repeated_readings", "overlapping_contracts"])
 def test_ordinary_groups_are_shuffled_once(large_scale_spark, sample_folder, name):
     assert physical_plan(PLANS[name](large_scale_spark, sample_folder)).count("Exchange") == 1

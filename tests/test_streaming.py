@@ -11,13 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, pushed_filters
 from tests.rows import arrow_table, rows_of, seconds
 from wattledger import Tables, Warehouse
 from wattledger.jobs.billing import BILLING_REJECTS
+from wattledger.jobs.loading import compact
 from wattledger.plans import streams, streams_sql
-from wattledger.schemas import BILLING_REQUESTS, READINGS, SYNC_REQUESTS
-from wattledger.streaming import billing, requests, usage
+from wattledger.schemas import BILLING_REQUESTS, READINGS, SYNC_REQUESTS, SYNC_RESPONSES
+from wattledger.sources.warehouse import Transaction
+from wattledger.streaming import billing, replies, requests, usage
 from wattledger.streaming.runner import read_queue, start_stream
 
 
@@ -114,7 +116,7 @@ def test_a_file_stamped_long_ago_is_not_skipped(spark, make_warehouse, feed, tmp
     queue = deliver(spark, tmp_path, READINGS, arrow_table(READINGS, [{"id": 2}]))
     os.utime(tmp_path / READINGS.name / "1.parquet", (1e9, 1e9))
     usage.stream_monthly_usage(warehouse, queue).awaitTermination()
-    assert rows_of(warehouse.read(usage.LIVE_USAGE), "reading_count") == [(2,)]
+    assert rows_of(usage.live_usage(warehouse.snapshot()), "reading_count") == [(2,)]
 
 
 def test_the_billing_queue_records_rejects(make_warehouse, feed):
@@ -129,8 +131,8 @@ def test_a_request_later_than_allowed_still_joins_two_closed_bursts(make_warehou
 
     def bursts_after(*offsets):
         feed(start, SYNC_REQUESTS, [{"request_id": n, "requested_at": seconds(n)} for n in offsets])
-        tables = (requests.CLOSED_BURSTS, requests.OPEN_BURSTS)
-        return [rows_of(warehouse.read(table), "request_id", "request_count") for table in tables]
+        kept, states = requests.kept_requests(warehouse.snapshot()), ("closed", "NOT closed")
+        return [rows_of(kept.where(state), "request_id", "request_count") for state in states]
 
     assert bursts_after(0, 120, 1000) == [[(0, 1), (120, 1)], [(1000, 1)]]
     assert bursts_after() == [[(0, 1), (120, 1)], [(1000, 1)]]
@@ -144,8 +146,65 @@ def test_late_readings_move_and_withdraw_an_alert(make_warehouse, feed):
     def alerts_after(day, kwh):
         reading = {"reading_date": f"2026-02-{day}", "kwh_consumed": kwh}
         feed(partial(usage.stream_discount_alerts, warehouse), READINGS, [reading])
-        return rows_of(warehouse.read(usage.DISCOUNT_ALERTS), "day(crossed_on)", "discount_earned")
+        alerts = usage.discount_alerts(warehouse.snapshot())
+        return rows_of(alerts, "day(crossed_on)", "discount_earned")
 
     assert alerts_after(20, 501) == [(20, True)]
     assert alerts_after(15, 600) == [(15, True)]
     assert alerts_after(10, -601) == []
+    compact(warehouse, usage.DISCOUNT_ALERTS)
+    assert warehouse.read(usage.DISCOUNT_ALERTS).isEmpty()
+    assert alerts_after(11, 1200) == [(11, True)]
+
+
+def hourly(column, count, **more):
+    """Queue rows an hour apart, all in one month."""
+    return [{"request_id": n, column: seconds(3600 * n), **more} for n in range(count)]
+
+
+_READINGS = [{"id": n, "contract_id": n % 200 + 1, "kwh_consumed": 600} for n in range(401)]
+_ORDERS = [{"request_id": n, "contract_id": n + 1} for n in range(200)]
+_REQUESTS, _REPLIES = hourly("requested_at", 200), hourly("responded_at", 200, http_status=201)
+
+
+def stream_outcomes(warehouse, queue):
+    no_replies = queue.where("false").selectExpr(
+        "request_id", "requested_at AS responded_at", "0 AS http_status", "body", "body AS error"
+    )
+    return replies.stream_sync_outcomes(warehouse, queue, no_replies)
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "rows", "pushed", "rows_written"),
+    [
+        (usage.stream_monthly_usage, READINGS, _READINGS, "EqualTo(contract_id,1)", 1),
+        (usage.stream_discount_alerts, READINGS, _READINGS, "EqualTo(contract_id,1)", 2),
+        (requests.stream_sync_requests, SYNC_REQUESTS, _REQUESTS, "OrEqual(created_at,2026", 3),
+        (requests.stream_request_bursts, SYNC_REQUESTS, _REQUESTS, "OrEqual(last_at,2026", 2),
+        (stream_outcomes, SYNC_REQUESTS, _REQUESTS, "OrEqual(requested_at,2026", 1),
+        (replies.stream_sync_error_rate, SYNC_RESPONSES, _REPLIES, "OrEqual(slot_start,2026", 2),
+        (billing.stream_billing_queue, BILLING_REQUESTS, _ORDERS, "", 1),
+    ],
+)
+def test_one_more_row_reads_and_writes_only_what_it_concerns(
+    make_warehouse, feed, monkeypatch, start, table, rows, pushed, rows_written
+):
+    warehouse = make_warehouse(
+        energy_clients=[{"country": "PT"}],
+        tariffs=[{"code": "INDEX"}],
+        contracts=[{}] * 200,
+        spot_documents=[{"spot_month": "2026-02", "body": '{"avg_price": 0.1}'}],
+    )
+    feed(partial(start, warehouse), table, rows[:-1])
+    replace, plans, counts = Transaction.replace, [], []
+
+    def watched_replace(transaction, target, content, *more, **options):
+        written = replace(transaction, target, content, *more, **options)
+        plans.append(pushed_filters(content))
+        counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(Transaction, "replace", watched_replace)
+    feed(partial(start, warehouse), table, rows[-1:])
+    assert sum(counts) == rows_written
+    assert any(pushed in plan for plan in plans)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tests.rows import NOW, rows_of, seconds
 from wattledger.functions.dates import instant
 from wattledger.jobs import sync
-from wattledger.jobs.delivery import RetryPolicy, deliver_outbox
+from wattledger.jobs.delivery import (
+    RetryPolicy,
+    Undelivered,
+    deliver_outbox,
+    delivery_schedule,
+    remaining_pause,
+)
 from wattledger.schemas import SYNC_LOG
 from wattledger.sources.regulator import HttpTransport
 
@@ -178,12 +184,99 @@ def test_delivery_resumes_after_a_crash_and_after_giving_up(queued):
 
     with pytest.raises(InterruptedError):
         deliver_outbox(queued, scripted("IF(request_id = 1, 201, 503)"), sleep=crash)
-    gave_up = deliver_outbox(queued, scripted("503"), RetryPolicy(passes=1))
-    assert rows_of(gave_up, "status", "sends") == [("pending", 2), ("pending", 2), ("success", 1)]
+    with pytest.raises(Undelivered, match="2 messages"):
+        deliver_outbox(queued, scripted("503"), RetryPolicy(passes=1))
+    assert rows_of(queued.read(SYNC_LOG), "status") == [("pending",), ("pending",), ("success",)]
+    left = delivery_schedule(queued.snapshot(), NOW)
+    assert rows_of(left, "attempt_id", "sends") == [(2, 2), (3, 2)]
     resumed = deliver_outbox(queued, scripted("201"))
     assert rows_of(resumed, "status", "sends") == [("success", 3)] * 2
 
 
+def test_delivery_outlasts_a_long_outage(make_warehouse):
+    waits, warehouse = [], with_queued_requests(make_warehouse, 1)
+    delivered = deliver_outbox(warehouse, scripted(*["503"] * 9, "201"), sleep=waits.append)
+    assert rows_of(delivered, "status", "sends") == [("success", 10)]
+    assert waits[-1] == 3600
+
+
+def test_payloads_that_always_fail_do_not_block_the_others(make_warehouse):
+    def opener(request, timeout):
+        # The address and the token are made up, and no connection is opened.
+        status = 500 if b"POISON" in request.data else 201
+        return addinfourl(BytesIO(b"{}"), {}, request.full_url, status)
+
+    warehouse = make_warehouse(
+        energy_clients=[{"country": "PT"}],
+        contracts=[{"cups": "POISON" if n < 5 else "SOUND"} for n in range(25)],
+        sync_requests=[{"body": f'{{"contract_id": {n}}}'} for n in range(1, 26)],
+    )
+    run_sync(warehouse)
+    send = HttpTransport("https://regulator.example/contracts", "t0", 1, opener=opener)
+    with pytest.raises(Undelivered, match="5 messages"):
+        deliver_outbox(warehouse, send, RetryPolicy(passes=2), sleep=lambda _: None)
+    statuses = warehouse.read(SYNC_LOG).groupBy("status").count()
+    assert rows_of(statuses) == [("pending", 5), ("success", 20)]
+
+
+def test_a_request_that_is_already_logged_as_pending_still_gets_its_payload(make_warehouse):
+    logged = {"created_at": seconds(-90 * 86_400)}
+    warehouse = make_warehouse(**PARTIES, sync_requests=[{}], sync_log=[logged])
+    run_sync(warehouse)
+    assert rows_of(deliver_outbox(warehouse, scripted("201")), "id", "status") == [(1, "success")]
+
+
+@pytest.mark.parametrize(
+    ("failed_seconds_ago", "expected"),
+    [
+        ((30, 20, 10), 290),
+        ((1210, 20, 10), 1190),
+        ((8000, 20, 10), 3590),
+        ((9999, 20, 10), 0),
+        ((330, 320, 310), 0),
+        ((20, 10, -10), 0),
+    ],
+)
+def test_the_log_tells_how_long_the_queue_must_rest(make_tables, failed_seconds_ago, expected):
+    failures = [{"status": "failed", "updated_at": seconds(-ago)} for ago in failed_seconds_ago]
+    refusal = {"status": "failed", "http_status": 400, "updated_at": seconds(-9000)}
+    log = make_tables(sync_log=[refusal, *failures, {"status": "pending"}]).sync_log
+    assert remaining_pause(log, NOW) == timedelta(seconds=expected)
+
+
+def test_a_guarded_run_sends_nothing_for_locked_or_registered_contracts(make_warehouse):
+    calls = [(1, 0), (1, 9), (1, 10), (1, 309), (1, 310), (1, 400), (2, 0), (3, 0)]
+    warehouse = make_warehouse(
+        energy_clients=[{"country": "PT"}],
+        contracts=[{}, {}],
+        sync_log=[{"id": 90, "contract_id": 2, "status": "success", "external_id": "OLD"}],
+        sync_requests=[
+            {"body": f'{{"contract_id": {n}}}', "requested_at": seconds(at)} for n, at in calls
+        ],
+        sync_responses=[
+            {"http_status": 500, "responded_at": seconds(10)},
+            {"http_status": 201, "responded_at": seconds(9)},
+            {"http_status": 201, "responded_at": seconds(400), "body": '{"erse_id": "NEW"}'},
+        ],
+    )
+    inputs = warehouse.inputs
+    for _ in range(2):
+        answers = sync.run_guarded_sync(warehouse, inputs.sync_requests, inputs.sync_responses)
+        assert rows_of(answers) == [
+            (1, 1, "sent", None, 1, "failed", None),
+            (2, 1, "locked", None, 1, None, None),
+            (3, 1, "sent", None, 3, "success", "NEW"),
+            (4, 1, "locked", None, 3, None, None),
+            (5, 1, "sent", None, 5, "pending", None),
+            (6, 1, "already_synced", None, 3, None, "NEW"),
+            (7, 2, "already_synced", None, 90, None, "OLD"),
+            (8, 3, "refused", 404, None, None, None),
+        ]
+    logged = rows_of(warehouse.read(SYNC_LOG), "id", "status")
+    assert logged == [(1, "failed"), (3, "success"), (5, "pending"), (90, "success")]
+    assert rows_of(warehouse.read(sync.OUTBOX), "request_id") == [(1,), (3,), (5,)]
+
+
 def test_the_pause_doubles_up_to_its_limit():
     waits = [RetryPolicy().wait_after(bad) / timedelta(minutes=1) for bad in range(7)]
     assert waits == [0.5, 5, 10, 20, 40, 60, 60]
@@ -201,6 +294,7 @@ def test_http_transport_turns_every_answer_into_a_reply(spark):
 
     def post(payloads, connections):
         messages = spark.createDataFrame(enumerate(payloads), "request_id long, payload string")
+        messages = messages.withColumn("sends", F.lit(0))
         send = HttpTransport(
             "https://regulator.example/contracts", "t0", connections, opener=opener
         )

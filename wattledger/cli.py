@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 import os
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -17,7 +18,18 @@ from pyspark.sql import DataFrame
 from wattledger import schemas
 from wattledger.functions.dates import in_utc, previous_period
 from wattledger.functions.tariffs import TariffRule
-from wattledger.jobs import billing, delivery, imports, loading, nightly, sync, usage
+from wattledger.functions.vat import DatedVatRates
+from wattledger.jobs import (
+    billing,
+    corrections,
+    delivery,
+    imports,
+    loading,
+    nightly,
+    publishing,
+    sync,
+    usage,
+)
 from wattledger.operators.invoicing import CALCULATORS, STANDARD, Calculator, billing_run_summary
 from wattledger.plans.catalog import PLANS
 from wattledger.session import build_session
@@ -37,7 +49,7 @@ PASSWORD_VARIABLE = "WATTLEDGER_DATABASE_PASSWORD"
 
 _CALCULATORS = {calculator.name: calculator for calculator in CALCULATORS}
 
-_BATCH_MODULES = (billing, imports, sync, delivery, usage)
+_BATCH_MODULES = (billing, corrections, imports, sync, delivery, usage)
 _TABLES = {
     table.name: table
     for module in (schemas, *_BATCH_MODULES, reply_streams, request_streams, usage_streams)
@@ -103,6 +115,7 @@ def _parser() -> ArgumentParser:
         sub = command(name, run)
         sub.add_argument("--calculator", choices=_CALCULATORS, default=STANDARD.name)
         sub.add_argument("--rules", type=Path, help="JSON list of tariff rules to try first")
+        sub.add_argument("--dated-vat", action="store_true", help="take VAT from vat_rates")
         return sub
 
     command("report", _report, writes=False).add_argument("plan", choices=PLANS, metavar="plan")
@@ -116,11 +129,19 @@ def _parser() -> ArgumentParser:
     command("advance-invoices", _advance).add_argument("--payment-days", type=int, default=30)
     command("import", _import).add_argument("kind", choices=[*_IMPORTS, "contracts"])
     command("load-prices", _load_prices)
-    command("sync", _sync)
+    command("publish", _publish)
+    command("correct-readings", _correct_readings)
+    command("sync", _sync).add_argument(
+        "--guarded", action="store_true", help="skip contracts that are registered or being sent"
+    )
     command("expire-attempts", _expire_attempts)
-    command("deliver", _deliver).add_argument("--url", required=True, help="where to post")
     command("compact", _compact).add_argument("table", choices=_TABLES, metavar="table")
 
+    deliver = command("deliver", _deliver)
+    deliver.add_argument("--url", required=True, help="where to post")
+    deliver.add_argument("--connections", type=int, default=8, help="calls in flight at once")
+    deliver.add_argument("--passes", type=int, help="fail if so many passes leave messages over")
+
     export = command("load-export", _load_export)
     export.add_argument("table", choices=_TABLES, metavar="table")
     export.add_argument("--format", choices=["csv", "json", "parquet"], required=True)
@@ -143,8 +164,11 @@ def _moment(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
-def _calculator(options: Namespace) -> Calculator:
+def _calculator(inputs: Tables, options: Namespace) -> Calculator:
     calculator = _CALCULATORS[options.calculator]
+    if options.dated_vat:
+        rates = Warehouse(options.warehouse, inputs).read(schemas.VAT_RATES)
+        calculator = replace(calculator, vat=DatedVatRates(rates))
     extra = json.loads(options.rules.read_text()) if options.rules else []
     return replace(calculator, rules=[*(TariffRule(**rule) for rule in extra), *calculator.rules])
 
@@ -159,37 +183,39 @@ def _report(inputs: Tables, options: Namespace) -> DataFrame:
 
 def _nightly(inputs: Tables, options: Namespace) -> DataFrame:
     """Load prices, contract changes and readings, then bill last month."""
-    warehouse = Warehouse(options.warehouse, inputs)
-    return billing_run_summary(nightly.load_and_bill(warehouse, options.now, _calculator(options)))
+    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(inputs, options)
+    return billing_run_summary(nightly.load_and_bill(warehouse, options.now, calculator))
 
 
 def _bill_month(inputs: Tables, options: Namespace) -> DataFrame:
     """Bill every active contract that has no invoice for last month."""
-    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(options)
+    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(inputs, options)
     result = billing.run_monthly_billing(warehouse, options.now, calculator, options.instalments)
     return billing_run_summary(result.quotes)
 
 
 def _bill_requests(inputs: Tables, options: Namespace) -> DataFrame:
-    """Bill the contracts and months in the billing queue."""
-    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(options)
-    single = "SELECT bigint(?) AS contract_id, ? AS billing_period"
-    requests = inputs.spark.sql(single, options.only) if options.only else inputs.billing_requests
-    result = billing.bill_requests(warehouse, requests, options.now, calculator)
-    return billing_run_summary(result.quotes)
+    """Bill the contracts and months in the billing queue, and give each invoice or refusal."""
+    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(inputs, options)
+    if options.only:
+        requests = billing.single_request(inputs.spark, *options.only)
+    else:
+        requests = inputs.billing_requests
+    return billing.bill_requests(warehouse, requests, options.now, calculator).answers()
 
 
 def _backfill(inputs: Tables, options: Namespace) -> DataFrame:
     """Bill the past months that active contracts have no invoice for."""
-    warehouse, last = Warehouse(options.warehouse, inputs), previous_period(options.now)
-    result = billing.backfill(warehouse, options.since, last, options.now, _calculator(options))
+    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(inputs, options)
+    periods = options.since, previous_period(options.now)
+    result = billing.backfill(warehouse, *periods, options.now, calculator)
     return billing_run_summary(result.quotes)
 
 
 def _refresh_drafts(inputs: Tables, options: Namespace) -> DataFrame:
     """Reprice the stored drafts from today's readings."""
-    drafts = billing.refresh_drafts(Warehouse(options.warehouse, inputs), _calculator(options))
-    return drafts.groupBy("action").count()
+    warehouse, calculator = Warehouse(options.warehouse, inputs), _calculator(inputs, options)
+    return billing.refresh_drafts(warehouse, calculator).groupBy("action").count()
 
 
 def _advance(inputs: Tables, options: Namespace) -> DataFrame:
@@ -228,11 +254,20 @@ def _load_database(inputs: Tables, options: Namespace) -> DataFrame:
     return loading.load_rows(Warehouse(options.warehouse, inputs), table, rows)
 
 
+def _publish(inputs: Tables, options: Namespace) -> DataFrame:
+    """Repair stray statuses, and quarantine the stored rows that break an integrity rule."""
+    return publishing.publish_valid_tables(Warehouse(options.warehouse, inputs))
+
+
+def _correct_readings(inputs: Tables, options: Namespace) -> DataFrame:
+    """Remove error values and copies from the readings, and move strays where they belong."""
+    return corrections.correct_readings(Warehouse(options.warehouse, inputs))
+
+
 def _sync(inputs: Tables, options: Namespace) -> DataFrame:
-    """Log and export the queued sync requests, and apply the replies received."""
-    warehouse = Warehouse(options.warehouse, inputs)
-    answers = sync.run_sync(warehouse, inputs.sync_requests, inputs.sync_responses)
-    return answers.groupBy("result_code", "sync_status").count()
+    """Log and export the queued sync requests, apply the replies, and answer each caller."""
+    run = sync.run_guarded_sync if options.guarded else sync.run_sync
+    return run(Warehouse(options.warehouse, inputs), inputs.sync_requests, inputs.sync_responses)
 
 
 def _expire_attempts(inputs: Tables, options: Namespace) -> DataFrame:
@@ -244,10 +279,14 @@ def _expire_attempts(inputs: Tables, options: Namespace) -> DataFrame:
 
 def _deliver(inputs: Tables, options: Namespace) -> DataFrame:
     """Queue the syncs that failed in an outage again, and post the outbox to the regulator."""
-    transport = HttpTransport(options.url, _secret(TOKEN_VARIABLE))
+    transport = HttpTransport(options.url, _secret(TOKEN_VARIABLE), options.connections)
     warehouse = Warehouse(options.warehouse, inputs)
     sync.requeue_failed(warehouse, options.now)
-    return delivery.deliver_outbox(warehouse, transport).groupBy("status", "http_status").count()
+    policy = delivery.RetryPolicy(passes=options.passes)
+    pause = delivery.remaining_pause(warehouse.read(schemas.SYNC_LOG), options.now, policy)
+    time.sleep(pause.total_seconds())
+    delivered = delivery.deliver_outbox(warehouse, transport, policy)
+    return delivered.groupBy("status", "http_status").count()
 
 
 def _stream(inputs: Tables, options: Namespace) -> None:

@@ -31,6 +31,11 @@ class TariffRule:
     formula: Column | str
     energy: Column | str = "kwh * price_per_kwh"
 
+    @property
+    def needs_spot_price(self) -> bool:
+        """Whether the formula refers to the spot price."""
+        return "spot_price" in str(self.formula).lower()
+
 
 # An indexed month above this consumption is charged at this fraction, fee included.
 VOLUME_DISCOUNT_KWH = 500
@@ -80,6 +85,17 @@ def net_charge(rules: Sequence[TariffRule]) -> Column:
     return _exact_amount([(rule.condition, rule.formula) for rule in rules])
 
 
+def lacks_input(rules: Sequence[TariffRule]) -> Column:
+    """Whether the winning rule's formula gives null, rather than a charge of whatever size."""
+    cases = ((rule.condition, as_column(rule.formula).isNull()) for rule in rules)
+    return first_match(cases, otherwise=False)
+
+
+def needs_spot_price(rules: Sequence[TariffRule]) -> Column:
+    """Whether the winning rule's formula refers to the spot price."""
+    return first_match(((rule.condition, rule.needs_spot_price) for rule in rules), otherwise=False)
+
+
 def energy_charge(rules: Sequence[TariffRule]) -> Column:
     """The winning rule's unrounded charge for energy alone."""
     return _exact_amount([(rule.condition, rule.energy) for rule in rules])

@@ -1,4 +1,4 @@
-"""VAT rates by the client's country."""
+"""VAT rates by the client's country, constant or changing over time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from wattledger.functions.amounts import RATE
 from wattledger.functions.choice import first_match
@@ -28,3 +28,14 @@ class VatRates:
 # The general VAT rates of Spain and Portugal.
 STANDARD_VAT = VatRates({"ES": Decimal("0.21"), "PT": Decimal("0.23")}, default=Decimal("0.21"))
 NO_VAT = VatRates({}, default=Decimal(0))
+
+
+@dataclass(frozen=True, eq=False)
+class DatedVatRates:
+    """Rows of ``(country, valid_from, rate)``. A month is taxed at the rate of its first day.
+
+    ``default`` covers any other or no country, and the months before a country's first rate.
+    """
+
+    rates: DataFrame
+    default: Decimal = STANDARD_VAT.default

@@ -11,17 +11,17 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
 from wattledger.functions.amounts import KWH_TOTAL, MONEY_TOTAL
 from wattledger.functions.tariffs import STANDARD_RULES, TariffRule
-from wattledger.functions.vat import STANDARD_VAT, VatRates
+from wattledger.functions.vat import STANDARD_VAT, DatedVatRates, VatRates
 from wattledger.jobs.writes import append_missing, upsert, with_new_ids
 from wattledger.operators import invoicing
 from wattledger.operators.accounts import due_status_changes
-from wattledger.operators.invoicing import ORDER_KEY, STANDARD, Calculator
+from wattledger.operators.invoicing import ALREADY_INVOICED, ORDER_KEY, STANDARD, Calculator
 from wattledger.schemas import INVOICES, Table
 from wattledger.session import materialize
 from wattledger.sources.warehouse import Transaction, Warehouse
@@ -37,6 +37,8 @@ BILLING_REJECTS = Table(
         "error_code": "int",
         "rejected_at": "timestamp",
     },
+    month_column="billing_period",
+    sort_columns=("contract_id",),
 )
 
 # The successes and failures of each monthly run.
@@ -77,6 +79,20 @@ class BillingResult:
         )
         return drafts.unionByName(rejects, allowMissingColumns=True)
 
+    def answers(self) -> DataFrame:
+        """Every order with its invoice as stored and its ``vat_rate``, or why it got none."""
+        drafts = self.invoices.select("id", *ORDER_KEY, "total_kwh", "total_amount", "status")
+        orders = self.quotes.select(*ORDER_KEY, "vat_rate", "reason")
+        return orders.join(drafts, ORDER_KEY, "left").selectExpr(
+            *ORDER_KEY,
+            "id AS invoice_id",
+            "total_kwh",
+            "IF(id IS NULL, NULL, vat_rate) AS vat_rate",
+            "total_amount",
+            "coalesce(status, 'rejected') AS status",
+            f"IF(id IS NULL, coalesce(reason, '{ALREADY_INVOICED.reason}'), NULL) AS reason",
+        )
+
     def union(self, other: BillingResult) -> BillingResult:
         """Both results as one."""
         return BillingResult(self.quotes.union(other.quotes), self.invoices.union(other.invoices))
@@ -105,7 +121,7 @@ def monthly_instalments(
         if instalments > 1:
             orders = orders.where(F.pmod(F.xxhash64("contract_id"), instalments) == instalment)
         quotes = invoicing.quote_invoices(orders, transaction, calculator, [period])
-        result = _store(transaction, quotes, calculator, now)
+        result = _store(transaction, quotes, calculator, now, [period])
         run = {
             "run_at": dates.instant(now),
             "billing_period": F.lit(period),
@@ -134,22 +150,44 @@ def bill_with_rules(
     requests: DataFrame,
     now: datetime,
     rules: Sequence[TariffRule] = STANDARD_RULES,
-    vat: VatRates = STANDARD_VAT,
+    vat: VatRates | DatedVatRates = STANDARD_VAT,
 ) -> BillingResult:
     """:func:`bill_requests` for active contracts, under the given tariff rules and VAT rates."""
     return bill_requests(warehouse, requests, now, replace(STANDARD, rules=rules, vat=vat))
 
 
+def bill_at_dated_vat(
+    warehouse: Warehouse,
+    requests: DataFrame | tuple[int, str],
+    now: datetime,
+    vat_rates: DataFrame,
+    rules: Sequence[TariffRule] = STANDARD_RULES,
+) -> DataFrame:
+    """Bill one ``(contract_id, billing_period)`` or many, each at the VAT rate then in force.
+
+    Returns each distinct request with its invoice as stored, or with the reason why it got none.
+    """
+    if isinstance(requests, tuple):
+        requests = single_request(warehouse.spark, *requests)
+    calculator = invoicing.dated_vat_calculator(vat_rates, rules)
+    return bill_requests(warehouse, requests, now, calculator).answers()
+
+
+def single_request(spark: SparkSession, contract_id: int | str, period: str) -> DataFrame:
+    """A queue of one request."""
+    return spark.sql("SELECT bigint(?) AS contract_id, ? AS billing_period", [contract_id, period])
+
+
 def bill_batch(
     transaction: Transaction, requests: DataFrame, now: datetime, calculator: Calculator
 ) -> BillingResult:
     """Bill requests within a transaction, reading only the months that they ask for."""
     requests = materialize(requests.select(ORDER_KEY))
-    months = INVOICES.months_of(requests)
-    tables = invoicing.narrowed_to(requests, transaction, months)
+    per_month = dict(requests.groupBy(INVOICES.month()).count().collect())
+    months, tables = sorted(per_month), invoicing.narrowed_to(requests, transaction, per_month)
     orders = invoicing.requested_orders(requests, tables, months)
     quotes = invoicing.quote_invoices(orders, tables, calculator, months)
-    return _store(transaction, quotes, calculator, now)
+    return _store(transaction, quotes, calculator, now, months)
 
 
 def backfill(
@@ -165,7 +203,7 @@ def backfill(
     def bill(transaction: Transaction) -> BillingResult:
         orders = invoicing.unbilled_months(transaction, first_period, last_period)
         quotes = invoicing.quote_invoices(orders, transaction, calculator, months)
-        return _store(transaction, quotes, calculator, now)
+        return _store(transaction, quotes, calculator, now, months)
 
     warehouse.copy_in(INVOICES)
     return warehouse.transact(bill)
@@ -198,7 +236,11 @@ def advance_statuses(warehouse: Warehouse, now: datetime, payment_days: int = 30
 
 
 def _store(
-    transaction: Transaction, quotes: DataFrame, calculator: Calculator, now: datetime
+    transaction: Transaction,
+    quotes: DataFrame,
+    calculator: Calculator,
+    now: datetime,
+    months: Sequence[str],
 ) -> BillingResult:
     quotes = with_new_ids(
         transaction, INVOICES, quotes, ORDER_KEY, only="reason IS NULL AND NOT invoiced"
@@ -209,5 +251,6 @@ def _store(
     rejects = quotes.where("reason IS NOT NULL").withColumns(
         {"calculator": F.lit(calculator.name), "rejected_at": dates.instant(now)}
     )
-    append_missing(transaction, BILLING_REJECTS, rejects, [*ORDER_KEY, "calculator", "reason"])
+    key, recorded = [*ORDER_KEY, "calculator", "reason"], transaction.read(BILLING_REJECTS, months)
+    append_missing(transaction, BILLING_REJECTS, rejects, key, recorded)
     return BillingResult(quotes, transaction.append(INVOICES, drafts))

@@ -6,16 +6,18 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import dates
 from wattledger.functions.replies import is_outage
-from wattledger.jobs.sync import OUTBOX, close_attempts
+from wattledger.jobs.sync import EXPORTED_REQUESTS, OUTBOX, close_attempts
 from wattledger.operators.groups import Grouping
+from wattledger.operators.joins import join_spread
 from wattledger.operators.sync import payload_json
-from wattledger.operators.sync_status import RETRY_PAUSE
+from wattledger.operators.sync_status import RETRY_PAUSE, failed_in_outage
 from wattledger.schemas import SYNC_LOG, SYNC_RESPONSES, Table
 from wattledger.session import materialize, stage
 from wattledger.sources.warehouse import Snapshot, Warehouse
@@ -25,11 +27,15 @@ _log = logging.getLogger(__name__)
 # Every reply to every send, including those that led to another try.
 DELIVERY_REPLIES = Table("delivery_replies", SYNC_RESPONSES.columns)
 
-# Takes rows of (request_id, payload as JSON text), and returns at most one reply for each, with
-# the columns of SYNC_RESPONSES. A message that gets no reply stays in the queue.
+# Takes rows of (request_id, payload as JSON text, sends so far), and returns at most one reply for
+# each, with the columns of SYNC_RESPONSES. A message that gets no reply stays in the queue.
 Transport = Callable[[DataFrame], DataFrame]
 
 
+class Undelivered(RuntimeError):
+    """A run that was given a limit reached it with messages still in the queue."""
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """When to send again.
@@ -38,13 +44,15 @@ class RetryPolicy:
         delay: The wait before resending a few failures while the regulator is otherwise well.
         pause: The wait after a pass in which most messages failed. It doubles while that lasts.
         longest_pause: Where the doubling stops.
-        passes: How often one run goes through the queue. What is left waits for the next run.
+        outage_failures: How many logged failures in a row show that the regulator is down.
+        passes: If set, a run fails once it has gone through the queue so often without emptying it.
     """
 
     delay: timedelta = timedelta(seconds=30)
     pause: timedelta = RETRY_PAUSE
     longest_pause: timedelta = timedelta(hours=1)
-    passes: int = 8
+    outage_failures: int = 3
+    passes: int | None = None
 
     def wait_after(self, bad_passes: int) -> timedelta:
         """The wait after so many passes in a row in which most messages failed."""
@@ -53,6 +61,43 @@ class RetryPolicy:
         return self.pause * min(2 ** (bad_passes - 1), self.longest_pause / self.pause)
 
 
+def remaining_pause(
+    log: DataFrame, now: datetime, policy: RetryPolicy = RetryPolicy()
+) -> timedelta:
+    """How much longer the whole queue should rest, judging by the answers logged up to ``now``.
+
+    If the log ends in an outage, the pause runs from its last failure and is as long as the outage
+    has been, within the policy's bounds. That is where doubling would have got to.
+    """
+    answers = log.where("status IN ('success', 'failed')")
+    answers = answers.where(F.col("updated_at") <= dates.instant(now))
+    last_sound = answers.where(~failed_in_outage()).agg(F.max("updated_at")).scalar()
+    since = F.coalesce(F.col("updated_at") > last_sound, F.lit(True))
+    age = F.unix_micros(dates.instant(now)) - F.unix_micros("updated_at")
+    failures, oldest, newest = (
+        answers.where(failed_in_outage() & since).agg(F.count("*"), F.max(age), F.min(age)).first()
+    )
+    if failures < policy.outage_failures:
+        return timedelta(0)
+    pause = min(max(timedelta(microseconds=oldest - newest), policy.pause), policy.longest_pause)
+    return max(pause - timedelta(microseconds=newest), timedelta(0))
+
+
+def delivery_schedule(
+    tables: Snapshot, now: datetime, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """Each attempt that :func:`deliver_outbox` would send, under which message, and when."""
+    pause = remaining_pause(tables.sync_log, now, policy)
+    return _with_outcomes(stage(_waiting_attempts(tables)), tables).select(
+        F.col("id").alias("attempt_id"),
+        "contract_id",
+        F.col("request_id").alias("message_id"),
+        "sends",
+        F.lit(bool(pause)).alias("queue_paused"),
+        dates.instant(now + pause).alias("next_send_at"),
+    )
+
+
 def deliver_outbox(
     warehouse: Warehouse,
     send: Transport,
@@ -61,38 +106,38 @@ def deliver_outbox(
 ) -> DataFrame:
     """Send the payload of each pending attempt until its reply is no outage, then close it.
 
-    Attempts with the same payload, such as double clicks, share one message and its reply.
-    Replies are stored after every pass, and a run that dies is picked up by the next. A payload may
-    then be sent again, which is harmless: the regulator answers with the existing registration.
+    Attempts with the same payload, such as double clicks, share one message and its reply. After
+    every pass the replies are stored, the answered attempts closed and new ones taken up, so a
+    message that keeps failing holds back no other. A run that dies is picked up by the next. A
+    payload may then be sent again, which is harmless: the regulator answers with its registration.
 
-    Returns the attempts that were waiting, as they now stand, with their number of ``sends``.
+    Returns the attempts that were waiting at the start, as they now stand, with their ``sends``.
+
+    Raises:
+        Undelivered: If the policy limits the passes, and messages are left after the last.
     """
-    attempts = stage(_waiting_attempts(warehouse.snapshot()))
-    messages = attempts.where("id = request_id").select("request_id", "payload")
-    queue = _unanswered(messages, warehouse.read(DELIVERY_REPLIES))
-    waiting, bad_passes = queue.count(), 0
-    for number in range(policy.passes):
-        if waiting == 0:
-            break
-        if number > 0:
+    at_start = stage(_waiting_attempts(warehouse.snapshot()))
+    queue = _close_answered(warehouse, at_start)
+    waiting, passes, bad_passes = queue.count(), 0, 0
+    while waiting:
+        if passes == policy.passes:
+            raise Undelivered(f"{waiting} messages are still queued after {passes} passes")
+        if passes:
             sleep(policy.wait_after(bad_passes).total_seconds())
-        queue = _unanswered(queue, _send_and_record(warehouse, send, queue))
-        sent, waiting = waiting, queue.count()
+        _send_and_record(warehouse, send, queue)
+        queue = _close_answered(warehouse, stage(_waiting_attempts(warehouse.snapshot())))
+        sent, waiting, passes = waiting, queue.count(), passes + 1
         bad_passes = bad_passes + 1 if 2 * waiting > sent else 0
-        _log.info("Pass %d: %d of %d messages are still undelivered", number + 1, waiting, sent)
-
-    replies = warehouse.read(DELIVERY_REPLIES).join(messages, "request_id", "left_semi")
-    outcomes = attempts.join(stage(_outcomes(replies)), "request_id", "left")
-    answers = outcomes.where("answer IS NOT NULL").select("id", "answer.*")
-    close_attempts(warehouse, answers.drop("request_id").withColumnRenamed("id", "request_id"))
-    sends = outcomes.selectExpr("id", "coalesce(sends, 0) AS sends")
+        _log.info("Pass %d: %d of %d messages are still undelivered", passes, waiting, sent)
+    sends = _with_outcomes(at_start, warehouse.snapshot()).select("id", "sends")
     return warehouse.read(SYNC_LOG).join(sends, "id")
 
 
 def _waiting_attempts(tables: Snapshot) -> DataFrame:
     """Each pending attempt's ``id`` and ``payload``, and the ``request_id`` it is sent under."""
     pending = tables.sync_log.where("status = 'pending'")
-    exported = tables.read(OUTBOX, SYNC_LOG.months_of(pending)).select(
+    keys = tables.read(EXPORTED_REQUESTS).join(pending, F.expr("request_id = id"), "left_semi")
+    exported = tables.read(OUTBOX, OUTBOX.months_of(keys)).select(
         F.col("request_id").alias("id"), "contract_id", payload_json().alias("payload")
     )
     return Grouping(pending, ["contract_id"]).apply(
@@ -101,19 +146,31 @@ def _waiting_attempts(tables: Snapshot) -> DataFrame:
     )
 
 
-def _send_and_record(warehouse: Warehouse, send: Transport, queue: DataFrame) -> DataFrame:
+def _send_and_record(warehouse: Warehouse, send: Transport, queue: DataFrame) -> None:
     # Sending happens outside the transaction, which would repeat it after a conflict.
     replies = materialize(send(queue))
-    return warehouse.transact(lambda transaction: transaction.append(DELIVERY_REPLIES, replies))
-
-
-def _unanswered(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    return messages.join(replies.where(~is_outage()), "request_id", "left_anti")
-
-
-def _outcomes(replies: DataFrame) -> DataFrame:
-    """Per message, its number of ``sends`` and its first ``answer`` that was no outage."""
-    answered_at = F.when(~is_outage(), F.col("responded_at"))
-    return replies.groupBy("request_id").agg(
-        F.count("*").alias("sends"), F.min_by(F.struct("*"), answered_at).alias("answer")
+    warehouse.transact(lambda transaction: transaction.append(DELIVERY_REPLIES, replies))
+
+
+def _close_answered(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
+    """Close those of the attempts that have an answer, and return the messages of the others."""
+    outcomes = stage(_with_outcomes(attempts, warehouse.snapshot()))
+    answers = outcomes.where("answer IS NOT NULL").selectExpr("id AS request_id", "answer.*")
+    if not answers.isEmpty():
+        close_attempts(warehouse, answers)
+    unanswered = outcomes.where("answer IS NULL AND id = request_id")
+    return unanswered.select("request_id", "payload", "sends")
+
+
+def _with_outcomes(attempts: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add the number of ``sends`` of each attempt's message, and its first sound ``answer``."""
+    answer = F.struct("responded_at", "http_status", "body", "error")
+    first_answer = F.min_by(answer, F.when(~is_outage(), F.col("responded_at")))
+    outcomes = (
+        tables.read(DELIVERY_REPLIES)
+        .join(attempts.where("id = request_id"), "request_id", "left_semi")
+        .groupBy("request_id")
+        .agg(F.count("*").alias("sends"), first_answer.alias("answer"))
     )
+    joined = join_spread(attempts, stage(outcomes), ["request_id"], ["id"], "left")
+    return joined.fillna({"sends": 0})

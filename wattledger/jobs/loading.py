@@ -6,7 +6,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from wattledger.jobs.writes import upsert
 from wattledger.operators.control_totals import control_totals
 from wattledger.schemas import READINGS, SPOT_PRICES, Table
 from wattledger.sources import spot_feed
@@ -19,12 +18,13 @@ _ROWS_PER_EXPORT_FILE = 1_000_000
 
 
 def load_spot_prices(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
-    """Store the usable prices, and return every document's price and whether it was usable.
+    """Make the usable prices the stored ones; return each document's price and if it was usable.
 
-    A month whose document is unusable keeps the price that an earlier load gave it.
+    A month whose document is unusable or absent loses any earlier price. Its indexed contracts are
+    then refused, rather than billed from a figure that the feed no longer stands behind.
     """
     prices = spot_feed.usable_prices(documents)
-    warehouse.transact(lambda transaction: upsert(transaction, SPOT_PRICES, prices, ["spot_month"]))
+    warehouse.transact(lambda transaction: transaction.replace(SPOT_PRICES, prices))
     return spot_feed.parse_spot_documents(documents)
 
 
@@ -58,7 +58,7 @@ def store_readings_by_month(
 
 
 def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> None:
-    """Rewrite, sorted, each month that is spread over ``min_folders`` or more. No row changes."""
+    """Rewrite each month of ``min_folders`` or more folders, sorted and without old versions."""
 
     def rewrite(transaction: Transaction) -> None:
         if table.month_column is None:
@@ -67,6 +67,7 @@ def compact(warehouse: Warehouse, table: Table, min_folders: int = 2) -> None:
             folders = transaction.months(table)
             months = [month for month, count in folders.items() if count >= min_folders]
         if months != []:
-            transaction.replace(table, transaction.read(table, months), months, sort=True)
+            rows = table.current(transaction.read(table, months))
+            transaction.replace(table, rows, months, sort=True)
 
     warehouse.transact(rewrite)

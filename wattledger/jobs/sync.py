@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,11 @@ from wattledger.functions.amounts import KWH
 from wattledger.jobs.writes import append_missing, upsert
 from wattledger.operators import sync
 from wattledger.operators.numbering import assign_ids
+from wattledger.operators.sync_repeats import guard_requests
 from wattledger.operators.sync_status import RETRY_PAUSE, sync_retry_backlog
 from wattledger.schemas import SYNC_LOG, Table
-from wattledger.session import materialize
+from wattledger.session import materialize, stage
+from wattledger.sources.pruning import Extent
 from wattledger.sources.warehouse import Transaction, Warehouse
 
 _REQUEST = {"request_id": "bigint", "requested_at": "timestamp", "contract_id": "bigint"}
@@ -37,10 +38,27 @@ OUTBOX = Table(
     file_format="json",
 )
 
+# The keys of the outbox, which can be searched without parsing its JSON.
+EXPORTED_REQUESTS = Table("exported_sync_requests", _REQUEST, month_column="requested_at")
+
 REFUSED_REQUESTS = Table(
     "refused_sync_requests", {**_REQUEST, "result_code": "int"}, month_column="requested_at"
 )
 
+# What each caller of a guarded run was told.
+SYNC_ANSWERS = Table(
+    "sync_answers",
+    {
+        **_REQUEST,
+        "outcome": "string",
+        "refusal_code": "int",
+        "attempt_id": "bigint",
+        "sync_status": "string",
+        "external_id": "string",
+    },
+    month_column="requested_at",
+)
+
 # Like the sync log, but a closed attempt is a second row instead of a change to the first.
 SYNC_JOURNAL = Table("sync_journal", SYNC_LOG.columns, month_column="created_at")
 
@@ -48,6 +66,9 @@ SYNC_JOURNAL = Table("sync_journal", SYNC_LOG.columns, month_column="created_at"
 # that request ids will not grow into.
 RETRY_IDS_ABOVE = 10**15
 
+# How far from its request's time an attempt that another system logged may be stamped.
+_LOGGING_DELAY = timedelta(minutes=5)
+
 
 def run_sync(warehouse: Warehouse, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Accept the requests, apply the replies, and return the answer to each request."""
@@ -56,28 +77,62 @@ def run_sync(warehouse: Warehouse, requests: DataFrame, responses: DataFrame) ->
     return sync.sync_request_results(admission, warehouse.read(SYNC_LOG))
 
 
-def accept_requests(transaction: Transaction, requests: DataFrame) -> DataFrame:
-    """Log a pending attempt and export a payload for each admitted request; record the refused.
+def run_guarded_sync(warehouse: Warehouse, requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Like :func:`run_sync`, but sends nothing for a contract that is registered or being sent.
 
-    All of it commits together, so no payload is ever out without its attempt. Requests that were
-    accepted before add nothing. Returns each distinct request with its ``result_code``.
+    Each caller is answered once, in ``SYNC_ANSWERS``. Returns the stored answers to ``requests``.
+    """
+
+    def accept(transaction: Transaction) -> None:
+        admission = stage(sync.admit_with_payloads(sync.parse_sync_requests(requests), transaction))
+        admitted = admission.where(sync.IS_ADMITTED).select(*_REQUEST)
+        decisions = guard_requests(admitted, responses, transaction.sync_log)
+        answers = stage(
+            admission.join(decisions, "request_id", "left")
+            .fillna({"outcome": "refused"})
+            .withColumn("refusal_code", F.expr(f"IF({sync.IS_ADMITTED}, NULL, result_code)"))
+        )
+        sent = answers.where("outcome = 'sent'")
+        append_missing(transaction, SYNC_LOG, sync.open_sync_attempts(sent), ["id"])
+        _export(transaction, sent)
+        append_missing(transaction, SYNC_ANSWERS, answers, ["request_id"])
+
+    warehouse.transact(accept)
+    answers = warehouse.read(SYNC_ANSWERS).join(requests, "request_id", "semi")
+    sent = answers.where("outcome = 'sent'")
+    close_attempts(warehouse, responses.join(sent, "request_id", "semi"))
+    return answers.drop("requested_at")
+
+
+def accept_requests(
+    transaction: Transaction, requests: DataFrame, search_whole_log: bool = True
+) -> DataFrame:
+    """Give each admitted request an attempt and a payload unless it has them; record the refused.
+
+    All of it commits together, so no payload is ever out without its attempt. Copies of a request
+    share its time, so stored rows are looked for only around the requests' times; attempts too,
+    unless ``search_whole_log``. Returns each distinct request with its ``result_code``.
     """
     parsed = sync.parse_sync_requests(requests)
-    admission = materialize(sync.admit_sync_requests(parsed, transaction))
-    months = OUTBOX.months_of(admission)
-    refused = admission.where(f"NOT {sync.IS_ADMITTED}")
-    append_missing(transaction, REFUSED_REQUESTS, refused, ["request_id"], months)
-    attempts = sync.open_sync_attempts(admission.where(sync.IS_ADMITTED))
-    opened = append_missing(transaction, SYNC_LOG, attempts, ["id"], months)
-    to_send = opened.selectExpr("id AS request_id", "created_at AS requested_at", "contract_id")
-    _export(transaction, to_send, months)
-    return admission
+    admission = materialize(sync.admit_with_payloads(parsed, transaction))
+    extent = Extent.of(admission, "requested_at", _LOGGING_DELAY)
+    admitted, refused = admission.where(sync.IS_ADMITTED), admission.where("result_code != 200")
+    refused_before = extent.read(transaction, REFUSED_REQUESTS)
+    append_missing(transaction, REFUSED_REQUESTS, refused, ["request_id"], refused_before)
+    logged = None if search_whole_log else extent.read(transaction, SYNC_LOG)
+    append_missing(transaction, SYNC_LOG, sync.open_sync_attempts(admitted), ["id"], logged)
+    _export(transaction, admitted, extent.read(transaction, EXPORTED_REQUESTS))
+    return admission.drop("payload")
 
 
 def write_outbox(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Export the payload of each admitted request that has none yet, and return those added."""
-    parsed = sync.parse_sync_requests(requests)
-    return warehouse.transact(lambda transaction: _export(transaction, parsed, months=None))
+
+    def export(transaction: Transaction) -> DataFrame:
+        parsed = sync.parse_sync_requests(requests)
+        return _export(transaction, sync.regulator_payloads(parsed, transaction))
+
+    return warehouse.transact(export)
 
 
 def close_attempts(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -146,7 +201,7 @@ def requeue_failed(
             sync.regulator_payloads(due, transaction), log, ["contract_id"], above=RETRY_IDS_ABOVE
         ).withColumns({"request_id": F.col("id"), "requested_at": dates.instant(now)})
         attempts = transaction.append(SYNC_LOG, sync.open_sync_attempts(retries))
-        exported = transaction.append(OUTBOX, retries).selectExpr("request_id AS id", "payload")
+        exported = _append_to_outbox(transaction, retries).selectExpr("request_id AS id", "payload")
         return attempts.join(exported, "id").join(retries.select("id", "failed_attempt_id"), "id")
 
     warehouse.copy_in(SYNC_LOG)
@@ -154,7 +209,14 @@ def requeue_failed(
 
 
 def _export(
-    transaction: Transaction, requests: DataFrame, months: Collection[str] | None
+    transaction: Transaction, payloads: DataFrame, exported: DataFrame | None = None
 ) -> DataFrame:
-    payloads = sync.regulator_payloads(requests, transaction)
-    return append_missing(transaction, OUTBOX, payloads, ["request_id"], months)
+    """Add and return the payloads that the outbox lacks, judging by its keys or those given."""
+    exported = transaction.read(EXPORTED_REQUESTS) if exported is None else exported
+    return _append_to_outbox(transaction, payloads.join(exported, "request_id", "left_anti"))
+
+
+def _append_to_outbox(transaction: Transaction, payloads: DataFrame) -> DataFrame:
+    added = transaction.append(OUTBOX, payloads)
+    transaction.append(EXPORTED_REQUESTS, added)
+    return added

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import xor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import dates
-from wattledger.functions.amounts import KWH_TOTAL
+from wattledger.functions.amounts import KWH, KWH_TOTAL
+from wattledger.jobs.writes import append_missing
 from wattledger.operators.usage import monthly_usage
 from wattledger.schemas import Table
 from wattledger.sources.warehouse import Transaction, Warehouse
@@ -29,31 +26,37 @@ MONTHLY_USAGE = Table(
     month_column="month_key",
 )
 
+# The readings that the totals hold, so that none is added twice.
+MERGED_READINGS = Table(
+    "merged_readings",
+    {"id": "bigint", "contract_id": "bigint", "reading_date": "date", "kwh_consumed": KWH},
+    month_column="reading_date",
+    sort_columns=("id",),
+)
+
+_DELIVERIES = "usage deliveries"
+
 
 def merge_monthly_usage(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Add a delivery of readings to the stored usage; return the table with an ``action`` per row.
 
-    Only the months that the readings are dated in are rewritten. A delivery is recognised by a
-    fingerprint of its reading ids, so merging it again changes nothing. Different deliveries must
-    not share readings.
+    A reading is known by its id and counts once, however deliveries repeat, split or overlap.
+    Only the months that gain a reading are rewritten.
     """
-    fingerprints = (
-        arrivals.groupBy(F.trunc("reading_date", "month").alias("month"))
-        .agg(F.bit_xor(F.xxhash64("id")).alias("fingerprint"))
-        .select(dates.month_key("month"), "fingerprint")
-    )
-    by_month = dict(fingerprints.collect())
-    delivery = reduce(xor, by_month.values(), 0)
-    added = monthly_usage(arrivals).selectExpr(
-        "contract_id", "month_key", "total_month_kwh AS total_kwh", "reading_count", "true AS new"
-    )
+    offered = MERGED_READINGS.conform(arrivals)
+    offered_months = MERGED_READINGS.months_of(offered)
 
-    def merge(transaction: Transaction) -> None:
-        if not transaction.claim(f"usage delivery {delivery}"):
-            return
+    def merge(transaction: Transaction) -> int:
+        delivery = (transaction.progress(_DELIVERIES) or 0) + 1
+        transaction.claim(_DELIVERIES, delivery)
+        known = transaction.read(MERGED_READINGS, offered_months)
+        distinct = offered.dropDuplicates(["id"])
+        new = append_missing(transaction, MERGED_READINGS, distinct, ["id"], known)
+        months = MERGED_READINGS.months_of(new)
+        added = monthly_usage(new).withColumnRenamed("total_month_kwh", "total_kwh")
         merged = (
-            transaction.read(MONTHLY_USAGE, by_month)
-            .unionByName(added, allowMissingColumns=True)
+            transaction.read(MONTHLY_USAGE, months)
+            .unionByName(added.withColumn("new", F.lit(True)), allowMissingColumns=True)
             .groupBy("contract_id", "month_key")
             .agg(
                 F.sum("total_kwh").alias("total_kwh"),
@@ -62,9 +65,10 @@ def merge_monthly_usage(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
                 F.expr("sum(IF(new, reading_count, 0)) AS added_readings"),
             )
         )
-        transaction.replace(MONTHLY_USAGE, merged.withColumn("delivery", F.lit(delivery)), by_month)
+        transaction.replace(MONTHLY_USAGE, merged.withColumn("delivery", F.lit(delivery)), months)
+        return delivery
 
-    warehouse.transact(merge)
+    delivery = warehouse.transact(merge)
     return warehouse.read(MONTHLY_USAGE).selectExpr(
         "contract_id",
         "month_key",

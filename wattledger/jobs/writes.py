@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ def append_missing(
     table: Table,
     rows: DataFrame,
     key: Sequence[str],
-    months: Collection[str] | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Append and return the rows whose key is not stored, looking only in ``months`` if given."""
-    stored = transaction.read(table, months)
+    """Append and return the rows whose key is not in the table, or in its part ``stored``."""
+    stored = transaction.read(table) if stored is None else stored
     return transaction.append(table, rows.join(stored, list(key), "left_anti"))
 
 

@@ -14,6 +14,8 @@ from wattledger.operators.groups import Grouping, with_group_totals
 from wattledger.operators.terms import with_client, with_tariff
 from wattledger.sources.tables import Tables
 
+_ISSUED_ON = "date(coalesce(issued_at, created_at))"
+
 _AGE_BUCKETS = {
     "amount_0_30": "age <= 30",
     "amount_31_60": "age BETWEEN 31 AND 60",
@@ -95,10 +97,9 @@ def revenue_rollup(tables: Tables) -> DataFrame:
 
 def receivables_aging(tables: Tables, today: date) -> DataFrame:
     """What each client still owes, split by the days since the invoices were issued."""
-    issued_on = F.coalesce("issued_at", "created_at").cast("date")
     by_contract = (
         tables.invoices.where("status IN ('issued', 'overdue')")
-        .withColumn("age", F.datediff(F.lit(today), issued_on))
+        .withColumn("age", F.datediff(F.lit(today), F.expr(_ISSUED_ON)))
         .groupBy("contract_id")
         .agg(
             F.count("*").alias("open_invoices"),
@@ -126,7 +127,8 @@ def due_status_changes(tables: Tables, now: datetime, payment_days: int = 30) ->
 
     A draft is issued once its month is over, unless it needs a person's attention: it lacks a
     total, its contract is unknown, or the contract has another invoice for that month. An issued
-    invoice becomes overdue when more than ``payment_days`` have passed since the day of issue.
+    invoice for a positive amount becomes overdue when more than ``payment_days`` have passed since
+    the day of issue or, if that is unknown, of creation.
     """
     invoices, period = tables.invoices, F.col("billing_period")
     only_ones = (
@@ -141,8 +143,8 @@ def due_status_changes(tables: Tables, now: datetime, payment_days: int = 30) ->
         .join(only_ones, "id", "left_semi")
         .withColumn("issued_at", dates.wall_clock(now))
     )
-    last_day_to_pay = F.date_add(F.col("issued_at").cast("date"), payment_days)
-    unpaid = invoices.where("status = 'issued'").where(last_day_to_pay < now.date())
+    debts = invoices.where("status = 'issued' AND total_amount > 0")
+    unpaid = debts.where(F.date_add(F.expr(_ISSUED_ON), payment_days) < now.date())
     return to_issue.unionByName(unpaid).withColumns(
         {
             "old_status": F.col("status"),

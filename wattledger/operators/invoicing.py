@@ -6,9 +6,10 @@ null if it does not exist. Refusals are rows too, so one bad contract never stop
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wattledger.functions import dates, tariffs
 from wattledger.functions.amounts import KWH, MONEY, to_cents
 from wattledger.functions.choice import first_match
 from wattledger.functions.tariffs import TariffRule
-from wattledger.functions.vat import NO_VAT, STANDARD_VAT, VatRates
+from wattledger.functions.vat import NO_VAT, STANDARD_VAT, DatedVatRates, VatRates
 from wattledger.operators import pricing
 from wattledger.operators.joins import broadcast_limit, without_keys
 from wattledger.operators.terms import (
@@ -29,6 +30,7 @@ from wattledger.operators.terms import (
 )
 from wattledger.operators.usage import contract_totals, period_consumption
 from wattledger.schemas import INVOICES, OTHER_MONTH, READINGS
+from wattledger.sources.pruning import MAX_LISTED_IDS, may_share_contract
 from wattledger.sources.tables import Tables
 
 ORDER_KEY = ["contract_id", "billing_period"]
@@ -54,7 +56,10 @@ NOT_CONFIGURED = Guard("TARIFF_NOT_CONFIGURED", "price_per_kwh + fixed_monthly I
 NEGATIVE_CONSUMPTION = Guard("NEGATIVE_CONSUMPTION", "total_kwh < 0", 50005)
 NOT_FOUND = Guard("CONTRACT_NOT_FOUND", "status IS NULL")
 UNKNOWN_TARIFF = Guard("UNKNOWN_TARIFF", "rule_name IS NULL")
-NO_SPOT_PRICE = Guard("SPOT_PRICE_MISSING", "net IS NULL AND spot_price IS NULL")
+BAD_PERIOD = Guard("BAD_PERIOD", "month IS NULL")
+NO_SPOT_PRICE = Guard("SPOT_PRICE_MISSING", "lacks_input AND needs_spot AND spot_price IS NULL")
+# Any other gap in a formula's inputs, such as a discount that the tariff does not have.
+NO_INPUT = Guard("TARIFF_NOT_CONFIGURED", "lacks_input AND kwh IS NOT NULL", 50004)
 OVERFLOW = Guard("AMOUNT_OVERFLOW", "billed_kwh IS NULL OR total_amount IS NULL")
 
 ELIGIBILITY_GUARDS = (
@@ -64,7 +69,7 @@ ELIGIBILITY_GUARDS = (
     NEGATIVE_CONSUMPTION,
     NOT_CONFIGURED,
 )
-_PRICING_GUARDS = (NOT_CONFIGURED, UNKNOWN_TARIFF, NO_SPOT_PRICE, OVERFLOW)
+_PRICING_GUARDS = (NOT_CONFIGURED, UNKNOWN_TARIFF, NO_SPOT_PRICE, NO_INPUT, OVERFLOW)
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,7 @@ class Calculator:
 
     name: str
     rules: Sequence[TariffRule]
-    vat: VatRates
+    vat: VatRates | DatedVatRates
     guards: Sequence[Guard]
 
 
@@ -91,26 +96,45 @@ STANDARD = Calculator("rules", tariffs.STANDARD_RULES, STANDARD_VAT, (NOT_ACTIVE
 CALCULATORS = (LINEAR, LEGACY, STANDARD)
 
 
-def narrowed_to(requests: DataFrame, tables: Tables, months: Collection[str]) -> Tables:
-    """``tables`` without the readings and invoices that no request asks about, if that is cheap.
+def dated_vat_calculator(
+    vat_rates: DataFrame, rules: Sequence[TariffRule] = tariffs.STANDARD_RULES
+) -> Calculator:
+    """Like ``STANDARD`` at the VAT rate then in force. Gives every order an invoice or a reason."""
+    guards = (BAD_PERIOD, NOT_ACTIVE, ALREADY_INVOICED, *_PRICING_GUARDS)
+    return Calculator("dated", rules, DatedVatRates(vat_rates), guards)
 
-    A short list of requests is broadcast to filter the two large tables as they are scanned, so
-    a small batch shuffles little. With a long one, their months are aggregated whole instead.
+
+def narrowed_to(requests: DataFrame, tables: Tables, per_month: Mapping[str, int]) -> Tables:
+    """``tables`` without the readings and invoices that no request asks about, where that is cheap.
+
+    ``per_month`` counts the requests. Those of the least requested months are broadcast, as many
+    as the session allows, to filter the two large tables as they are scanned. The other months
+    are aggregated whole.
     """
-    if requests.count() * _REQUEST_BYTES > broadcast_limit(tables.spark):
+    sparsest_first, limit = sorted(per_month, key=per_month.get), broadcast_limit(tables.spark)
+    sizes = accumulate(per_month[month] * _REQUEST_BYTES for month in sparsest_first)
+    sparse = [month for month, size in zip(sparsest_first, sizes) if size <= limit]
+    if not sparse:
         return tables
+    dense = sparsest_first[len(sparse) :]
     month = dates.period_start(F.col("billing_period"))
-    keys = requests.select("contract_id", month, F.xxhash64("billing_period"))
+    keys = requests.where(INVOICES.in_months(sparse))
+    keys = keys.select("contract_id", month, F.xxhash64("billing_period"))
     wanted = F.broadcast(keys.toDF("wanted_contract", "wanted_month", "wanted_period"))
     of_contract = F.expr("contract_id = wanted_contract")
     of_period = {
         READINGS: F.expr("trunc(reading_date, 'month') = wanted_month"),
         INVOICES: F.expr("xxhash64(billing_period) = wanted_period"),
     }
+    is_short = sum(per_month[month] for month in sparse) <= MAX_LISTED_IDS
+    listed = may_share_contract(keys) if is_short else F.lit(True)
+    narrowed = tables
     for table, in_period in of_period.items():
-        rows = tables.read(table, months).join(wanted, of_contract & in_period, "left_semi")
-        tables = tables.replacing(table, rows)
-    return tables
+        rows = tables.read(table, sparse).where(listed)
+        rows = rows.join(wanted, of_contract & in_period, "left_semi")
+        whole = tables.read(table, dense) if dense else table.empty(tables.spark)
+        narrowed = narrowed.replacing(table, rows.union(whole))
+    return narrowed
 
 
 def requested_orders(
@@ -160,7 +184,7 @@ def quote_invoices(
     calculator: Calculator = STANDARD,
     months: Collection[str] | None = None,
 ) -> DataFrame:
-    """Give each order its ``total_kwh`` and ``total_amount``, or else a ``reason`` and its code.
+    """Give each order its two totals and its ``vat_rate``, or else a ``reason`` and its code.
 
     ``months``, if given, must cover the orders; other months' readings are then not read.
     """
@@ -169,6 +193,7 @@ def quote_invoices(
         "tariff_id",
         "invoiced",
         "billed_kwh AS total_kwh",
+        "IF(reason IS NULL, rate, NULL) AS vat_rate",
         "total_amount",
         "reason",
         "error_code",
@@ -253,7 +278,7 @@ def _gather_facts(
         facts = period_consumption(orders, readings)
         with_spot_price = partial(pricing.with_spot_price, period_column="billing_period")
     facts = with_tariff(facts, tables)
-    if calculator.vat.by_country:
+    if isinstance(calculator.vat, DatedVatRates) or calculator.vat.by_country:
         facts = with_client(facts, tables)
     if NO_SPOT_PRICE in calculator.guards:
         facts = with_spot_price(facts, tables.spot_prices)
@@ -261,8 +286,19 @@ def _gather_facts(
 
 
 def _decide(facts: DataFrame, calculator: Calculator) -> DataFrame:
-    rated = pricing.rate_with_rules(facts, calculator.rules)
-    priced = pricing.apply_vat(rated, calculator.vat).withColumns(
+    rules, vat = calculator.rules, calculator.vat
+    rated = pricing.rate_with_rules(facts, rules).withColumns(
+        {
+            "month": dates.period_start(F.col("billing_period")),
+            "lacks_input": F.isnull("net") & tariffs.lacks_input(rules),
+            "needs_spot": tariffs.needs_spot_price(rules),
+        }
+    )
+    if isinstance(vat, DatedVatRates):
+        taxed = pricing.apply_dated_vat(rated, vat.rates, vat.default)
+    else:
+        taxed = pricing.apply_vat(rated, vat)
+    priced = taxed.withColumns(
         {"billed_kwh": F.col("kwh").try_cast(KWH), "total_amount": to_cents(F.col("gross"), MONEY)}
     )
     totals = ("billed_kwh", "total_amount")

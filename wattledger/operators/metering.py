@@ -20,6 +20,19 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
     These are copies sent under a new id, and estimates for a day that also has a real reading.
     """
+    return _redundancies(readings).drop("several_meters")
+
+
+def surplus_readings(readings: DataFrame) -> DataFrame:
+    """``(id, reason)`` of the repeated readings that can safely be removed.
+
+    Different smart-meter values on one day mean several meters, two of which may well agree.
+    """
+    safe = _redundancies(readings).where("several_meters IS NOT TRUE")
+    return safe.selectExpr("reading_id AS id", "finding AS reason")
+
+
+def _redundancies(readings: DataFrame) -> DataFrame:
     # Only a hot contract can have a hot day, and contracts are far cheaper to count than days.
     busiest = Grouping(readings, ["contract_id"]).hot_rows(readings)
     days = Grouping(busiest, ["contract_id", "reading_date"])
@@ -27,8 +40,14 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
 
 def _redundant_readings(readings: DataFrame, days: Groups) -> DataFrame:
-    first_real = F.expr("min(IF(source IN ('smart_meter', 'manual'), id, NULL))")
-    counted = days.totals(readings, first_real_id=first_real, day_count=F.count("*"))
+    metered = F.expr("IF(source = 'smart_meter', kwh_consumed, NULL)")
+    counted = days.totals(
+        readings,
+        first_real_id=F.expr("min(IF(source IN ('smart_meter', 'manual'), id, NULL))"),
+        day_count=F.count("*"),
+        least_metered=F.min(metered),
+        most_metered=F.max(metered),
+    )
     compared = days.totals(
         counted.where("day_count > 1"), ["kwh_consumed", "source"], first_equal_id=F.min("id")
     )
@@ -41,6 +60,7 @@ def _redundant_readings(readings: DataFrame, days: Groups) -> DataFrame:
         "kwh_consumed",
         "IF(first_equal_id < id, 'repeat', 'replaced_estimate') AS finding",
         "IF(first_equal_id < id, first_equal_id, first_real_id) AS other_id",
+        "least_metered < most_metered AS several_meters",
     )
 
 

@@ -61,33 +61,48 @@ _Probes = Callable[[_Row], Iterator[_Probe]]
 
 def check_columns(tables: Tables) -> DataFrame:
     """Missing ``required`` values, text that is ``too_long`` and decimal ``overflow``."""
-
-    def probes(row: _Row) -> Iterator[_Probe]:
-        rules = CONSTRAINTS[row.table]
-        for name in rules.required:
-            given = row.has(name) if name in rules.defaults else "true"
-            yield _Probe("required", name, f"{row.value(name)} IS NULL AND {given}")
-        for name, width in rules.widths.items():
-            yield _Probe("too_long", name, f"length({row.value(name)}) > {width}")
-        for name in rules.decimals:
-            value = F.expr(row.value(name))
-            is_number = is_plain_decimal(value) if row.staged else value.isNotNull()
-            fits = value.try_cast(row.table.columns[name]).isNotNull()
-            yield _Probe("overflow", name, is_number & ~fits)
-
-    return _staged_hits(tables, probes).unionByName(_stored_hits(tables, probes)).select(_FINDING)
+    hits = _staged_hits(tables, _column_probes).unionByName(_stored_hits(tables, _column_probes))
+    return hits.select(_FINDING)
 
 
 def check_domains(tables: Tables) -> DataFrame:
     """Statuses and sources that are not exactly one of the allowed values."""
+    hits = _staged_hits(tables, _domain_probes).unionByName(_stored_hits(tables, _domain_probes))
+    return hits.selectExpr(*_FINDING, "detail AS found_value")
 
-    def probes(row: _Row) -> Iterator[_Probe]:
-        for name, allowed in CONSTRAINTS[row.table].allowed.items():
-            value = F.expr(row.value(name))
-            yield _Probe("domain", name, ~value.isin(*allowed), detail=value)
 
-    hits = _staged_hits(tables, probes).unionByName(_stored_hits(tables, probes))
-    return hits.selectExpr(*_FINDING, "detail AS found_value")
+def breaks_column_rule(table: Table) -> Column:
+    """Whether :func:`check_columns` would report a stored row of the table."""
+    return _is_picked(table, _column_probes)
+
+
+def breaks_domain(table: Table) -> Column:
+    """Whether :func:`check_domains` would report a stored row of the table."""
+    return _is_picked(table, _domain_probes)
+
+
+def _is_picked(table: Table, probes: _Probes) -> Column:
+    return first_match(((probe.condition, True) for probe in probes(_Row(table, False))), False)
+
+
+def _column_probes(row: _Row) -> Iterator[_Probe]:
+    rules = CONSTRAINTS[row.table]
+    for name in rules.required:
+        given = row.has(name) if name in rules.defaults else "true"
+        yield _Probe("required", name, f"{row.value(name)} IS NULL AND {given}")
+    for name, width in rules.widths.items():
+        yield _Probe("too_long", name, f"length({row.value(name)}) > {width}")
+    for name in rules.decimals:
+        value = F.expr(row.value(name))
+        is_number = is_plain_decimal(value) if row.staged else value.isNotNull()
+        fits = value.try_cast(row.table.columns[name]).isNotNull()
+        yield _Probe("overflow", name, is_number & ~fits)
+
+
+def _domain_probes(row: _Row) -> Iterator[_Probe]:
+    for name, allowed in CONSTRAINTS[row.table].allowed.items():
+        value = F.expr(row.value(name))
+        yield _Probe("domain", name, ~value.isin(*allowed), detail=value)
 
 
 def check_unique(tables: Tables) -> DataFrame:

@@ -30,6 +30,13 @@ _REFUSALS = {
 }
 _COMPLETED = "Sync process completed for contract "
 
+_PAYLOAD = """struct(fiscal_id AS nif,
+                     cups,
+                     struct(street, city, postal_code) AS supply_address,
+                     tariff_code,
+                     string(start_date) AS start_date,
+                     estimated_annual_kwh) AS payload"""
+
 
 def parse_sync_requests(requests: DataFrame) -> DataFrame:
     """Each distinct request with the ``contract_id`` in its body; null unless a non-zero integer.
@@ -46,11 +53,23 @@ def parse_sync_requests(requests: DataFrame) -> DataFrame:
 
 def admit_sync_requests(parsed: DataFrame, tables: Tables) -> DataFrame:
     """Add ``result_code``: 200 if admitted, else why not. The contract's status plays no role."""
-    markets = with_client(all_contracts(tables), tables).selectExpr(
-        "contract_id", f"({IS_REGULATED}) IS TRUE AS regulated"
-    )
+    return _admit(parsed, with_client(all_contracts(tables), tables))
+
+
+def admit_with_payloads(parsed: DataFrame, tables: Tables) -> DataFrame:
+    """Like :func:`admit_sync_requests`, with each known contract's ``payload`` from the same join.
+
+    Only the contracts asked for are joined to their clients and tariffs.
+    """
+    asked = all_contracts(tables).join(parsed.select("contract_id").distinct(), "contract_id")
+    return _admit(parsed, with_tariff(with_client(asked, tables), tables), _PAYLOAD)
+
+
+def _admit(parsed: DataFrame, terms: DataFrame, *extra: str) -> DataFrame:
+    markets = terms.selectExpr("contract_id", f"({IS_REGULATED}) IS TRUE AS regulated", *extra)
     return parsed.join(markets, "contract_id", "left").selectExpr(
         *parsed.columns,
+        *markets.columns[2:],
         """CASE WHEN contract_id IS NULL THEN 400
                 WHEN regulated IS NULL THEN 404
                 WHEN NOT regulated THEN 422
@@ -71,16 +90,8 @@ def regulated_contracts(tables: Tables) -> DataFrame:
 
 def regulator_payloads(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose ``contract_id`` is regulated, each with the ``payload`` that registers it."""
-    payloads = with_tariff(regulated_contracts(tables), tables).selectExpr(
-        "contract_id",
-        """struct(fiscal_id AS nif,
-                  cups,
-                  struct(street, city, postal_code) AS supply_address,
-                  tariff_code,
-                  string(start_date) AS start_date,
-                  estimated_annual_kwh) AS payload""",
-    )
-    return rows.join(payloads, "contract_id")
+    terms = with_tariff(regulated_contracts(tables), tables)
+    return rows.join(terms.selectExpr("contract_id", _PAYLOAD), "contract_id")
 
 
 def payload_json() -> Column:

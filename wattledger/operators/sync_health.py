@@ -66,7 +66,7 @@ def sync_outage_windows(
 def request_outcomes(
     admitted: DataFrame, facts: DataFrame, timeout: timedelta = REPLY_TIMEOUT
 ) -> DataFrame:
-    """Each request's ``outcome``: ``timed_out`` unless it was answered within ``timeout``.
+    """Add each request's ``outcome``: ``timed_out`` unless it was answered within ``timeout``.
 
     The regulator's clock may be behind, so a reply counts as far before its request as after.
     """
@@ -75,9 +75,7 @@ def request_outcomes(
     return admitted.join(
         facts.withColumnRenamed("request_id", "answers"), in_time, "left"
     ).selectExpr(
-        "request_id",
-        "contract_id",
-        "requested_at",
+        *admitted.columns,
         """CASE WHEN success THEN 'success'
                 WHEN NOT success THEN 'failed'
                 ELSE 'timed_out' END AS outcome""",

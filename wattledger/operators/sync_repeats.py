@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wattledger.functions import dates
 from wattledger.operators.graphs import reachable_nodes
 from wattledger.operators.groups import Grouping, Groups, per_group
+from wattledger.operators.joins import join_spread
+from wattledger.operators.sync import classify_sync_responses
 from wattledger.session import materialize, stage
 
 LOCK_TIMEOUT = timedelta(minutes=5)
@@ -57,6 +59,55 @@ def sync_lock_admission(
     request is linked to the one that would take over from it, and the holders are whatever those
     links lead to from a request that nothing could have blocked.
     """
+    return _lock_holders(admitted, responses, timeout).drop("requested_at")
+
+
+def guard_requests(
+    admitted: DataFrame, responses: DataFrame, log: DataFrame, timeout: timedelta = LOCK_TIMEOUT
+) -> DataFrame:
+    """Each request's ``outcome`` under both guards: ``already_synced``, ``locked`` or ``sent``.
+
+    ``attempt_id`` names the success, the lock's holder or the request itself. Successes come from
+    the log and from the requests sent before. A contract stays registered once it is, so its
+    requests obey the lock alone up to its first success, and all later ones are already synced.
+    """
+    verdicts = classify_sync_responses(responses).select(
+        "request_id", "responded_at", "status", "external_id"
+    )
+    verdicts = stage(verdicts.distinct())
+    turns = stage(_lock_holders(admitted, verdicts, timeout).join(verdicts, "request_id", "left"))
+
+    def place(at: str, request_id: str = "bigint(NULL)", after: bool = False) -> str:
+        return f"struct({at} AS at, {request_id} AS request_id, {after} AS after)"
+
+    # A reply may be stamped before its request, but cannot affect that one or earlier ones.
+    own_place = f"greatest({place('responded_at')}, {place(*_REQUEST_ORDER, after=True)})"
+    logged, succeeded = log.where("status = 'success'"), "acquired AND status = 'success'"
+    successes = logged.selectExpr("contract_id", f"{place('updated_at')} AS place").union(
+        turns.where(succeeded).selectExpr("contract_id", own_place)
+    )
+    firsts = stage(successes.groupBy("contract_id").agg(F.min("place").alias("registered_from")))
+    is_late = F.expr(f"({place(*_REQUEST_ORDER)} >= registered_from) IS TRUE")
+    turns = join_spread(turns, firsts, ["contract_id"], ["request_id"], "left")
+    turns = stage(turns.withColumn("late", is_late).drop("registered_from"))
+
+    renamed = {"request_id": "id", "responded_at": "updated_at"}
+    sent_successes = turns.where(f"{succeeded} AND NOT late").withColumnsRenamed(renamed)
+    synced = already_synced_requests(
+        turns.where("late").select("contract_id", *_REQUEST_ORDER),
+        logged.unionByName(sent_successes, allowMissingColumns=True),
+    ).selectExpr("request_id", "'already_synced' AS outcome", "attempt_id", "external_id")
+    contested = turns.where("NOT late").selectExpr(
+        "request_id",
+        "IF(acquired, 'sent', 'locked') AS outcome",
+        "holder_request_id AS attempt_id",
+        "IF(acquired, coalesce(status, 'pending'), NULL) AS sync_status",
+        "IF(acquired, external_id, NULL) AS external_id",
+    )
+    return contested.unionByName(synced, allowMissingColumns=True)
+
+
+def _lock_holders(admitted: DataFrame, responses: DataFrame, timeout: timedelta) -> DataFrame:
     deadline = dates.later_by("requested_at", timeout)
     holds = materialize(
         admitted.join(
@@ -112,6 +163,7 @@ def _with_holder(decided: DataFrame, contracts: Groups) -> DataFrame:
             "acquired",
             "holder.request_id AS holder_request_id",
             "holder.released_at AS released_at",
+            "requested_at",
         )
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import dates
@@ -51,16 +51,20 @@ def contract_sync_status(log: DataFrame) -> DataFrame:
     )
 
 
+def failed_in_outage() -> Column:
+    """Whether an attempt met a server error or, having no HTTP status, a transport error."""
+    http_status = F.col("http_status")
+    return F.expr("status = 'failed'") & (http_status.isNull() | is_server_error(http_status))
+
+
 def sync_retry_backlog(log: DataFrame, now: datetime, pause: timedelta = RETRY_PAUSE) -> DataFrame:
     """Unregistered contracts whose latest attempt failed in an outage at least ``pause`` ago.
 
-    A failure without an HTTP status was a transport error. Other failures, such as a refused
-    payload, would only fail again.
+    Other failures, such as a refused payload, would only fail again.
     """
-    http_status = F.col("http_status")
-    outage = F.expr("status = 'failed'") & (http_status.isNull() | is_server_error(http_status))
+    retry_at = dates.later_by("updated_at", pause)
     return (
-        log.withColumns({"outage": outage, "retry_at": dates.later_by("updated_at", pause)})
+        log.withColumns({"outage": failed_in_outage(), "retry_at": retry_at})
         .groupBy("contract_id")
         .agg(
             F.expr("max(struct(created_at, id, http_status, retry_at, outage)) AS latest"),

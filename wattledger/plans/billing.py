@@ -44,6 +44,13 @@ def rule_invoices(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) ->
     return result.quotes.selectExpr(*_QUOTE, "id IS NOT NULL AS appended")
 
 
+def dated_vat_billing(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
+    """Bill the queued requests at the VAT rate then in force; list each one's invoice or reason."""
+    warehouse = trial_warehouse(spark, sf_dir)
+    inputs = warehouse.inputs
+    return billing.bill_at_dated_vat(warehouse, inputs.billing_requests, now, inputs.vat_rates)
+
+
 def nightly_load_and_bill(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Load spot prices, contract changes and new readings, then bill last month."""
     return nightly.load_and_bill(trial_warehouse(spark, sf_dir), now)

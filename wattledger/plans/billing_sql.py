@@ -18,12 +18,12 @@ _ERROR_CODE = """CASE reason WHEN 'CONTRACT_NOT_ACTIVE' THEN 50001
                              WHEN 'NEGATIVE_CONSUMPTION' THEN 50005 END"""
 
 
-def _quotes(orders: str, gross: str, guards: str) -> str:
+def _quotes(orders: str, gross: str, guards: str, rate: str = "vat_rate") -> str:
     return f"""
     WITH {PRICING},
     facts AS (
         SELECT o.*, terms.* EXCLUDE (contract_id), spot, usage.kwh AS metered,
-               coalesce(usage.kwh, 0) AS kwh,
+               coalesce(usage.kwh, 0) AS kwh, {rate} AS rate,
                EXISTS (FROM invoices i WHERE i.contract_id = o.contract_id
                                          AND i.billing_period = o.billing_period) AS invoiced
         FROM ({orders}) o
@@ -36,7 +36,7 @@ def _quotes(orders: str, gross: str, guards: str) -> str:
                     THEN 'AMOUNT_OVERFLOW' END AS reason,
                reason IS NULL AND NOT invoiced AS appended
         FROM facts)
-    SELECT contract_id, billing_period, tariff_id, metered, reason, appended,
+    SELECT contract_id, billing_period, tariff_id, metered, reason, appended, rate,
            IF(reason IS NULL, kwh, NULL)::DECIMAL(12,3) AS total_kwh,
            IF(reason IS NULL, amount, NULL)::DECIMAL(10,2) AS total_amount,
            IF(reason IS NULL, 'draft', 'rejected') AS status,
@@ -80,6 +80,20 @@ LEGACY_INVOICES = f"SELECT {_QUOTE}, appended FROM ({_legacy_quotes(_REQUESTED)}
 
 RULE_INVOICES = f"SELECT {_QUOTE}, appended FROM ({_rule_quotes(_REQUESTED)})"
 
+_DATED_RATE = """coalesce(
+    (SELECT arg_max(v.rate, valid_from) FROM vat_rates v WHERE v.country = terms.country
+        AND valid_from <= TRY_CAST(o.billing_period || '-01' AS DATE)), 0.21)"""
+
+_DATED_GUARDS = f"""
+    WHEN NOT regexp_full_match(billing_period, '[0-9]{{4}}-(0[1-9]|1[0-2])') THEN 'BAD_PERIOD'
+    {_NOT_ACTIVE} WHEN invoiced THEN 'ALREADY_INVOICED' {_family_guards(FAMILY)}"""
+
+DATED_VAT_BILLING = f"""
+    SELECT contract_id, billing_period, invoice_id, total_kwh,
+           IF(reason IS NULL, rate, NULL)::DECIMAL(5,4) AS vat_rate, total_amount, status, reason
+    FROM ({_quotes(_REQUESTED, f"{NET} * (1 + rate)", _DATED_GUARDS, _DATED_RATE)})
+"""
+
 NIGHTLY_LOAD_AND_BILL = f"""
     WITH merged AS ({UPSERT_CONTRACTS}),
     arrived AS (FROM ({imported_readings("merged")}) WHERE outcome = 'ACCEPTED'),
@@ -122,7 +136,9 @@ REFRESH_DRAFT_INVOICES = f"""
 
 ADVANCE_INVOICE_STATUSES = """
     SELECT id, contract_id, billing_period, status AS old_status, 'overdue' AS status, issued_at
-    FROM invoices WHERE status = 'issued' AND DATE '2026-03-15' - issued_at::DATE > 30
+    FROM invoices
+    WHERE status = 'issued' AND total_amount > 0
+      AND DATE '2026-03-15' - coalesce(issued_at, created_at)::DATE > 30
     UNION ALL
     SELECT id, contract_id, billing_period, status, 'issued', TIMESTAMP '2026-03-15 12:00:00'
     FROM (FROM invoices QUALIFY count(*) OVER (PARTITION BY contract_id, billing_period) = 1)

@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.jobs import corrections
 from wattledger.operators import metering, supply_points
-from wattledger.plans.common import AS_OF, Source, tables_in
+from wattledger.plans.common import AS_OF, Source, tables_in, trial_warehouse
 
 
 def repeated_readings(spark: SparkSession, sf_dir: Source) -> DataFrame:
@@ -25,6 +26,11 @@ def readings_outside_contract(spark: SparkSession, sf_dir: Source) -> DataFrame:
     return supply_points.readings_outside_contract(tables_in(spark, sf_dir))
 
 
+def correct_meter_readings(spark: SparkSession, sf_dir: Source) -> DataFrame:
+    """Remove error values and copies, move strays to their contract, and show monthly changes."""
+    return corrections.correct_readings(trial_warehouse(spark, sf_dir))
+
+
 def reading_outliers(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Readings whose use per day is far from normal for their contract."""
     return metering.reading_outliers(tables_in(spark, sf_dir).readings)

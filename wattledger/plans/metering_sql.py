@@ -41,6 +41,37 @@ READINGS_OUTSIDE_CONTRACT = """
     WHERE reading_date NOT BETWEEN own.start_date AND coalesce(own.end_date, DATE 'infinity')
 """
 
+CORRECT_METER_READINGS = f"""
+    WITH measured AS (FROM meter_readings WHERE kwh_consumed != 999999999.999),
+    placed AS (
+        SELECT m.* REPLACE (coalesce(covering_contract_id, m.contract_id) AS contract_id),
+               covering_contract_id
+        FROM measured m LEFT JOIN ({READINGS_OUTSIDE_CONTRACT}) ON reading_id = id),
+    several_meters AS (
+        SELECT contract_id, reading_date FROM placed WHERE source = 'smart_meter'
+        GROUP BY ALL HAVING count(DISTINCT kwh_consumed) > 1),
+    repeats AS (WITH meter_readings AS (FROM placed) FROM ({REPEATED_READINGS})),
+    clean AS (
+        FROM placed WHERE id NOT IN (
+            SELECT reading_id
+            FROM repeats ANTI JOIN several_meters USING (contract_id, reading_date))),
+    earlier AS (
+        SELECT contract_id, strftime(reading_date, '%Y-%m') AS month_key, count(*) AS readings,
+               sum(kwh_consumed) AS kwh,
+               sum(kwh_consumed) FILTER (id NOT IN (SELECT id FROM clean)) AS removed
+        FROM meter_readings GROUP BY ALL),
+    later AS (
+        SELECT contract_id, strftime(reading_date, '%Y-%m') AS month_key, count(*) AS readings,
+               sum(kwh_consumed) AS kwh, count(covering_contract_id) AS moved
+        FROM clean GROUP BY ALL)
+    SELECT contract_id, month_key, coalesce(earlier.readings, 0) AS raw_count,
+           coalesce(earlier.kwh, 0)::DECIMAL(22,3) AS raw_kwh,
+           coalesce(later.readings, 0) AS clean_count,
+           coalesce(later.kwh, 0)::DECIMAL(22,3) AS clean_kwh, coalesce(moved, 0) AS moved_in,
+           coalesce(removed, 0)::DECIMAL(22,3) AS removed_kwh
+    FROM earlier FULL JOIN later USING (contract_id, month_key)
+"""
+
 READING_OUTLIERS = """
     WITH spans AS (
         SELECT contract_id, reading_date, reading_date - lag(reading_date) OVER (

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.jobs import publishing
 from wattledger.operators import quality
-from wattledger.plans.common import Source, tables_in
+from wattledger.plans.common import Source, tables_in, trial_warehouse
 
 
 def check_columns(spark: SparkSession, sf_dir: Source) -> DataFrame:
@@ -26,3 +27,8 @@ def check_unique(spark: SparkSession, sf_dir: Source) -> DataFrame:
 def check_references(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Rows that refer to a client, tariff or contract that does not exist."""
     return quality.check_references(tables_in(spark, sf_dir))
+
+
+def publish_valid_tables(spark: SparkSession, sf_dir: Source) -> DataFrame:
+    """Store the six tables with every rule kept, and list the rows repaired or quarantined."""
+    return publishing.publish_valid_tables(trial_warehouse(spark, sf_dir))

@@ -117,3 +117,43 @@ CHECK_UNIQUE = f"""
                AS sharing_rows
     FROM keyed WHERE first_part IS NOT NULL AND second_part IS NOT NULL QUALIFY sharing_rows > 1
 """
+
+
+def _judged(table: str, unique: str = "id") -> str:
+    """A common table ``<table>_judged`` of each row's ``id``, ``fault`` and ``new_value``."""
+
+    def own(rules: dict) -> dict:
+        return {name.split(".")[1]: v for name, v in rules.items() if name.split(".")[0] == table}
+
+    required = own(dict.fromkeys(_NEVER_NULL + _NOT_NULL_IF_GIVEN))
+    bad_column = [f"{name} IS NULL" for name in required]
+    bad_column += [f"length({name}) > {width}" for name, width in own(_WIDTHS).items()]
+    rows, bad_domain = f"SELECT *, NULL::VARCHAR AS new_value FROM {table}", "false"
+    for name, outside in own(_OUTSIDE_LISTS).items():
+        tidy, bad_domain = f"lower(trim({name}, ' '))", outside.replace("text", name)
+        rows = f"SELECT * REPLACE ({tidy} AS {name}), nullif({tidy}, {name}) new_value FROM {table}"
+    references = [
+        f"WHEN {name} NOT IN (SELECT id FROM {parent}_judged WHERE {counts}) THEN '{fault}'"
+        for fault, counts in (("NO_PARENT", "true"), ("PARENT_QUARANTINED", "fault IS NULL"))
+        for name, parent in own(_PARENTS).items()
+    ]
+    return f"""{table}_judged AS (
+        SELECT '{table}' AS table_name, id, new_value,
+               IF(flaw IS NULL AND id > min(id) OVER (PARTITION BY flaw, {unique}),
+                  'DUPLICATE', flaw) AS fault
+        FROM (SELECT *, CASE WHEN {" OR ".join(bad_column)} THEN 'BAD_COLUMN'
+                             WHEN {bad_domain} THEN 'BAD_DOMAIN' {" ".join(references)} END AS flaw
+              FROM ({rows})))"""
+
+
+PUBLISH_VALID_TABLES = f"""
+    WITH {_judged("energy_clients", "fiscal_id")}, {_judged("tariffs", "code")},
+         {_judged("contracts")}, {_judged("meter_readings")},
+         {_judged("invoices", "contract_id, billing_period")}, {_judged("sync_log")}
+    SELECT table_name, id AS row_id, coalesce(fault, 'REPAIRED') AS outcome,
+           IF(fault IS NULL, new_value, NULL) AS new_value
+    FROM (FROM energy_clients_judged UNION ALL FROM tariffs_judged UNION ALL FROM contracts_judged
+          UNION ALL FROM meter_readings_judged UNION ALL FROM invoices_judged
+          UNION ALL FROM sync_log_judged)
+    WHERE coalesce(fault, new_value) IS NOT NULL
+"""

@@ -58,7 +58,7 @@ def collapse_repeat_requests(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Collapse each burst of requests for one contract, such as double clicks, into its first."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _REQUESTS, partial(requests.stream_request_bursts, warehouse))
-    return requests.kept_requests(warehouse.snapshot())
+    return requests.kept_requests(warehouse.snapshot()).drop("closed")
 
 
 def stream_sync_outcomes(spark: SparkSession, sf_dir: Source) -> DataFrame:
@@ -73,18 +73,18 @@ def stream_sync_error_rate(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Count the replies in five-minute slots, and flag those in which the queue should pause."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _RESPONSES, partial(replies.stream_sync_error_rate, warehouse))
-    return warehouse.read(replies.REPLY_SLOTS)
+    return replies.stored_slots(warehouse.snapshot())
 
 
 def stream_monthly_usage(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Keep each contract's monthly consumption and latest reading current as readings arrive."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _READINGS, partial(usage.stream_monthly_usage, warehouse))
-    return warehouse.read(usage.LIVE_USAGE).drop("last_reading_id")
+    return usage.live_usage(warehouse.snapshot()).drop("last_reading_id")
 
 
 def stream_discount_alerts(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Tell, as readings arrive, on which day each indexed contract earns its volume discount."""
     warehouse = trial_warehouse(spark, sf_dir)
     replay(warehouse.inputs, _READINGS, partial(usage.stream_discount_alerts, warehouse))
-    return warehouse.read(usage.DISCOUNT_ALERTS)
+    return usage.discount_alerts(warehouse.snapshot())

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.jobs import delivery
 from wattledger.jobs import sync as jobs
 from wattledger.operators import sync, sync_health, sync_repeats, sync_status
 from wattledger.plans.common import AS_OF, Source, tables_in, trial_warehouse
@@ -19,6 +21,13 @@ def regulator_sync_run(spark: SparkSession, sf_dir: Source) -> DataFrame:
     return jobs.run_sync(warehouse, inputs.sync_requests, inputs.sync_responses)
 
 
+def guarded_sync_run(spark: SparkSession, sf_dir: Source) -> DataFrame:
+    """The whole sync, sending nothing for a contract that is registered or still being sent."""
+    warehouse = trial_warehouse(spark, sf_dir)
+    inputs = warehouse.inputs
+    return jobs.run_guarded_sync(warehouse, inputs.sync_requests, inputs.sync_responses)
+
+
 def write_outbox(spark: SparkSession, sf_dir: Source) -> DataFrame:
     """Export each admitted request's payload, and list the payloads read back from the outbox."""
     warehouse = trial_warehouse(spark, sf_dir)
@@ -75,6 +84,14 @@ def requeue_failed_syncs(spark: SparkSession, sf_dir: Source, now: datetime = AS
     )
 
 
+def sync_retry_delivery(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
+    """Queue the failed syncs and waiting requests, and list what is to be sent and from when."""
+    warehouse = trial_warehouse(spark, sf_dir)
+    retries = jobs.requeue_failed(warehouse, now).selectExpr("id attempt_id", "failed_attempt_id")
+    warehouse.transact(partial(jobs.accept_requests, requests=warehouse.inputs.sync_requests))
+    return delivery.delivery_schedule(warehouse.snapshot(), now).join(retries, "attempt_id", "left")
+
+
 def expire_sync_attempts(spark: SparkSession, sf_dir: Source, now: datetime = AS_OF) -> DataFrame:
     """Fail the attempts that have had no reply for a day, so that they can be retried."""
     warehouse = trial_warehouse(spark, sf_dir)

@@ -202,3 +202,67 @@ SYNC_OUTAGE_WINDOWS = f"""
     FROM bad ASOF JOIN starts ON slot_start >= started_at
     GROUP BY started_at HAVING sum(bad.outage_replies) >= 3
 """
+
+GUARDED_SYNC_RUN = f"""
+    WITH RECURSIVE {SYNC},
+    turns AS MATERIALIZED (
+        SELECT request_id, contract_id, requested_at, verdict, number,
+               least(responded_at, requested_at + INTERVAL 5 MINUTE) AS done,
+               IF(verdict = 'success', responded_at, NULL) AS succeeds_at,
+               row_number() OVER (PARTITION BY contract_id ORDER BY requested_at, request_id)
+                   AS turn
+        FROM admitted LEFT JOIN replies USING (request_id)),
+    walk(contract_id, turn, outcome, holder, released_at, registered_at) AS (
+        SELECT DISTINCT contract_id, 0::BIGINT, '', NULL::BIGINT, NULL::TIMESTAMPTZ,
+               (SELECT min(updated_at) FROM sync_log l
+                WHERE l.contract_id = turns.contract_id AND status = 'success')
+        FROM turns
+        UNION ALL
+        SELECT t.contract_id, t.turn,
+               CASE WHEN registered_at <= requested_at THEN 'already_synced'
+                    WHEN released_at > requested_at THEN 'locked'
+                    ELSE 'sent' END AS decided,
+               IF(decided = 'sent', request_id, holder),
+               IF(decided = 'sent', done, released_at),
+               IF(decided = 'sent', least(registered_at, succeeds_at), registered_at)
+        FROM walk JOIN turns t ON t.contract_id = walk.contract_id AND t.turn = walk.turn + 1),
+    decided AS (FROM walk JOIN turns USING (contract_id, turn)),
+    successes AS (
+        SELECT contract_id, updated_at, id, external_id FROM sync_log WHERE status = 'success'
+        UNION ALL
+        SELECT contract_id, succeeds_at, request_id, number FROM decided WHERE outcome = 'sent')
+    SELECT request_id, contract_id, outcome, NULL::INT AS refusal_code,
+           IF(outcome = 'already_synced', latest.id, holder) AS attempt_id,
+           IF(outcome = 'sent', coalesce(verdict, 'pending'), NULL) AS sync_status,
+           CASE outcome WHEN 'sent' THEN number
+                        WHEN 'already_synced' THEN latest.external_id END AS external_id
+    FROM (SELECT *, (SELECT max(struct_pack(updated_at, id, external_id)) FROM successes s
+                     WHERE s.contract_id = d.contract_id AND updated_at <= requested_at) AS latest
+          FROM decided d)
+    UNION ALL
+    SELECT request_id, contract_id, 'refused', result_code, NULL, NULL, NULL
+    FROM admission WHERE result_code != 200
+"""
+
+SYNC_RETRY_DELIVERY = f"""
+    WITH {SYNC},
+    queued AS (
+        SELECT attempt_id, contract_id, failed_attempt_id FROM ({REQUEUE_FAILED_SYNCS})
+        UNION ALL
+        SELECT request_id, contract_id, NULL FROM admitted
+        WHERE request_id NOT IN (SELECT id FROM sync_log WHERE status != 'pending')),
+    answers AS (
+        SELECT epoch_us(updated_at) - epoch_us(TIMESTAMPTZ '2026-03-15 12:00:00+00') AS moment,
+               status = 'failed' AND coalesce(http_status, 500) // 100 = 5 AS outage
+        FROM sync_log WHERE status IN ('success', 'failed') AND moment <= 0),
+    rest AS (
+        SELECT least(greatest(max(moment) - min(moment), 300000000), 3600000000) AS pause,
+               IF(count(*) >= 3, greatest(max(moment) + pause, 0), 0) AS micros
+        FROM answers WHERE moment > ALL (SELECT moment FROM answers WHERE NOT outage))
+    SELECT attempt_id, contract_id, min(attempt_id) OVER (PARTITION BY contract_id) AS message_id,
+           0::BIGINT AS sends, (SELECT micros > 0 FROM rest) AS queue_paused,
+           TIMESTAMPTZ '2026-03-15 12:00:00+00' + to_microseconds((SELECT micros FROM rest))
+               AS next_send_at,
+           failed_attempt_id
+    FROM queued
+"""

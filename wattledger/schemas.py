@@ -49,6 +49,10 @@ class Table:
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return rows.selectExpr(*casts)
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Those of the stored ``rows`` that still count: all, unless the table keeps versions."""
+        return rows
+
     def month(self) -> Column:
         """The month under which a row is filed."""
         column, data_type = F.col(self.month_column), self.columns[self.month_column]

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from wattledger.schemas import SYNC_RESPONSES
+from wattledger.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class HttpTransport:
         timeout: Seconds to wait for each call.
         patience: After this many outage replies in a row, a connection leaves the rest of its
             messages in the queue for the next pass instead of adding to the regulator's trouble.
+            The least-tried messages go first, so those left over are the first of that pass.
     """
 
     url: str
@@ -36,8 +38,10 @@ class HttpTransport:
     opener: Callable = urlopen
 
     def __call__(self, messages: DataFrame) -> DataFrame:
+        ship_package(messages.sparkSession)
         spread = messages.repartition(self.connections, "request_id")
-        return spread.mapInPandas(self._post_all, SYNC_RESPONSES.ddl)
+        in_turn = spread.sortWithinPartitions("sends", "request_id")
+        return in_turn.mapInPandas(self._post_all, SYNC_RESPONSES.ddl)
 
     def _post_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         outages = 0

@@ -2,6 +2,6 @@
 
 Readings come months late and queues redeliver after days, and none of it may be dropped or
 counted twice. No watermark could therefore bound Spark's state store. So these jobs keep their
-state in the tables they maintain, filed by month, and a batch reads and rewrites only the months
-that its rows fall in.
+state in the tables they maintain. A batch reads them through filters on its own times or
+contracts, and only ever appends: the rows that are new, and new versions of those it changes.
 """

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.functions import dates
 from wattledger.jobs.writes import append_missing
 from wattledger.operators import sync, sync_health
 from wattledger.schemas import Table
-from wattledger.session import materialize
+from wattledger.sources.pruning import Extent
 from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
 from wattledger.streaming.runner import start_stream
+from wattledger.streaming.versions import VersionedTable
 
 _REPLY_FACTS = {
     "request_id": "bigint",
@@ -28,7 +28,7 @@ _REPLY_FACTS = {
 COUNTED_REPLIES = Table("counted_replies", _REPLY_FACTS, month_column="responded_at")
 MATCHABLE_REPLIES = Table("matchable_replies", _REPLY_FACTS, month_column="responded_at")
 
-REPLY_SLOTS = Table(
+REPLY_SLOTS = VersionedTable(
     "reply_slots",
     {
         "slot_start": "timestamp",
@@ -38,19 +38,26 @@ REPLY_SLOTS = Table(
         "pause_queue": "boolean",
     },
     month_column="slot_start",
+    key=("slot_start",),
+    version="replies",
 )
 
-_OUTCOME = {
-    "request_id": "bigint",
-    "contract_id": "bigint",
-    "requested_at": "timestamp",
-    "outcome": "string",
-    "http_status": "int",
-    "latency_micros": "bigint",
-}
-# An answer is final and only ever appended. Just the few unanswered requests get rewritten.
-ANSWERED_REQUESTS = Table("answered_sync_requests", _OUTCOME, month_column="requested_at")
-WAITING_REQUESTS = Table("waiting_sync_requests", _OUTCOME, month_column="requested_at")
+# A request that is not answered at once is stored twice: as timed out, and then with its answer.
+SYNC_OUTCOMES = VersionedTable(
+    "sync_outcomes",
+    {
+        "request_id": "bigint",
+        "contract_id": "bigint",
+        "requested_at": "timestamp",
+        "outcome": "string",
+        "http_status": "int",
+        "latency_micros": "bigint",
+        "answered": "boolean",
+    },
+    month_column="requested_at",
+    key=("request_id",),
+    version="answered",
+)
 
 
 def stream_sync_outcomes(
@@ -75,32 +82,28 @@ def stream_sync_outcomes(
 
 def stored_outcomes(tables: Snapshot) -> DataFrame:
     """One outcome per admitted request so far, answered or not."""
-    return tables.read(ANSWERED_REQUESTS).unionByName(tables.read(WAITING_REQUESTS))
+    return SYNC_OUTCOMES.current(tables.read(SYNC_OUTCOMES)).drop("answered")
 
 
 def _match(transaction: Transaction, batch: DataFrame, timeout: timedelta) -> None:
-    months = _months_around(batch, timeout)
+    # A row's copies share its time, and its partner is within the timeout of it.
+    extent = Extent.of(batch, "at", timeout)
     requests = batch.where("request IS NOT NULL").select("request.*")
     facts = sync_health.reply_facts(batch.where("reply IS NOT NULL").select("reply.*"))
-    append_missing(transaction, MATCHABLE_REPLIES, facts, ["request_id"], months)
+    known = extent.read(transaction, MATCHABLE_REPLIES)
+    new = append_missing(transaction, MATCHABLE_REPLIES, facts, ["request_id"], known)
 
     arrived = sync.admitted_requests(requests, transaction)
-    waiting = (
-        arrived.join(transaction.read(ANSWERED_REQUESTS, months), "request_id", "left_anti")
-        .unionByName(transaction.read(WAITING_REQUESTS, months).select(arrived.columns))
-        .distinct()
+    unanswered = (
+        arrived.unionByName(extent.read(transaction, SYNC_OUTCOMES), allowMissingColumns=True)
+        .groupBy("request_id")
+        .agg(*(F.max(name).alias(name) for name in ("contract_id", "requested_at", "answered")))
+        .where("answered IS NOT TRUE")
     )
-    replies = transaction.read(MATCHABLE_REPLIES, months)
-    outcomes = materialize(sync_health.request_outcomes(waiting, replies, timeout))
-    transaction.append(ANSWERED_REQUESTS, outcomes.where("outcome != 'timed_out'"))
-    transaction.replace(WAITING_REQUESTS, outcomes.where("outcome = 'timed_out'"), months)
-
-
-def _months_around(batch: DataFrame, timeout: timedelta) -> set[str]:
-    """The months within ``timeout`` of any row, under one of which its partner must be filed."""
-    ends = [dates.utc_date(dates.later_by("at", shift)) for shift in (-timeout, timeout)]
-    spans = batch.select(*map(dates.month_key, ends)).distinct().collect()
-    return {month for first, last in spans for month in dates.periods_between(first, last)}
+    outcomes = sync_health.request_outcomes(unanswered, known.union(new), timeout)
+    is_answered = F.col("outcome") != "timed_out"
+    changed = outcomes.where(is_answered | F.isnull("answered"))
+    transaction.append(SYNC_OUTCOMES, changed.withColumn("answered", is_answered))
 
 
 def stream_sync_error_rate(
@@ -110,20 +113,28 @@ def stream_sync_error_rate(
     min_outage_replies: int = 2,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep five-minute reply counts in ``REPLY_SLOTS``, flagging slots that call for a pause."""
+    """Keep five-minute reply counts, flagging those that call for a pause: :func:`stored_slots`."""
     pause = f"outage_replies >= {min_outage_replies:d} AND {sync_health.MOSTLY_OUTAGES}"
     counts = ("replies", "successes", "outage_replies")
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
-        months = COUNTED_REPLIES.months_of(batch)
-        facts = sync_health.reply_facts(batch)
-        new = append_missing(transaction, COUNTED_REPLIES, facts, ["request_id"], months)
+        extent = Extent.of(batch, "responded_at", sync_health.SLOT_LENGTH)
+        facts, known = sync_health.reply_facts(batch), extent.read(transaction, COUNTED_REPLIES)
+        new = append_missing(transaction, COUNTED_REPLIES, facts, ["request_id"], known)
+        stored = REPLY_SLOTS.current(extent.read(transaction, REPLY_SLOTS))
         slots = (
             sync_health.reply_slots(new)
-            .unionByName(transaction.read(REPLY_SLOTS, months), allowMissingColumns=True)
+            .withColumn("changed", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy("slot_start")
-            .agg(*(F.sum(name).alias(name) for name in counts))
+            .agg(*(F.sum(name).alias(name) for name in counts), F.max("changed").alias("changed"))
+            .where("changed")
         )
-        transaction.replace(REPLY_SLOTS, slots.withColumn("pause_queue", F.expr(pause)), months)
+        transaction.append(REPLY_SLOTS, slots.withColumn("pause_queue", F.expr(pause)))
 
     return start_stream(warehouse, "sync_error_rate", responses.drop("body"), count, every)
+
+
+def stored_slots(tables: Snapshot) -> DataFrame:
+    """Each slot with a reply so far, as it now stands."""
+    return REPLY_SLOTS.current(tables.read(REPLY_SLOTS))

@@ -15,9 +15,10 @@ from wattledger.jobs.writes import append_missing
 from wattledger.operators import sync
 from wattledger.operators.sync_repeats import BURST_GAP, collapse_repeat_requests
 from wattledger.schemas import Table
-from wattledger.session import materialize
+from wattledger.sources.pruning import Extent
 from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
 from wattledger.streaming.runner import start_stream
+from wattledger.streaming.versions import VersionedTable
 
 _BURST = {
     "request_id": "bigint",
@@ -26,8 +27,15 @@ _BURST = {
     "last_at": "timestamp",
     "request_count": "bigint",
 }
-OPEN_BURSTS = Table("open_request_bursts", _BURST)
-CLOSED_BURSTS = Table("closed_request_bursts", _BURST, month_column="last_at")
+# A burst that grows, or joins another, is stored again as absorbed, beside the burst it became.
+BURSTS = VersionedTable(
+    "request_bursts",
+    {**_BURST, "absorbed": "boolean"},
+    month_column="last_at",
+    key=("request_id", "request_count"),
+    version="absorbed",
+    deleted="absorbed",
+)
 COLLAPSED_REQUESTS = Table(
     "collapsed_requests",
     {"request_id": "bigint", "requested_at": "timestamp", "contract_id": "bigint"},
@@ -42,7 +50,8 @@ def stream_sync_requests(
     warehouse: Warehouse, requests: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Log and export each admitted request once, and record each refused one with its code."""
-    return start_stream(warehouse, "sync_requests", requests, accept_requests, every)
+    accept = partial(accept_requests, search_whole_log=False)
+    return start_stream(warehouse, "sync_requests", requests, accept, every)
 
 
 def stream_request_bursts(
@@ -55,44 +64,40 @@ def stream_request_bursts(
 ) -> StreamingQuery:
     """Keep the first request of each burst; read them with :func:`kept_requests`.
 
-    A burst stays open until a request comes more than ``gap`` plus ``lateness`` after its end, and
-    a batch is merged with the open bursts only. A request that is later still is not dropped: it
-    costs a rewrite of the closed bursts from its month on.
+    A burst stays open until a request comes more than ``gap`` plus ``lateness`` after its end. A
+    request that is later still is not dropped: it revises the closed bursts that it touches.
     """
     collapse = partial(_collapse, gap=gap, lateness=lateness)
     return start_stream(warehouse, "request_bursts", requests, collapse, every)
 
 
 def kept_requests(tables: Snapshot) -> DataFrame:
-    """One row per burst so far, closed or open."""
-    return tables.read(CLOSED_BURSTS).unionByName(tables.read(OPEN_BURSTS))
+    """One row per burst so far, and whether it is ``closed``."""
+    closed_before = tables.progress(_CLOSING) or 0
+    bursts = BURSTS.current(tables.read(BURSTS)).drop("absorbed")
+    return bursts.withColumn("closed", F.unix_micros("last_at") < closed_before)
 
 
 def _collapse(
     transaction: Transaction, requests: DataFrame, gap: timedelta, lateness: timedelta
 ) -> None:
-    reach = dates.later_by(F.min("requested_at"), -gap)
-    reaches_back_to, first_month, newest = requests.agg(
-        F.unix_micros(reach),
-        dates.month_key(dates.utc_date(reach)),
-        F.unix_micros(F.max("requested_at")),
-    ).first()
-    if newest is None:
+    extent = Extent.of(requests, "requested_at", gap)
+    if not extent.spans:
         return
-
-    def within_reach(table: Table) -> list[str]:
-        return [month for month in transaction.months(table) if month >= first_month]
-
-    parsed, seen_in = sync.parse_sync_requests(requests), within_reach(COLLAPSED_REQUESTS)
-    new = append_missing(transaction, COLLAPSED_REQUESTS, parsed, ["request_id"], seen_in)
-
-    closed_before = transaction.progress(_CLOSING)
-    is_too_late = closed_before is not None and reaches_back_to < closed_before
-    reopened = within_reach(CLOSED_BURSTS) if is_too_late else []
-    earlier = transaction.read(OPEN_BURSTS).union(transaction.read(CLOSED_BURSTS, reopened))
-    bursts = materialize(collapse_repeat_requests(new, gap, earlier))
-
+    parsed, known = sync.parse_sync_requests(requests), extent.read(transaction, COLLAPSED_REQUESTS)
+    new = append_missing(transaction, COLLAPSED_REQUESTS, parsed, ["request_id"], known)
+
+    months = [month for month in transaction.months(BURSTS) if month >= min(extent.months)]
+    nearby = transaction.read(BURSTS, months).where(extent.overlaps("first_at", "last_at"))
+    before = BURSTS.current(nearby).drop("absorbed")
+    after = collapse_repeat_requests(new, gap, before)
+    changes = (
+        after.withColumn("absorbed", F.lit(False))
+        .unionByName(before.withColumn("absorbed", F.lit(True)))
+        .groupBy(*_BURST)
+        .agg(F.max("absorbed").alias("absorbed"), F.count("*").alias("sides"))
+        .where("sides = 1")
+    )
+    transaction.append(BURSTS, changes)
+    newest = extent.spans[-1][1] - dates.micros(gap)
     transaction.claim(_CLOSING, newest - dates.micros(gap + lateness))
-    is_closed = F.unix_micros("last_at") < transaction.progress(_CLOSING)
-    transaction.replace(CLOSED_BURSTS, bursts.where(is_closed), reopened)
-    transaction.replace(OPEN_BURSTS, bursts.where(~is_closed))

@@ -56,3 +56,8 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def batch_number(transaction: Transaction, name: str) -> int:
+    """The number of the batch of the stream ``name`` that is being applied."""
+    return transaction.progress(f"stream {name}")

@@ -11,12 +11,18 @@ from wattledger.functions.amounts import KWH, KWH_TOTAL, sum_kwh
 from wattledger.operators.joins import lookup
 from wattledger.operators.terms import active_contracts, tariff_terms
 from wattledger.operators.usage import discount_crossings
-from wattledger.schemas import READINGS, Table
+from wattledger.schemas import Table
+from wattledger.session import stage
+from wattledger.sources.pruning import may_share_contract
 from wattledger.sources.tables import Tables
-from wattledger.sources.warehouse import Transaction, Warehouse
-from wattledger.streaming.runner import start_stream
+from wattledger.sources.warehouse import Snapshot, Transaction, Warehouse
+from wattledger.streaming.runner import batch_number, start_stream
+from wattledger.streaming.versions import VersionedTable
 
-LIVE_USAGE = Table(
+_CONTRACT_MONTH = ("contract_id", "month_key")
+_ALERT_STREAM = "discount_alerts"
+
+LIVE_USAGE = VersionedTable(
     "live_usage",
     {
         "contract_id": "bigint",
@@ -29,6 +35,9 @@ LIVE_USAGE = Table(
         "last_kwh": KWH,
     },
     month_column="month_key",
+    sort_columns=("contract_id",),
+    key=_CONTRACT_MONTH,
+    version="reading_count",
 )
 
 # What each batch added to the days of indexed contracts. A late reading's alert is worked out
@@ -37,9 +46,10 @@ INDEXED_DAYS = Table(
     "indexed_daily_usage",
     {"contract_id": "bigint", "reading_date": "date", "kwh_consumed": KWH_TOTAL},
     month_column="reading_date",
+    sort_columns=("contract_id",),
 )
 
-DISCOUNT_ALERTS = Table(
+DISCOUNT_ALERTS = VersionedTable(
     "discount_alerts",
     {
         "contract_id": "bigint",
@@ -48,21 +58,29 @@ DISCOUNT_ALERTS = Table(
         "kwh_at_crossing": KWH_TOTAL,
         "month_kwh": KWH_TOTAL,
         "discount_earned": "boolean",
+        "batch": "bigint",
     },
     month_column="month_key",
+    key=_CONTRACT_MONTH,
+    version="batch",
+    deleted="crossed_on IS NULL",
 )
 
 
 def stream_monthly_usage(
     warehouse: Warehouse, readings: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each contract's monthly totals and latest reading in ``LIVE_USAGE``."""
+    """Keep each contract's monthly totals and latest reading; read them with :func:`live_usage`."""
     return start_stream(warehouse, "monthly_usage", readings.drop("created_at"), _add_usage, every)
 
 
+def live_usage(tables: Snapshot) -> DataFrame:
+    """One row per contract and month with a reading so far."""
+    return LIVE_USAGE.current(tables.read(LIVE_USAGE))
+
+
 def _add_usage(transaction: Transaction, readings: DataFrame) -> None:
-    months = READINGS.months_of(readings)
-    arrived = readings.selectExpr(
+    singles = readings.selectExpr(
         "contract_id",
         "kwh_consumed AS total_kwh",
         "1L AS reading_count",
@@ -71,27 +89,36 @@ def _add_usage(transaction: Transaction, readings: DataFrame) -> None:
         "id AS last_reading_id",
         "kwh_consumed AS last_kwh",
     )
-    merged = (
-        arrived.unionByName(transaction.read(LIVE_USAGE, months).drop("month_key"))
-        .groupBy("contract_id", F.trunc("last_reading_date", "month").alias("month"))
-        .agg(
-            *(F.sum(name).alias(name) for name in ("total_kwh", "reading_count", "estimated_kwh")),
-            F.expr("max(struct(last_reading_date, last_reading_id, last_kwh)) AS latest"),
-        )
-        .select("*", "latest.*", dates.month_key("month").alias("month_key"))
+    arrived = stage(_added_up(singles))
+    stored = transaction.read(LIVE_USAGE, LIVE_USAGE.months_of(arrived))
+    touched = stored.where(may_share_contract(arrived)).join(arrived, [*_CONTRACT_MONTH], "semi")
+    transaction.append(LIVE_USAGE, _added_up(arrived.unionByName(LIVE_USAGE.current(touched))))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    months = parts.groupBy("contract_id", F.trunc("last_reading_date", "month").alias("month")).agg(
+        *(F.sum(name).alias(name) for name in ("total_kwh", "reading_count", "estimated_kwh")),
+        F.expr("max(struct(last_reading_date, last_reading_id, last_kwh)) AS latest"),
     )
-    transaction.replace(LIVE_USAGE, merged, months)
+    named = months.select("*", "latest.*", dates.month_key("month").alias("month_key"))
+    return LIVE_USAGE.conform(named)
 
 
 def stream_discount_alerts(
     warehouse: Warehouse, readings: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``DISCOUNT_ALERTS`` the day on which each active indexed contract earns its discount.
+    """Keep the day on which each active indexed contract earns its discount.
 
-    A late reading can move an alert, and a negative one can withdraw it.
+    A late reading can move an alert, and a negative one can withdraw it. Read the alerts with
+    :func:`discount_alerts`.
     """
     usage = readings.select(*INDEXED_DAYS.columns)
-    return start_stream(warehouse, "discount_alerts", usage, _update_alerts, every)
+    return start_stream(warehouse, _ALERT_STREAM, usage, _update_alerts, every)
+
+
+def discount_alerts(tables: Snapshot) -> DataFrame:
+    """The alerts as they now stand."""
+    return DISCOUNT_ALERTS.current(tables.read(DISCOUNT_ALERTS)).drop("batch")
 
 
 def _update_alerts(transaction: Transaction, readings: DataFrame) -> None:
@@ -101,16 +128,14 @@ def _update_alerts(transaction: Transaction, readings: DataFrame) -> None:
         .join(_indexed_contracts(transaction), "contract_id", "left_semi")
     )
     added = transaction.append(INDEXED_DAYS, arrived)
-    months = INDEXED_DAYS.months_of(added)
-    changed = added.selectExpr("contract_id", "trunc(reading_date, 'month') AS month").distinct()
-
-    def stored(table: Table, day_column: str, how: str) -> DataFrame:
-        rows = transaction.read(table, months).withColumn("month", F.trunc(day_column, "month"))
-        return rows.join(changed, changed.columns, how).drop("month")
-
-    days = stored(INDEXED_DAYS, "reading_date", "left_semi")
-    unchanged = stored(DISCOUNT_ALERTS, "crossed_on", "left_anti")
-    transaction.replace(DISCOUNT_ALERTS, unchanged.unionByName(discount_crossings(days)), months)
+    month = F.trunc("reading_date", "month").alias("month")
+    changed = added.select("contract_id", month).distinct()
+    stored = transaction.read(INDEXED_DAYS, INDEXED_DAYS.months_of(added))
+    days = stored.where(may_share_contract(added)).select("*", month)
+    alerts = discount_crossings(days.join(changed, changed.columns, "semi"))
+    batch = F.lit(batch_number(transaction, _ALERT_STREAM))
+    versions = changed.withColumns({"month_key": dates.month_key("month"), "batch": batch})
+    transaction.append(DISCOUNT_ALERTS, versions.join(alerts, [*_CONTRACT_MONTH], "left"))
 
 
 def _indexed_contracts(tables: Tables) -> DataFrame:
