@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from pathlib import Path
+from threading import Lock
 from urllib.parse import urlparse
 from zipfile import ZipFile
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.sources.paths import Folder
 
 _CODE_ARCHIVE = "wattledger-code.zip"
+_SHIPPING = Lock()
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,15 +71,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, unless it was submitted as an archive already."""
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(_CODE_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, new_work_folder(spark, "code"))
-    folder.write_bytes(_CODE_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.path(_CODE_ARCHIVE))
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(_CODE_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, new_work_folder(spark, "code"))
+        folder.write_bytes(_CODE_ARCHIVE, content.getvalue())
+        context.addPyFile(folder.path(_CODE_ARCHIVE))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
