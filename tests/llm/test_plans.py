@@ -17,6 +17,7 @@ from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_simhash import plain_groups
 from tests.rows import rows_of
 from wattledger.llm import plans, plans_sql
+from wattledger.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,8 @@ def test_classifiers_predict_held_out_labels(spark, sample_folder, texts, plan,
 def test_held_out_labels_are_never_learnt_from(spark, sample_folder):
     used = rows_of(plans.training_labels(spark, sample_folder, "toxic"), "doc_id")
     assert used and all(crc32(str(doc_id).encode()) % 5 for (doc_id,) in used)
+
+
+def test_the_command_line_writes_a_result(spark, sample_folder, texts, tmp_path):
+    main(["interleaved_shards", "--tables", sample_folder, "--output", str(tmp_path / "shards")])
+    assert pq.read_table(tmp_path / "shards").num_rows == len(texts)
