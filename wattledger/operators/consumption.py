@@ -145,20 +145,23 @@ def _daily_totals_around(readings: DataFrame, first_day: date, last_day: date) -
     hot contracts and those outside the range are added up on the way.
     """
     day, key = F.col("reading_date"), ["contract_id", "reading_date"]
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(sum_kwh("kwh_consumed").alias("kwh"))
-
-    within = readings.where(day.between(first_day, last_day))
+    is_within, total = day.between(first_day, last_day), sum_kwh("kwh_consumed").alias("kwh")
+    within = readings.where(is_within)
     contracts = Grouping(within, ["contract_id"])
-    before = readings.where(day < first_day).groupBy("contract_id").agg(F.max(day), F.lit(0))
-    after = by_day(readings.where(day > last_day)).groupBy("contract_id")
+    # Of all that precedes the range, only the last date matters, so it forms a single group.
+    nearest_outside = (
+        readings.where(~is_within)
+        .groupBy("contract_id", F.when(day > last_day, day))
+        .agg(F.max(day).alias("reading_date"), total)
+        .groupBy("contract_id", (day > last_day).alias("is_later"))
+        .agg(F.min(day), F.min_by("kwh", day))
+        .drop("is_later")
+    )
     return (
         contracts.ordinary_rows(within)
         .selectExpr(*key, "kwh_consumed AS kwh")
-        .union(by_day(contracts.hot_rows(within)))
-        .union(before)
-        .union(after.agg(F.min(day), F.min_by("kwh", day)))
+        .union(contracts.hot_rows(within).groupBy(key).agg(total))
+        .union(nearest_outside)
         .repartition("contract_id")
         .groupBy(key)
         .agg(F.sum("kwh").cast(KWH_TOTAL).alias("kwh"))

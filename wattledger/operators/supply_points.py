@@ -15,6 +15,7 @@ from wattledger.operators.joins import join_spread
 from wattledger.operators.ranges import BLOCKS_PER_ITEM, spread_over_blocks
 from wattledger.operators.terms import all_contracts
 from wattledger.session import materialize, stage
+from wattledger.sources.pruning import may_share_contract
 from wattledger.sources.tables import Tables
 
 _HOLDS_SUPPLY_POINT = "cups != '' AND (end_date IS NULL OR end_date >= start_date)"
@@ -84,8 +85,9 @@ def readings_outside_contract(tables: Tables) -> DataFrame:
         .where("first < start_date OR last > end_date")
         .select(own_terms.columns)
     )
+    suspects = tables.readings.where(may_share_contract(with_strays))
     strays = materialize(
-        join_spread(tables.readings, with_strays, ["contract_id"], ["id"])
+        join_spread(suspects, with_strays, ["contract_id"], ["id"])
         .where("reading_date < start_date OR reading_date > end_date")
         .selectExpr(
             "id AS reading_id",
