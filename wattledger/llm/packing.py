@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import batched, count, groupby
+from itertools import batched, chain, count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -161,7 +161,8 @@ def _pieces(
     """Every piece of every document, in order, behind its lane."""
     for chunk in text_chunks(batches, SHARED_BYTES):
         lanes, doc_ids = chunk["lane"].to_pylist(), chunk["doc_id"].to_pylist()
-        for lane, doc_id, ids in zip(lanes, doc_ids, encoder.encode(chunk["text"], end_id)):
+        encoded = chain.from_iterable(encoder.encode_in_chunks(chunk["text"], end_id))
+        for lane, doc_id, ids in zip(lanes, doc_ids, encoded, strict=True):
             yield from ((lane, piece) for piece in _cut(doc_id, ids.as_py(), capacity))
 
 

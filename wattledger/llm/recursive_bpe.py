@@ -144,11 +144,11 @@ class SqlCodec:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
-        return map_segments(texts, word_cuts, self._encode_segments)
+        return pa.concat_arrays(list(map_segments(texts, word_cuts, self._encode_segments)))
 
     def decode(self, ids: pa.Array) -> pa.BinaryArray:
         """The bytes of each value of packed ids. Equal runs of ids are decoded once."""
-        return map_segments(ids, self._run_cuts, self._decode_runs)
+        return pa.concat_arrays(list(map_segments(ids, self._run_cuts, self._decode_runs)))
 
     def _encode_segments(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         matches = [self._split(segment.decode(errors="replace")) for segment in as_numpy(segments)]

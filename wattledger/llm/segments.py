@@ -7,7 +7,7 @@ little-endian unsigned 32-bit integers, which ``numpy.frombuffer(ids, "<u4")`` r
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,19 +48,29 @@ def map_segments(
     values: pa.Array,
     find_cuts: Callable[[pa.Array], np.ndarray],
     translate: Callable[[pa.BinaryArray], pa.BinaryArray],
-) -> pa.BinaryArray:
-    """Cut the values, translate each distinct segment once, and join each value's translations."""
+) -> Iterator[pa.BinaryArray]:
+    """Cut the values, translate each distinct segment once, and join each value's translations.
+
+    The results come in order, a small chunk at a time, so they need never all be in memory.
+    """
     data, offsets = flat_bytes(values)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = True
-    for part in chunk_slices(values):
-        is_cut[offsets[part.start] + find_cuts(values[part])] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    del is_cut
-    coded = binary_array(data, cuts).dictionary_encode()
+    parts = chunk_slices(values)
+    starts = (offsets[part.start] + _segment_starts(values[part], find_cuts) for part in parts)
+    cuts = np.concatenate([*starts, offsets[-1:]])
+    firsts, coded = np.searchsorted(cuts, offsets), binary_array(data, cuts).dictionary_encode()
+    del cuts
     translated = pa.concat_arrays([translate(c) for c in chunks(coded.dictionary, _CALL_BYTES)])
-    joined, starts = flat_bytes(translated.take(coded.indices))
-    return binary_array(joined, starts[np.searchsorted(cuts, offsets)])
+    for part in parts:
+        bounds = firsts[part.start : part.stop + 1]
+        joined, ends = flat_bytes(translated.take(coded.indices[bounds[0] : bounds[-1]]))
+        yield binary_array(joined, ends[bounds - bounds[0]])
+
+
+def _segment_starts(values: pa.Array, find_cuts: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    data, offsets = flat_bytes(values)
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[offsets] = is_start[find_cuts(values)] = True
+    return np.flatnonzero(is_start[:-1]).astype(np.int32)
 
 
 def unpack_ids(packed: pa.Array) -> pa.ListArray:

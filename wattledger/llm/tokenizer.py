@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -46,8 +47,13 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
         """The packed ids of each whole text, followed by ``end_id``. Null counts as empty."""
-        ids = map_segments(texts, self._cuts, self._encode_segments)
-        return pc.binary_join_element_wise(ids, np.array(end_id, ID_TYPE).tobytes(), b"")
+        return pa.concat_arrays(list(self.encode_in_chunks(texts, end_id)))
+
+    def encode_in_chunks(self, texts: pa.Array, end_id: int) -> Iterator[pa.BinaryArray]:
+        """The result of :meth:`encode`, a few texts at a time."""
+        end = np.array(end_id, ID_TYPE).tobytes()
+        for ids in map_segments(texts, self._cuts, self._encode_segments):
+            yield pc.binary_join_element_wise(ids, end, b"")
 
     def _cuts(self, texts: pa.Array) -> np.ndarray:
         tokenizer = _load(self.definition)
