@@ -30,12 +30,13 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = docs.select(
+    drawn = docs.select(
         F.xxhash64(F.lit(seed), stratum, F.isnull(stratum)).alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         F.struct("*").dropFields("shard", "slot").alias("row"),
-    ).withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    ranked = with_preceding_sum(stage(rows), "rank", F.lit(1), ["draw", "content"], ["stratum"])
+    )
+    rows = stage(drawn.withColumn("content", F.xxhash64(F.col("row").cast("string"))))
+    ranked = with_preceding_sum(rows, "rank", F.lit(1), ["draw", "content"], ["stratum"])
     sizes = stage(rows.groupBy("stratum").agg(F.count("*").alias("size")))
     # Without a phase of their own, all the sources of one row would meet in the middle shard.
     fraction = f"(rank + (pmod(stratum, {_PHASES}) + 0.5D) / {_PHASES}) / size AS fraction"
