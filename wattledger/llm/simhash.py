@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.batches import Columns, as_numpy, map_batches, with_computed
 from wattledger.operators.graphs import connected_components
 from wattledger.operators.joins import join_spread
-from wattledger.session import stage
+from wattledger.session import shuffle_partitions, stage
 
 HASH_SEED = 42
 
@@ -108,7 +108,9 @@ def anchor_links(distinct: DataFrame, max_distance: int = 3, tile_size: int = 10
     """
     if not 0 <= max_distance <= MAX_SUPPORTED_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_SUPPORTED_DISTANCE}")
-    visits = _visits(distinct, max_distance // 2)
+    # Fingerprints are so small that a few tasks would otherwise make all their copies.
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    visits = _visits(spread, max_distance // 2)
     crowded = stage(
         visits.groupBy("anchor")
         .agg(
@@ -156,7 +158,7 @@ def _visits(distinct: DataFrame, threshold: int) -> DataFrame:
         sum(1 << (place - 1) for place in range(1, _CODE_LENGTH + 1) if place >> bit & 1)
         for bit in range(_CODE_LENGTH.bit_length())
     ]
-    syndrome = " + ".join(f"bit_count(word & {mask}) % 2 * {1 << n}" for n, mask in enumerate(checks))
+    syndrome = " + ".join(f"bit_count(word & {m}) % 2 * {1 << n}" for n, m in enumerate(checks))
     table = ", ".join(f"array({', '.join(map(str, row))})" for row in anchor_offsets(threshold))
     return (
         distinct.selectExpr("fingerprint", "explode(array(0, 1)) AS half")
