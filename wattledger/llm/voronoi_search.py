@@ -161,11 +161,12 @@ class _Cells:
         self.candidates, self.queries = sizes
         self.candidate_radius, self.query_radius = radii
 
-        place = F.row_number().over(Window.partitionBy("cell").orderBy("distance")) - 1
+        # For a filter on the bare rank, Spark keeps only each task's leaders before it shuffles.
+        place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
         ranked = located.where("NOT is_query").select("cell", place.alias("place"), "distance")
         self._innermost = np.full((len(pivots), neighbours), np.inf)
-        for cell, place, distance in ranked.where(F.col("place") < neighbours).collect():
-            self._innermost[cell, place] = distance
+        for cell, place, distance in ranked.where(F.col("place") <= neighbours).collect():
+            self._innermost[cell, place - 1] = distance
         self._between = _distances(pivots, pivots)
 
     def reach(self) -> np.ndarray:
