@@ -7,10 +7,10 @@ recursive query as one row per byte. Decoding joins ids to the vocabulary and ag
 from __future__ import annotations
 
 import base64
-import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import duckdb
@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from wattledger.llm.batches import Columns, as_numpy, binary_array, flat_bytes, with_computed
+from wattledger.llm.long_words import merge_in_pieces
 from wattledger.llm.segments import (
     ID_TYPE,
     SHARED_BYTES,
@@ -30,7 +31,7 @@ from wattledger.llm.segments import (
     word_cuts,
 )
 
-# The recursion takes a step per merge, so its cost grows with the square of a word's length.
+# The recursion takes a step per merge, so a longer word than this goes through it in pieces.
 LONG_WORD_BYTES = 512
 
 # Each step joins a word's adjacent tokens to the merge table and contracts its pair of lowest rank,
@@ -90,8 +91,8 @@ def encode_texts(docs: DataFrame, vocabulary: RankFile) -> DataFrame:
     """Add ``ids``, the packed ids of the whole ``text``, without special tokens.
 
     A null or empty text has no ids. Every row is kept, repeats included, and nothing is shuffled.
-    An existing ``ids`` column is replaced. An unbroken run of more than ``LONG_WORD_BYTES`` is
-    contracted by the same rule with a heap, and so enters the query at its fixpoint.
+    An existing ``ids`` column is replaced. An unbroken run of more than ``LONG_WORD_BYTES`` goes
+    through the same query in pieces, and gets the ids that it would get whole.
     """
 
     def encode(texts: pa.Array) -> Columns:
@@ -124,6 +125,7 @@ class SqlCodec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
+        self._tokens = {rank: token for token, rank in ranks.items()}
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._word_openers = [rank for token, rank in ranks.items() if token[:1] in b" \n.,"]
         self._split = regex.compile(SPLIT_PATTERN).findall
@@ -152,26 +154,45 @@ class SqlCodec:
 
     def _encode_segments(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         matches = [self._split(segment.decode(errors="replace")) for segment in as_numpy(segments)]
-        word, token = self._symbols([match.encode() for match in chain.from_iterable(matches)])
+        words = [match.encode() for match in chain.from_iterable(matches)]
+        word, token = self._fixpoint(*self._symbols(words))
+        starts = np.searchsorted(word, np.cumsum([0, *map(len, matches)]))
+        return binary_array(token, starts * ID_TYPE.itemsize)
+
+    def _merge_spans(self, spans: Sequence[bytes]) -> list[list[bytes]]:
+        span, token = self._fixpoint(*self._bytes(spans))
+        tokens = [self._tokens[rank] for rank in token.tolist()]
+        starts = np.searchsorted(span, np.arange(len(spans) + 1))
+        return [tokens[start:stop] for start, stop in pairwise(starts)]
+
+    def _fixpoint(self, word: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word indexes and tokens that the recursive query leaves of these."""
         following = np.where(np.diff(word, append=-1) == 0, np.roll(token, -1), np.int32(-1))
         place = np.arange(len(token), dtype=np.int32)
         self._register("symbols", word=word, place=place, token=token, following=following)
         merged = pa.table(self._database.sql(_MERGE_UNTIL_FIXPOINT))
-        starts = np.searchsorted(merged["word"].to_numpy(), np.cumsum([0, *map(len, matches)]))
-        return binary_array(merged["token"].to_numpy(), starts * ID_TYPE.itemsize)
+        return merged["word"].to_numpy(), merged["token"].to_numpy()
+
+    def _bytes(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The word index and token of each byte."""
+        data, offsets = flat_bytes(pa.array(words, pa.binary()))
+        owner = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        return owner, self._byte_ranks[data]
 
     def _symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The word index and token of each row that the recursion starts from: one per byte.
 
-        A word that is a token by itself starts as that token, whether or not merges lead to it.
+        A word that is a token by itself starts as that token, whether or not merges lead to it,
+        and a long word as the tokens that the recursion has made of its pieces.
         """
-        data, offsets = flat_bytes(pa.array(words, pa.binary()))
-        token = self._byte_ranks[data]
-        for index, word in enumerate(words):
-            if word in self._ranks or len(word) > LONG_WORD_BYTES:
-                ids = [self._ranks[word]] if word in self._ranks else _contract(word, self._ranks)
-                token[offsets[index] : offsets[index + 1]] = ids + [-1] * (len(word) - len(ids))
-        owner = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        long = [word for word in words if len(word) > LONG_WORD_BYTES]
+        spliced = dict(zip(long, merge_in_pieces(long, self._merge_spans)))
+        (owner, token), start = self._bytes(words), 0
+        for word in words:
+            if parts := [word] if word in self._ranks else spliced.get(word):
+                ids = [self._ranks[part] for part in parts]
+                token[start : start + len(word)] = ids + [-1] * (len(word) - len(ids))
+            start += len(word)
         return owner[token >= 0], token[token >= 0]
 
     def _run_cuts(self, ids: pa.Array) -> np.ndarray:
@@ -189,30 +210,6 @@ class SqlCodec:
         self._database.register(name, pa.table(columns))
 
 
-def _contract(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one long word. Parts are spans of bytes, and pairs wait by rank and place."""
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    waiting: list[tuple[int, int, int]] = []
-
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in end_of:
-            start, end = start_of[middle], end_of[middle]
-            if word[start:end] in ranks:
-                heapq.heappush(waiting, (ranks[word[start:end]], start, end))
-
-    for middle in range(1, len(word)):
-        offer(middle)
-    while waiting:
-        _, start, end = heapq.heappop(waiting)
-        if start in end_of and end_of.get(middle := end_of[start]) == end:
-            del start_of[middle], end_of[middle]
-            start_of[end], end_of[start] = start, end
-            offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in end_of.items()]
-
-
 @lru_cache(maxsize=2)
 def _codec(vocabulary: RankFile) -> SqlCodec:
     return SqlCodec(vocabulary.ranks())
