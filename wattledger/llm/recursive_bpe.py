@@ -1,7 +1,8 @@
 """Byte-level BPE as relational queries, which each task runs in an embedded DuckDB.
 
-Spark spreads the texts. A task splits its batch into words, and hands the distinct ones to a
-recursive query as one row per byte. Decoding joins ids to the vocabulary and aggregates in order.
+Spark spreads the texts. A task splits its batch into words, and hands those that it has not met
+lately to a recursive query as one row per byte. Decoding joins ids to the vocabulary and aggregates
+in order.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from wattledger.llm.segments import (
     ID_TYPE,
     SHARED_BYTES,
     SPLIT_PATTERN,
-    map_segments,
+    SegmentTranslator,
     unpack_ids,
     word_cuts,
 )
@@ -129,6 +130,8 @@ class SqlCodec:
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._word_openers = [rank for token, rank in ranks.items() if token[:1] in b" \n.,"]
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._encoder = SegmentTranslator(word_cuts, self._encode_segments)
+        self._decoder = SegmentTranslator(self._run_cuts, self._decode_runs)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -146,11 +149,11 @@ class SqlCodec:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
-        return pa.concat_arrays(list(map_segments(texts, word_cuts, self._encode_segments)))
+        return pa.concat_arrays(list(self._encoder.apply(texts)))
 
     def decode(self, ids: pa.Array) -> pa.BinaryArray:
         """The bytes of each value of packed ids. Equal runs of ids are decoded once."""
-        return pa.concat_arrays(list(map_segments(ids, self._run_cuts, self._decode_runs)))
+        return pa.concat_arrays(list(self._decoder.apply(ids)))
 
     def _encode_segments(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         matches = [self._split(segment.decode(errors="replace")) for segment in as_numpy(segments)]

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from wattledger.llm.batches import binary_array, chunk_slices, chunks, flat_bytes
+from wattledger.llm.batches import as_numpy, binary_array, chunk_slices, chunks, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -20,7 +21,10 @@ ID_TYPE = np.dtype("<u4")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # How much text shares one list of distinct words. More saves time and takes memory.
-SHARED_BYTES = 48 * 2**20
+SHARED_BYTES = 8 * 2**20
+
+# How many bytes of recent segments and their translations a translator remembers.
+CACHE_BYTES = 16 * 2**20
 
 # How many bytes of distinct segments are translated in one call.
 _CALL_BYTES = 2**18
@@ -35,42 +39,80 @@ _CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?"))
 def word_cuts(texts: pa.Array) -> np.ndarray:
     """Byte offsets at which texts can be cut without changing any match of ``SPLIT_PATTERN``.
 
-    They lie before the last white space ahead of a word, and between a word and its punctuation.
+    They lie before the last white space ahead of a word, after it too unless it is a blank, and
+    between a word and its punctuation.
     """
     data, offsets = flat_bytes(texts)
     spaces = np.flatnonzero(_SPACE[data[:-1]])
     spaces = spaces[~_MAYBE_SPACE[data[spaces + 1]] & ~np.isin(spaces + 1, offsets, kind="table")]
     marks = np.flatnonzero(_CLAUSE_END[data[1:]]) + 1
-    return np.concatenate([spaces, marks[_ALPHANUMERIC[data[marks - 1]]]])
+    line_starts = spaces[data[spaces] != ord(" ")] + 1
+    return np.concatenate([spaces, line_starts, marks[_ALPHANUMERIC[data[marks - 1]]]])
 
 
-def map_segments(
-    values: pa.Array,
-    find_cuts: Callable[[pa.Array], np.ndarray],
-    translate: Callable[[pa.BinaryArray], pa.BinaryArray],
-) -> Iterator[pa.BinaryArray]:
-    """Cut the values, translate each distinct segment once, and join each value's translations.
+class SegmentTranslator:
+    """Cuts values into segments, translates each distinct one, and joins the translations.
 
-    The results come in order, a small chunk at a time, so they need never all be in memory.
+    Most words of a batch were in the batches before it, so the most recently used segments are
+    remembered, up to ``cache_bytes``. That changes the time taken, never the result.
     """
-    data, offsets = flat_bytes(values)
-    parts = chunk_slices(values)
-    starts = (offsets[part.start] + _segment_starts(values[part], find_cuts) for part in parts)
-    cuts = np.concatenate([*starts, offsets[-1:]])
-    firsts, coded = np.searchsorted(cuts, offsets), binary_array(data, cuts).dictionary_encode()
-    del cuts
-    translated = pa.concat_arrays([translate(c) for c in chunks(coded.dictionary, _CALL_BYTES)])
-    for part in parts:
-        bounds = firsts[part.start : part.stop + 1]
-        joined, ends = flat_bytes(translated.take(coded.indices[bounds[0] : bounds[-1]]))
-        yield binary_array(joined, ends[bounds - bounds[0]])
-
-
-def _segment_starts(values: pa.Array, find_cuts: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    data, offsets = flat_bytes(values)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[offsets] = is_start[find_cuts(values)] = True
-    return np.flatnonzero(is_start[:-1]).astype(np.int32)
+
+    def __init__(
+        self,
+        find_cuts: Callable[[pa.Array], np.ndarray],
+        translate: Callable[[pa.BinaryArray], pa.BinaryArray],
+        cache_bytes: int = CACHE_BYTES,
+    ):
+        self._find_cuts = find_cuts
+        self._translate = translate
+        self._cache_bytes = cache_bytes
+        self._segments = self._translations = pa.array([], pa.binary())
+
+    def apply(self, values: pa.Array) -> Iterator[pa.BinaryArray]:
+        """Each value's translation, in order and a small chunk at a time."""
+        data, offsets = flat_bytes(values)
+        parts = chunk_slices(values)
+        starts = (offsets[part.start] + self._segment_starts(values[part]) for part in parts)
+        cuts = np.concatenate([*starts, offsets[-1:]])
+        firsts, coded = np.searchsorted(cuts, offsets), binary_array(data, cuts).dictionary_encode()
+        translated = self._translate_distinct(coded.dictionary)
+        for part in parts:
+            bounds = firsts[part.start : part.stop + 1]
+            joined, ends = flat_bytes(translated.take(coded.indices[bounds[0] : bounds[-1]]))
+            yield binary_array(joined, ends[bounds - bounds[0]])
+
+    def _segment_starts(self, values: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(values)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[offsets] = is_start[self._find_cuts(values)] = True
+        return np.flatnonzero(is_start[:-1]).astype(np.int32)
+
+    def _translate_distinct(self, wanted: pa.BinaryArray) -> pa.BinaryArray:
+        places = pc.index_in(self._segments, wanted)
+        known, is_new = as_numpy(places.drop_null()), np.ones(len(wanted), bool)
+        is_new[known] = False
+        recalled = self._translations.filter(places.is_valid())
+        fresh = map(self._translate, chunks(wanted.filter(is_new), _CALL_BYTES))
+        order = np.argsort(np.concatenate([known, np.flatnonzero(is_new)]))
+        translated = pa.concat_arrays([recalled, *fresh]).take(order)
+        self._remember(wanted, translated, as_numpy(places.is_null()))
+        # Arrow's allocator would otherwise hold on to each superseded copy of the cache.
+        pa.default_memory_pool().release_unused()
+        return translated
+
+    def _remember(self, segments: pa.Array, translations: pa.Array, unused: np.ndarray) -> None:
+        """Put a batch at the front of the cache, before as many ``unused`` entries as still fit."""
+        room = self._cache_bytes - _entry_bytes(segments, translations).sum()
+        if room >= 0:
+            sizes = _entry_bytes(self._segments, self._translations)
+            kept = unused & (np.cumsum(sizes * unused) <= room)
+            self._segments = pa.concat_arrays([segments, self._segments.filter(kept)])
+            self._translations = pa.concat_arrays([translations, self._translations.filter(kept)])
+
+
+def _entry_bytes(segments: pa.Array, translations: pa.Array) -> np.ndarray:
+    """What each pair takes in memory, with its two 32-bit offsets."""
+    return as_numpy(pc.binary_length(segments)) + as_numpy(pc.binary_length(translations)) + 8
 
 
 def unpack_ids(packed: pa.Array) -> pa.ListArray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wattledger.llm.batches import as_numpy, flat_bytes
-from wattledger.llm.segments import ID_TYPE, map_segments, pack_ids, word_cuts
+from wattledger.llm.segments import ID_TYPE, SegmentTranslator, pack_ids, word_cuts
 
 # A segment like this is one match of the split pattern, so it needs no further splitting.
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -52,43 +52,43 @@ class TextEncoder:
     def encode_in_chunks(self, texts: pa.Array, end_id: int) -> Iterator[pa.BinaryArray]:
         """The result of :meth:`encode`, a few texts at a time."""
         end = np.array(end_id, ID_TYPE).tobytes()
-        for ids in map_segments(texts, self._cuts, self._encode_segments):
+        for ids in _translator(self.definition).apply(texts):
             yield pc.binary_join_element_wise(ids, end, b"")
 
-    def _cuts(self, texts: pa.Array) -> np.ndarray:
-        tokenizer = _load(self.definition)
-        if not _splits_by_pattern(tokenizer):
-            return np.empty(0, np.int64)
-        cuts, (data, offsets) = word_cuts(texts), flat_bytes(texts)
-        # The library parts a text at added tokens before it splits, so such texts stay whole.
-        for token in tokenizer.get_added_tokens_decoder().values():
-            if token.content.encode() in data.tobytes():
-                whole = pc.match_substring(texts, token.content).fill_null(False)
-                cuts = cuts[~as_numpy(whole)[np.searchsorted(offsets, cuts, "right") - 1]]
-        return cuts
-
-    def _encode_segments(self, segments: pa.BinaryArray) -> pa.BinaryArray:
-        tokenizer = _load(self.definition)
-        merge, by_pattern = tokenizer.model.tokenize, _splits_by_pattern(tokenizer)
-        is_word = pc.match_substring_regex(segments.view(pa.string()), _LATIN_WORD)
-        ids, ends = [], [0]
-        for segment, word in zip(as_numpy(segments), as_numpy(is_word).tolist()):
-            if word and by_pattern:
-                symbols, _ = codecs.charmap_decode(segment, "strict", _BYTE_ALPHABET)
-                ids += [token.id for token in merge(symbols)]
-            else:
-                text = segment.decode(errors="replace")
-                ids += tokenizer.encode(text, add_special_tokens=False).ids
-            ends.append(len(ids))
-        return pack_ids(pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
-
 
 @lru_cache(maxsize=2)
-def _load(definition: str) -> Tokenizer:
+def _translator(definition: str) -> SegmentTranslator:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return SegmentTranslator(partial(_cuts, tokenizer), partial(_encode_segments, tokenizer))
+
+
+def _cuts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    if not _splits_by_pattern(tokenizer):
+        return np.empty(0, np.int64)
+    cuts, (data, offsets) = word_cuts(texts), flat_bytes(texts)
+    # The library parts a text at added tokens before it splits, so such texts stay whole.
+    for token in tokenizer.get_added_tokens_decoder().values():
+        if token.content.encode() in data.tobytes():
+            whole = pc.match_substring(texts, token.content).fill_null(False)
+            cuts = cuts[~as_numpy(whole)[np.searchsorted(offsets, cuts, "right") - 1]]
+    return cuts
+
+
+def _encode_segments(tokenizer: Tokenizer, segments: pa.BinaryArray) -> pa.BinaryArray:
+    merge, by_pattern = tokenizer.model.tokenize, _splits_by_pattern(tokenizer)
+    is_word = pc.match_substring_regex(segments.view(pa.string()), _LATIN_WORD)
+    ids, ends = [], [0]
+    for segment, word in zip(as_numpy(segments), as_numpy(is_word).tolist()):
+        if word and by_pattern:
+            symbols, _ = codecs.charmap_decode(segment, "strict", _BYTE_ALPHABET)
+            ids += [token.id for token in merge(symbols)]
+        else:
+            text = segment.decode(errors="replace")
+            ids += tokenizer.encode(text, add_special_tokens=False).ids
+        ends.append(len(ids))
+    return pack_ids(pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
 
 
 def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
