@@ -29,6 +29,18 @@ def test_marginals_equal_the_sum_over_all_labellings():
         assert marginals[owners == owner] == pytest.approx(chances @ options)
 
 
+@pytest.mark.parametrize("certainty", [1, 2000])
+def test_a_very_long_chain_equals_the_sweep_line_by_line(certainty):
+    draw, transitions = np.random.default_rng(3), np.array([[6.0, -5.0], [-7.0, 4.0]])
+    evidence = certainty * draw.normal(size=30_001)
+    expected = [evidence[0]]
+    for own in evidence[1:]:
+        to_bad, to_good = np.logaddexp(transitions[0], transitions[1] + expected[-1])
+        expected.append(own + to_good - to_bad)
+    forward, _ = Chains(np.zeros(len(evidence), int)).forward_backward(evidence, transitions)
+    np.testing.assert_allclose(forward, expected, atol=1e-8)
+
+
 def test_fitting_recovers_the_field_that_drew_the_labels():
     draw, transitions = np.random.default_rng(2), np.array([[1.0, 0.0], [0.0, 1.0]])
     chains, features = Chains(np.repeat(np.arange(3000), 5)), draw.normal(size=(15_000, 1))

@@ -74,17 +74,13 @@ class Chains:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of "good" from the lines up to each one, and what the later lines add.
 
-        Their sum is the marginal. All chains advance together, one position at a time.
+        Their sum is the marginal. All chains are swept as one, and the number of passes grows
+        with the logarithm of the number of lines, however long a chain is.
         """
-        forward, backward = evidence.astype(float), np.zeros(len(evidence))
-        steps = range(1, self.lengths.max(initial=0))
-        for step in steps:
-            lines = self.firsts[self.lengths > step] + step
-            forward[lines] += _message(forward[lines - 1], transitions)
-        for step in reversed(steps):
-            lines = self.firsts[self.lengths > step] + step
-            backward[lines - 1] = _message(backward[lines] + evidence[lines], transitions.T)
-        return forward, backward
+        lines = np.arange(len(evidence))
+        forward = evidence + _messages(evidence, transitions, self.previous == lines)
+        backward = _messages(evidence[::-1], transitions.T, (self.next == lines)[::-1])
+        return forward, backward[::-1]
 
 
 def fit_line_model(
@@ -213,7 +209,23 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _message(log_odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """What a line with these log-odds adds to the log-odds of the line after it."""
-    to_bad, to_good = np.logaddexp(transitions[0], transitions[1] + log_odds[:, None]).T
-    return to_good - to_bad
+def _messages(evidence: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """What the earlier lines add to each line's log-odds: nothing, if it ``opens`` a chain."""
+    before = np.roll(evidence, 1)
+    chances = np.exp(np.minimum([-before, before], 0))
+    steps = chances[:, None] * np.exp(transitions - transitions.max())[:, :, None]
+    bad, good = _running_products(np.where(opens, 1, steps))
+    return np.log(good / bad)
+
+
+def _running_products(steps: np.ndarray) -> np.ndarray:
+    """The shares of the two labels after each step, a 2 by 2 table from one label to the next.
+
+    Adjacent steps are multiplied into one, which gives every second result from half as many.
+    """
+    shares = np.ones((2, steps.shape[-1] + 1))
+    if steps.shape[-1] > 1:
+        pairs = np.einsum("abn,bcn->acn", steps[..., :-1:2], steps[..., 1::2])
+        shares[:, 2::2] = _running_products(pairs / pairs.sum(axis=(0, 1)))
+    shares[:, 1::2] = np.einsum("an,abn->bn", shares[:, :-1:2], steps[..., ::2])
+    return (shares / shares.sum(axis=0))[:, 1:]
