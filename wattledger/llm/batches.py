@@ -8,13 +8,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.session import ship_package
 
+# A batch and its result are each held several times over, outside the executor's heap. With
+# Spark's default of 64 MB, batches of texts would take hundreds of megabytes per core.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 2**20
+
 # Small enough for the work on one chunk's words to stay in the processor's cache.
 CHUNK_BYTES = 2**20
 
@@ -40,7 +45,7 @@ def with_computed(
         parts = [pa.record_batch(compute(part), schema) for part in chunks(values, chunk_bytes)]
         return (parts[0] if len(parts) == 1 else pa.concat_batches(parts)).to_struct_array()
 
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     # The mark keeps the optimizer from running the function again for a filter on its result.
     function = F.arrow_udf(compute_batch, fields).asNondeterministic()
     holder = fields.names[0]
@@ -54,7 +59,7 @@ def map_batches(
     """The rows, with the columns of ``ddl``, that ``work`` makes of each partition's batches."""
     fields = StructType.fromDDL(ddl)
     schema = to_arrow_schema(fields)
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: (pa.record_batch(columns, schema) for columns in work(batches)), fields
     )
@@ -98,3 +103,10 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 def as_numpy(values: pa.Array) -> np.ndarray:
     """Values without nulls. Texts and binary values become Python objects."""
     return values.to_numpy(zero_copy_only=False)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers this package, and small batches unless the session names a size."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
