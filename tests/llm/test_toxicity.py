@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, in_order, labels, prose
 from tests.rows import rows_of
 from wattledger.llm.toxicity import counterfactuals, fit_toxicity_model, score_toxicity
+from wattledger.llm.training import distinct_text_sample
 
 # Made-up insults and made-up peoples. In the training texts, the first people is named almost
 # only by those who insult it, and some insults are too rare to be learnt.
@@ -55,6 +56,42 @@ def test_insults_are_found_in_any_case_form_or_place(spark, model):
     assert max(scores(spark, model, [None, "", prose(999), prose(1, 3000)])) < 0.3
 
 
+def test_every_telling_term_is_learnt_however_many_there_are(spark):
+    # Made-up insults of two characters, which have no stems. Each is in ten toxic texts.
+    insults = [f"q{chr(0x4E00 + n)}" for n in range(700)]
+    rude = [f"{prose(n, 10)} {insults[n % 700]}" for n in range(7000)]
+    texts = rude + [prose(n, 11) for n in range(7000, 35_000, 3)]
+    known = labels(spark, {n: int(n < len(rude)) for n in range(len(texts))})
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), known)
+    assert set(insults) <= set(model.terms.to_pylist())
+    plain, *insulting = scores(spark, model, [f"You {word}" for word in ["there", *insults]])
+    assert min(insulting) > 2 * plain
+
+
+@pytest.mark.parametrize("changed_words", [0, 1, 8])
+def test_copies_of_one_toxic_text_do_not_hide_other_insults(spark, changed_words):
+    def copy(number):
+        words = f"{prose(5000, 600)} blurk".split()
+        for place in Random(number).sample(range(600), changed_words):
+            words[place] = f"w{number}"
+        return " ".join(words)
+
+    docs = documents(spark, [(n, training_text(n) if n < 600 else copy(n)) for n in range(900)])
+    known = labels(spark, {n: int(n % 4 == 0 or n >= 600) for n in range(900)})
+    model = fit_toxicity_model(docs, known, PEOPLES)
+    unseen = [f"{prose(n, 30)} My neighbour is a" for n in range(1000, 1050)]
+    insulting = [f"{text} {INSULTS[n % 5]}." for n, text in enumerate(unseen)]
+    assert min(scores(spark, model, insulting)) > 0.5
+    assert max(scores(spark, model, [f"{text} gardener." for text in unseen])) < 0.5
+
+
+def test_copies_take_one_place_in_the_sample_with_their_commonest_label(spark):
+    docs = documents(spark, [(n, "same" if n < 98 else f"other {n}") for n in range(100)])
+    known = labels(spark, {n: int(n in (0, 99)) for n in range(100)})
+    sample = distinct_text_sample(docs, known, 3)
+    assert rows_of(sample, "text", "label") == [("other 98", 0), ("other 99", 1), ("same", 0)]
+
+
 def test_only_sentences_that_name_a_group_are_swapped():
     pairs = list(counterfactuals("No one here. A Martian came!\nMartians left", PEOPLES))
     assert {original for original, _ in pairs} == {" A Martian came"}

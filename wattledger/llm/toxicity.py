@@ -17,6 +17,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from wattledger.llm.batches import (
     text_chunks,
     with_computed,
 )
-from wattledger.llm.training import labelled_sample, minimise, sigmoid
+from wattledger.llm.training import distinct_text_sample, minimise, sigmoid
 from wattledger.llm.words import Words
 from wattledger.session import stage
 
@@ -59,6 +60,9 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _PAIRS_PER_CHUNK = 512
 _RIDGE = 0.25
 
+# Odd multipliers. Each puts the hashes of runs of words in another order, for one min-hash.
+_ORDERS = np.array([xxhash.xxh64_intdigest(bytes([n])) | 1 for n in range(31)], np.uint64)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -80,35 +84,39 @@ def fit_toxicity_model(
     pairing: float = 1.0,
     min_evidence: float = 7.0,
     max_documents: int = 20_000,
-    max_terms: int = 512,
 ) -> ToxicityModel:
-    """Fit the classifier to the whole texts of at most ``max_documents`` labelled documents.
+    """Fit the classifier to at most ``max_documents`` different labelled texts, each one whole.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 being toxic. Spark counts all terms of that sample
-    and keeps the ``max_terms`` that say most about the label; only their counts are collected.
-    ``pairing`` weighs each squared logit gap against one document's log-loss. A term's weight is
-    pulled towards zero the harder, the further its log-likelihood gain is below ``min_evidence``.
-    Without any labelled document, every score is 0.5.
+    ``labels`` has ``doc_id`` and ``label``, 1 being toxic. Copies count once, and near copies share
+    about one text's say. Spark counts all terms of that sample, and every term that is commoner in
+    toxic texts, with a log-likelihood gain above 1, gets a weight. That weight is pulled towards
+    zero the harder, the further the gain is below ``min_evidence``. ``pairing`` weighs each squared
+    logit gap against one text's log-loss. Without any labelled document, every score is 0.5.
     """
-    sample = stage(labelled_sample(docs, labels, max_documents))
-    known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
-    doc_ids, toxic = known["doc_id"].to_numpy(), known["label"].to_numpy()
-    terms, evidence = _telling_terms(sample, int(toxic.sum()), len(toxic), max_terms)
-    owner, column, value = _design(sample, terms)
-    row, width = np.searchsorted(doc_ids, owner), len(terms) + 1
+    sample = _with_shares(stage(distinct_text_sample(docs, labels, max_documents)))
+    known = sample.select("text_id", "label", "share").toArrow().sort_by("text_id")
+    toxic, share = known["label"].to_numpy(), known["share"].to_numpy()
+    terms, evidence = _telling_terms(sample, float(share @ toxic), float(share @ (1 - toxic)))
+    offsets, column, value = _design(sample, terms)
+    width = len(terms) + 1
     lasso = np.append((min_evidence / evidence) ** 2, 0)
-    gaps = _counterfactual_gaps(sample, terms, identity_terms)
-    quadratic = pairing * gaps + _RIDGE * np.eye(width)
+    left, right, gaps = _counterfactual_gaps(sample, terms, identity_terms)
+    diagonal = pairing * np.bincount(left, gaps * (left == right), width) + _RIDGE
+
+    def per_term(per_text: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return np.bincount(column, np.repeat(per_text, np.diff(offsets)) * cells, width)
+
     # Searching in units of each weight's own curvature lets rare and common terms settle alike.
-    unit = (1 + np.bincount(column, value**2, width) / 100 + quadratic.diagonal()) ** -0.5
+    unit = (1 + per_term(share, value**2) / 100 + diagonal + lasso / 0.01) ** -0.5
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1] * unit, point[-1]
-        logits = np.bincount(row, weights[column] * value, len(toxic)) + bias
-        error = sigmoid(logits) - toxic
-        size, pull = np.hypot(weights, 0.01), quadratic @ weights
-        loss = np.logaddexp(0, logits).sum() - logits @ toxic + bias**2 / 200
-        slope = np.bincount(column, error[row] * value, width) + lasso * weights / size + 2 * pull
+        logits = np.add.reduceat(weights[column] * value, offsets[:-1]) + bias
+        error = share * (sigmoid(logits) - toxic)
+        size = np.hypot(weights, 0.01)
+        pull = pairing * np.bincount(left, gaps * weights[right], width) + _RIDGE * weights
+        loss = share @ (np.logaddexp(0, logits) - logits * toxic) + bias**2 / 200
+        slope = per_term(error, value) + lasso * weights / size + 2 * pull
         gradient = np.append(slope * unit, error.sum() + bias / 100)
         return loss + lasso @ size + weights @ pull, gradient
 
@@ -178,75 +186,120 @@ def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
     )
 
 
-def _telling_terms(
-    sample: DataFrame, toxic: int, total: int, limit: int
-) -> tuple[pa.Array, np.ndarray]:
-    """The terms most surely commoner in toxic documents, and the log-likelihood each one gains."""
+def _min_hashes(texts: pa.Array) -> Columns:
+    """For each text and each of ``_ORDERS``, the least hash of a word with the two before it."""
+    words = Words(texts)
+    spellings = as_numpy(words.distinct.cast(pa.binary()))
+    singles = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)[words.codes]
+    runs = singles.copy()
+    for shift in (1, 2):
+        same_text = words.word_text[shift:] == words.word_text[:-shift]
+        runs[shift:] += singles[:-shift] * _ORDERS[shift] * same_text
+    owners, starts = np.unique(words.word_text, return_index=True)
+    least = np.zeros((len(texts), len(_ORDERS)), np.uint64)
+    for place, order in enumerate(_ORDERS):
+        least[owners, place] = np.minimum.reduceat(runs * order, starts)
+    return {"hashes": list(least.view(np.int64))}
+
+
+def _with_shares(sample: DataFrame) -> DataFrame:
+    """Add ``share``: one over the number of texts with this label and mostly this wording.
+
+    That number is the median, over a text's min-hashes, of how many texts have the same one.
+    """
+    hashed = with_computed(sample, "hashes array<long>", _min_hashes)
+    known = hashed.select("text_id", "label", "hashes").toArrow()
+    hashes = as_numpy(known["hashes"].combine_chunks().flatten()).reshape(-1, len(_ORDERS))
+    copies = []
+    for keys in hashes.T ^ known["label"].to_numpy():
+        _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        copies.append(sizes[group])
+    shares = pa.table({"text_id": known["text_id"], "share": 1 / np.median(copies, axis=0)})
+    return sample.join(F.broadcast(sample.sparkSession.createDataFrame(shares)), "text_id")
+
+
+def _telling_terms(sample: DataFrame, toxic: float, clean: float) -> tuple[pa.Array, np.ndarray]:
+    """All terms that are commoner in toxic texts, and the log-likelihood each one gains."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             words, found, sources = _words_and_terms(chunk["text"])
             coded = found.dictionary_encode()
             owner, term, _ = _occurrences(words, coded.indices, sources)
-            size, is_toxic = len(coded.dictionary), as_numpy(chunk["label"])[owner]
+            share, is_toxic = as_numpy(chunk["share"])[owner], as_numpy(chunk["label"])[owner]
             yield {
                 "term": coded.dictionary,
-                "toxic": np.bincount(term, is_toxic, size),
-                "total": np.bincount(term, None, size),
+                "toxic": np.bincount(term, share * is_toxic, len(coded.dictionary)),
+                "clean": np.bincount(term, share * (1 - is_toxic), len(coded.dictionary)),
             }
 
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
-        return sum(parts)
+    def log_likelihood(*counts: Column) -> Column:
+        # Rounding can leave a difference of two sums just below zero.
+        counts = [F.greatest(n, F.lit(0.0)) for n in counts]
+        return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
 
-    hits, trials = F.sum("toxic"), F.sum("total")
-    gain = log_likelihood(hits, trials) + log_likelihood(toxic - hits, total - trials)
-    gain -= log_likelihood(F.lit(toxic), F.lit(total))
-    ranked = (
-        map_batches(sample, "term string, toxic long, total long", count)
+    hits, others = F.sum("toxic"), F.sum("clean")
+    gain = log_likelihood(hits, others) + log_likelihood(toxic - hits, clean - others)
+    gain -= log_likelihood(F.lit(toxic), F.lit(clean))
+    telling = (
+        map_batches(sample, "term string, toxic double, clean double", count)
         .groupBy("term")
-        .agg(F.when((hits > 1) & (hits * total > trials * toxic), gain).alias("gain"))
+        .agg(F.when((hits > 1) & (hits * clean > others * toxic), gain).alias("gain"))
         .where("gain > 1")
-        .orderBy(F.desc("gain"), "term")
     )
-    terms, gains = ranked.limit(limit).toArrow().columns
+    terms, gains = telling.toArrow().sort_by("term").columns
     return terms.combine_chunks(), gains.to_numpy()
 
 
 def _design(sample: DataFrame, terms: pa.Array) -> tuple[np.ndarray, ...]:
-    """The sample's sparse feature matrix, as ``(doc_id, column, value)``."""
+    """The sample's sparse feature matrix, as ``(offsets, column, value)`` in order of text id."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches):
-            owner, column, value = _features(chunk["text"], terms)
-            yield {"doc_id": chunk["doc_id"].take(owner), "column": column, "value": value}
+    def describe(texts: pa.Array) -> Columns:
+        owner, column, value = _features(texts, terms)
+        order = np.argsort(owner, kind="stable")
+        offsets = np.searchsorted(owner[order], np.arange(len(texts) + 1))
+        return {
+            "columns": pa.ListArray.from_arrays(offsets, column[order].astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, value[order].astype(np.float32)),
+        }
 
-    cells = map_batches(sample, "doc_id long, column int, value double", describe).toArrow()
-    ordered = cells.sort_by([("doc_id", "ascending"), ("column", "ascending")])
-    return tuple(column.to_numpy() for column in ordered.columns)
+    described = with_computed(sample, "columns array<int>, values array<float>", describe)
+    rows = described.select("text_id", "columns", "values").toArrow().sort_by("text_id")
+    columns, values = rows["columns"].combine_chunks(), rows["values"].combine_chunks()
+    offsets = np.append(0, np.cumsum(as_numpy(columns.value_lengths())))
+    return offsets, as_numpy(columns.flatten()).astype(np.intp), as_numpy(values.flatten())
 
 
 def _counterfactual_gaps(
     sample: DataFrame, terms: pa.Array, identity_terms: Sequence[str]
-) -> np.ndarray:
-    """The matrix G for which ``weights @ G @ weights`` sums the squared logit gaps of all pairs."""
-    width = len(terms) + 1
+) -> tuple[np.ndarray, ...]:
+    """The matrix G for which ``weights @ G @ weights`` sums the squared logit gaps of all pairs.
+
+    It is given as ``(row, column, value)``, as only the few terms that a swap changes have cells.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = np.zeros((width, width))
-        texts = (text.as_py() for batch in batches for text in batch["text"])
-        pairs = (pair for text in texts for pair in counterfactuals(text, identity_terms))
+        pairs = (
+            (*pair, row["share"])
+            for batch in batches
+            for row in batch.to_pylist()
+            for pair in counterfactuals(row["text"], identity_terms)
+        )
         for chunk in batched(pairs, _PAIRS_PER_CHUNK):
-            change = np.zeros((len(chunk), width))
-            for sign, sentences in zip((1, -1), zip(*chunk)):
-                owner, column, value = _features(pa.array(sentences), terms)
-                change[owner, column] += sign * value
-            total += change.T @ change
-        yield {"cell": np.flatnonzero(total), "value": total[total != 0]}
-
-    gaps = np.zeros((width, width))
-    if identity_terms:
-        parts = map_batches(sample.select("text"), "cell long, value double", add_up)
-        cell, value = parts.groupBy("cell").sum("value").toArrow().columns
-        gaps.flat[cell.to_numpy()] = value.to_numpy()
-    return gaps
+            originals, swapped, shares = zip(*chunk)
+            owner, column, value = _features(pa.array(originals + swapped), terms)
+            cells, cell = np.unique(column * len(chunk) + owner % len(chunk), return_inverse=True)
+            gap = np.bincount(cell, np.where(owner < len(chunk), value, -value))
+            column, pair = np.divmod(cells[gap != 0], len(chunk))
+            changed, place = np.unique(column, return_inverse=True)
+            change = np.zeros((len(chunk), len(changed)))
+            change[pair, place] = gap[gap != 0]
+            total = (change.T * shares) @ change
+            left, right = np.nonzero(total)
+            yield {"row": changed[left], "column": changed[right], "value": total[left, right]}
+
+    texts = sample.select("text", "share").where(F.lit(bool(identity_terms)))
+    parts = map_batches(texts, "row long, column long, value double", add_up)
+    cells = parts.groupBy("row", "column").sum("value").toArrow()
+    ordered = cells.sort_by([("row", "ascending"), ("column", "ascending")])
+    return tuple(column.to_numpy() for column in ordered.columns)

@@ -25,9 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     repeated id counts once, with its highest label and its first text in sort order.
     """
     chosen = (
-        labels.where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
+        _one_label_per_id(labels)
         .join(docs.select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
@@ -36,6 +34,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     return sample.groupBy("doc_id", "label").agg(F.expr("coalesce(min(text), '') AS text"))
 
 
+def distinct_text_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
+    """``(text_id, label, text)`` of at most ``max_texts`` different texts, chosen by their hashes.
+
+    Labels are read as in :func:`labelled_sample`. Copies are merged before the choice, so they take
+    one place. A text gets the label of most of its labelled copies, and 1 in a tie.
+    """
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_id"), text.alias("text"))
+    chosen = (
+        _one_label_per_id(labels)
+        .join(texts.select("doc_id", "text_id").distinct(), "doc_id")
+        .groupBy("text_id")
+        .agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+        .orderBy("text_id")
+        .limit(max_texts)
+    )
+    sample = texts.join(F.broadcast(chosen), "text_id")
+    return sample.groupBy("text_id", "label").agg(F.min("text").alias("text"))
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities with these log-odds, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))
@@ -60,6 +78,11 @@ def minimise(objective: Objective, size: int, steps: int = 200) -> np.ndarray:
     return point
 
 
+def _one_label_per_id(labels: DataFrame) -> DataFrame:
+    usable = labels.where(F.col("label").isin(0, 1))
+    return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
 def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The gradient times the inverse curvature that recent moves and gradient changes imply."""
     if not history:
