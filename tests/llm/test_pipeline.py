@@ -49,6 +49,15 @@ def test_each_filter_removes_its_own_kind_and_changes_no_row(strained_spark, fol
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_copied_spam_goes_and_one_of_many_unlabelled_clean_copies_stays(spark, folder):
+    clean_copies = [(n, prose(1000)) for n in range(1000, 1100)]
+    spam_copies = [(n, junk(2001)) for n in range(2000, 2180)]
+    docs = documents(spark, CLEAN + SPAM + clean_copies + spam_copies)
+    for _, keep in corpus_pipeline.STAGES[:-1]:
+        docs = stage(keep(spark, docs, folder))
+    assert rows_of(docs, "doc_id", "text") == CLEAN + clean_copies[:1]
+
+
 def test_a_filter_scores_each_text_once(spark, folder):
     kept = corpus_pipeline.keep_good_quality(spark, documents(spark, CLEAN), folder)
     assert physical_plan(kept).count("ArrowEvalPython") == 1

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, in_order, junk, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_order, junk, labels, prose
 from tests.rows import rows_of
+from wattledger.llm.plans import judge_by_rules
 from wattledger.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from wattledger.llm.words import Words
 
@@ -76,6 +77,25 @@ def test_spam_goes_and_prose_stays_however_clean_the_corpus_is(spark, spam):
     assert rows_of(judged.where("NOT kept"), "doc_id") == [(n,) for n in range(spam)]
 
 
+@pytest.mark.parametrize(
+    "copied, is_spam", [(junk(5001, 1000), True), (prose(5001), False)], ids=["spam", "prose"]
+)
+def test_a_text_on_a_third_of_the_rows_changes_no_verdict(spark, copied, is_spam):
+    texts = [junk(n) if n < 150 else prose(n) for n in range(600)] + [copied] * 300
+    good = labels(spark, dict.fromkeys(range(300, 600), 1))
+    judged = judge_by_rules(documents(spark, list(enumerate(texts))), good)
+    expected = range(150, 600 if is_spam else 900)
+    assert rows_of(judged.where("kept"), "doc_id") == [(n,) for n in expected]
+
+
+def test_copies_count_once_in_both_multinomials(strained_spark):
+    def fit(raw, trusted):
+        tables = (documents(strained_spark, [(n, prose(n)) for n in ids]) for ids in (raw, trusted))
+        return fit_log_ratios(*tables)
+
+    assert np.array_equal(fit([0] * 7 + [1] + [2] * 49, [0, 0, 0, 1]), fit([0, 1, 2], [0, 1]))
+
+
 def test_without_trusted_text_all_buckets_are_neutral(odd_docs, no_docs):
     assert not fit_log_ratios(odd_docs, odd_docs.limit(0)).any()
     assert apply_quality_rules(no_docs, fit_log_ratios(no_docs, no_docs)).isEmpty()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.batches import Columns, as_numpy, map_batches, text_chunks, with_computed
 from wattledger.llm.words import Words
+from wattledger.operators.joins import lookup
+from wattledger.session import stage
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -40,24 +42,30 @@ def fit_log_ratios(
     """For each of ``2 ** bucket_bits`` buckets, the log of its trusted over its raw probability.
 
     Every ``text`` of both tables is counted, and ``trusted`` may or may not be part of ``docs``.
+    In each table a text weighs one over its number of exact copies there, so that being copied
+    neither counts against a text nor makes all others look better.
+
     Each task sends on one row per bucket. Both models are smoothed by the same share, worth
     ``smoothing`` trusted n-grams per bucket, so an unseen bucket is neutral. Without any trusted
     word, all are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros((2**bucket_bits, 2), np.int64)
+        counts = np.zeros((2**bucket_bits, 2))
         for chunk in text_chunks(batches):
             buckets, texts = _ngram_buckets(Words(chunk["text"].fill_null("")), bucket_bits)
             cells = 2 * buckets + as_numpy(chunk["trusted"])[texts]
-            counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+            weights = as_numpy(chunk["weight"])[texts]
+            counts += np.bincount(cells, weights, counts.size).reshape(counts.shape)
         seen = np.flatnonzero(counts.any(axis=1))
         yield {"bucket": seen, "raw": counts[seen, 0], "target": counts[seen, 1]}
 
     marked = docs.selectExpr("text", "false AS trusted").union(trusted.selectExpr("text", "true"))
-    partial = map_batches(marked, "bucket long, raw long, target long", count)
+    partial = map_batches(_with_weights(marked), "bucket long, raw double, target double", count)
     totals = partial.groupBy("bucket").sum("raw", "target").toArrow()
     bucket, raw, target = (column.to_numpy() for column in totals.columns)
+    # The weights of a text's copies add up to one, so any fraction is a rounding error.
+    raw, target = np.rint(raw), np.rint(target)
     expected = raw * (target.sum() / max(raw.sum(), 1))
     log_ratios = np.zeros(2**bucket_bits)
     log_ratios[bucket] = np.log((target + smoothing) / (expected + smoothing))
@@ -99,6 +107,18 @@ def apply_quality_rules(
     )
 
 
+def _with_weights(marked: DataFrame) -> DataFrame:
+    """Add ``weight``: one over the number of rows with the same ``text`` and ``trusted``.
+
+    Copies are counted by hash, and only the hashes that repeat are joined to the texts.
+    """
+    key = ["trusted", "digest"]
+    hashed = marked.withColumn("digest", F.xxhash64("text"))
+    repeated = stage(hashed.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1"))
+    counted = hashed.join(lookup(repeated), key, "left")
+    return counted.selectExpr("text", "trusted", "1 / coalesce(copies, 1) AS weight")
+
+
 def _ngram_buckets(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every word and of every pair of adjacent words, and the index of its text."""
     spellings = as_numpy(words.distinct.cast(pa.binary()))
