@@ -38,3 +38,18 @@ def test_only_the_least_recently_used_segments_are_translated_again():
     for text in (" a b a", " c", " a", " d", " a c d", " b"):
         shout([text])
     assert b"".join(asked) == b" a b c d b"
+
+
+def test_segments_that_begin_alike_are_told_apart_and_translated_once():
+    alike = [" " + "a" * n + end for n in range(1, 20) for end in ("", "b", "\0", "\0\0")]
+    words = [*alike, *(f" w{n}" for n in range(40_000))]
+    shout, asked = shouting(2**24)
+    for texts in (words[::2], words, words[::-1]):
+        assert shout(texts) == [text.encode().upper() for text in texts]
+    assert sorted(asked) == sorted(word.encode() for word in words)
+
+
+def test_a_word_is_translated_once_whatever_punctuation_follows_it():
+    shout, asked = shouting(2**24)
+    shout([" café, café# tea) tea# 2×,"])
+    assert sorted(map(bytes.decode, asked)) == [" 2×,", " café", " tea", "#", ")", ","]

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import struct
+import zlib
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -26,7 +30,12 @@ from wattledger.llm import recursive_bpe
 from wattledger.llm.batches import chunk_slices
 from wattledger.llm.recursive_bpe import LONG_WORD_BYTES, SqlCodec
 from wattledger.llm.segments import SPLIT_PATTERN, pack_ids, unpack_ids
-from wattledger.llm.token_files import read_token_files, token_index, write_token_files
+from wattledger.llm.token_files import (
+    read_token_files,
+    token_checksums,
+    token_index,
+    write_token_files,
+)
 from wattledger.llm.tokenizer import TextEncoder
 
 # Made-up fragments around which a careless cut would change the tokens.
@@ -57,6 +66,28 @@ def test_a_tokenizer_that_splits_otherwise_sees_whole_texts(tokenizer_dir):
     assert unpack_ids(ids).to_pylist() == expected
 
 
+def test_new_words_are_merged_in_a_few_calls_to_the_library(encoder, library_ids, monkeypatch):
+    whole = Tokenizer.from_str(encoder.definition)
+    merger = Mock(wraps=Tokenizer(whole.model))
+    library = Mock(return_value=merger, from_str=Tokenizer.from_str)
+    monkeypatch.setattr("wattledger.llm.tokenizer.Tokenizer", library)
+    draw, endings = Random(4), ["", "", ",", "'s", "×.", "-7", "##", "\0"]
+    words = ["".join(draw.choices("enrtéÿ", k=9)) + draw.choice(endings) for _ in range(3000)]
+    text = " ".join(words)
+    # The blank makes it another definition, whose words are not remembered yet.
+    ids = TextEncoder(encoder.definition + " ").encode(pa.array([text]), end_id=2)
+    assert unpack_ids(ids).to_pylist() == [[*library_ids(text), 2]]
+    assert len(merger.method_calls) == 1
+
+
+def test_words_stay_apart_in_a_vocabulary_that_merges_any_bytes(encoder):
+    definition = json.loads(encoder.definition)
+    model = {"vocab": {"a": 0, "Ġ": 1, "ÿ": 2, "aÿ": 3}, "merges": [["a", "ÿ"]]}
+    definition |= {"added_tokens": [], "model": definition["model"] | model}
+    ids = TextEncoder(json.dumps(definition)).encode(pa.array(["a aa"]), end_id=9)
+    assert unpack_ids(ids).to_pylist() == [[0, 1, 0, 0, 9]]
+
+
 def test_a_batch_of_several_chunks_is_encoded_like_its_texts(encoder, library_ids):
     texts = [prose(seed, 3000) + "  " for seed in range(4)]
     batch = pa.array(texts * 40)
@@ -113,6 +144,18 @@ def test_token_files_hold_odd_rows_and_their_starts(odd_docs, encoder, library_i
     assert [row[2] for row in index] == [sum(r[1] for r in index[:n]) for n in range(len(index))]
 
 
+def test_checksums_match_their_documents_across_chunks(spark, encoder, library_ids, tmp_path):
+    texts = [None, *(prose(seed, 3000) for seed in range(3))]
+    rows = list(enumerate(texts * 50))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    write_token_files(documents(session, rows), str(tmp_path / "ids"), encoder, end_id=2)
+    encoded = [[*library_ids(text), 2] for text in texts]
+    sums = [(len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for ids in encoded]
+    checked = token_checksums(read_token_files(session, str(tmp_path / "ids")))
+    assert rows_of(checked) == [(n, *sums[n % len(texts)]) for n, _ in rows]
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, encoder, rank_file, tmp_path):
     write_token_files(no_docs, str(tmp_path / "ids"), encoder, end_id=2)
     assert token_index(read_token_files(spark, str(tmp_path / "ids"))).isEmpty()

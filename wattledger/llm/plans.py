@@ -24,7 +24,6 @@ from wattledger.llm import (
     toxicity,
     voronoi_search,
 )
-from wattledger.llm.segments import pack_ids
 from wattledger.llm.tokenizer import TextEncoder
 from wattledger.llm.training import is_held_out
 from wattledger.operators.joins import lookup
@@ -58,8 +57,7 @@ def orc_token_files(spark: SparkSession, folder: str, tokenizer_dir: str = "") -
     path = new_work_folder(spark, "tokens")
     encoder = TextEncoder.from_file(_vocabulary(tokenizer_dir, TOKENIZER_FILE))
     token_files.write_token_files(read_table(spark, folder, "documents"), path, encoder, end_id=2)
-    stored = token_files.read_token_files(spark, path)
-    checked = stored.withColumn("ids_crc32", F.crc32(F.arrow_udf(pack_ids, "binary")("ids")))
+    checked = token_files.token_checksums(token_files.read_token_files(spark, path))
     return token_files.token_index(checked).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

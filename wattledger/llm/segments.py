@@ -29,11 +29,23 @@ CACHE_BYTES = 16 * 2**20
 # How many bytes of distinct segments are translated in one call.
 _CALL_BYTES = 2**18
 
+# A segment shorter than this fits, with its length, into a key of two 64-bit integers.
+_KEY_BYTES = 16
+_LOW_MASKS = np.array([256 ** min(n, 8) - 1 for n in range(_KEY_BYTES + 1)], np.uint64)
+_HIGH_MASKS = _LOW_MASKS[np.clip(np.arange(_KEY_BYTES + 1) - 8, 0, 7)]
+
+# How many segments are looked up at once, so that their keys stay in the processor's cache.
+_LOOKUP_SEGMENTS = 2**15
+
 # Bytes that are white space, and bytes that may begin a white-space character in UTF-8.
 _SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _MAYBE_SPACE = (np.arange(256) <= 0x20) | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
-_CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?"))
+_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+
+# In UTF-8, the letters from À to ÿ are this first byte and one of these second bytes.
+_ACCENTED_FIRST = 0xC3
+_ACCENTED_SECOND = np.array([0x80 <= n < 0xC0 and chr(n + 0x40).isalpha() for n in range(256)])
 
 
 def word_cuts(texts: pa.Array) -> np.ndarray:
@@ -43,18 +55,28 @@ def word_cuts(texts: pa.Array) -> np.ndarray:
     between a word and its punctuation.
     """
     data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(_SPACE[data[:-1]])
-    spaces = spaces[~_MAYBE_SPACE[data[spaces + 1]] & ~np.isin(spaces + 1, offsets, kind="table")]
-    marks = np.flatnonzero(_CLAUSE_END[data[1:]]) + 1
-    line_starts = spaces[data[spaces] != ord(" ")] + 1
-    return np.concatenate([spaces, line_starts, marks[_ALPHANUMERIC[data[marks - 1]]]])
+    raw = data.tobytes()
+
+    def among(kind: np.ndarray) -> np.ndarray:
+        # Several times faster than kind[data], which first widens every byte to an index.
+        return np.frombuffer(raw.translate(kind.tobytes()), bool)
+
+    starts_word = np.zeros(len(data) + 1, bool)
+    starts_word[1:-1] = among(_SPACE)[:-1] & ~among(_MAYBE_SPACE)[1:]
+    starts_word[offsets] = False
+    in_word = among(_ALPHANUMERIC).copy()
+    in_word[1:] |= (data[:-1] == _ACCENTED_FIRST) & among(_ACCENTED_SECOND)[1:]
+    is_cut = starts_word[1:].copy()
+    is_cut[1:] |= starts_word[1:-1] & (data[:-1] != ord(" "))
+    is_cut[1:] |= in_word[:-1] & among(_PUNCTUATION)[1:]
+    return np.flatnonzero(is_cut)
 
 
 class SegmentTranslator:
     """Cuts values into segments, translates each distinct one, and joins the translations.
 
     Most words of a batch were in the batches before it, so the most recently used segments are
-    remembered, up to ``cache_bytes``. That changes the time taken, never the result.
+    remembered, up to ``cache_bytes`` and a key each. That changes the time taken, never the result.
     """
 
     def __init__(
@@ -67,6 +89,7 @@ class SegmentTranslator:
         self._translate = translate
         self._cache_bytes = cache_bytes
         self._segments = self._translations = pa.array([], pa.binary())
+        self._keys = np.empty((2, 0), np.uint64)
 
     def apply(self, values: pa.Array) -> Iterator[pa.BinaryArray]:
         """Each value's translation, in order and a small chunk at a time."""
@@ -74,11 +97,11 @@ class SegmentTranslator:
         parts = chunk_slices(values)
         starts = (offsets[part.start] + self._segment_starts(values[part]) for part in parts)
         cuts = np.concatenate([*starts, offsets[-1:]])
-        firsts, coded = np.searchsorted(cuts, offsets), binary_array(data, cuts).dictionary_encode()
-        translated = self._translate_distinct(coded.dictionary)
+        firsts = np.searchsorted(cuts, offsets)
+        translated, codes = self._translate_distinct(binary_array(data, cuts))
         for part in parts:
             bounds = firsts[part.start : part.stop + 1]
-            joined, ends = flat_bytes(translated.take(coded.indices[bounds[0] : bounds[-1]]))
+            joined, ends = flat_bytes(translated.take(codes[bounds[0] : bounds[-1]]))
             yield binary_array(joined, ends[bounds - bounds[0]])
 
     def _segment_starts(self, values: pa.Array) -> np.ndarray:
@@ -87,27 +110,75 @@ class SegmentTranslator:
         is_start[offsets] = is_start[self._find_cuts(values)] = True
         return np.flatnonzero(is_start[:-1]).astype(np.int32)
 
-    def _translate_distinct(self, wanted: pa.BinaryArray) -> pa.BinaryArray:
-        places = pc.index_in(self._segments, wanted)
-        known, is_new = as_numpy(places.drop_null()), np.ones(len(wanted), bool)
-        is_new[known] = False
-        recalled = self._translations.filter(places.is_valid())
-        fresh = map(self._translate, chunks(wanted.filter(is_new), _CALL_BYTES))
-        order = np.argsort(np.concatenate([known, np.flatnonzero(is_new)]))
-        translated = pa.concat_arrays([recalled, *fresh]).take(order)
-        self._remember(wanted, translated, as_numpy(places.is_null()))
+    def _translate_distinct(self, wanted: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The remembered and the new translations, and each wanted segment's place among them."""
+        codes, unlisted = _match_short(wanted, self._keys)
+        missed = np.flatnonzero(codes < 0)
+        # Remembered segments are distinct, so they open the dictionary and the new ones follow.
+        rest = pa.concat_arrays([self._segments.take(unlisted), wanted.take(missed)])
+        coded = rest.dictionary_encode()
+        new = coded.dictionary[len(unlisted) :]
+        places = np.concatenate([unlisted, len(self._segments) + np.arange(len(new))])
+        codes[missed] = places[as_numpy(coded.indices)[len(unlisted) :]]
+        fresh = map(self._translate, chunks(new, _CALL_BYTES))
+        translated = pa.concat_arrays([self._translations, *fresh])
+        self._remember(new, translated, codes)
         # Arrow's allocator would otherwise hold on to each superseded copy of the cache.
         pa.default_memory_pool().release_unused()
-        return translated
-
-    def _remember(self, segments: pa.Array, translations: pa.Array, unused: np.ndarray) -> None:
-        """Put a batch at the front of the cache, before as many ``unused`` entries as still fit."""
-        room = self._cache_bytes - _entry_bytes(segments, translations).sum()
-        if room >= 0:
-            sizes = _entry_bytes(self._segments, self._translations)
-            kept = unused & (np.cumsum(sizes * unused) <= room)
-            self._segments = pa.concat_arrays([segments, self._segments.filter(kept)])
-            self._translations = pa.concat_arrays([translations, self._translations.filter(kept)])
+        return translated, codes
+
+    def _remember(self, new: pa.Array, translations: pa.Array, used: np.ndarray) -> None:
+        """Put the ``used`` entries at the front of the cache, and keep as many as fit."""
+        segments = pa.concat_arrays([self._segments, new])
+        is_unused = np.ones(len(segments), bool)
+        is_unused[used] = False
+        order = np.argsort(is_unused, stable=True)
+        kept = order[np.cumsum(_entry_bytes(segments, translations)[order]) <= self._cache_bytes]
+        self._segments, self._translations, self._keys = (
+            segments.take(kept),
+            translations.take(kept),
+            np.hstack([self._keys, _keys_of(new)]).take(kept, axis=1),
+        )
+
+
+def _match_short(wanted: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment's place among ``known`` keys or else -1, and the places that were not searched.
+
+    Those hold the long segments, and the ones that lost their hash slot to another.
+    """
+    codes, places = np.full(len(wanted), -1, np.int32), np.arange(known.shape[1], dtype=np.int32)
+    if not len(places):
+        return codes, places
+    bits = len(places).bit_length() + 2
+    table, slots = np.full(2**bits, -1, np.int32), _slots(*known, bits)
+    # Backwards, so that the most recently used of a slot's segments is written last.
+    short = np.flatnonzero(known[1] >> 56 < _KEY_BYTES)[::-1]
+    table[slots[short]] = short
+    for start in range(0, len(wanted), _LOOKUP_SEGMENTS):
+        part = slice(start, start + _LOOKUP_SEGMENTS)
+        low, high = _keys_of(wanted[part])
+        found = table.take(_slots(low, high, bits))
+        is_equal = (known[0].take(found) == low) & (known[1].take(found) == high)
+        codes[part] = np.where(is_equal, found, -1)
+    return codes, np.flatnonzero(table.take(slots) != places)
+
+
+def _keys_of(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment's first eight bytes, and its next seven with its length up to ``_KEY_BYTES``."""
+    data, offsets = flat_bytes(segments)
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    offsets = offsets.astype(np.int64)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _KEY_BYTES)
+    low = eight_from[starts] & _LOW_MASKS.take(lengths)
+    high = eight_from[starts + 8] & _HIGH_MASKS.take(lengths)
+    return low, high | (lengths.view(np.uint64) << 56)
+
+
+def _slots(low: np.ndarray, high: np.ndarray, bits: int) -> np.ndarray:
+    """A multiplicative hash of each key, below ``2 ** bits``."""
+    mixed = low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed >> (64 - bits)).view(np.int64)
 
 
 def _entry_bytes(segments: pa.Array, translations: pa.Array) -> np.ndarray:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import zlib
+from collections.abc import Collection, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.batches import Columns, with_computed
-from wattledger.llm.segments import SHARED_BYTES, unpack_ids
+from wattledger.llm.batches import Columns, flat_bytes, map_batches, text_chunks
+from wattledger.llm.segments import SHARED_BYTES, pack_ids, unpack_ids
 from wattledger.llm.tokenizer import TextEncoder
 from wattledger.operators.groups import with_preceding_sum
 from wattledger.session import stage
 
-_TOKEN_COLUMNS = "n_tokens long, ids array<int>"
+_TOKEN_COLUMNS = "doc_id long, n_tokens long, ids array<int>"
 
 
 def write_token_files(
@@ -37,9 +39,13 @@ def write_token_files(
     and an empty table gives a folder that reads as empty.
     """
 
-    def encode(texts: pa.Array) -> Columns:
-        ids = unpack_ids(encoder.encode(texts, end_id))
-        return {"n_tokens": pc.list_value_length(ids), "ids": ids}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_chunks(batches, SHARED_BYTES):
+            done = 0
+            for ids in map(unpack_ids, encoder.encode_in_chunks(batch["text"], end_id)):
+                doc_ids = batch["doc_id"].slice(done, len(ids))
+                yield {"doc_id": doc_ids, "n_tokens": pc.list_value_length(ids), "ids": ids}
+                done += len(ids)
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -48,6 +54,8 @@ def write_token_files(
     )
     options = {
         "compression": "zstd",
+        # Ids hold few long repeats, which is what the higher levels spend their time looking for.
+        "orc.compression.zstd.level": 1,
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
         # The default, 5000, suits short rows: stripes of documents would far outgrow their size.
@@ -57,18 +65,29 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    encoded = with_computed(ordered, _TOKEN_COLUMNS, encode, chunk_bytes=SHARED_BYTES)
-    encoded.drop("text").write.options(**options).orc(path)
+    map_batches(ordered, _TOKEN_COLUMNS, encode).write.options(**options).orc(path)
 
 
 def read_token_files(
     spark: SparkSession, path: str, doc_ids: Collection[int] | None = None
 ) -> DataFrame:
     """All stored documents, or those named. Files, stripes and strides without them are skipped."""
-    stored = spark.read.schema(f"doc_id long, {_TOKEN_COLUMNS}").orc(path)
+    stored = spark.read.schema(_TOKEN_COLUMNS).orc(path)
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(list(doc_ids)))
 
 
+def token_checksums(stored: DataFrame) -> DataFrame:
+    """``(doc_id, n_tokens, ids_crc32)`` per stored row. The checksum is that of the packed ids."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            data, offsets = flat_bytes(pack_ids(batch["ids"]))
+            sums = [zlib.crc32(data[start:stop]) for start, stop in pairwise(offsets.tolist())]
+            yield {"doc_id": batch["doc_id"], "n_tokens": batch["n_tokens"], "ids_crc32": sums}
+
+    return map_batches(stored, "doc_id long, n_tokens long, ids_crc32 long", check)
+
+
 def token_index(stored: DataFrame) -> DataFrame:
     """Stored rows without their ``ids``, and with ``start``: the ids of all documents before.
 

@@ -6,12 +6,14 @@ import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wattledger.llm.batches import as_numpy, flat_bytes
@@ -30,6 +32,12 @@ def _byte_alphabet() -> str:
 
 _BYTE_ALPHABET = _byte_alphabet()
 
+# UTF-8 never holds this byte, so a vocabulary learnt from text merges nothing across it.
+_SEPARATOR = 0xFF
+
+# Each input of the library has a fixed cost, and its merges get slower the longer it is.
+_WORDS_PER_RUN = 64
+
 
 @dataclass(frozen=True)
 class TextEncoder:
@@ -61,7 +69,12 @@ def _translator(definition: str) -> SegmentTranslator:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return SegmentTranslator(partial(_cuts, tokenizer), partial(_encode_segments, tokenizer))
+    separator_id = _separator_id(tokenizer)
+    if separator_id is None:
+        translate = partial(_encode_each, tokenizer)
+    else:
+        translate = partial(_encode_segments, tokenizer, Tokenizer(tokenizer.model), separator_id)
+    return SegmentTranslator(partial(_cuts, tokenizer), translate)
 
 
 def _cuts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
@@ -76,21 +89,51 @@ def _cuts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
     return cuts
 
 
-def _encode_segments(tokenizer: Tokenizer, segments: pa.BinaryArray) -> pa.BinaryArray:
-    merge, by_pattern = tokenizer.model.tokenize, _splits_by_pattern(tokenizer)
-    is_word = pc.match_substring_regex(segments.view(pa.string()), _LATIN_WORD)
+def _encode_segments(
+    tokenizer: Tokenizer, merger: Tokenizer, separator_id: int, segments: pa.BinaryArray
+) -> pa.BinaryArray:
+    is_word = as_numpy(pc.match_substring_regex(segments.view(pa.string()), _LATIN_WORD))
+    words = _merge_words(merger, separator_id, segments.filter(is_word))
+    others = _encode_each(tokenizer, segments.filter(~is_word))
+    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+    return pa.concat_arrays([words, others]).take(places)
+
+
+def _merge_words(merger: Tokenizer, separator_id: int, words: pa.BinaryArray) -> pa.BinaryArray:
+    """The ids of words that need no splitting, from one call to a tokenizer that only merges."""
+    if not len(words):
+        return words
+    data, offsets = flat_bytes(pc.binary_join_element_wise(words, bytes([_SEPARATOR]), b""))
+    symbols, _ = codecs.charmap_decode(data, "strict", _BYTE_ALPHABET)
+    bounds = [*offsets[:-1:_WORDS_PER_RUN].tolist(), len(symbols)]
+    runs = [symbols[start:stop] for start, stop in pairwise(bounds)]
+    (merged,) = merger.encode_batch_fast([runs], is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(merged.ids, np.int32)
+    is_end = ids == separator_id
+    ends = np.flatnonzero(is_end) - np.arange(len(words))
+    return pack_ids(pa.ListArray.from_arrays(np.append(0, ends), ids[~is_end]))
+
+
+def _encode_each(tokenizer: Tokenizer, segments: pa.BinaryArray) -> pa.BinaryArray:
     ids, ends = [], [0]
-    for segment, word in zip(as_numpy(segments), as_numpy(is_word).tolist()):
-        if word and by_pattern:
-            symbols, _ = codecs.charmap_decode(segment, "strict", _BYTE_ALPHABET)
-            ids += [token.id for token in merge(symbols)]
-        else:
-            text = segment.decode(errors="replace")
-            ids += tokenizer.encode(text, add_special_tokens=False).ids
+    for segment in as_numpy(segments):
+        ids += tokenizer.encode(segment.decode(errors="replace"), add_special_tokens=False).ids
         ends.append(len(ids))
     return pack_ids(pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
 
 
+def _separator_id(tokenizer: Tokenizer) -> int | None:
+    """The id of ``_SEPARATOR``, if words that it joins get the same ids as they do alone."""
+    model, symbol = tokenizer.model, _BYTE_ALPHABET[_SEPARATOR]
+    separates = (
+        _splits_by_pattern(tokenizer)
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and [token for token in tokenizer.get_vocab() if symbol in token] == [symbol]
+    )
+    return model.token_to_id(symbol) if separates else None
+
+
 def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
     """Whether all that the tokenizer does before merging is to apply the byte-level pattern."""
     splitter = tokenizer.pre_tokenizer
