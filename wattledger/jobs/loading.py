@@ -13,7 +13,7 @@ from wattledger.sources.exports import read_files, writer_for
 from wattledger.sources.tables import Tables
 from wattledger.sources.warehouse import Transaction, Warehouse
 
-# CSV whose values may hold line breaks cannot be split, so its files must stay small.
+# Neither gzip nor CSV whose values may hold line breaks can be split, so files must stay small.
 _ROWS_PER_EXPORT_FILE = 1_000_000
 
 
@@ -28,20 +28,35 @@ def load_spot_prices(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     return spot_feed.parse_spot_documents(documents)
 
 
-def export_table(tables: Tables, table: Table, file_format: str, folder: str) -> None:
-    """Write a table as ``csv`` or ``json`` into a folder that does not exist yet."""
-    writer = writer_for(tables.read(table), file_format)
-    writer.option("maxRecordsPerFile", _ROWS_PER_EXPORT_FILE).save(folder)
+def export_table(
+    tables: Tables, table: Table, file_format: str, folder: str, compression: str = "gzip"
+) -> None:
+    """Write a table as ``csv`` or ``json`` into a folder that does not exist yet.
+
+    As plain text, which ``compression="none"`` gives, a table takes many times its stored size.
+    """
+    options = {
+        "maxRecordsPerFile": _ROWS_PER_EXPORT_FILE,
+        "compression": compression,
+        "zlib.compress.level": "BEST_SPEED",
+    }
+    writer_for(tables.read(table), file_format).options(**options).save(folder)
 
 
 def load_export(warehouse: Warehouse, table: Table, file_format: str, folder: str) -> DataFrame:
-    """Store a table from its export, and return control totals to compare with the sender's."""
-    return load_rows(warehouse, table, read_files(warehouse.spark, table, file_format, folder))
+    """Store a table from its export, and return control totals to compare with the sender's.
+
+    The files may be plain or compressed. Each task stores the rows that it parsed, unshuffled.
+    """
+    rows = read_files(warehouse.spark, table, file_format, folder)
+    return load_rows(warehouse, table, rows, gather=False)
 
 
-def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def load_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, gather: bool = True
+) -> DataFrame:
     """Make ``rows`` the whole content of a stored table, and return its control totals."""
-    stored = warehouse.transact(lambda transaction: transaction.replace(table, rows))
+    stored = warehouse.transact(lambda transaction: transaction.replace(table, rows, gather=gather))
     return control_totals(stored, table)
 
 
