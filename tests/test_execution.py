@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from tests.comparison import assert_matches_sql, pushed_filters
 from tests.rows import rows_of
 from wattledger import Tables
-from wattledger.operators import invoicing, joins, sync
+from wattledger.operators import consumption, invoicing, joins, sync
 from wattledger.plans.billing_sql import RULE_INVOICES
 from wattledger.plans.catalog import PLANS
 from wattledger.session import checkpoint_folder, new_work_folder, stage
@@ -112,6 +113,24 @@ def test_ordinary_groups_are_shuffled_once(large_scale_spark, sample_folder, nam
     assert physical_plan(PLANS[name](large_scale_spark, sample_folder)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("contracts_per_core", [200, 800])
+def test_a_task_of_the_daily_load_does_not_grow_with_the_readings(
+    spark, monkeypatch, contracts_per_core
+):
+    monkeypatch.setattr(consumption, "READINGS_PER_TASK", 1000)
+    count = 10 * contracts_per_core * spark.sparkContext.defaultParallelism
+    readings = spark.range(count).selectExpr(
+        "id DIV 10 AS contract_id",
+        "date_add(DATE '2025-01-01', int(id % 10)) AS reading_date",
+        "CAST(1 AS DECIMAL(12,3)) AS kwh_consumed",
+    )
+    days = consumption._daily_totals_around(readings, date(2025, 1, 1), date(2025, 12, 31))
+    tasks = days.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for (size,) in rows_of(tasks, "count")]
+    assert sum(sizes) == count
+    assert max(sizes) < 1500
+
+
 def test_top_consumers_are_picked_before_a_market_is_shuffled(large_scale_spark, sample_folder):
     plan = physical_plan(PLANS["top_consumers"](large_scale_spark, sample_folder))
     assert re.search("WindowGroupLimit .* Partial", plan)

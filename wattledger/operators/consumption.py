@@ -16,6 +16,9 @@ from wattledger.operators.usage import contract_totals, monthly_totals
 from wattledger.schemas import READINGS
 from wattledger.sources.tables import Tables
 
+# About how many readings one task adds up and sorts for the daily load.
+READINGS_PER_TASK = 400_000
+
 
 def yearly_consumption(tables: Tables, now: datetime) -> DataFrame:
     """This calendar year's consumption of active contracts by client name and tariff code.
@@ -143,7 +146,12 @@ def _daily_totals_around(readings: DataFrame, first_day: date, last_day: date) -
 
     The result is partitioned by contract, and hardly any reading is shuffled twice: only those of
     hot contracts and those outside the range are added up on the way.
+
+    The partitions are counted from the rows. Adaptive execution would size them by their shuffled
+    bytes, and these narrow rows take over twenty times that in a task's hash tables and sort.
     """
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, readings.count() // READINGS_PER_TASK + 1)
     day, key = F.col("reading_date"), ["contract_id", "reading_date"]
     is_within, total = day.between(first_day, last_day), sum_kwh("kwh_consumed").alias("kwh")
     within = readings.where(is_within)
@@ -162,7 +170,7 @@ def _daily_totals_around(readings: DataFrame, first_day: date, last_day: date) -
         .selectExpr(*key, "kwh_consumed AS kwh")
         .union(contracts.hot_rows(within).groupBy(key).agg(total))
         .union(nearest_outside)
-        .repartition("contract_id")
+        .repartition(partitions, "contract_id")
         .groupBy(key)
         .agg(F.sum("kwh").cast(KWH_TOTAL).alias("kwh"))
     )
